@@ -1,0 +1,69 @@
+"""What the load forgets: the source systems' own ids, and customers' earlier details."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.rows import all_present
+from orderloom.operators.merge import winners
+from orderloom.schema import CUSTOMER, DIMENSIONS, SRC1_ORDERS, SRC2_ORDERS, Entity
+from orderloom.session import checkpointed
+from orderloom.sources.feeds import feed_rows, read_extract, union_all
+from orderloom.sources.store import TableStore
+from orderloom.sources.warehouse import Warehouse
+
+
+def crosswalk(rows: DataFrame, warehouse: Warehouse, dimension: Entity) -> DataFrame:
+    """Per feed, which warehouse ids each source id stands for, and in how many orders.
+
+    ``warehouse_id`` is null for the orders whose natural key the dimension does not have.
+    """
+    sightings = rows.selectExpr(
+        "feed", "order_id", f"{dimension.id_column} AS source_id", *dimension.key
+    ).where("source_id IS NOT NULL")
+    ids = warehouse.rows(dimension).withColumnRenamed(dimension.id_column, "warehouse_id")
+    return (
+        sightings.join(ids, list(dimension.key), "left")
+        .groupBy("feed", F.lit(dimension.name).alias("entity"), "source_id", "warehouse_id")
+        .agg(F.expr("count(DISTINCT order_id) AS orders"))
+    )
+
+
+def dated_versions(sightings: DataFrame, dimension: Entity) -> DataFrame:
+    """A type 2 history of a dimension, from orders that carry the attributes of their day.
+
+    A version lasts from ``valid_from`` up to, not including, ``valid_to``. Sightings are first
+    reduced to one per key and day, so no window is longer than the calendar.
+    """
+    per_day = [*dimension.key, "order_created_date"]
+    attributes = f"struct({', '.join(dimension.attributes)})"
+    in_time = f"OVER (PARTITION BY {', '.join(dimension.key)} ORDER BY order_created_date)"
+    return (
+        winners(sightings.where(all_present(per_day)), per_day, dimension.attributes)
+        .withColumn("unchanged", F.expr(f"{attributes} <=> lag({attributes}) {in_time}"))
+        .where("NOT unchanged")
+        .selectExpr(
+            *dimension.key,
+            f"row_number() {in_time} AS version_no",
+            *dimension.attributes,
+            "order_created_date AS valid_from",
+            f"lead(order_created_date) {in_time} AS valid_to",
+        )
+        .withColumn("is_current", F.isnull("valid_to"))
+    )
+
+
+def source_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each source system's ids to warehouse ids, for tracing rows back."""
+    rows = checkpointed(feed_rows(read_extract(spark, data_dir)))
+    warehouse = Warehouse.read(spark, data_dir)
+    return union_all(crosswalk(rows, warehouse, dimension) for dimension in DIMENSIONS)
+
+
+def customer_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' addresses and birthdays over time, from the feeds that record them per order."""
+    extract = TableStore(spark, data_dir)
+    columns = (*CUSTOMER.key, *CUSTOMER.attributes, "order_created_date")
+    feeds = (extract.read(table).select(*columns) for table in (SRC1_ORDERS, SRC2_ORDERS))
+    return dated_versions(union_all(feeds), CUSTOMER)

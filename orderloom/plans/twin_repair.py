@@ -1,0 +1,102 @@
+"""Repair of twins: dimension rows that earlier loads inserted twice, each with its own orders.
+
+A removed customer never shows up in a delta, so rebuild the report after a repair.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom import defaults
+from orderloom.functions.dates import stamp
+from orderloom.functions.rows import all_present
+from orderloom.operators.joins import lookup_table
+from orderloom.schema import DIMENSIONS, ORDER, Entity, Table
+from orderloom.session import checkpointed, in_parallel
+from orderloom.sources.feeds import union_all
+from orderloom.sources.store import TableStore
+from orderloom.sources.warehouse import Warehouse, working_copy
+
+TWIN_MAP = Table(
+    "twin_map", {"dimension": "string", "removed_id": "bigint", "surviving_id": "bigint"}
+)
+
+
+def find_twins(rows: DataFrame, dimension: Entity) -> DataFrame:
+    """Map every id that shares its natural key with a smaller one to the smallest."""
+    survivors = (
+        rows.where(all_present(dimension.key))
+        .groupBy(*dimension.key)
+        .agg(F.expr(f"min({dimension.id_column}) AS surviving_id"), F.expr("count(*) AS twins"))
+        .where("twins > 1")
+    )
+    return (
+        rows.join(lookup_table(survivors), list(dimension.key))
+        .withColumnRenamed(dimension.id_column, "removed_id")
+        .where("removed_id != surviving_id")
+        .selectExpr(f"'{dimension.name}' AS dimension", "removed_id", "surviving_id")
+    )
+
+
+def _removed(twins: DataFrame, dimension: Entity) -> DataFrame:
+    return twins.where(f"dimension = '{dimension.name}'").selectExpr(
+        f"removed_id AS {dimension.id_column}", "surviving_id"
+    )
+
+
+def repoint_orders(orders: DataFrame, twins: DataFrame, run_time: datetime) -> DataFrame:
+    """Move orders to the surviving ids, and keep the last loaded of those that then share a key.
+
+    ``repointed`` says whether an order's own ids changed, and ``absorbed`` how many orders were
+    removed in its favour. Either makes ``run_time`` its stamp. Undated orders all stay.
+    """
+    orders = orders.withColumn("repointed", F.lit(False))
+    for dimension in DIMENSIONS:
+        moves = {
+            dimension.id_column: F.coalesce("surviving_id", dimension.id_column),
+            "repointed": F.expr("repointed OR surviving_id IS NOT NULL"),
+        }
+        orders = orders.join(_removed(twins, dimension), dimension.id_column, "left")
+        orders = orders.withColumns(moves).drop("surviving_id")
+
+    # The complement reverses the order of ids, so that the smallest wins a tie.
+    ranking = ", ".join(("load_dttm", "~order_id", "order_id", *ORDER.attributes, "repointed"))
+    changed = F.expr("repointed OR absorbed > 0")
+    return (
+        orders.groupBy(*ORDER.key, F.expr("if(order_created_date IS NULL, order_id, NULL)"))
+        .agg(F.expr(f"max(struct({ranking})) AS kept"), F.expr("count(*) - 1 AS absorbed"))
+        .select(*ORDER.key, "kept.*", "absorbed")
+        .withColumn("load_dttm", F.when(changed, stamp(run_time)).otherwise(F.col("load_dttm")))
+        .select(*ORDER.table.columns, "repointed", "absorbed")
+    )
+
+
+def repair_twins(store: TableStore, run_time: datetime) -> DataFrame:
+    """Publish the four repaired tables together with the map of ids; return the orders."""
+    warehouse = Warehouse.of(store)
+    found = union_all(find_twins(warehouse.rows(dimension), dimension) for dimension in DIMENSIONS)
+    twin_map = store.write(TWIN_MAP, found)
+    twins = store.preview(TWIN_MAP, twin_map)
+
+    orders = checkpointed(repoint_orders(warehouse.orders, twins, run_time))
+    repaired = {ORDER.table: orders} | {
+        each.table: warehouse.rows(each).join(_removed(twins, each), each.id_column, "anti")
+        for each in DIMENSIONS
+    }
+    writes = (partial(store.write, table, rows) for table, rows in repaired.items())
+    store.publish(twin_map, *in_parallel(store.spark, *writes))
+    return orders
+
+
+def dimension_twin_repair(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = defaults.LOAD_TIME,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Remove twins and their doubled orders from a copy of a warehouse; return what remains."""
+    return repair_twins(working_copy(spark, data_dir, store_dir), run_time)

@@ -153,7 +153,7 @@ def assert_matches_sql(frame, connection, sql, open_ids=None):
 def last_given_id(connection, entity):
     """For ``open_ids``: the greatest id in a table as it was given."""
     query = f"SELECT coalesce(max({entity.id_column}), 0) FROM {entity.table.name}"
-    return {entity.id_column: connection.sql(query).fetchone()[0]}
+    return {entity.id_column: connection.sql(query).fetchall()[0][0]}
 
 
 @contextmanager

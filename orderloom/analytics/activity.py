@@ -6,64 +6,71 @@ longer than the calendar, however many orders they placed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month, months_apart, period
-from orderloom.functions.money import MONEY, total
+from orderloom.functions.dates import created_month, is_dated, months_apart, period
+from orderloom.functions.money import MONEY, ratio, total
 from orderloom.operators.ranking import top_per_group
 from orderloom.schema import CUSTOMER, ORDER
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_entity, read_sales
 
-IN_TIME = "PARTITION BY customer_id ORDER BY month"
+
+def _month_by_month() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("month")
 
 
 def monthly_spend(sales: DataFrame) -> DataFrame:
     """``orders`` and ``paid_money`` per customer and creation ``month``, without undated sales."""
     return (
-        sales.where("order_created_date IS NOT NULL")
-        .groupBy("customer_id", created_month().alias("month"))
-        .agg(F.expr("count(*) AS orders"), total().alias("paid_money"))
+        sales.where(is_dated())
+        .groupBy("customer_id", created_month())
+        .agg(F.count("*").alias("orders"), total().alias("paid_money"))
     )
 
 
-def spend_trend(sales: DataFrame) -> DataFrame:
-    """Each customer's spend in every month from their first to their last, idle ones included."""
-    last_idle = f"nvl(add_months(lead(month) OVER ({IN_TIME}), -1), month)"
-    trends = {
-        "change_money": f"paid_money - lag(paid_money) OVER ({IN_TIME})",
-        "three_month_money": f"sum(paid_money) OVER ({IN_TIME} ROWS 2 PRECEDING)",
-        "running_money": f"sum(paid_money) OVER ({IN_TIME} ROWS UNBOUNDED PRECEDING)",
-    }
+def _with_idle_months(spend: DataFrame) -> DataFrame:
+    """Add a row of zeros for every month between two in which a customer ordered."""
+    idle_months = F.zeroifnull(months_apart("next_month", "month") - 1)
+    active = F.col("later") == 0
     return (
-        monthly_spend(sales)
-        .withColumn("idle_months", months_apart(F.expr(last_idle), "month"))
-        .selectExpr("*", "explode(sequence(0, idle_months)) AS later")
-        .selectExpr(
-            "customer_id",
-            "add_months(month, later) AS month",
-            "if(later = 0, orders, 0) AS orders",
-            "if(later = 0, paid_money, 0) AS paid_money",
-        )
+        spend.withColumn("next_month", F.lead("month").over(_month_by_month()))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), idle_months)))
         .select(
             "customer_id",
-            period("month").alias("report_period"),
-            "orders",
-            "paid_money",
-            *(F.expr(f"CAST({trend} AS {MONEY}) AS {name}") for name, trend in trends.items()),
+            F.add_months("month", "later").alias("month"),
+            F.when(active, F.col("orders")).otherwise(0).alias("orders"),
+            F.when(active, F.col("paid_money")).otherwise(0).alias("paid_money"),
         )
     )
 
 
+def spend_trend(sales: DataFrame) -> DataFrame:
+    """Each customer's spend in every month from their first to their last, idle ones included."""
+    paid, months = F.col("paid_money"), _month_by_month()
+    trends = {
+        "change_money": paid - F.lag(paid).over(months),
+        "three_month_money": F.sum(paid).over(months.rowsBetween(-2, 0)),
+        "running_money": F.sum(paid).over(months.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    return _with_idle_months(monthly_spend(sales)).select(
+        "customer_id",
+        period("month").alias("report_period"),
+        "orders",
+        "paid_money",
+        *(trend.cast(MONEY).alias(name) for name, trend in trends.items()),
+    )
+
+
 def monthly_leaders(sales: DataFrame, customers: DataFrame, places: int = 10) -> DataFrame:
     """The customers who spent most in each month, with their share of the month's revenue."""
     spend = checkpointed(
-        monthly_spend(sales.where("product_price IS NOT NULL")).join(
+        monthly_spend(sales.where(F.isnotnull("product_price"))).join(
             customers.select("customer_id", "customer_name"), "customer_id"
         )
     )
-    revenue = spend.groupBy("month").agg(F.expr("sum(paid_money) AS revenue"))
+    revenue = spend.groupBy("month").agg(F.sum("paid_money").alias("revenue"))
     leaders = top_per_group(spend, ["month"], [F.desc("paid_money"), "customer_id"], places)
     return leaders.join(revenue, "month").select(
         period("month").alias("report_period"),
@@ -72,25 +79,25 @@ def monthly_leaders(sales: DataFrame, customers: DataFrame, places: int = 10) ->
         "customer_name",
         "orders",
         "paid_money",
-        F.expr("try_divide(double(paid_money), double(revenue)) AS month_share"),
+        ratio(F.col("paid_money"), F.col("revenue")).alias("month_share"),
     )
 
 
 def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """How many customers of each first month order again ``months_since`` later, and for what."""
-    first_month = "PARTITION BY first_month ORDER BY months_since"
+    from_the_start = Window.partitionBy("first_month").orderBy("months_since")
     return (
         monthly_spend(sales)
-        .selectExpr("*", f"first(month) OVER ({IN_TIME}) AS first_month")
+        .withColumn("first_month", F.first("month").over(_month_by_month()))
         .groupBy("first_month", months_apart("month", "first_month").alias("months_since"))
-        .agg(F.expr("count(*) AS active_customers"), total("paid_money").alias("paid_money"))
-        .selectExpr("*", f"first(active_customers) OVER ({first_month}) AS cohort_size")
+        .agg(F.count("*").alias("active_customers"), total("paid_money").alias("paid_money"))
+        .withColumn("cohort_size", F.first("active_customers").over(from_the_start))
         .select(
             period("first_month").alias("cohort"),
             "months_since",
             "cohort_size",
             "active_customers",
-            F.expr("active_customers / cohort_size AS retention"),
+            (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
             "paid_money",
         )
     )
@@ -99,33 +106,34 @@ def retention_by_cohort(sales: DataFrame) -> DataFrame:
 def customer_movement(orders: DataFrame) -> DataFrame:
     """Each calendar month's active customers as new, retained or returned, and those lost."""
     months = checkpointed(
-        orders.where("order_created_date IS NOT NULL")
-        .select("customer_id", created_month().alias("month"))
+        orders.where(is_dated())
+        .select("customer_id", created_month())
         .distinct()
-        .selectExpr("month", f"lag(month) OVER ({IN_TIME}) AS previous")
+        .withColumn("pause", months_apart("month", F.lag("month").over(_month_by_month())))
         .groupBy("month")
         .agg(
-            F.expr("count(*) AS active"),
-            F.expr("count_if(previous IS NULL) AS new"),
-            F.expr("count_if(previous = add_months(month, -1)) AS retained"),
+            F.count("*").alias("active_customers"),
+            F.count_if(F.isnull("pause")).alias("new_customers"),
+            F.count_if(F.col("pause") == 1).alias("retained_customers"),
+            F.count_if(F.col("pause") > 1).alias("returned_customers"),
         )
     )
-    calendar = months.selectExpr(
-        "explode(sequence(min(month), max(month), INTERVAL 1 MONTH)) AS month"
+    every_month = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    month_before = months.select(
+        F.add_months("month", 1).alias("month"), F.col("active_customers").alias("active_before")
     )
-    month_before = months.selectExpr("add_months(month, 1) AS month", "active AS active_before")
     return (
-        calendar.join(months, "month", "left")
+        months.select(F.explode(every_month).alias("month"))
+        .join(months, "month", "left")
         .join(month_before, "month", "left")
         .fillna(0)
-        .withColumn("report_period", period("month"))
-        .selectExpr(
-            "report_period",
-            "active AS active_customers",
-            "new AS new_customers",
-            "retained AS retained_customers",
-            "active - new - retained AS returned_customers",
-            "active_before - retained AS lost_customers",
+        .select(
+            period("month").alias("report_period"),
+            "active_customers",
+            "new_customers",
+            "retained_customers",
+            "returned_customers",
+            (F.col("active_before") - F.col("retained_customers")).alias("lost_customers"),
         )
     )
 

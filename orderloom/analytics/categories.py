@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month
+from orderloom.functions.dates import created_month, is_dated
+from orderloom.functions.money import ratio
 from orderloom.functions.rows import all_present
 from orderloom.operators.ranking import most_frequent
 from orderloom.schema import ORDER, PRODUCT
@@ -14,20 +15,22 @@ from orderloom.sources.warehouse import read_entity, read_sales
 
 
 def _categorised(sales: DataFrame) -> DataFrame:
-    usable = all_present(["order_created_date", "product_type"])
-    return sales.where(usable).withColumn("month", created_month())
+    usable = sales.where(is_dated() & F.isnotnull("product_type"))
+    return usable.select("customer_id", created_month(), "product_type")
 
 
 def category_shifts(sales: DataFrame) -> DataFrame:
     """How often a favourite category is followed by another in the customer's next active month."""
-    following = "lead(product_type) OVER (PARTITION BY customer_id ORDER BY month)"
+    following = F.lead("from_category").over(Window.partitionBy("customer_id").orderBy("month"))
+    all_shifts = F.sum("shifts").over(Window.partitionBy("from_category"))
     return (
         most_frequent(_categorised(sales), ["customer_id", "month"], "product_type")
-        .selectExpr("customer_id", "product_type AS from_category", f"{following} AS to_category")
-        .where("to_category IS NOT NULL")
+        .withColumnRenamed("product_type", "from_category")
+        .withColumn("to_category", following)
+        .where(F.isnotnull("to_category"))
         .groupBy("from_category", "to_category")
-        .agg(F.expr("count(*) AS shifts"), F.expr("count(DISTINCT customer_id) AS customers"))
-        .selectExpr("*", "shifts / sum(shifts) OVER (PARTITION BY from_category) AS share")
+        .agg(F.count("*").alias("shifts"), F.count_distinct("customer_id").alias("customers"))
+        .withColumn("share", F.col("shifts") / all_shifts)
     )
 
 
@@ -40,68 +43,62 @@ def basket_pairs(sales: DataFrame) -> DataFrame:
     baskets = checkpointed(
         _categorised(sales)
         .groupBy("customer_id", "month")
-        .agg(F.expr("sort_array(collect_set(product_type)) AS categories"))
+        .agg(F.sort_array(F.collect_set("product_type")).alias("categories"))
         .groupBy("categories")
         .count()
     )
-    all_baskets = baskets.selectExpr("nvl(sum(count), 0)").first()[0]
-    members = baskets.selectExpr("*", "explode(categories) AS category_a")
-    holding_a = members.groupBy("category_a").agg(F.expr("sum(count) AS holding_a"))
+    all_baskets = baskets.agg(F.sum("count")).first()[0] or 1
+    members = baskets.withColumn("category_a", F.explode("categories"))
+    holding = members.groupBy("category_a").agg(F.sum("count").alias("holding_a"))
     return (
-        members.selectExpr("category_a", "explode(categories) AS category_b", "count")
-        .where("category_a != category_b")
+        members.withColumn("category_b", F.explode("categories"))
+        .where(F.col("category_a") != F.col("category_b"))
         .groupBy("category_a", "category_b")
-        .agg(F.expr("sum(count) AS baskets"))
-        .join(holding_a, "category_a")
-        .join(holding_a.toDF("category_b", "holding_b"), "category_b")
-        .selectExpr(
-            "category_a",
-            "category_b",
-            "baskets",
-            "baskets / holding_a AS confidence",
-            f"(baskets / holding_a) / (holding_b / {all_baskets}) AS lift",
-        )
+        .agg(F.sum("count").alias("baskets"))
+        .join(holding, "category_a")
+        .join(holding.toDF("category_b", "holding_b"), "category_b")
+        .withColumn("confidence", F.col("baskets") / F.col("holding_a"))
+        .withColumn("lift", F.col("confidence") / (F.col("holding_b") / all_baskets))
+        .select("category_a", "category_b", "baskets", "confidence", "lift")
     )
 
 
 def price_history(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The prices at which each item, a name and description, was ordered, in order of first use."""
-    spans = (
-        F.expr("min(first_order_date) AS first_order_date"),
-        F.expr("max(last_order_date) AS last_order_date"),
-        F.expr("sum(orders) AS orders"),
-    )
+    """The prices at which each item, a name and description, was ordered, in order of first use.
+
+    Orders are counted by product id before they meet the long descriptions, and the window over an
+    item sees one row per price.
+    """
     per_product = (
-        orders.where("order_created_date IS NOT NULL")
+        orders.where(is_dated())
         .groupBy("product_id")
         .agg(
-            F.expr("min(order_created_date) AS first_order_date"),
-            F.expr("max(order_created_date) AS last_order_date"),
-            F.expr("count(*) AS orders"),
+            F.min("order_created_date").alias("first_order_date"),
+            F.max("order_created_date").alias("last_order_date"),
+            F.count("*").alias("orders"),
         )
     )
-    in_time = (
-        "OVER (PARTITION BY product_name, product_description "
-        "ORDER BY first_order_date, product_price)"
-    )
+    item = ("product_name", "product_description")
+    in_time = Window.partitionBy(*item).orderBy("first_order_date", "product_price")
+    previous = F.col("previous_price")
     return (
         per_product.join(products.where(all_present(PRODUCT.key)), "product_id")
         .groupBy(*PRODUCT.key)
-        .agg(*spans)
-        .selectExpr(
-            "product_name",
-            "product_description",
-            f"row_number() {in_time} AS price_no",
+        .agg(
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+            F.sum("orders").alias("orders"),
+        )
+        .select(
+            *item,
+            F.row_number().over(in_time).alias("price_no"),
             "product_price",
             "first_order_date",
             "last_order_date",
             "orders",
-            f"lag(product_price) {in_time} AS previous_price",
-        )
-        .withColumn(
-            "change_ratio",
-            F.expr("try_divide(double(product_price - previous_price), double(previous_price))"),
+            F.lag("product_price").over(in_time).alias("previous_price"),
         )
+        .withColumn("change_ratio", ratio(F.col("product_price") - previous, previous))
     )
 
 

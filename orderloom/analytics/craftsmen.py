@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month, period
-from orderloom.functions.money import MONEY, mean_price, platform_fee
+from orderloom.functions.dates import created_month, is_dated, period
+from orderloom.functions.money import MONEY, PRICE, mean_price, platform_fee, ratio
 from orderloom.functions.status import status_counts
 from orderloom.operators.graphs import bipartite_rank
 from orderloom.operators.ranking import running_totals
-from orderloom.plans.report_rows import median_completion_days, top_category
+from orderloom.plans.report_rows import SALE_COLUMNS, median_completion_days, top_category
 from orderloom.schema import CUSTOMER, ORDER, PRODUCT, Table
+from orderloom.session import checkpointed, spread
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, read_entity, read_sales
 
@@ -23,7 +24,7 @@ CRAFTSMAN_REPORT = Table(
         "craftsman_name": "string",
         "platform_money": MONEY,
         "craftsman_money": MONEY,
-        "avg_price_order": "decimal(12,2)",
+        "avg_price_order": PRICE,
         "count_order": "bigint",
         "customers": "bigint",
         "median_time_order_completed": "decimal(10,1)",
@@ -40,23 +41,24 @@ REVENUE_CLASSES = {"A": 80, "B": 95, "C": 100}
 
 def craftsman_months(warehouse: Warehouse) -> DataFrame:
     """Per craftsman and month: earnings after the fee, orders, buyers, speed and top category."""
-    sales = warehouse.joined(CUSTOMER, PRODUCT).where("order_created_date IS NOT NULL")
-    months = sales.groupBy("craftsman_id", created_month().alias("month"))
+    dated = warehouse.with_orders(spread(warehouse.orders, ORDER.id_column).where(is_dated()))
+    sales = checkpointed(dated.joined(CUSTOMER, PRODUCT).select(*SALE_COLUMNS))
+    months = sales.groupBy("craftsman_id", created_month())
     figures = months.agg(
-        F.expr("sum(product_price) AS paid"),
+        F.sum("product_price").alias("paid"),
         mean_price().alias("avg_price_order"),
-        F.expr("count(*) AS count_order"),
-        median_completion_days().alias("median_time_order_completed"),
+        F.count("*").alias("count_order"),
+        median_completion_days(),
         top_category(),
-        *status_counts(("done",)),
+        *status_counts(["done"]),
     )
     # Counted apart, so that the median's and the mode's tallies are not kept per buyer.
-    buyers = months.agg(F.expr("count(DISTINCT customer_id) AS customers"))
+    buyers = months.agg(F.count_distinct("customer_id").alias("customers"))
     return (
         figures.join(buyers, ["craftsman_id", "month"])
         .join(warehouse.craftsmen, "craftsman_id")
         .withColumns({"report_period": period("month"), "platform_money": platform_fee("paid")})
-        .withColumn("craftsman_money", F.expr("paid - platform_money"))
+        .withColumn("craftsman_money", F.col("paid") - F.col("platform_money"))
         .select(*CRAFTSMAN_REPORT.columns)
     )
 
@@ -64,32 +66,32 @@ def craftsman_months(warehouse: Warehouse) -> DataFrame:
 def revenue_classes(sales: DataFrame) -> DataFrame:
     """Rank craftsmen by their revenue from positive prices, and class them by cumulative share."""
     revenues = (
-        sales.where("product_price > 0")
+        sales.where(F.col("product_price") > 0)
         .groupBy("craftsman_id")
-        .agg(F.expr("sum(product_price) AS revenue"))
+        .agg(F.sum("product_price").alias("revenue"))
     )
     ranked, totals = running_totals(
         revenues, [F.desc("revenue"), "craftsman_id"], place=F.lit(1), so_far=F.col("revenue")
     )
-    everything = totals["so_far"]
-    classes = " ".join(
-        f"WHEN (so_far - revenue) * 100 < {everything} * {percentage} THEN '{name}'"
+    everything, before = F.lit(totals["so_far"]), F.col("so_far") - F.col("revenue")
+    classes = (
+        F.when(before * 100 < everything * percentage, name)
         for name, percentage in REVENUE_CLASSES.items()
     )
-    return ranked.selectExpr(
+    return ranked.select(
         "craftsman_id",
         "revenue",
         "place",
-        f"double(so_far) / double({everything}) AS cumulative_share",
-        f"CASE {classes} END AS revenue_class",
+        ratio(F.col("so_far"), everything).alias("cumulative_share"),
+        F.coalesce(*classes).alias("revenue_class"),
     )
 
 
 def network_rank(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each craftsman's PageRank in the graph that links them to buyers, weighted by orders."""
-    links = orders.groupBy("craftsman_id", "customer_id").agg(F.expr("count(*) AS weight"))
+    links = orders.groupBy("craftsman_id", "customer_id").agg(F.count("*").alias("weight"))
     ranks = bipartite_rank(links, "craftsman_id", "customer_id", iterations, damping)
-    return ranks.selectExpr("craftsman_id", "links AS customers", "weight AS orders", "score")
+    return ranks.withColumnsRenamed({"links": "customers", "weight": "orders"})
 
 
 def craftsman_month_report(

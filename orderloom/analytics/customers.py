@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.functions.dates import completed_years, day, known_birthday
+from orderloom.functions.dates import completed_years, created_month, day, known_birthday
 from orderloom.functions.money import MONEY, mean_price, platform_fee, total
 from orderloom.operators.ranking import running_totals
 from orderloom.schema import CRAFTSMAN, CUSTOMER, PRODUCT
@@ -16,52 +16,46 @@ from orderloom.session import checkpointed
 from orderloom.sources.warehouse import Warehouse, read_entity, read_sales
 
 TOP_SCORE = 5
-# Each score with its measure, signed so that more is better.
-RFM_MEASURES = {
-    "recency_score": "-recency_days",
-    "frequency_score": "orders",
-    "money_score": "paid_money",
-}
 
 
-def _leader(sales: DataFrame, item: str) -> DataFrame:
-    """Per customer: all ``orders``, and in ``best`` the leading item, its orders and its ties."""
-    ranked = "struct(item_orders, item, ties)"
-    return (
-        sales.groupBy("customer_id", item)
-        .agg(F.expr("count(*) AS item_orders"))
-        .groupBy("customer_id", "item_orders")
+def favourites(warehouse: Warehouse) -> DataFrame:
+    """Each customer's most ordered category and craftsman, and how many share that lead."""
+
+    def leader(item: str, ties: str) -> Column:
+        return F.max(F.when(F.col(ties) > 0, F.struct("count", item, ties)))
+
+    tallies = warehouse.joined(CRAFTSMAN, PRODUCT).groupingSets(
+        [("customer_id", "product_type"), ("customer_id", "craftsman_id")],
+        "customer_id",
+        "product_type",
+        "craftsman_id",
+    )
+    leaders = (
+        tallies.count()
+        .groupBy("customer_id", "count")
         .agg(
-            F.expr(f"min({item}) AS item"),
-            F.expr(f"count({item}) AS ties"),
-            F.expr("count(*) AS items"),
+            F.min("product_type").alias("product_type"),
+            F.count("product_type").alias("categories"),
+            F.min("craftsman_id").alias("craftsman_id"),
+            F.count("craftsman_id").alias("craftsmen"),
         )
         .groupBy("customer_id")
         .agg(
-            F.expr("sum(item_orders * items) AS orders"),
-            F.expr(f"max(if(ties > 0, {ranked}, NULL)) AS best"),
+            F.sum(F.col("count") * F.col("craftsmen")).alias("orders"),
+            leader("product_type", "categories").alias("category"),
+            leader("craftsman_id", "craftsmen").alias("craftsman"),
         )
     )
-
-
-def favourites(warehouse: Warehouse) -> DataFrame:
-    """Each customer's most ordered category and craftsman, and how many share that lead."""
-    sales = warehouse.joined(CRAFTSMAN, PRODUCT)
-    categories = _leader(sales, "product_type").selectExpr(
+    return leaders.join(warehouse.customers, "customer_id").select(
         "customer_id",
         "orders",
-        "best.item AS top_product_category",
-        "nvl(best.item_orders, 0) AS category_orders",
-        "nvl(best.ties, 0) AS tied_categories",
+        F.col("category.product_type").alias("top_product_category"),
+        F.zeroifnull("category.count").alias("category_orders"),
+        F.zeroifnull("category.categories").alias("tied_categories"),
+        F.col("craftsman.craftsman_id").alias("top_craftsman_id"),
+        F.col("craftsman.count").alias("craftsman_orders"),
+        F.col("craftsman.craftsmen").alias("tied_craftsmen"),
     )
-    craftsmen = _leader(sales, "craftsman_id").selectExpr(
-        "customer_id",
-        "best.item AS top_craftsman_id",
-        "best.item_orders AS craftsman_orders",
-        "best.ties AS tied_craftsmen",
-    )
-    known = warehouse.customers.select("customer_id")
-    return categories.join(craftsmen, "customer_id").join(known, "customer_id")
 
 
 def lifetime_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,37 +63,37 @@ def lifetime_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     The gaps between orders are taken over one row per customer and day.
     """
-    previous = "lag(ordered) OVER (PARTITION BY customer_id ORDER BY ordered)"
+    day_by_day = Window.partitionBy("customer_id").orderBy("order_created_date")
+    opens_a_month = ~created_month().eqNullSafe(F.trunc("previous_date", "month"))
     rhythm = (
-        sales.groupBy("customer_id", F.expr("order_created_date AS ordered"))
-        .agg(F.expr("count(*) AS day_orders"), F.expr("sum(product_price) AS day_money"))
-        .selectExpr("*", f"{previous} AS previous")
+        sales.groupBy("customer_id", "order_created_date")
+        .agg(F.count("*").alias("day_orders"), F.sum("product_price").alias("day_money"))
+        .withColumn("previous_date", F.lag("order_created_date").over(day_by_day))
         .groupBy("customer_id")
         .agg(
-            F.expr("sum(day_orders) AS orders"),
-            total("day_money").alias("paid"),
-            F.expr("min(ordered) AS first_order_date"),
-            F.expr("max(ordered) AS last_order_date"),
-            F.expr("count_if(NOT trunc(ordered, 'month') <=> trunc(previous, 'month')) AS months"),
-            F.expr("median(datediff(ordered, previous)) AS median_gap"),
+            F.sum("day_orders").alias("orders"),
+            total("day_money").alias("paid_money"),
+            F.min("order_created_date").alias("first_order_date"),
+            F.max("order_created_date").alias("last_order_date"),
+            F.count_if(opens_a_month).alias("active_months"),
+            F.median(F.datediff("order_created_date", "previous_date")).alias("median_gap_days"),
         )
     )
-    breadth = sales.groupBy("customer_id").agg(F.expr("count(DISTINCT craftsman_id) AS craftsmen"))
+    breadth = sales.groupBy("customer_id").agg(F.count_distinct("craftsman_id").alias("craftsmen"))
     return (
         customers.join(rhythm.join(breadth, "customer_id"), "customer_id", "left")
-        .withColumn("paid_money", F.expr("nvl(paid, 0)"))
-        .withColumn("platform_money", platform_fee("paid_money"))
-        .selectExpr(
+        .fillna(0, ["orders", "paid_money", "craftsmen", "active_months"])
+        .select(
             "customer_id",
             "customer_name",
-            "nvl(orders, 0) AS orders",
+            "orders",
             "paid_money",
-            "platform_money",
-            "nvl(craftsmen, 0) AS craftsmen",
+            platform_fee("paid_money").alias("platform_money"),
+            "craftsmen",
             "first_order_date",
             "last_order_date",
-            "nvl(months, 0) AS active_months",
-            "CAST(median_gap AS decimal(10,1)) AS median_gap_days",
+            "active_months",
+            F.col("median_gap_days").cast("decimal(10,1)"),
         )
     )
 
@@ -111,7 +105,7 @@ def recency_frequency_money(sales: DataFrame, as_of: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.datediff(day(as_of), F.max("order_created_date")).alias("recency_days"),
-            F.expr("count(*) AS orders"),
+            F.count("*").alias("orders"),
             total().alias("paid_money"),
         )
     )
@@ -124,26 +118,26 @@ def with_rfm_scores(customers: DataFrame) -> DataFrame:
     begins. Those fifteen values go back as literals, so customers are neither sorted nor joined.
     """
     customers = checkpointed(customers)
-    values = ", ".join(f"CAST({measure} AS {MONEY})" for measure in RFM_MEASURES.values())
-    histogram = (
-        customers.selectExpr(f"posexplode(array({values})) AS (measure, value)")
-        .groupBy("measure", "value")
-        .count()
-    )
-    counted, totals = running_totals(histogram, ["measure", "value"], so_far=F.col("count"))
-    everyone = totals["so_far"] // len(RFM_MEASURES)
-    worse = f"so_far - count - measure * {everyone}L"
-    starts = (
-        counted.groupBy("measure", F.expr(f"1 + {TOP_SCORE} * ({worse}) div {everyone} AS score"))
-        .agg(F.expr("min(value) AS start"))
-        .collect()
+    # Each score with its measure, signed so that more is better.
+    measures = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "money_score": F.col("paid_money"),
+    }
+    values = F.array(*(measure.cast(MONEY) for measure in measures.values()))
+    histogram = customers.select(F.posexplode(values).alias("measure", "value"))
+    counted, totals = running_totals(
+        histogram.groupBy("measure", "value").count(), ["measure", "value"], so_far=F.col("count")
     )
-
-    scores = {}
-    for number, (name, measure) in enumerate(RFM_MEASURES.items()):
-        steps = (step for step in starts if step.measure == number)
-        reached = (f"if({measure} >= {step.start}, {step.score}, 1)" for step in steps)
-        scores[name] = F.expr(f"array_max(array({', '.join(['1', *reached])}))")
+    everyone = F.lit(totals["so_far"] // len(measures)).cast("bigint")
+    worse = F.col("so_far") - F.col("count") - F.col("measure") * everyone
+    score = (F.call_function("div", worse * TOP_SCORE, everyone) + 1).alias("score")
+    steps = counted.groupBy("measure", score).agg(F.min("value").alias("start")).collect()
+
+    scores = dict.fromkeys(measures, F.lit(1))
+    for step in sorted(steps):
+        name = list(measures)[step.measure]
+        scores[name] = F.when(measures[name] >= step.start, step.score).otherwise(scores[name])
     return customers.withColumns(scores)
 
 
@@ -152,14 +146,15 @@ def spend_by_age(sales: DataFrame) -> DataFrame:
 
     ``sales`` must have ``customer_birthday``. The band is null where the age is unknown or absurd.
     """
+    age = F.col("age")
     return (
         sales.withColumn("born", known_birthday("customer_birthday"))
         .withColumn("age", completed_years("born", "order_created_date"))
-        .groupBy(F.expr("if(age >= 0, age - age % 10, NULL) AS age_band"), "product_type")
+        .groupBy(F.when(age >= 0, age - age % 10).alias("age_band"), "product_type")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("sum(product_price) AS paid_money"),
+            F.count("*").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("product_price").alias("paid_money"),
             mean_price().alias("avg_price_order"),
         )
     )

@@ -8,85 +8,79 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.functions.dates import completion_days, day
+from orderloom.functions.dates import completion_days, day, is_dated
 from orderloom.functions.money import MONEY, total
+from orderloom.functions.rows import as_rows
 from orderloom.functions.status import OPEN_STATUSES
 from orderloom.operators.joins import lookup_table
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_sales
 
 
+def _per_category_and_day(events: DataFrame) -> DataFrame:
+    return events.groupBy("product_type", "report_date").agg(
+        F.zeroifnull(F.sum("opened")).alias("opened"),
+        F.zeroifnull(F.sum("completed")).alias("completed"),
+        total("money").alias("money"),
+    )
+
+
 def backlog(sales: DataFrame) -> DataFrame:
     """Per category and day, the orders opened, completed and still open, and the value of those.
 
     Each order adds to its creation day and takes from its completion day, and a running sum gives
     the days between, so no order is repeated for every day that it is open.
     """
-    events = (
-        "stack(2, order_created_date, 1, product_price, order_completion_date, -1, -product_price) "
-        "AS (report_date, step, money)"
-    )
-    changes = checkpointed(
-        sales.where("order_created_date <= nvl(order_completion_date, order_created_date)")
-        .selectExpr("product_type", events)
-        .where("report_date IS NOT NULL")
-        .groupBy("product_type", "report_date")
-        .agg(
-            F.expr("count_if(step = 1) AS opened"),
-            F.expr("count_if(step = -1) AS completed"),
-            F.expr("sum(money) AS money"),
-        )
+    price = F.col("product_price")
+    created, completed = F.col("order_created_date"), F.col("order_completion_date")
+    events = as_rows(
+        {"report_date": created, "opened": 1, "completed": 0, "money": price},
+        {"report_date": completed, "opened": 0, "completed": 1, "money": -price},
     )
-    span = changes.where("opened > 0").selectExpr("min(report_date)", "max(report_date)").first()
-    first, last = (F.lit(end and end.isoformat()).cast("date") for end in span)
+    possible = sales.where(is_dated() & (F.isnull(completed) | (completed >= created)))
+    changes = checkpointed(_per_category_and_day(possible.select("product_type", events)))
+
+    span = changes.where(F.col("opened") > 0).agg(F.min("report_date"), F.max("report_date"))
+    first, last = (day(end) if end else F.lit(None).cast("date") for end in span.first())
     calendar = changes.select("product_type").distinct()
     calendar = calendar.withColumn("report_date", F.explode(F.sequence(first, last)))
-    so_far = "OVER (PARTITION BY product_type ORDER BY report_date ROWS UNBOUNDED PRECEDING)"
-    return (
-        changes.where(F.col("report_date") <= last)
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("product_type", "report_date")
-        .agg(
-            F.expr("nvl(sum(opened), 0) AS opened"),
-            F.expr("nvl(sum(completed), 0) AS completed"),
-            total("money").alias("money"),
-        )
-        .selectExpr(
-            "* EXCEPT (money)",
-            f"sum(opened - completed) {so_far} AS open_orders",
-            f"CAST(sum(money) {so_far} AS {MONEY}) AS open_money",
-        )
+    every_day = _per_category_and_day(
+        changes.where(F.col("report_date") <= last).unionByName(calendar, allowMissingColumns=True)
     )
+    so_far = Window.partitionBy("product_type").orderBy("report_date")
+    balances = {
+        "open_orders": F.sum(F.col("opened") - F.col("completed")).over(so_far),
+        "open_money": F.sum("money").over(so_far).cast(MONEY),
+    }
+    return every_day.withColumns(balances).drop("money")
 
 
 def _durations(sales: DataFrame, *group: str) -> DataFrame:
     """A ``count`` of sales per group and number of ``days``, where that is known and possible."""
-    timed = sales.withColumn("days", completion_days()).where("days >= 0")
+    timed = sales.withColumn("days", completion_days()).where(F.col("days") >= 0)
     return timed.groupBy(*group, "days").count()
 
 
 def overdue(sales: DataFrame, as_of: date, percentage: int = 90) -> DataFrame:
     """Open orders that are older than ``percentage`` of their category's finished ones took."""
+    category = Window.partitionBy("product_type")
     limits = (
-        _durations(sales.where("order_status = 'done'"), "product_type")
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY product_type ORDER BY days) AS within",
-            "sum(count) OVER (PARTITION BY product_type) AS finished",
-        )
-        .where(f"within * 100 >= finished * {percentage}")
+        _durations(sales.where(F.col("order_status") == "done"), "product_type")
+        .withColumn("within", F.sum("count").over(category.orderBy("days")))
+        .withColumn("finished", F.sum("count").over(category))
+        .where(F.col("within") * 100 >= F.col("finished") * percentage)
         .groupBy("product_type")
-        .agg(F.expr("min(days) AS limit_days"))
+        .agg(F.min("days").alias("limit_days"))
     )
     return (
-        sales.where(f"order_status IN {OPEN_STATUSES}")
+        sales.where(F.col("order_status").isin(*OPEN_STATUSES))
         .withColumn("age_days", F.datediff(day(as_of), "order_created_date"))
         .join(lookup_table(limits), "product_type")
-        .where("age_days > limit_days")
+        .where(F.col("age_days") > F.col("limit_days"))
         .select(
             "order_id",
             "customer_id",
@@ -100,21 +94,24 @@ def overdue(sales: DataFrame, as_of: date, percentage: int = 90) -> DataFrame:
 
 
 def completion_percentiles(sales: DataFrame) -> DataFrame:
-    """Per craftsman and category: median, tail, and the orders slower than the category's median."""
+    """Per craftsman and category: median, tail, and orders slower than the category's median."""
     durations = checkpointed(_durations(sales, "craftsman_id", "product_type"))
-    medians = durations.groupBy(F.expr("product_type AS category")).agg(
-        F.expr("percentile(days, 0.5, count) AS category_median")
+    count = F.col("count")
+    medians = durations.groupBy(F.col("product_type").alias("category")).agg(
+        F.percentile("days", 0.5, count).alias("category_median")
     )
+    percentiles = F.percentile("days", [0.5, 0.9], count)
+    slower = F.when(F.col("days") > F.col("category_median"), count).otherwise(0)
     return (
-        durations.join(lookup_table(medians), F.expr("product_type <=> category"))
+        durations.join(lookup_table(medians), F.col("product_type").eqNullSafe(F.col("category")))
         .groupBy("craftsman_id", "product_type")
         .agg(
-            F.expr("sum(count) AS orders"),
-            F.expr("percentile(days, array(0.5, 0.9), count)[0] AS median_days"),
-            F.expr("percentile(days, array(0.5, 0.9), count)[1] AS p90_days"),
-            F.expr("max(days) AS max_days"),
-            F.expr("max(category_median) AS category_median_days"),
-            F.expr("sum(if(days > category_median, count, 0)) AS slower_orders"),
+            F.sum(count).alias("orders"),
+            percentiles[0].alias("median_days"),
+            percentiles[1].alias("p90_days"),
+            F.max("days").alias("max_days"),
+            F.max("category_median").alias("category_median_days"),
+            F.sum(slower).alias("slower_orders"),
         )
     )
 

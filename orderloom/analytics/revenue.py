@@ -2,59 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month, period
+from orderloom.functions.dates import created_month, is_dated, period
 from orderloom.functions.money import platform_fee, total
+from orderloom.functions.rows import as_rows
 from orderloom.sources.warehouse import read_sales
 
-# From the finest level up: when a person's cell is their first one in a group of that level.
-FIRST_IN_LEVEL = {
-    "category": "true",
-    "month": "NOT previous <=> month",
-    "year": "NOT year(previous) <=> year(month)",
-    "total": "previous IS NULL",
+# Each grouping column with the levels that use it.
+LEVELS_USING = {
+    "order_year": ("category", "month", "year"),
+    "report_period": ("category", "month"),
+    "product_type": ("category",),
 }
 
 
+def _cells(sales: DataFrame) -> DataFrame:
+    """Orders and money per ``person``, month and category, once for buyers and once for sellers."""
+    people = as_rows(
+        {"is_buyer": True, "person": F.col("customer_id")},
+        {"is_buyer": False, "person": F.col("craftsman_id")},
+    )
+    return (
+        sales.where(is_dated())
+        .select(people, created_month(), "product_type", "product_price")
+        .groupBy("is_buyer", "person", "month", "product_type")
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
+    )
+
+
 def revenue_rollup(sales: DataFrame) -> DataFrame:
     """Orders, money and exact distinct buyers and sellers, at four levels of detail.
 
     Distinct counts do not add up, and Spark would copy each sale twelve times to roll them up.
-    Instead, sales are reduced to one cell per person, month and category, and each person is
-    counted in their first cell of a month, of a year and of all time. Those counts do add up.
+    Instead, each person is counted in their first cell of a month, of a year and of all time.
+    Those counts do add up, and a person has no more cells than there are months and categories.
     """
-    people = "stack(2, true, customer_id, false, craftsman_id) AS (is_buyer, person)"
-    previous = "lag(month) OVER (PARTITION BY is_buyer, person ORDER BY month, product_type)"
-    firsts = ", ".join(f"count_if({is_first})" for is_first in FIRST_IN_LEVEL.values())
-    cells = (
-        sales.where("order_created_date IS NOT NULL")
-        .selectExpr("*", people)
-        .groupBy("is_buyer", "person", created_month().alias("month"), "product_type")
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(product_price) AS money"))
-        .selectExpr("*", f"{previous} AS previous")
-        .groupBy("is_buyer", "month", "product_type")
+    in_time = Window.partitionBy("is_buyer", "person").orderBy("month", "product_type")
+    month, previous, is_buyer = F.col("month"), F.col("previous_month"), F.col("is_buyer")
+    is_first_cell = {
+        "category": F.lit(True),
+        "month": ~previous.eqNullSafe(month),
+        "year": ~F.year(previous).eqNullSafe(F.year(month)),
+        "total": F.isnull(previous),
+    }
+    per_level = (
+        _cells(sales)
+        .withColumn("previous_month", F.lag(month).over(in_time))
+        .groupBy("is_buyer", month.alias("start"), "product_type")
         .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("sum(money) AS money"),
-            F.expr(f"array({firsts}) AS firsts"),
+            F.sum("orders").alias("orders"),
+            F.sum("money").alias("money"),
+            *(F.count_if(is_first).alias(level) for level, is_first in is_first_cell.items()),
+        )
+        .withColumns({"order_year": F.year("start"), "report_period": period("start")})
+        .unpivot(
+            ["is_buyer", *LEVELS_USING, "orders", "money"], list(is_first_cell), "level", "people"
         )
     )
-    levels = ", ".join(f"'{level}'" for level in FIRST_IN_LEVEL)
+    group = (
+        F.when(F.col("level").isin(*levels), F.col(name)).alias(name)
+        for name, levels in LEVELS_USING.items()
+    )
     return (
-        cells.selectExpr("*", "posexplode(firsts) AS (height, people)")
-        .groupBy(
-            F.expr(f"array({levels})[height] AS level"),
-            F.expr("if(height <= 2, year(month), NULL) AS order_year"),
-            period(F.expr("if(height <= 1, month, NULL)")).alias("report_period"),
-            F.expr("if(height = 0, product_type, NULL) AS product_type"),
-        )
+        per_level.groupBy("level", *group)
         .agg(
-            F.expr("sum(orders) FILTER (WHERE is_buyer) AS orders"),
-            F.expr("sum(people) FILTER (WHERE is_buyer) AS customers"),
-            F.expr("sum(people) FILTER (WHERE NOT is_buyer) AS craftsmen"),
-            total(F.expr("if(is_buyer, money, NULL)")).alias("paid_money"),
+            F.sum(F.when(is_buyer, F.col("orders"))).alias("orders"),
+            F.sum(F.when(is_buyer, F.col("people"))).alias("customers"),
+            F.sum(F.when(~is_buyer, F.col("people"))).alias("craftsmen"),
+            total(F.when(is_buyer, F.col("money"))).alias("paid_money"),
         )
         .withColumn("platform_money", platform_fee("paid_money"))
     )

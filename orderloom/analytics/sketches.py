@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import completion_days, created_month, period
-from orderloom.schema import DIMENSIONS, ORDER, Table
+from orderloom.functions.dates import completion_days, created_month, is_dated, period
+from orderloom.functions.money import PRICE
+from orderloom.schema import DIMENSIONS, ORDER, PRODUCT, Table
+from orderloom.session import spread
 from orderloom.sources.store import TableStore
-from orderloom.sources.warehouse import read_entity, read_sales
+from orderloom.sources.warehouse import join_dimension, read_entity, read_sales
 
 BUYER_SUMMARIES = Table(
     "buyer_summaries",
@@ -17,6 +19,7 @@ BUYER_SUMMARIES = Table(
 
 # A theta sketch of 2 ** 14 entries is exact up to that many buyers, then has 0.8% standard error.
 THETA_BITS = 14
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 # A frequent-items sketch that tracks this many keys miscounts none by over 0.03% of all rows.
@@ -31,49 +34,48 @@ def buyer_summaries(sales: DataFrame) -> DataFrame:
     The sketch keeps the smallest hashes, so neither repeats nor row order change it.
     """
     return (
-        sales.where("order_created_date IS NOT NULL")
-        .groupBy("product_type", created_month().alias("month"))
+        sales.where(is_dated())
+        .groupBy("product_type", created_month())
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr(f"theta_sketch_agg(customer_id, {THETA_BITS}) AS buyers"),
+            F.count("*").alias("orders"),
+            F.theta_sketch_agg("customer_id", THETA_BITS).alias("buyers"),
         )
     )
 
 
 def trailing_buyers(summaries: DataFrame) -> DataFrame:
     """Distinct buyers in each month and in the twelve months up to it, from the summaries alone."""
-    year_sketch = f"theta_union_agg(buyers, {THETA_BITS})"
+    own_month = F.col("age") == 0
+    whole_year = F.theta_union_agg("buyers", THETA_BITS)
     return (
-        summaries.selectExpr("*", "explode(sequence(0, 11)) AS age")
+        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("product_type", period(F.add_months("month", "age")).alias("report_period"))
         .agg(
-            F.expr("max(if(age = 0, orders, NULL)) AS orders"),
-            F.expr("max(if(age = 0, theta_sketch_estimate(buyers), NULL)) AS month_customers"),
-            F.expr(f"theta_sketch_estimate({year_sketch}) AS year_customers"),
+            F.max(F.when(own_month, F.col("orders"))).alias("orders"),
+            F.max(F.when(own_month, F.theta_sketch_estimate("buyers"))).alias("month_customers"),
+            F.theta_sketch_estimate(whole_year).alias("year_customers"),
         )
-        .where("month_customers IS NOT NULL")
+        .where(F.isnotnull("month_customers"))
     )
 
 
 def monthly_quantiles(sales: DataFrame) -> DataFrame:
     """Estimated median, p90 and p99 of completion days and of price, per category and month."""
-    measures = (
-        "stack(2, 'days', CAST(days AS decimal(12,2)), 'price', product_price) AS (measure, value)"
-    )
-    quantiles = f"percentile_approx(value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    measures = (completion_days().cast(PRICE).alias("days"), F.col("product_price").alias("price"))
+    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        sales.where("order_created_date IS NOT NULL")
-        .withColumns({"days": completion_days(), "month": created_month()})
-        .selectExpr("product_type", "month", measures)
-        .where("value IS NOT NULL")
+        sales.where(is_dated())
+        .select("product_type", created_month(), *measures)
+        .unpivot(["product_type", "month"], None, "measure", "value")
+        .where(F.isnotnull("value"))
         .groupBy("product_type", "month", "measure")
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"{quantiles} AS quantiles"))
+        .agg(F.count("*").alias("value_count"), quantiles.alias("quantiles"))
         .select(
             "product_type",
             period("month").alias("report_period"),
             "measure",
             "value_count",
-            *(F.expr(f"quantiles[{at}] AS {name}") for at, name in enumerate(("p50", "p90", "p99"))),
+            *(F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
 
@@ -85,25 +87,21 @@ def heavy_keys(orders: DataFrame, share: float = 0.005) -> DataFrame:
     so no such key is missed and none below four fifths of the share is returned.
     """
     bar = 0.9 * share
-    ids = ", ".join(f"'{each.id_column}', {each.id_column}" for each in DIMENSIONS)
-    combined = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    tracked, sketch = F.lit(TRACKED_KEYS), F.col("sketch")
+    accumulated = F.call_function("approx_top_k_accumulate", F.col("id"), tracked)
+    combined = F.call_function("approx_top_k_combine", sketch, tracked)
+    leaders = F.call_function("approx_top_k_estimate", sketch, F.lit(int(2 / bar)))
     return (
         orders.withColumn("group", F.spark_partition_id() % COMBINING_GROUPS)
-        .selectExpr("group", f"stack({len(DIMENSIONS)}, {ids}) AS (column_name, id)")
+        .unpivot("group", [each.id_column for each in DIMENSIONS], "column_name", "id")
         .groupBy("column_name", "group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(id, {TRACKED_KEYS}) AS sketch"),
-            F.expr("count(*) AS orders"),
-        )
+        .agg(accumulated.alias("sketch"), F.count("*").alias("orders"))
         .groupBy("column_name")
-        .agg(F.expr(f"{combined} AS sketch"), F.expr("sum(orders) AS total_orders"))
-        .selectExpr(
-            "column_name",
-            f"inline(approx_top_k_estimate(sketch, {int(2 / bar)})) "
-            "AS (key_value, estimated_orders)",
-            "total_orders",
+        .agg(combined.alias("sketch"), F.sum("orders").alias("total_orders"))
+        .select(
+            "column_name", F.inline(leaders).alias("key_value", "estimated_orders"), "total_orders"
         )
-        .where(f"estimated_orders >= total_orders * {bar}D")
+        .where(F.col("estimated_orders") >= F.col("total_orders") * bar)
     )
 
 
@@ -118,7 +116,8 @@ def approx_active_customers(
 
 def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and the tail of completion time and order value, where estimates will do."""
-    return monthly_quantiles(read_sales(spark, data_dir))
+    orders = spread(read_entity(spark, data_dir, ORDER), ORDER.id_column)
+    return monthly_quantiles(join_dimension(orders, read_entity(spark, data_dir, PRODUCT), PRODUCT))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,22 @@ def stamp(moment: datetime) -> Column:
     """``moment`` as a literal without time zone, like every ``load_dttm``."""
     if moment.tzinfo is not None:
         raise ValueError(f"Load stamps carry no time zone, but got {moment}")
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def day(value: date) -> Column:
     """``value`` as a date literal."""
-    return F.expr(f"DATE '{value.isoformat()}'")
+    return F.lit(value.isoformat()).cast("date")
+
+
+def is_dated() -> Column:
+    """Whether an order has a creation date, and so belongs to a month."""
+    return F.isnotnull("order_created_date")
 
 
 def created_month() -> Column:
-    """The first day of an order's creation month, which is cheaper to group by than text."""
-    return F.trunc("order_created_date", "month")
+    """``month``: the first day of an order's creation month, cheaper to group by than text."""
+    return F.trunc("order_created_date", "month").alias("month")
 
 
 def period(column: Column | str) -> Column:
@@ -33,6 +38,15 @@ def period(column: Column | str) -> Column:
     return F.date_format(column, "yyyy-MM")
 
 
+def periods_between(first: str, last: str) -> list[str]:
+    """The report periods from ``first`` to ``last``, both included and given as ``yyyy-MM``."""
+    start, end = (datetime.strptime(text, "%Y-%m") for text in (first, last))
+    if end < start:
+        raise ValueError(f"The range from {first} to {last} holds no period")
+    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months]
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months between two first days of a month."""
     return F.months_between(later, earlier).cast("int")
@@ -48,7 +62,7 @@ def known_birthday(column: Column | str) -> Column:
     return F.nullif(column, day(UNKNOWN_BIRTHDAY))
 
 
-def completed_years(start: str, end: str) -> Column:
-    """Whole years between two date columns; 29 February recurs on 1 March in common years."""
-    early = f"month({end}) * 100 + day({end}) < month({start}) * 100 + day({start})"
-    return F.expr(f"year({end}) - year({start}) - int({early})")
+def completed_years(start: Column | str, end: Column | str) -> Column:
+    """Whole years between two dates; 29 February recurs on 1 March in common years."""
+    before_anniversary = F.month(end) * 100 + F.day(end) < F.month(start) * 100 + F.day(start)
+    return F.year(end) - F.year(start) - before_anniversary.cast("int")

@@ -8,17 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(22,2)"
+PRICE = "decimal(12,2)"
 PLATFORM_SHARE = Decimal("0.1")
 
 
 def platform_fee(amount: str, data_type: str = MONEY) -> Column:
     """The platform's share of the column ``amount``, to the cent."""
-    return F.expr(f"CAST(round({amount} * {PLATFORM_SHARE}, 2) AS {data_type})")
+    return F.round(F.col(amount) * PLATFORM_SHARE, 2).cast(data_type)
 
 
 def total(amount: Column | str = "product_price") -> Column:
     """Aggregate: the sum of the amounts that are not null, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    return F.zeroifnull(F.sum(amount)).cast(MONEY)
 
 
 def mean_price() -> Column:
@@ -26,4 +27,9 @@ def mean_price() -> Column:
 
     ``avg`` keeps only six decimals, and rounding that again is a cent off for some large groups.
     """
-    return F.expr("CAST(try_divide(sum(product_price), count(product_price)) AS decimal(12,2))")
+    return F.try_divide(F.sum("product_price"), F.count("product_price")).cast(PRICE)
+
+
+def ratio(part: Column, whole: Column) -> Column:
+    """One amount as a fraction of another, null if that is zero."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,15 +12,27 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null; only such a key can match another."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
     """A SHA-256 digest that stands for the values of ``columns``; null and '' stay apart."""
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))")
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256))
 
 
-def labels_that_apply(conditions: Mapping[str, str]) -> Column:
-    """The labels whose SQL condition is true, in order and joined by commas; '' if none is."""
-    labels = ", ".join(f"if({test}, '{label}', NULL)" for label, test in conditions.items())
-    return F.expr(f"concat_ws(',', {labels})")
+def labels_that_apply(conditions: Mapping[str, Column | str]) -> Column:
+    """The labels whose condition holds, in order and joined by commas; '' if there is none.
+
+    As in ``DataFrame.where``, a condition is a column or SQL text.
+    """
+    labels = (
+        F.when(F.expr(condition) if isinstance(condition, str) else condition, label)
+        for label, condition in conditions.items()
+    )
+    return F.concat_ws(",", *labels)
+
+
+def as_rows(*rows: Mapping[str, object]) -> Column:
+    """Generator: turn each row into several, each given as columns or literals by name."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ OPEN_STATUSES = LIFECYCLE[:-1]
 
 def lifecycle_place(column: str) -> Column:
     """The status's place in the lifecycle, from 1; null for any other status."""
-    statuses = ", ".join(f"'{status}'" for status in LIFECYCLE)
-    return F.expr(f"nullif(array_position(array({statuses}), {column}), 0)")
+    return F.nullifzero(F.array_position(F.lit(list(LIFECYCLE)), F.col(column)))
 
 
 def status_rank(column: str = "order_status") -> Column:
@@ -23,10 +24,9 @@ def status_rank(column: str = "order_status") -> Column:
     )
 
 
-def status_counts(statuses: tuple[str, ...] = LIFECYCLE) -> list[Column]:
+def status_counts(statuses: Sequence[str] = LIFECYCLE) -> list[Column]:
     """Aggregates: the orders in each of ``statuses``, then those not done. Null counts nowhere."""
-    counts = [
-        F.expr(f"count_if(order_status = '{status}') AS count_order_{status.replace(' ', '_')}")
-        for status in statuses
-    ]
-    return [*counts, F.expr("count_if(order_status != 'done') AS count_order_not_done")]
+    actual = F.col("order_status")
+    conditions = {status.replace(" ", "_"): actual == status for status in statuses}
+    conditions["not_done"] = actual != "done"
+    return [F.count_if(holds).alias(f"count_order_{name}") for name, holds in conditions.items()]

@@ -24,7 +24,7 @@ LATIN_SPELLINGS = {
 
 def normalised(column: str) -> Column:
     """Lower case without outer spaces; null if nothing is left."""
-    return F.expr(f"nullif(lower(trim({column})), '')")
+    return F.nullif(F.lower(F.trim(column)), F.lit(""))
 
 
 def plain_words(column: str) -> Column:
@@ -46,8 +46,10 @@ def one_edit_signatures(column: str, *context: str) -> Column:
     characters. No more distinct texts than the alphabet has letters can fit one such pattern.
     """
 
-    def patterns(width: int) -> str:
-        parts = ", ".join([*context, f"left({column}, at)", f"substr({column}, at + {width} + 1)"])
-        return f"transform(sequence(0, length({column}) - {width}), at -> xxhash64({parts}))"
+    def patterns(width: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.length(column) - width),
+            lambda at: F.xxhash64(*context, F.left(column, at), F.substr(column, at + (width + 1))),
+        )
 
-    return F.expr(f"concat({patterns(0)}, {patterns(1)})")
+    return F.concat(patterns(0), patterns(1))

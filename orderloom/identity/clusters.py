@@ -27,35 +27,38 @@ def normalised_accounts(customers: DataFrame) -> DataFrame:
 
 def _links(customers: DataFrame) -> DataFrame:
     """An edge from each account to the smallest with the same email, or name and birthday."""
-    details = normalised_accounts(customers).selectExpr(
-        "customer_id",
-        "explode(array('email ' || email, 'born ' || birthday || ' ' || name)) AS detail",
+    email = F.concat(F.lit("email "), "email")
+    person = F.concat(F.lit("born "), F.col("birthday").cast("string"), F.lit(" "), "name")
+    details = checkpointed(
+        normalised_accounts(customers)
+        .select("customer_id", F.explode(F.array(email, person)).alias("detail"))
+        .where(F.isnotnull("detail"))
     )
-    details = checkpointed(details.where("detail IS NOT NULL"))
     shared = (
         details.groupBy("detail")
-        .agg(F.expr("min(customer_id) AS smallest"), F.expr("count(*) AS holders"))
-        .where("holders > 1")
-    )
-    return details.join(lookup_table(shared), "detail").selectExpr(
-        "customer_id AS a", "smallest AS b"
+        .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
+    linked = details.join(lookup_table(shared), "detail")
+    return linked.select(F.col("customer_id").alias("a"), F.col("smallest").alias("b"))
 
 
 def with_clusters(customers: DataFrame) -> DataFrame:
     """Add ``cluster_id``, the smallest id that any chain of links reaches, and its ``accounts``."""
     components = checkpointed(connected_components(_links(customers)))
     clusters = components.groupBy("component").agg(
-        F.expr("min(node) AS smallest"), F.expr("count(*) AS size")
+        F.min("node").alias("smallest"), F.count("*").alias("size")
     )
     members = components.join(lookup_table(clusters), "component")
-    return customers.join(members, F.expr("customer_id = node"), "left").selectExpr(
-        *customers.columns, "nvl(smallest, customer_id) AS cluster_id", "nvl(size, 1) AS accounts"
+    return customers.join(members, F.col("customer_id") == F.col("node"), "left").select(
+        *customers.columns,
+        F.coalesce("smallest", "customer_id").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("accounts"),
     )
 
 
 def golden_records(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """One record per cluster: each detail's most recently loaded usable value, and all its sales."""
+    """One record per cluster: each detail's last loaded usable value, and all its sales."""
     usable = {
         "customer_name": F.trim("customer_name") != "",
         "customer_address": F.trim("customer_address") != "",
@@ -63,22 +66,22 @@ def golden_records(customers: DataFrame, sales: DataFrame) -> DataFrame:
         "customer_email": F.trim("customer_email") != "",
     }
     # The complement reverses the order of ids, so that the smallest wins a tie.
-    precedence = F.expr("struct(load_dttm, ~customer_id)")
-    spend = sales.groupBy("customer_id").agg(F.expr("count(*) AS placed"), total().alias("paid"))
+    precedence = F.struct("load_dttm", F.bitwise_not("customer_id"))
+    spend = sales.groupBy("customer_id").agg(F.count("*").alias("placed"), total().alias("paid"))
     return (
         with_clusters(customers)
         .join(spend, "customer_id", "left")
         .groupBy("cluster_id", "accounts")
         .agg(
             *(F.max_by(name, F.when(ok, precedence)).alias(name) for name, ok in usable.items()),
-            F.expr("nvl(sum(placed), 0) AS orders"),
+            F.zeroifnull(F.sum("placed")).alias("orders"),
             total("paid").alias("paid_money"),
         )
     )
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that the exact name and email key splits, following chains of any length."""
+    """Group the accounts that the exact name and email key splits, along chains of any length."""
     clustered = with_clusters(read_entity(spark, data_dir, CUSTOMER))
     return clustered.select("customer_id", "cluster_id", "accounts")
 

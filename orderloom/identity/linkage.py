@@ -1,49 +1,50 @@
 """Probabilistic record linkage of customer accounts across the order systems and the warehouse.
 
-The model is that of Fellegi and Sunter (1969). Two records are compared on name, birthday and
-contact details. How often each outcome occurs by chance is measured on random pairs, and how often
-it occurs for one person is learned from the data by expectation maximisation, without labels.
-
-Records that agree on two details, or have the same birthday and names one edit apart, form a block.
-Every record is compared with the first of each of its blocks, not with all the others. That keeps
-the work linear in a block of any size; follow the links to get all accounts of a person.
+Records form a block if they agree on two details, if they share a word of the name and the email
+or address, or if they have the same birthday and names one edit apart. Every record is compared
+with the first of each of its blocks, not with all the others. That keeps the work linear in a block
+of any size; follow the links to get all accounts of a person.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import known_birthday
 from orderloom.functions.rows import all_present
 from orderloom.functions.text import normalised, one_edit_signatures, plain_words
+from orderloom.identity.match_model import COMPARISONS, UNKNOWN, Pattern, match_probabilities
 from orderloom.operators.ids import issue_ids
-from orderloom.operators.joins import lookup_table
+from orderloom.operators.joins import lookup_table, union_all, with_suffix
 from orderloom.operators.merge import winners
 from orderloom.schema import CUSTOMER, CUSTOMER_COLUMNS
 from orderloom.session import checkpointed, in_parallel, small_frame
-from orderloom.sources.feeds import FEEDS, Extract, read_extract, union_all
+from orderloom.sources.feeds import FEEDS, Extract, read_extract
 from orderloom.sources.warehouse import read_entity
 
+ACCOUNT = ("system", "customer_id")
 DETAILS = ("name", "birthday", "email", "address")
-
-# The outcomes of each comparison, with a first guess of their shares among records of one person.
-# Email and address are one comparison: a household shares both, so they are not two proofs.
-FIRST_GUESS = {
-    "name_match": {"same": 0.85, "similar": 0.14, "different": 0.01},
-    "birthday_match": {"same": 0.99, "different": 0.01},
-    "contact_match": {"both": 0.70, "email": 0.14, "address": 0.14, "neither": 0.02},
+# For each comparison of records a and b, its outcomes; the first whose condition holds applies.
+OUTCOMES = {
+    "name_match": {
+        "same": "name_a = name_b",
+        "similar": "levenshtein(name_a, name_b, 2) > 0",
+        "different": "name_a != name_b",
+    },
+    "birthday_match": {"same": "birthday_a = birthday_b", "different": "birthday_a != birthday_b"},
+    "contact_match": {
+        "both": "email_a = email_b AND address_a = address_b",
+        "email": "email_a = email_b",
+        "address": "address_a = address_b",
+        "neither": "email_a != email_b OR address_a != address_b",
+    },
 }
-# The first guess counts as much as this many observed pairs.
-GUESS_WEIGHT = 20
-EM_ITERATIONS = 30
-
-Pattern = tuple[str, ...]
-Shares = Mapping[str, Mapping[str, float]]
+# Random pairs are neighbours in shuffled piles of about this many records.
+PILE_SIZE = 1000
 
 
 def accounts_of(extract: Extract, customers: DataFrame) -> DataFrame:
@@ -53,128 +54,92 @@ def accounts_of(extract: Extract, customers: DataFrame) -> DataFrame:
         tables = (feed.orders, *(link.master for link in feed.links))
         systems[feed.name] = next(extract[t.name] for t in tables if "customer_name" in t.columns)
     return union_all(
-        rows.selectExpr(f"'{system}' AS system", *CUSTOMER_COLUMNS)
+        rows.select(F.lit(system).alias("system"), *CUSTOMER_COLUMNS)
         for system, rows in systems.items()
     )
 
 
 def _records(accounts: DataFrame) -> DataFrame:
-    """Each distinct version of an account, normalised and numbered in ``record``."""
-    versions = (
-        accounts.where("customer_id IS NOT NULL")
-        .distinct()
-        .select(
-            "system",
-            "customer_id",
-            plain_words("customer_name").alias("name"),
-            known_birthday("customer_birthday").alias("birthday"),
-            normalised("customer_email").alias("email"),
-            plain_words("customer_address").alias("address"),
-        )
-        .distinct()
+    """Each distinct version of an account, numbered in ``record`` and then normalised."""
+    versions = accounts.where(F.isnotnull("customer_id")).distinct()
+    return issue_ids(versions, "record", versions.columns, last_id=0).select(
+        "record",
+        *ACCOUNT,
+        plain_words("customer_name").alias("name"),
+        known_birthday("customer_birthday").alias("birthday"),
+        normalised("customer_email").alias("email"),
+        plain_words("customer_address").alias("address"),
     )
-    return issue_ids(versions, "record", versions.columns, last_id=0)
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
+def _pairs_sharing_details(records: DataFrame) -> DataFrame:
+    """Each record with the first of each block of equal details, which may be of any size."""
+
+    def by_word(detail: str) -> Column:
+        words = F.coalesce(F.when(F.isnotnull(detail), F.split("name", " ")), F.array())
+        return F.transform(words, lambda word: F.xxhash64(F.lit(detail), detail, word))
+
     two_details = (
         F.when(all_present(pair), F.xxhash64(F.lit(number), *pair))
         for number, pair in enumerate(combinations(DETAILS, 2))
     )
-    typos = F.when(all_present(["name", "birthday"]), one_edit_signatures("name", "birthday"))
-    blocks = F.array_compact(F.concat(F.array(*two_details), F.coalesce(typos, F.array())))
-    members = checkpointed(records.select("record", F.explode(blocks).alias("block")))
+    blocks = F.concat(F.array_compact(F.array(*two_details)), by_word("email"), by_word("address"))
+    members = records.select(F.col("record").alias("record_b"), F.explode(blocks).alias("block"))
     firsts = (
         members.groupBy("block")
-        .agg(F.expr("min(record) AS record_a"), F.expr("count(*) AS size"))
-        .where("size > 1")
+        .agg(F.min("record_b").alias("record_a"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    return members.hint("merge").join(lookup_table(firsts), "block").select("record_a", "record_b")
+
+
+def _pairs_with_a_typo(records: DataFrame) -> DataFrame:
+    """One record per spelling with the first of each signature, which few spellings can share."""
+    return (
+        records.where(all_present(["name", "birthday"]))
+        .groupBy("name", "birthday")
+        .agg(F.min("record").alias("record_b"))
+        .select("record_b", F.explode(one_edit_signatures("name", "birthday")).alias("block"))
+        .select(F.min("record_b").over(Window.partitionBy("block")).alias("record_a"), "record_b")
     )
-    pairs = members.join(lookup_table(firsts), "block").where("record != record_a")
-    return pairs.selectExpr("record_a", "record AS record_b").distinct()
+
+
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    pairs = _pairs_sharing_details(records).union(_pairs_with_a_typo(records))
+    return pairs.where(F.col("record_a") != F.col("record_b")).distinct()
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Each record with its neighbour in a shuffled pile of about a thousand."""
-    pile = f"pmod(xxhash64(record), {record_count // 1000 + 1})"
-    neighbour = f"lag(record) OVER (PARTITION BY {pile} ORDER BY xxhash64(record))"
-    pairs = records.selectExpr("record AS record_a", f"{neighbour} AS record_b")
-    return pairs.where("record_b IS NOT NULL")
+    lot = F.xxhash64("record")
+    shuffled = Window.partitionBy(F.pmod(lot, record_count // PILE_SIZE + 1)).orderBy(lot)
+    pairs = records.select("record", F.lag("record").over(shuffled)).toDF("record_a", "record_b")
+    return pairs.where(F.isnotnull("record_b"))
 
 
-def _outcome(cases: Mapping[str, str]) -> Column:
-    branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in cases.items())
-    return F.expr(f"CASE {branches} ELSE 'unknown' END")
+def _first_that_holds(outcomes: Mapping[str, str]) -> Column:
+    cases = (F.when(F.expr(condition), outcome) for outcome, condition in outcomes.items())
+    return F.coalesce(*cases, F.lit(UNKNOWN))
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The outcomes for each pair, with its smaller account in ``a`` and the greater in ``b``."""
+    accounts = []
     for side in "ab":
-        details = records.toDF(*(f"{name}_{side}" for name in records.columns))
-        pairs = pairs.join(details, f"record_{side}")
-    name = {
-        "same": "name_a = name_b",
-        "similar": "levenshtein(name_a, name_b, 2) > 0",
-        "different": "name_a != name_b",
-    }
-    birthday = {"same": "birthday_a = birthday_b", "different": "birthday_a != birthday_b"}
-    contact = {
-        "both": "email_a = email_b AND address_a = address_b",
-        "email": "email_a = email_b",
-        "address": "address_a = address_b",
-        "neither": "email_a != email_b OR address_a != address_b",
-    }
-    return pairs.withColumns(dict(zip(FIRST_GUESS, map(_outcome, (name, birthday, contact)))))
-
-
-def _account_pairs(compared: DataFrame) -> DataFrame:
-    """The outcomes with the two accounts, the smaller in ``a`` and the greater in ``b``."""
-    both = ", ".join(
-        f"struct(system_{side} AS system, customer_id_{side} AS customer_id)" for side in "ab"
+        pairs = pairs.join(with_suffix(records, side), f"record_{side}")
+        accounts.append(F.struct(*(F.col(f"{name}_{side}").alias(name) for name in ACCOUNT)))
+    return pairs.select(
+        F.least(*accounts).alias("a"),
+        F.greatest(*accounts).alias("b"),
+        *(_first_that_holds(OUTCOMES[name]).alias(name) for name in COMPARISONS),
     )
-    return compared.selectExpr(f"least({both}) AS a", f"greatest({both}) AS b", *FIRST_GUESS)
 
 
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, float]:
     """Pairs per combination of outcomes, of which there are at most sixty."""
-    counts = compared.groupBy(*FIRST_GUESS).count().collect()
+    counts = compared.groupBy(*COMPARISONS).count().collect()
     return {tuple(pattern): pairs for *pattern, pairs in sorted(counts)}
 
 
-def _shares(counts: Mapping[Pattern, float], prior: Shares, prior_weight: float) -> Shares:
-    """Each comparison's outcome shares, smoothed by ``prior``; unknown outcomes do not count."""
-    shares = {}
-    for position, (comparison, guess) in enumerate(prior.items()):
-        seen = {
-            outcome: prior_weight * share
-            + sum(pairs for pattern, pairs in counts.items() if pattern[position] == outcome)
-            for outcome, share in guess.items()
-        }
-        shares[comparison] = {outcome: pairs / sum(seen.values()) for outcome, pairs in seen.items()}
-    return shares
-
-
-def match_probabilities(
-    candidates: Mapping[Pattern, float], random: Mapping[Pattern, float], record_count: int
-) -> dict[Pattern, float]:
-    """The probability that a pair with each pattern of outcomes is one person."""
-    flat = {comparison: dict.fromkeys(guess, 1.0) for comparison, guess in FIRST_GUESS.items()}
-    by_chance = _shares(random, flat, 0.5)
-    all_pairs = max(record_count * (record_count - 1) / 2, 1)
-
-    for_matches, matches, probabilities = FIRST_GUESS, sum(candidates.values()) / 2, {}
-    for _ in range(EM_ITERATIONS):
-        for pattern in candidates:
-            evidence = math.prod(
-                for_matches[comparison][outcome] / by_chance[comparison][outcome]
-                for comparison, outcome in zip(FIRST_GUESS, pattern)
-                if outcome != "unknown"
-            )
-            odds = evidence * matches / all_pairs
-            probabilities[pattern] = odds / (1 + odds)
-        expected = {pattern: pairs * probabilities[pattern] for pattern, pairs in candidates.items()}
-        for_matches, matches = _shares(expected, FIRST_GUESS, GUESS_WEIGHT), sum(expected.values())
-    return probabilities
-
-
 def link_accounts(accounts: DataFrame) -> DataFrame:
     """One row per compared pair of accounts, with its best outcomes and match probability."""
     spark = accounts.sparkSession
@@ -182,19 +147,19 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
     record_count = records.count()
     compared, random = in_parallel(
         spark,
-        lambda: checkpointed(_account_pairs(_compare(_candidate_pairs(records), records))),
+        lambda: checkpointed(_compare(_candidate_pairs(records), records)),
         lambda: _pattern_counts(_compare(_random_pairs(records, record_count), records)),
     )
     probabilities = match_probabilities(_pattern_counts(compared), random, record_count)
     model = small_frame(
         spark,
         [(*pattern, probability) for pattern, probability in probabilities.items()],
-        ", ".join([*(f"{name} string" for name in FIRST_GUESS), "match_probability double"]),
+        ", ".join([*(f"{name} string" for name in COMPARISONS), "match_probability double"]),
     )
-    scored = compared.where("a != b").join(F.broadcast(model), list(FIRST_GUESS))
-    return winners(scored, ["a", "b"], ["match_probability", *FIRST_GUESS]).selectExpr(
-        *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("system", "customer_id")),
-        *FIRST_GUESS,
+    scored = compared.where(F.col("a") != F.col("b")).join(F.broadcast(model), list(COMPARISONS))
+    return winners(scored, ["a", "b"], ["match_probability", *COMPARISONS]).select(
+        *(F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in ACCOUNT),
+        *COMPARISONS,
         "match_probability",
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import all_present
 from orderloom.functions.text import one_edit_signatures
 from orderloom.identity.clusters import normalised_accounts
+from orderloom.operators.joins import with_suffix
 from orderloom.schema import CUSTOMER
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_entity
@@ -15,28 +16,26 @@ from orderloom.sources.warehouse import read_entity
 ACCOUNTS_PER_TILE = 1000
 
 
-def _side(frame: DataFrame, suffix: str) -> DataFrame:
-    return frame.toDF(*(f"{name}_{suffix}" for name in frame.columns))
-
-
 def _similar_spellings(spellings: DataFrame) -> DataFrame:
     """Each pair of spellings one edit apart, and each shared spelling paired with itself."""
+    # Spark takes the signatures to be as few as the names, and must not broadcast them.
     signatures = spellings.select(
         F.explode(one_edit_signatures("name", "birthday")).alias("signature"), "spelling"
     ).hint("merge")
     one_apart = (
         signatures.toDF("signature", "spelling_a")
         .join(signatures.toDF("signature", "spelling_b"), "signature")
-        .where("spelling_a < spelling_b")
+        .where(F.col("spelling_a") < F.col("spelling_b"))
         .select("spelling_a", "spelling_b")
         .distinct()
-        .join(_side(spellings, "a"), "spelling_a")
-        .join(_side(spellings, "b"), "spelling_b")
-        .where("birthday_a = birthday_b AND levenshtein(name_a, name_b, 1) = 1")
-        .selectExpr("spelling_a", "spelling_b", "tiles_b", "1 AS name_distance")
+        .join(with_suffix(spellings, "a"), "spelling_a")
+        .join(with_suffix(spellings, "b"), "spelling_b")
+        .where(F.col("birthday_a") == F.col("birthday_b"))
+        .where(F.levenshtein("name_a", "name_b", 1) == 1)
+        .select("spelling_a", "spelling_b", "tiles_b", F.lit(1).alias("name_distance"))
     )
-    shared = spellings.where("accounts > 1").selectExpr("spelling", "spelling", "tiles", "0")
-    return one_apart.union(shared)
+    shared = spellings.where(F.col("accounts") > 1)
+    return one_apart.union(shared.select("spelling", "spelling", "tiles", F.lit(0)))
 
 
 def near_duplicates(customers: DataFrame, tile_size: int = ACCOUNTS_PER_TILE) -> DataFrame:
@@ -47,28 +46,26 @@ def near_duplicates(customers: DataFrame, tile_size: int = ACCOUNTS_PER_TILE) ->
     spelling are cut into tiles, so that no single task lists all its pairs.
     """
     key = ["birthday", "name"]
-    accounts = checkpointed(normalised_accounts(customers).where(all_present(key)))
+    accounts = normalised_accounts(customers).where(all_present(key))
     spellings = checkpointed(
-        accounts.groupBy(key).agg(
-            F.expr("min(customer_id) AS spelling"),
-            F.expr("count(*) AS accounts"),
-            F.expr(f"ceil(count(*) / {tile_size}) AS tiles"),
-        )
-    )
-    members = accounts.join(spellings, key).selectExpr(
-        "spelling", "pmod(xxhash64(customer_id), tiles) AS tile", "customer_id AS id", "email"
+        accounts.groupBy(key)
+        .agg(F.min("customer_id").alias("spelling"), F.count("*").alias("accounts"))
+        .withColumn("tiles", F.ceil(F.col("accounts") / tile_size))
     )
+    tile = F.pmod(F.xxhash64("customer_id"), "tiles").alias("tile")
+    members = accounts.join(spellings, key).select("spelling", tile, "customer_id", "email")
+    id_a, id_b = F.col("customer_id_a"), F.col("customer_id_b")
     return (
         _similar_spellings(spellings)
-        .join(_side(members, "a"), "spelling_a")
-        .selectExpr("*", "explode(sequence(0, tiles_b - 1)) AS tile_b")
-        .join(_side(members, "b"), ["spelling_b", "tile_b"])
-        .where("name_distance = 1 OR id_a < id_b")
-        .selectExpr(
-            "least(id_a, id_b) AS customer_id_a",
-            "greatest(id_a, id_b) AS customer_id_b",
+        .join(with_suffix(members, "a"), "spelling_a")
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
+        .join(with_suffix(members, "b"), ["spelling_b", "tile_b"])
+        .where((F.col("name_distance") == 1) | (id_a < id_b))
+        .select(
+            F.least(id_a, id_b).alias("customer_id_a"),
+            F.greatest(id_a, id_b).alias("customer_id_b"),
             "name_distance",
-            "nvl(email_a = email_b, false) AS same_email",
+            F.coalesce(F.col("email_a") == F.col("email_b"), F.lit(False)).alias("same_email"),
         )
     )
 

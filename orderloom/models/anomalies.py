@@ -6,7 +6,7 @@ customer. Categories are described by medians and quartiles, which the outliers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import completion_days
@@ -15,7 +15,7 @@ from orderloom.functions.text import normalised
 from orderloom.operators.joins import lookup_table
 from orderloom.quality.validation import TIMELINE_FAULTS
 from orderloom.schema import ORDER
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, spread
 from orderloom.sources.warehouse import Warehouse
 
 # From this many standard deviations on, a signal is named as a reason.
@@ -24,13 +24,15 @@ NOTABLE = 3.5
 RULE_WEIGHT = 5.0
 # The least spread of a logarithm that is assumed, so that a uniform group makes no false alarms.
 LEAST_SPREAD = 0.1
+# The standard deviations between the quartiles of a normal distribution.
+QUARTILE_DISTANCE = 1.349
 
 RULES = {
     "price_not_positive": "product_price <= 0",
     **TIMELINE_FAULTS,
     "ordered_before_birth": "order_created_date < customer_birthday",
     "bought_from_self": "buyer_email = seller_email",
-    "dimension_row_missing": "has_product + has_craftsman + has_customer IS NULL",
+    "dimension_row_missing": "has_product IS NULL OR has_craftsman IS NULL OR has_customer IS NULL",
 }
 # Each signal's column, and the reason that it gives.
 SIGNALS = {
@@ -43,65 +45,90 @@ SIGNALS = {
 
 def _described_orders(warehouse: Warehouse) -> DataFrame:
     """All orders with their price, duration and broken rules; a missing dimension row is one."""
-    products = warehouse.products.selectExpr(
-        "product_id", "product_type", "product_price", "1 AS has_product"
+    products = warehouse.products.select(
+        "product_id", "product_type", "product_price", F.lit(True).alias("has_product")
     )
     craftsmen = warehouse.craftsmen.select(
         "craftsman_id",
         normalised("craftsman_email").alias("seller_email"),
-        F.expr("1 AS has_craftsman"),
+        F.lit(True).alias("has_craftsman"),
     )
     customers = warehouse.customers.select(
         "customer_id",
         "customer_birthday",
         normalised("customer_email").alias("buyer_email"),
-        F.expr("1 AS has_customer"),
+        F.lit(True).alias("has_customer"),
     )
     return (
-        warehouse.orders.join(products, "product_id", "left")
+        spread(warehouse.orders, ORDER.id_column)
+        .join(products, "product_id", "left")
         .join(craftsmen, "craftsman_id", "left")
         .join(customers, "customer_id", "left")
-        .withColumns({"days": completion_days(), "broken_rules": labels_that_apply(RULES)})
-        .selectExpr(
+        .select(
             "order_id",
             *ORDER.key,
+            "product_type",
             "product_price",
-            "broken_rules",
-            "xxhash64(product_type) AS category",
-            "if(product_price > 0, ln(product_price), NULL) AS log_price",
-            "if(days >= 0, log1p(days), NULL) AS log_days",
+            labels_that_apply(RULES).alias("broken_rules"),
+            F.ln("product_price").alias("log_price"),
+            F.log1p(completion_days()).alias("log_days"),
         )
     )
 
 
-def _from_quartiles(value: str) -> str:
-    """Standard deviations from the median; a normal distribution has 1.349 between quartiles."""
-    spread = f"greatest(({value}_quartiles[2] - {value}_quartiles[0]) / 1.349, {LEAST_SPREAD})"
-    return f"({value} - {value}_quartiles[1]) / {spread}"
+def _category_norms(orders: DataFrame) -> DataFrame:
+    """The quartiles of price and duration in each ``category``."""
+    return orders.groupBy(F.col("product_type").alias("category")).agg(
+        *(
+            F.percentile_approx(value, [0.25, 0.5, 0.75], 1000).alias(f"{value}_quartiles")
+            for value in ("log_price", "log_days")
+        )
+    )
 
 
 def _customer_days(orders: DataFrame) -> DataFrame:
-    """Per customer and day: that day's orders, and the customer's totals over all days."""
-    overall = "OVER (PARTITION BY customer_id)"
+    """Per ``buyer`` and ``day``: that day's orders, and the buyer's totals over all days."""
+    overall = Window.partitionBy("buyer")
     return (
-        orders.groupBy("customer_id", "order_created_date")
+        orders.groupBy(F.col("customer_id").alias("buyer"), "order_created_date")
         .agg(
-            F.expr("count(order_created_date) AS day_orders"),
-            F.expr("count(log_price) AS day_prices"),
-            F.expr("sum(log_price) AS day_log_price"),
+            F.count("order_created_date").alias("day_orders"),
+            F.count("log_price").alias("day_prices"),
+            F.sum("log_price").alias("day_log_price"),
         )
-        .selectExpr(
-            "customer_id AS buyer",
-            "order_created_date AS day",
+        .select(
+            "buyer",
+            F.col("order_created_date").alias("day"),
             "day_orders",
-            f"sum(day_orders) {overall} AS all_orders",
-            f"count(order_created_date) {overall} AS all_days",
-            f"sum(day_prices) {overall} AS all_prices",
-            f"sum(day_log_price) {overall} AS all_log_price",
+            F.sum("day_orders").over(overall).alias("all_orders"),
+            F.count("order_created_date").over(overall).alias("all_days"),
+            F.sum("day_prices").over(overall).alias("all_prices"),
+            F.sum("day_log_price").over(overall).alias("all_log_price"),
         )
     )
 
 
+def _from_category(value: str) -> Column:
+    """Standard deviations from the median of the order's category."""
+    lower, median, upper = (F.col(f"{value}_quartiles")[index] for index in range(3))
+    deviation = F.greatest((upper - lower) / QUARTILE_DISTANCE, F.lit(LEAST_SPREAD))
+    return (F.col(value) - median) / deviation
+
+
+def _from_habit(price_spread: float) -> Column:
+    """Standard deviations from the customer's other prices, which say less the fewer they are."""
+    price, others = F.col("log_price"), F.col("all_prices") - 1
+    usual = F.try_divide(F.col("all_log_price") - price, others)
+    return (price - usual) / (F.sqrt(F.try_divide("all_prices", others)) * price_spread)
+
+
+def _from_daily_pace() -> Column:
+    """Standard deviations by which the day's orders exceed those of the customer's other days."""
+    usual = (F.col("all_orders") - F.col("day_orders") + 1) / F.greatest("all_days", F.lit(1))
+    # The square root of a Poisson count has a standard deviation of one half.
+    return F.greatest((F.sqrt("day_orders") - F.sqrt(usual)) * 2, F.lit(0))
+
+
 def score_orders(warehouse: Warehouse) -> DataFrame:
     """One row per order: four deviations, the ``reasons``, and ``anomaly_score`` from 0 to 1.
 
@@ -110,38 +137,30 @@ def score_orders(warehouse: Warehouse) -> DataFrame:
     notable signal gives a score of one half.
     """
     orders = checkpointed(_described_orders(warehouse))
-    categories = orders.groupBy("category").agg(
-        *(
-            F.expr(f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000) AS {value}_quartiles")
-            for value in ("log_price", "log_days")
-        )
-    )
-    spread = orders.selectExpr(f"greatest(stddev_pop(log_price), {LEAST_SPREAD}D)").first()[0]
-    usual_price = "try_divide(all_log_price - log_price, all_prices - 1)"
-    uncertainty = "sqrt(1 + try_divide(1, all_prices - 1))"
-    usual_orders = "(all_orders - day_orders + 1) / greatest(all_days, 1)"
+    price_spread = max(orders.agg(F.stddev_pop("log_price")).first()[0] or 0, LEAST_SPREAD)
     deviations = {
-        "price_deviation": _from_quartiles("log_price"),
-        "duration_deviation": _from_quartiles("log_days"),
-        "habit_deviation": f"(log_price - {usual_price}) / ({spread}D * {uncertainty})",
-        # The square root of a Poisson count has a standard deviation of one half.
-        "burst_deviation": f"greatest(2 * (sqrt(day_orders) - sqrt({usual_orders})), 0)",
+        "price_deviation": _from_category("log_price"),
+        "duration_deviation": _from_category("log_days"),
+        "habit_deviation": F.when(F.isnotnull("log_price"), _from_habit(price_spread)),
+        "burst_deviation": _from_daily_pace(),
     }
-    notable = labels_that_apply({why: f"abs({name}) >= {NOTABLE}" for name, why in SIGNALS.items()})
-    squares = " + ".join(f"nvl(pow({name}, 2), 0)" for name in SIGNALS)
-    surprise = f"({squares} + if(broken_rules = '', 0, pow({RULE_WEIGHT}, 2)))"
+    notable = labels_that_apply({why: F.abs(name) >= NOTABLE for name, why in SIGNALS.items()})
+    reasons = (F.nullif(labels, F.lit("")) for labels in (F.col("broken_rules"), notable))
+    surprise = sum(
+        (F.zeroifnull(F.pow(name, 2)) for name in SIGNALS),
+        start=F.when(F.col("broken_rules") == "", 0).otherwise(RULE_WEIGHT**2),
+    )
     return (
-        orders.join(lookup_table(categories), "category")
+        orders.join(lookup_table(_category_norms(orders)), F.expr("product_type <=> category"))
         .join(_customer_days(orders), F.expr("customer_id = buyer AND order_created_date <=> day"))
-        .withColumns({name: F.expr(deviation) for name, deviation in deviations.items()})
-        .withColumn("notable", notable)
-        .selectExpr(
+        .withColumns(deviations)
+        .select(
             "order_id",
             *ORDER.key,
             "product_price",
             *SIGNALS,
-            "concat_ws(',', nullif(broken_rules, ''), nullif(notable, '')) AS reasons",
-            f"{surprise} / ({surprise} + pow({NOTABLE}, 2)) AS anomaly_score",
+            F.concat_ws(",", *reasons).alias("reasons"),
+            (surprise / (surprise + NOTABLE**2)).alias("anomaly_score"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,29 +20,31 @@ HORIZON_DAYS = 90
 LOOKBACK_DAYS = (14, 30, 90, 365)
 
 
-def snapshot(orders: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each customer's ``features`` as seen before ``cutoff``, and whether they then ``churned``."""
-    counts = {f"last_{days}": f"count_if(age BETWEEN 1 AND {days})" for days in LOOKBACK_DAYS}
+def snapshots(orders: DataFrame, cutoffs: Sequence[date], horizon: int) -> DataFrame:
+    """Each customer's ``features`` as seen before each ``cutoff``, and if they then ``churned``."""
+    age = F.col("age")
+    before = age > 0
     figures = {
-        "recency": "min(age) FILTER (WHERE age > 0)",
-        "tenure": "max(age)",
-        "placed": "count_if(age > 0)",
-        "spend": "greatest(sum(product_price) FILTER (WHERE age > 0), 0)",
-        **counts,
+        "recency": F.min(F.when(before, age)),
+        "tenure": F.max(age),
+        "placed": F.count_if(before),
+        "spend": F.greatest(F.sum(F.when(before, F.col("product_price"))), F.lit(0)),
+        **{f"last_{days}": F.count_if(age.between(1, days)) for days in LOOKBACK_DAYS},
     }
     # The orders that the customer's earlier pace would have brought during their present silence.
-    missed = "recency * (placed - 1) / (tenure - recency + 7)"
-    features = F.array(*(F.expr(f"log1p({feature})") for feature in (*figures, missed)))
+    missed = F.col("recency") * (F.col("placed") - 1) / (F.col("tenure") - F.col("recency") + 7)
+    features = array_to_vector(F.array(*map(F.log1p, [*figures, missed])))
     return (
-        orders.withColumn("age", F.datediff(day(cutoff), "order_created_date"))
-        .where(f"age > -{horizon}")
-        .groupBy("customer_id")
+        orders.withColumn("cutoff", F.explode(F.array(*map(day, cutoffs))))
+        .withColumn("age", F.datediff("cutoff", "order_created_date"))
+        .where(age > -horizon)
+        .groupBy("cutoff", "customer_id")
         .agg(
-            F.expr("min(age) > 0 AS churned"),
-            *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()),
+            F.bool_and(before).alias("churned"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
-        .where("placed > 0")
-        .select("customer_id", "churned", array_to_vector(features).alias("features"))
+        .where(F.col("placed") > 0)
+        .select("cutoff", "customer_id", "churned", features.alias("features"))
     )
 
 
@@ -54,11 +57,12 @@ def churn_probabilities(
     is known by the cutoff. Without both outcomes to learn from, all get the smoothed base rate.
     """
     priced = orders.join(products.select("product_id", "product_price"), "product_id", "left")
-    earlier = snapshot(priced, cutoff - timedelta(days=horizon), horizon)
-    training = checkpointed(earlier.selectExpr("features", "double(churned) AS label"))
-    customers, churned = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    both = checkpointed(snapshots(priced, [cutoff - timedelta(days=horizon), cutoff], horizon))
+    is_current = F.col("cutoff") == day(cutoff)
+    training = both.where(~is_current).withColumn("label", F.col("churned").cast("double"))
+    customers, churned = training.agg(F.count("*"), F.count_if("churned")).first()
 
-    current = snapshot(priced, cutoff, horizon)
+    current = both.where(is_current)
     probability = F.lit((churned + 1) / (customers + 2))
     if 0 < churned < customers:
         model = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(training)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
@@ -15,13 +15,25 @@ from orderloom.sources.warehouse import read_sales
 
 # An effect is pulled towards zero as if it had this many further orders that show none.
 SHRINKAGE = 3.0
-# What an order's duration depends on, in the order in which the effects are fitted.
-FACTORS = {
-    "category": "xxhash64(product_type)",
-    "price_band": "xxhash64(product_type, floor(2 * ln(nullif(greatest(product_price, 0), 0))))",
-    "craftsman": "craftsman_id",
-    "season": "month(order_created_date)",
-}
+
+
+def _factors() -> dict[str, Column]:
+    """What an order's duration depends on, in the order in which the effects are fitted.
+
+    Inside a struct, a null is a value like any other and joins to its own effect.
+    """
+    price_band = F.floor(F.ln("product_price") * 2).alias("band")
+    return {
+        "category": F.struct("product_type"),
+        "price_band": F.struct("product_type", price_band),
+        "craftsman": F.col("craftsman_id"),
+        "season": F.month("order_created_date"),
+    }
+
+
+def _with_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+    added = F.col("fitted") + F.zeroifnull("effect")
+    return rows.join(effects, factor, "left").withColumn("fitted", added).drop("effect")
 
 
 def predict_completion(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -31,34 +43,26 @@ def predict_completion(sales: DataFrame, cutoff: date) -> DataFrame:
     fitted to what the earlier ones leave unexplained. An effect is a grouped mean, so the model is
     a set of tables that may be of any size. A value that was never seen has no effect.
     """
-    orders = sales.withColumn("days", completion_days()).selectExpr(
-        "order_id",
-        "order_created_date",
-        "order_completion_date",
-        "if(days >= 0, days, NULL) AS actual_days",
-        *(f"{value} AS {factor}" for factor, value in FACTORS.items()),
-    )
+    factors = _factors()
+    duration = F.when(completion_days() >= 0, completion_days())
+    orders = sales.withColumns({**factors, "actual_days": duration})
     cells = checkpointed(
         orders.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < day(cutoff)))
-        .groupBy(*FACTORS)
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(log1p(actual_days)) AS log_days"))
+        .groupBy(*factors)
+        .agg(F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days"))
     )
-    mean = F.lit(cells.selectExpr("nvl(sum(log_days) / sum(orders), 0)").first()[0])
+    mean = F.lit(cells.agg(F.sum("log_days") / F.sum("orders")).first()[0] or 0.0)
     cells = cells.withColumn("fitted", mean)
     upcoming = orders.where(F.col("order_created_date") >= day(cutoff)).withColumn("fitted", mean)
 
-    for factor in FACTORS:
-        effect = f"sum(log_days - orders * fitted) / (sum(orders) + {SHRINKAGE}D) AS effect"
-        effects = lookup_table(checkpointed(cells.groupBy(factor).agg(F.expr(effect))))
-        cells, upcoming = (
-            rows.join(effects, factor, "left")
-            .withColumn("fitted", F.expr("fitted + nvl(effect, 0)"))
-            .drop("effect")
-            for rows in (cells, upcoming)
-        )
-    return upcoming.selectExpr(
-        "order_id", "actual_days", "greatest(expm1(fitted), 0) AS predicted_days"
-    )
+    unexplained = F.sum(F.col("log_days") - F.col("orders") * F.col("fitted"))
+    effect = (unexplained / (F.sum("orders") + SHRINKAGE)).alias("effect")
+    for factor in factors:
+        effects = checkpointed(cells.groupBy(factor).agg(effect))
+        cells = _with_effect(cells, effects, factor)
+        upcoming = _with_effect(upcoming, effects, factor)
+    predicted = F.greatest(F.expm1("fitted"), F.lit(0))
+    return upcoming.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
 def completion_time_model(

@@ -54,26 +54,26 @@ def forecast_categories(sales: DataFrame, cutoff: date, months: int = 3) -> Data
     start = day(cutoff.replace(day=1))
     monthly = checkpointed(
         sales.where(all_present(["order_created_date", "product_type"]))
-        .groupBy("product_type", created_month().alias("month"))
+        .groupBy("product_type", created_month())
         .count()
         .withColumn("ahead", months_apart("month", start))
     )
-    history = dict(monthly.where("ahead < 0").groupBy("ahead").sum("count").collect())
+    past = monthly.where(F.col("ahead") < 0)
+    history = dict(past.groupBy("ahead").sum("count").collect())
     latest = max(history, default=0)
-    all_weight = sum(n * 0.5 ** ((latest - at) / SHARE_HALF_LIFE) for at, n in history.items())
-    weight = f"count * pow(0.5, ({latest} - ahead) / {SHARE_HALF_LIFE})"
+    weight = F.col("count") * F.pow(0.5, (latest - F.col("ahead")) / SHARE_HALF_LIFE)
+    all_weight = past.agg(F.sum(weight)).first()[0] or 1
     totals = F.lit(forecast_totals(history, months))
     return (
-        monthly.where("ahead < 0")
-        .groupBy("product_type")
-        .agg((F.expr(f"sum({weight})") / (all_weight or 1)).alias("share"))
+        past.groupBy("product_type")
+        .agg((F.sum(weight) / all_weight).alias("share"))
         .select("*", F.posexplode(totals).alias("ahead", "total"))
         .join(monthly, ["product_type", "ahead"], "left")
         .select(
             "product_type",
             period(F.add_months(start, "ahead")).alias("report_period"),
-            F.expr("nvl(count, 0) AS actual_orders"),
-            F.expr("share * total AS forecast_orders"),
+            F.zeroifnull("count").alias("actual_orders"),
+            (F.col("share") * F.col("total")).alias("forecast_orders"),
         )
     )
 

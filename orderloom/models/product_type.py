@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -25,33 +26,36 @@ SMOOTHING = 0.2
 def _with_words(products: DataFrame) -> DataFrame:
     """Add ``words``: the distinct ones of the name and description, and one for the price band."""
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    band = F.expr("concat_ws(' ', 'price', floor(log2(nullif(greatest(product_price, 0), 0))), '')")
+    band = F.concat_ws("", F.lit("price "), F.floor(F.log2("product_price")))
     words = F.array_union(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array(band))
     return products.select("product_id", "product_type", words.alias("words"))
 
 
+def _fit(examples: DataFrame) -> PipelineModel:
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    indexer = StringIndexer(inputCol="product_type", outputCol="label")
+    vocabulary, classes = in_parallel(
+        examples.sparkSession, lambda: counter.fit(examples), lambda: indexer.fit(examples)
+    )
+    model = NaiveBayes(smoothing=SMOOTHING).fit(classes.transform(vocabulary.transform(examples)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=classes.labels)
+    return PipelineModel([vocabulary, model, names])
+
+
 def suggest_types(training: DataFrame, products: DataFrame) -> DataFrame:
     """The most probable of ``training``'s categories for each of ``products``, and how probable.
 
     Words that training never saw are ignored. Without any training rows there is no suggestion.
     """
-    examples = checkpointed(_with_words(training.where("product_type IS NOT NULL")))
+    examples = checkpointed(_with_words(training.where(F.isnotnull("product_type"))))
     if examples.isEmpty():
-        return products.selectExpr(
-            "product_id", "product_type", "string(NULL) AS predicted_type", "0D AS confidence"
-        )
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    indexer = StringIndexer(inputCol="product_type", outputCol="label")
-    vocabulary, categories = in_parallel(
-        products.sparkSession, lambda: counter.fit(examples), lambda: indexer.fit(examples)
-    )
-    model = NaiveBayes(smoothing=SMOOTHING).fit(categories.transform(vocabulary.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=categories.labels)
-    return names.transform(model.transform(vocabulary.transform(_with_words(products)))).select(
-        "product_id",
-        "product_type",
-        "predicted_type",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        suggested = products.withColumn("predicted_type", F.lit(None).cast("string"))
+        confidence = F.lit(0.0)
+    else:
+        suggested = _fit(examples).transform(_with_words(products))
+        confidence = F.array_max(vector_to_array(F.col("probability")))
+    return suggested.select(
+        "product_id", "product_type", "predicted_type", confidence.alias("confidence")
     )
 
 

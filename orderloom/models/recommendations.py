@@ -30,76 +30,83 @@ PIECE = 1000
 ALL = "*"
 
 
-def _shelves(purchases: DataFrame) -> DataFrame:
+def _purchases(orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
+    """Per customer, craftsman and category's ``shelf``: the orders, and the last one's ``age``."""
+    return (
+        orders.where(F.col("order_created_date") < day(cutoff))
+        .join(products.select("product_id", "product_type"), "product_id", "left")
+        .groupBy("customer_id", "craftsman_id", F.concat(F.lit("/"), "product_type").alias("shelf"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.datediff(day(cutoff), F.max("order_created_date")).alias("age"),
+        )
+    )
+
+
+def _shelves(purchases: DataFrame, known: DataFrame) -> DataFrame:
     """Each craftsman with their ``demand``, on their main category's shelf and on that of all.
 
     ``position`` runs through all shelves, and within a shelf from the highest demand down.
     """
-    demand = (
-        purchases.groupBy("craftsman_id", "customer_id")
-        .agg(F.expr("min(age) AS age"))
-        .groupBy("craftsman_id")
-        .agg(F.expr(f"sum(ceil(1e6 * pow(0.5, age / {HALF_LIFE_DAYS}))) AS demand"))
-    )
-    shelved = (
-        demand.join(most_frequent(purchases, ["craftsman_id"], "shelf"), "craftsman_id", "left")
-        .selectExpr("craftsman_id", "demand", f"explode(array(shelf, '{ALL}')) AS shelf")
-        .where("shelf IS NOT NULL")
+    # Whole numbers add up to the same in any order, so ties fall the same way in every run.
+    freshness = F.ceil(F.pow(0.5, F.col("age") / HALF_LIFE_DAYS) * 1e6)
+    demand = known.groupBy("craftsman_id").agg(F.sum(freshness).alias("demand"))
+    main_shelf = most_frequent(purchases, ["craftsman_id"], "shelf")
+    shelved = demand.join(main_shelf, "craftsman_id", "left").withColumn(
+        "shelf", F.explode(F.array_compact(F.array("shelf", F.lit(ALL))))
     )
     order = ["shelf", F.desc("demand"), "craftsman_id"]
     return running_totals(shelved, order, position=F.lit(1))[0]
 
 
-def _interests(purchases: DataFrame, known: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per customer and shelf: their ``orders`` in its category, and its craftsmen they ``used``."""
-    used = known.join(shelves, "craftsman_id").selectExpr("customer_id", "shelf", "0L", "1L")
-    return (
-        purchases.where("shelf IS NOT NULL")
-        .selectExpr("customer_id", "shelf", "orders", "0L AS used")
-        .union(used)
-        .groupBy("customer_id", "shelf")
-        .agg(F.expr("sum(orders) AS orders"), F.expr("sum(used) AS used"))
-    )
-
+def _stretches(
+    purchases: DataFrame, known: DataFrame, shelves: DataFrame, places: int
+) -> DataFrame:
+    """Per customer and shelf: their ``taste`` for it, and the positions ``top`` to ``last``.
 
-def recommend(orders: DataFrame, products: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
-    """For each customer who ordered before ``cutoff``, the best craftsmen who are new to them."""
-    purchases = checkpointed(
-        orders.where(F.col("order_created_date") < day(cutoff))
-        .join(products.select("product_id", "product_type"), "product_id", "left")
-        .groupBy("customer_id", "craftsman_id", F.expr("'/' || product_type AS shelf"))
-        .agg(
-            F.expr("count(*) AS orders"),
-            F.datediff(day(cutoff), F.max("order_created_date")).alias("age"),
-        )
-    )
-    known = lookup_table(purchases.select("customer_id", "craftsman_id").distinct())
-    shelves = checkpointed(_shelves(purchases))
+    These hold the shelf's best ``places`` craftsmen that are new to the customer.
+    """
     extents = shelves.groupBy("shelf").agg(
-        F.expr("min(position) AS top"),
-        F.expr("max(position) AS bottom"),
-        F.expr("sum(demand) AS shelf_demand"),
+        F.min("position").alias("top"),
+        F.max("position").alias("bottom"),
+        F.sum("demand").alias("shelf_demand"),
     )
-    all_demand = shelves.where(f"shelf = '{ALL}'").selectExpr("nvl(sum(demand), 1)").first()[0]
-
-    stretches = (
-        _interests(purchases, known, shelves)
+    all_demand = shelves.where(F.col("shelf") == ALL).agg(F.sum("demand")).first()[0] or 1
+    taste = F.col("orders") / F.col("shelf_demand") + COMMON_TASTE_ORDERS / all_demand
+    return (
+        known.join(shelves, "craftsman_id")
+        .select("customer_id", "shelf", "position")
+        .unionByName(purchases, allowMissingColumns=True)
+        .groupBy("customer_id", "shelf")
+        .agg(F.zeroifnull(F.sum("orders")).alias("orders"), F.count("position").alias("used"))
+        .where((F.col("orders") > 0) | (F.col("shelf") == ALL))
         .join(lookup_table(extents), "shelf")
-        .selectExpr(
+        .select(
             "customer_id",
-            f"orders / shelf_demand + {COMMON_TASTE_ORDERS} / {all_demand} AS taste",
+            taste.alias("taste"),
             "top",
-            f"least(top + used + {places} - 1, bottom) AS last",
+            F.least(F.col("top") + F.col("used") + (places - 1), "bottom").alias("last"),
         )
     )
+
+
+def recommend(orders: DataFrame, products: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
+    """For each customer who ordered before ``cutoff``, the best craftsmen who are new to them."""
+    pair = ["customer_id", "craftsman_id"]
+    purchases = checkpointed(_purchases(orders, products, cutoff))
+    known = checkpointed(purchases.groupBy(pair).agg(F.min("age").alias("age")))
+    shelves = checkpointed(_shelves(purchases, known))
+
+    piece = F.sequence("first", F.least(F.col("first") + (PIECE - 1), "last"))
     scored = (
-        stretches.selectExpr("*", f"explode(sequence(top, last, {PIECE})) AS first")
+        _stretches(purchases, known, shelves, places)
+        .withColumn("first", F.explode(F.sequence("top", "last", F.lit(PIECE))))
         .repartition("customer_id", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {PIECE} - 1, last))) AS position")
+        .withColumn("position", F.explode(piece))
         .join(shelves, "position")
-        .groupBy("customer_id", "craftsman_id")
-        .agg(F.expr("max(taste * demand) AS score"))
-        .join(known, ["customer_id", "craftsman_id"], "anti")
+        .groupBy(pair)
+        .agg(F.max(F.col("taste") * F.col("demand")).alias("score"))
+        .join(known, pair, "anti")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "craftsman_id"], places)
     return best.select("customer_id", "place", "craftsman_id", "score")

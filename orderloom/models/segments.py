@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
@@ -17,30 +17,32 @@ from orderloom.sources.warehouse import read_sales
 
 MEASURES = ("recency_days", "orders", "paid_money")
 
-Centre = Sequence[float]
+Centre = list[float]
 
 
 def _with_points(customers: DataFrame) -> DataFrame:
     """Add ``point``: the logarithms of the measures, each standardised over all customers."""
-    logs = [F.expr(f"log1p(greatest({measure}, 0))") for measure in MEASURES]
+    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
     moments = customers.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = (
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / deviation if deviation else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, moments)
     )
     return customers.withColumn("point", F.array(*scaled))
 
 
 def _assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``segment``, the number of the nearest centre, and the squared ``distance`` to it."""
-    distances = ", ".join(
-        " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    )
-    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *points.columns,
-        "array_min(distances) AS distance",
-        "int(array_position(distances, array_min(distances))) - 1 AS segment",
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    choices = F.transform(
+        F.lit(list(centres)),
+        lambda centre, at: F.struct(distance(centre).alias("distance"), at.alias("segment")),
     )
+    return points.withColumn("nearest", F.array_min(choices)).select(*points.columns, "nearest.*")
 
 
 def _fill_empty_segments(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
@@ -49,12 +51,10 @@ def _fill_empty_segments(points: DataFrame, centres: list[Centre], wanted: int)
     K-means may end with fewer clusters than were asked for.
     """
     while True:
-        farthest = _assign(points, centres).groupBy("segment").agg(
-            F.expr("max(struct(distance, point))")
-        )
-        used = dict(farthest.collect())
-        centres = [centres[segment] for segment in sorted(used)]
-        distance, point = max(used.values())
+        members = _assign(points, centres).groupBy("segment")
+        farthest = dict(members.agg(F.max(F.struct("distance", "point"))).collect())
+        centres = [centres[segment] for segment in sorted(farthest)]
+        distance, point = max(farthest.values())
         if len(centres) == wanted or distance == 0:
             return centres
         centres = sorted([*centres, point])
@@ -72,6 +72,8 @@ def segment_customers(customers: DataFrame, segments: int = 6, seed: int = 0) ->
     return _assign(points, centres).select(*customers.columns, "segment")
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
+) -> DataFrame:
     """Every customer's recency, frequency and spend, and which of six segments they fall into."""
     return segment_customers(recency_frequency_money(read_sales(spark, data_dir), as_of))

@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import labels_that_apply
 from orderloom.schema import Table
-
-# Marks the errors that tasks raise for a row that does not fit its table.
-VIOLATION_PREFIX = "Constraint violated: "
+from orderloom.session import small_frame
 
 
 class ConstraintViolation(ValueError):
     """Rows break the rules of the table they were meant for; nothing was published."""
 
 
+def _fail(reason: str) -> str:
+    """SQL that fails its task with a message which ``plain_violations`` recognises."""
+    return f"raise_error('Constraint violated: <{reason}>')"
+
+
+@contextmanager
+def plain_violations() -> Iterator[None]:
+    """Turn the failure of a job in which a row broke a rule into a ``ConstraintViolation``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        violation = re.search(r"USER_RAISED_EXCEPTION\] Constraint violated: <(.+?)>", str(error))
+        if violation is None:
+            raise
+        raise ConstraintViolation(violation[1]) from error
+
+
 def _offences(rows: DataFrame, table: Table) -> dict[str, str]:
     """For each column of ``rows`` that could break a rule, the SQL condition for its doing so."""
     offences = {}
@@ -41,29 +62,46 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     def checked(name: str) -> str:
         if name not in offences:
             return name
-        error = f"raise_error('{VIOLATION_PREFIX}{table.name}.{name} is null or out of range')"
+        error = _fail(f"{table.name}.{name} is null or out of range")
         return f"if({offences[name]}, {error}, CAST({name} AS {table.columns[name]})) AS {name}"
 
     return rows.selectExpr(*map(checked, table.columns))
 
 
+def require(rows: DataFrame, column: str, condition: str, complaint: str) -> DataFrame:
+    """Fail the job that reads ``column`` of a row for which the SQL ``condition`` does not hold."""
+    error = _fail(f"{column} {complaint}")
+    return rows.withColumn(column, F.expr(f"if({condition}, {column}, {error})"))
+
+
 def require_unique_ids(rows: DataFrame, table: Table) -> int:
     """Raise if an id occurs twice; otherwise return the greatest, 0 if there are no rows."""
     copies = rows.groupBy(table.id_column).count()
-    greatest, repeated = copies.selectExpr(f"max({table.id_column})", "count_if(count > 1)").first()
+    greatest, repeated = copies.agg(F.max(table.id_column), F.count_if(F.col("count") > 1)).first()
     if repeated:
         raise ConstraintViolation(f"{repeated} ids of {table.name} occur more than once")
     return greatest or 0
 
 
+def declared_columns(spark: SparkSession, *tables: Table) -> DataFrame:
+    """One row per column of ``tables``, as it is declared."""
+    return small_frame(
+        spark,
+        [
+            (table.name, position, name, data_type, name not in table.not_null)
+            for table in tables
+            for position, (name, data_type) in enumerate(table.columns.items(), start=1)
+        ],
+        "table_name string, position int, column_name string, data_type string, nullable boolean",
+    )
+
+
 def describe_columns(rows: DataFrame, table: Table) -> DataFrame:
     """One row per declared column, with the rows and nulls that are really there."""
-    descriptions = ", ".join(
-        f"'{table.name}', {position}, '{name}', '{data_type}', {name not in table.not_null}, "
-        f"count(*), count(*) - count({name})"
-        for position, (name, data_type) in enumerate(table.columns.items(), start=1)
-    )
-    return rows.selectExpr(
-        f"stack({len(table.columns)}, {descriptions}) "
-        "AS (table_name, position, column_name, data_type, nullable, row_count, null_count)"
+    declared = declared_columns(rows.sparkSession, table)
+    counts = rows.agg(
+        F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in table.columns)
+    ).unpivot("row_count", None, "column_name", "filled")
+    return declared.join(counts, "column_name").select(
+        *declared.columns, "row_count", (F.col("row_count") - F.col("filled")).alias("null_count")
     )

@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_table
 from orderloom.session import checkpointed
 
 # A node with more links than this has them spread over several tasks.
 LINKS_PER_SLOT = 100_000
-LINKS_PER_PARTITION = 500_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
+def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it joins: itself or a neighbour, by smallest hash."""
+    lot = {column: F.xxhash64(F.lit(seed), column) for column in ("a", "b", "choice")}
+    choice = F.when(lot["a"] < lot["b"], F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), choice.alias("choice"))
+        .groupBy("node")
+        .agg(F.min_by("choice", lot["choice"]).alias("component"))
+    )
+
+
+def _edges_between(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the components that the nodes were merged into."""
+    return (
+        edges.join(merged.toDF("a", "new_a"), "a")
+        .join(merged.toDF("b", "new_b"), "b")
+        .where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for every ``node`` that an edge (``a``, ``b``) joins to another node.
 
@@ -24,45 +42,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020). The graph shrinks by a constant share per pass, however long its
     chains are, and no pass gathers a component or a node's neighbours in one task.
     """
-    merges = []
-    edges = checkpointed(edges.where("a != b"))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        smaller = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-        merged = checkpointed(
-            edges.selectExpr("explode(array(a, b)) AS node", f"{smaller} AS choice")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
-        )
-        merges.append(merged)
-        edges = checkpointed(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
+    passes: list[DataFrame] = []
+    edges = checkpointed(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    while not edges.isEmpty():
+        passes.append(checkpointed(_choose_neighbours(edges, seed=len(passes))))
+        edges = checkpointed(_edges_between(edges, passes[-1]))
 
-    components = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for merged in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merged.join(later, "component", "left").selectExpr(
-            "node", "nvl(final, component) AS component"
+    components = passes.pop() if passes else edges.toDF("node", "component")
+    for merged in reversed(passes):
+        components = merged.join(components.toDF("component", "final"), "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
 
-def _slotted(links: DataFrame, node: str, other: str, partitions: int, slot_size: int) -> DataFrame:
-    """The links, cached in partitions by ``node`` and ``slot``; only hubs have several slots."""
-    hubs = links.groupBy(node).count().where(f"count > {slot_size}")
-    slot = f"pmod(xxhash64({other}), nvl(ceil(count / {slot_size}), 1))"
-    return (
-        links.join(lookup_table(hubs), node, "left")
-        .selectExpr(node, other, "weight", f"{slot} AS slot")
-        .repartition(partitions, node, "slot")
-        .persist()
-    )
+def _outgoing_links(links: DataFrame, source: str, target: str, slot_size: int) -> DataFrame:
+    """The links, cached in partitions by ``source``, and by ``slot`` too if there are hubs."""
+    hubs = checkpointed(links.groupBy(source).count().where(F.col("count") > slot_size))
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hubs.isEmpty():
+        return links.repartition(partitions, source).persist()
+    slot = F.zeroifnull(F.pmod(F.xxhash64(target), F.ceil(F.col("count") / slot_size)))
+    slotted = links.join(hubs, source, "left").select(*links.columns, slot.alias("slot"))
+    return slotted.repartition(partitions, source, "slot").persist()
+
+
+def _flows(outgoing: DataFrame, scores: DataFrame, source: str, slot_size: int) -> DataFrame:
+    """Each link with ``rate``: the score that its source passes on per unit of weight."""
+    key = [source]
+    if "slot" in outgoing.columns:
+        slots = F.sequence(F.lit(0), F.ceil(F.col("links") / slot_size) - 1)
+        scores, key = scores.withColumn("slot", F.explode(slots)), [source, "slot"]
+    rates = scores.select(*key, (F.col("score") / F.col("weight")).alias("rate"))
+    return outgoing.join(rates.hint("merge"), key)
 
 
 def bipartite_rank(
@@ -80,29 +92,22 @@ def bipartite_rank(
     once per direction, and after that only scores and their partial sums are shuffled.
     """
     links = checkpointed(links)
-    link_count, node_count = links.selectExpr(
-        "count(*)", f"count(DISTINCT {ranked}) + count(DISTINCT {other})"
-    ).first()
-    even_share = 1 / max(node_count, 1)
-    partitions = link_count // LINKS_PER_PARTITION + 1
-    outgoing = {
-        node: _slotted(links, node, opposite, partitions, slot_size)
-        for node, opposite in ((ranked, other), (other, ranked))
-    }
-    sizes = (F.expr("count(*) AS links"), F.expr("sum(weight) AS weight"))
-    score = (1 - damping) * even_share + damping * F.expr("sum(weight * rate)")
+    nodes = links.agg(F.count_distinct(ranked) + F.count_distinct(other)).first()[0]
+    even_share = 1 / max(nodes, 1)
+    sizes = (F.count("*").alias("links"), F.sum("weight").alias("weight"))
+    received = F.sum(F.col("weight") * F.col("rate"))
+    new_score = (received * damping + (1 - damping) * even_share).alias("score")
 
     source, target = (other, ranked) if iterations % 2 else (ranked, other)
     scores = links.groupBy(source).agg(*sizes, F.lit(even_share).alias("score"))
+    outgoing = {
+        ranked: _outgoing_links(links, ranked, other, slot_size),
+        other: _outgoing_links(links, other, ranked, slot_size),
+    }
     try:
         for remaining in reversed(range(iterations)):
-            rates = scores.selectExpr(
-                source,
-                "score / weight AS rate",
-                f"explode(sequence(0, ceil(links / {slot_size}) - 1)) AS slot",
-            ).repartition(partitions, source, "slot")
-            flows = outgoing[source].join(rates.hint("shuffle_hash"), [source, "slot"])
-            scores = flows.groupBy(target).agg(*sizes, score.alias("score"))
+            flows = _flows(outgoing[source], scores, source, slot_size)
+            scores = flows.groupBy(target).agg(*sizes, new_score)
             if remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)
             source, target = target, source

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 16384
@@ -20,10 +20,9 @@ def issue_ids(
     Where ``identity`` tells the rows apart, ids depend on nothing but the rows' values, so a task
     that is run again after an executor was lost issues the same ones.
     """
-    columns = ", ".join(identity)
-    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1"
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint") - 1
     return (
-        rows.withColumn("_lane", F.expr(f"pmod(xxhash64({columns}), {lanes})"))
-        .withColumn(id_column, F.expr(f"{last_id}L + 1 + _lane + ({turn}) * {lanes}L"))
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), lanes))
+        .withColumn(id_column, turn * lanes + F.col("_lane") + (last_id + 1))
         .drop("_lane")
     )

@@ -1,9 +1,10 @@
-"""Join sides that are broadcast only after being measured, and salting for hot keys."""
+"""Combining DataFrames: unions, broadcasts of measured size, and joins on hot keys."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,26 @@ from pyspark.sql import functions as F
 ID_ROW_BYTES = 16
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_suffix(frame: DataFrame, suffix: str) -> DataFrame:
+    """Rename every column to ``<name>_<suffix>``, for joining a table to both sides of a pair."""
+    return frame.toDF(*(f"{name}_{suffix}" for name in frame.columns))
+
+
+def broadcastable_ids(spark: SparkSession) -> int:
+    """How many ids fit under the session's broadcast threshold; negative if that is turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0) // ID_ROW_BYTES
 
 
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
-    return F.broadcast(frame) if size_bytes <= broadcast_limit(frame.sparkSession) else frame
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Hint a broadcast of ``ids`` if their measured ``count`` allows it; else the join shuffles."""
+    return F.broadcast(ids) if count <= broadcastable_ids(ids.sparkSession) else ids
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -50,7 +61,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(master, list(key))
-    spread = f"if(xxhash64({', '.join(key)}) IN ({', '.join(f'{h}L' for h in hot)}), {salts}, 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {spread})) AS _salt")
-    copies = master.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS _salt")
+    ways = F.when(F.xxhash64(*key).isin(*hot), salts).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
+    copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*key, "_salt"]).drop("_salt")

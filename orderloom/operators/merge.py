@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,21 @@ class MergeConflict(ValueError):
     """Several incoming rows want to overwrite the same stored row."""
 
 
+@dataclass(frozen=True)
+class MergeOptions:
+    """How a load treats keys that arrive several times, and rows that arrive unchanged.
+
+    Attributes:
+        strict: Behave like a SQL ``MERGE`` instead of choosing a winner: fail if a stored key
+            arrives in several versions, and insert every version of a new key.
+        only_changed: Restamp a matched row only if it changes, which keeps unchanged rows out of
+            the report's next delta.
+    """
+
+    strict: bool = False
+    only_changed: bool = False
+
+
 def winners(
     rows: DataFrame, group: Sequence[Column | str], ranking: Sequence[Column | str]
 ) -> DataFrame:
@@ -34,20 +50,22 @@ def match(target: DataFrame, incoming: DataFrame, entity: Entity) -> DataFrame:
 
     ``incoming`` must hold at most one row for each key that the target has.
     """
-    offers = incoming.selectExpr(
-        *entity.key, *(f"{name} AS new_{name}" for name in entity.attributes), "true AS _offered"
-    )
-    same = " AND ".join(f"{name} <=> new_{name}" for name in entity.attributes)
-    return (
-        target.join(offers, list(entity.key), "left")
-        .selectExpr("*", "_offered IS NOT NULL AS matched", f"matched AND NOT ({same}) AS differs")
-        .drop("_offered")
+    renamed = {name: f"new_{name}" for name in entity.attributes}
+    offers = incoming.select(*entity.details, F.lit(True).alias("matched"))
+    matched = F.isnotnull("matched")
+    same = F.struct(*renamed).eqNullSafe(F.struct(*renamed.values()))
+    return target.join(offers.withColumnsRenamed(renamed), list(entity.key), "left").withColumns(
+        {"matched": matched, "differs": matched & ~same}
     )
 
 
 def unknown(target: DataFrame, incoming: DataFrame, entity: Entity) -> DataFrame:
     """The incoming rows that match no target row, among them all with a null in the key."""
-    return incoming.join(target.select(*entity.key).distinct(), list(entity.key), "anti")
+    stored = target.select(*entity.key).distinct()
+    keyed = all_present(entity.key)
+    # Rows with a null in the key bypass the join, where they would all meet in one task.
+    unmatched = incoming.where(keyed).join(stored, list(entity.key), "anti")
+    return unmatched.unionByName(incoming.where(~keyed))
 
 
 def upsert(
@@ -67,7 +85,7 @@ def upsert(
     Args:
         target: The stored rows.
         incoming: The key, the attributes and any columns that tell otherwise equal rows apart.
-            It is read twice, so checkpoint it if it is costly.
+            It is read several times, so checkpoint it if it is costly.
         entity: The table and its merge key.
         run_time: The stamp of the rows that the merge touches.
         last_id: The greatest id issued so far.
@@ -89,7 +107,7 @@ def upsert(
 def refuse_conflicts(target: DataFrame, incoming: DataFrame, entity: Entity) -> None:
     """Raise if a stored key arrives more than once, as a SQL ``MERGE`` would."""
     keyed = incoming.where(all_present(entity.key))
-    repeated = keyed.groupBy(*entity.key).count().where("count > 1")
+    repeated = keyed.groupBy(*entity.key).count().where(F.col("count") > 1)
     stored = target.select(*entity.key).distinct()
     conflicts = repeated.join(stored, list(entity.key), "semi").count()
     if conflicts:

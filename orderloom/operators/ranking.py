@@ -14,7 +14,7 @@ from orderloom.session import checkpointed, small_frame
 def most_frequent(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
     """Each group's most frequent non-null ``item``; ties take the smallest."""
     tallies = rows.where(F.isnotnull(item)).groupBy(*group, item).count()
-    return tallies.groupBy(*group).agg(F.expr(f"min(struct(-count, {item})).{item} AS {item}"))
+    return tallies.groupBy(*group).agg(F.min_by(item, F.struct(-F.col("count"), item)).alias(item))
 
 
 def top_per_group(
@@ -26,7 +26,7 @@ def top_per_group(
     own best rows, so a group's size does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {places}")
+    return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
 def running_totals(
@@ -38,6 +38,7 @@ def running_totals(
     the subtotals of those before it, which are one row per shuffle partition. ``order`` must tell
     all rows apart and the measures must not be null.
     """
+    # Finding the ranges reads the rows once more, and could cut them elsewhere on another attempt.
     measured = checkpointed(rows.withColumns(measures))
     ranges = checkpointed(
         measured.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

@@ -5,29 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import completion_days, created_month, period, stamp
-from orderloom.operators.joins import ID_ROW_BYTES, broadcast_if_small, broadcast_limit
-from orderloom.plans.report_rows import newest_dimension_stamp
-from orderloom.schema import (
-    CRAFTSMAN,
-    CUSTOMER,
-    CUSTOMER_COLUMNS,
-    DIMENSIONS,
-    LOAD_LOG,
-    PRODUCT,
-    Table,
-)
+from orderloom.operators.joins import broadcast_if_few, broadcastable_ids, union_all
+from orderloom.schema import CRAFTSMAN, CUSTOMER, CUSTOMER_COLUMNS, DIMENSIONS, LOAD_LOG, PRODUCT
 from orderloom.session import checkpointed, small_frame
-from orderloom.sources.feeds import union_all
-from orderloom.sources.store import TableStore, TableVersion
 from orderloom.sources.warehouse import Warehouse
 
 # The watermark of an empty log, which makes every order part of the delta.
 FIRST_WATERMARK = datetime(1900, 1, 1)
+# The stamps that a fully joined order carries besides its own ``load_dttm``.
+DIMENSION_STAMPS = {each.name: each.stamp_column for each in (CRAFTSMAN, CUSTOMER, PRODUCT)}
 
 
 @dataclass(frozen=True)
@@ -51,12 +42,18 @@ class Delta:
 
 def current_watermark(log: DataFrame) -> datetime:
     """The greatest entry of a load log."""
-    return log.selectExpr("max(load_dttm)").first()[0] or FIRST_WATERMARK
+    return log.agg(F.max("load_dttm")).first()[0] or FIRST_WATERMARK
 
 
-def write_log_entry(store: TableStore, entry: datetime, log: Table = LOAD_LOG) -> TableVersion:
-    """Write the load log with one more row."""
-    return store.append(log, small_frame(store.spark, [(store.last_id(log) + 1, entry)], log.ddl))
+def with_log_entry(log: DataFrame, entry: datetime, last_id: int) -> DataFrame:
+    """A load log with one more row, gathered so that it does not grow by a file per run."""
+    new_row = small_frame(log.sparkSession, [(last_id + 1, entry)], LOAD_LOG.ddl)
+    return log.union(new_row).hint("rebalance")
+
+
+def _changed_since(watermark: datetime) -> Column:
+    """Whether any of a fully joined order's four stamps is strictly after ``watermark``."""
+    return F.greatest("load_dttm", *DIMENSION_STAMPS.values()) > stamp(watermark)
 
 
 def _possibly_changed(warehouse: Warehouse, watermark: datetime) -> DataFrame:
@@ -69,23 +66,23 @@ def _possibly_changed(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     is_new = F.col("load_dttm") > stamp(watermark)
     stamps = union_all(warehouse.rows(dimension).select("load_dttm") for dimension in DIMENSIONS)
     changed_ids, all_ids = stamps.agg(F.count_if(is_new), F.count("*")).first()
-    if not changed_ids <= broadcast_limit(stamps.sparkSession) // ID_ROW_BYTES < all_ids:
+    if not changed_ids <= broadcastable_ids(stamps.sparkSession) < all_ids:
         return warehouse.orders
 
     orders, touched = warehouse.orders, is_new
     for dimension in DIMENSIONS:
         flag = f"{dimension.name}_changed"
         changed = warehouse.rows(dimension).where(is_new)
-        marks = F.broadcast(changed.selectExpr(dimension.id_column, f"true AS {flag}"))
-        orders, touched = orders.join(marks, dimension.id_column, "left"), touched | F.col(flag)
+        marks = changed.select(dimension.id_column, F.lit(True).alias(flag))
+        orders = orders.join(broadcast_if_few(marks, changed_ids), dimension.id_column, "left")
+        touched = touched | F.col(flag)
     return orders.where(touched).select(warehouse.orders.columns)
 
 
 def delta_orders(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     """The fully joined orders with any of their four stamps strictly after ``watermark``."""
     candidates = warehouse.with_orders(_possibly_changed(warehouse, watermark))
-    newest = F.greatest("load_dttm", newest_dimension_stamp())
-    return candidates.joined(CUSTOMER, CRAFTSMAN, PRODUCT).where(newest > stamp(watermark))
+    return candidates.joined(CUSTOMER, CRAFTSMAN, PRODUCT).where(_changed_since(watermark))
 
 
 def measure_delta(orders: DataFrame, watermark: datetime, order_stamps: bool = False) -> Delta:
@@ -94,18 +91,15 @@ def measure_delta(orders: DataFrame, watermark: datetime, order_stamps: bool = F
     The log notes the newest dimension stamp. Orders are often stamped minutes after their
     dimensions, and then come back in the next delta; ``order_stamps`` counts their stamps too.
     """
-    newest = newest_dimension_stamp()
+    logged = [*DIMENSION_STAMPS.values(), *(["load_dttm"] if order_stamps else [])]
     per_customer = checkpointed(
         orders.groupBy("customer_id").agg(
-            F.expr("count(*) AS orders"),
-            F.max(F.greatest(newest, "load_dttm") if order_stamps else newest).alias("stamp"),
+            F.count("*").alias("orders"), F.max(F.greatest(*logged)).alias("stamp")
         )
     )
-    count, total, newest_stamp = per_customer.selectExpr(
-        "count(*)", "sum(orders)", "max(stamp)"
-    ).first()
-    customers = broadcast_if_small(per_customer.select("customer_id"), count * ID_ROW_BYTES)
-    return Delta(watermark, total or 0, count, customers, newest_stamp)
+    count, total, newest = per_customer.agg(F.count("*"), F.sum("orders"), F.max("stamp")).first()
+    customers = broadcast_if_few(per_customer.select("customer_id"), count)
+    return Delta(watermark, total or 0, count, customers, newest)
 
 
 def plan_run(warehouse: Warehouse, report: DataFrame, watermark: datetime) -> DataFrame:
@@ -114,62 +108,52 @@ def plan_run(warehouse: Warehouse, report: DataFrame, watermark: datetime) -> Da
     It shows their changed and total orders, the rows that ``report`` has for them, whether they
     take the insert or the update path, and how many of their months the report lacks.
     """
-    in_delta = F.greatest("load_dttm", newest_dimension_stamp()) > stamp(watermark)
     months = (
         warehouse.joined(CUSTOMER, CRAFTSMAN, PRODUCT)
-        .groupBy("customer_id", created_month().alias("month"))
-        .agg(F.count_if(in_delta).alias("changed"), F.expr("count(*) AS orders"))
-        .withColumn("ordered_in", period("month"))
+        .groupBy("customer_id", created_month())
+        .agg(F.count_if(_changed_since(watermark)).alias("changed"), F.count("*").alias("orders"))
+        .withColumn("report_period", period("month"))
     )
-    reported = report.selectExpr("customer_id", "report_period AS reported_in")
-    unreported = "array_except(collect_set(ordered_in), collect_set(reported_in))"
+    reported = report.select("customer_id", "report_period", F.lit(True).alias("reported"))
     return (
-        months.unionByName(reported, allowMissingColumns=True)
+        months.join(reported, ["customer_id", "report_period"], "full")
         .groupBy("customer_id")
         .agg(
-            F.expr("sum(changed) AS delta_orders"),
-            F.expr("sum(orders) AS all_orders"),
-            F.expr("count(reported_in) AS report_rows"),
-            F.expr("if(count(reported_in) > 0, 'update', 'insert') AS path"),
-            F.expr(f"bigint(size({unreported})) AS new_periods"),
+            F.sum("changed").alias("delta_orders"),
+            F.sum("orders").alias("all_orders"),
+            F.count("reported").alias("report_rows"),
+            F.when(F.count("reported") > 0, "update").otherwise("insert").alias("path"),
+            F.count_if(F.isnotnull("month") & F.isnull("reported")).alias("new_periods"),
         )
-        .where("delta_orders > 0")
+        .where(F.col("delta_orders") > 0)
     )
 
 
 def explain_delta(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     """Orders, customers and customer months by which of their four stamps are new."""
-    stamps = {"order": "load_dttm"} | {
-        each.name: each.stamp_column for each in (CRAFTSMAN, CUSTOMER, PRODUCT)
-    }
+    stamps = {"order": "load_dttm"} | DIMENSION_STAMPS
     flags = {f"{name}_changed": F.col(column) > stamp(watermark) for name, column in stamps.items()}
-    causes = (
+    causes = checkpointed(
         warehouse.joined(CUSTOMER, CRAFTSMAN, PRODUCT)
         .withColumns(flags)
-        .groupBy(*flags, "customer_id", created_month().alias("month"))
+        .groupBy(*flags, "customer_id", created_month())
         .count()
         .groupBy(*flags)
         .agg(
-            F.expr("sum(count) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("count(month) AS customer_months"),
+            F.sum("count").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.count("month").alias("customer_months"),
         )
     )
-    # Four flags make at most sixteen rows.
-    rows = causes.collect()
-    all_orders = sum(row.orders for row in rows)
-    shares = [(*row, row.orders / all_orders) for row in rows]
-    return small_frame(causes.sparkSession, shares, f"{causes.schema.toDDL()}, order_share double")
+    all_orders = causes.agg(F.sum("orders")).first()[0] or 1
+    return causes.withColumn("order_share", F.col("orders") / all_orders)
 
 
 def mart_delta(
     spark: SparkSession, data_dir: str, watermark: datetime = defaults.WATERMARK
 ) -> DataFrame:
     """The orders that any change since ``watermark`` affects, with all that the report needs."""
-    orders = delta_orders(Warehouse.read(spark, data_dir), watermark)
-    return orders.withColumns(
-        {"diff_order_date": completion_days(), "report_period": period("order_created_date")}
-    ).selectExpr(
+    return delta_orders(Warehouse.read(spark, data_dir), watermark).select(
         "order_id",
         *CUSTOMER_COLUMNS,
         "craftsman_id",
@@ -177,9 +161,9 @@ def mart_delta(
         "product_price",
         "product_type",
         "order_status",
-        *(dimension.stamp_column for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT)),
-        "diff_order_date",
-        "report_period",
+        *DIMENSION_STAMPS.values(),
+        completion_days().alias("diff_order_date"),
+        period("order_created_date").alias("report_period"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,10 @@ from orderloom import defaults
 from orderloom.functions.dates import stamp
 from orderloom.functions.rows import all_present
 from orderloom.operators import merge
+from orderloom.operators.merge import MergeOptions
 from orderloom.schema import CRAFTSMAN, CUSTOMER, PRODUCT, STAMP, Entity, Table
 from orderloom.session import checkpointed, in_parallel
-from orderloom.sources.feeds import feed_rows, read_extract
+from orderloom.sources.feeds import Extract, feed_rows, read_extract
 from orderloom.sources.store import TableStore, TableVersion
 from orderloom.sources.warehouse import working_copy
 
@@ -34,19 +34,9 @@ CUSTOMER_CHANGES = Table(
 )
 
 
-@dataclass(frozen=True)
-class MergeOptions:
-    """How a load treats keys that arrive several times, and rows that arrive unchanged.
-
-    Attributes:
-        strict: Behave like a SQL ``MERGE`` instead of choosing a winner: fail if a stored key
-            arrives in several versions, and insert every version of a new key.
-        only_changed: Restamp a matched row only if it changes, which keeps unchanged rows out of
-            the report's next delta.
-    """
-
-    strict: bool = False
-    only_changed: bool = False
+def sightings(extract: Extract, dimension: Entity) -> DataFrame:
+    """What each order of an extract says about one dimension, with the order's creation date."""
+    return feed_rows(extract, (*dimension.details, "order_created_date"))
 
 
 def latest_versions(rows: DataFrame, dimension: Entity) -> DataFrame:
@@ -59,7 +49,7 @@ def latest_versions(rows: DataFrame, dimension: Entity) -> DataFrame:
         rows,
         [*dimension.key, variant.alias("variant")],
         ["order_created_date", *dimension.attributes],
-    ).select(*dimension.key, *dimension.attributes)
+    ).select(*dimension.details)
 
 
 def write_dimension(
@@ -72,7 +62,7 @@ def write_dimension(
     """Write a dimension with the unified ``rows`` merged in. Repeated rows change nothing."""
     target = store.read(dimension.table)
     if options.strict:
-        incoming = checkpointed(rows.select(*dimension.key, *dimension.attributes).distinct())
+        incoming = checkpointed(rows.select(*dimension.details).distinct())
         merge.refuse_conflicts(target, incoming, dimension)
     else:
         incoming = checkpointed(latest_versions(rows, dimension))
@@ -86,21 +76,21 @@ def customer_change_feed(target: DataFrame, incoming: DataFrame, run_time: datet
     updated = (
         merge.match(target, incoming, CUSTOMER)
         .where("differs")
-        .selectExpr(
-            "customer_id AS old_customer_id",
+        .select(
+            F.col("customer_id").alias("old_customer_id"),
             *CUSTOMER.key,
-            "customer_address AS old_address",
-            "new_customer_address AS new_address",
-            "customer_birthday AS old_birthday",
-            "new_customer_birthday AS new_birthday",
-            "'updated' AS action",
+            F.col("customer_address").alias("old_address"),
+            F.col("new_customer_address").alias("new_address"),
+            F.col("customer_birthday").alias("old_birthday"),
+            F.col("new_customer_birthday").alias("new_birthday"),
+            F.lit("updated").alias("action"),
         )
     )
-    inserted = merge.unknown(target, incoming, CUSTOMER).selectExpr(
+    inserted = merge.unknown(target, incoming, CUSTOMER).select(
         *CUSTOMER.key,
-        "customer_address AS new_address",
-        "customer_birthday AS new_birthday",
-        "'inserted' AS action",
+        F.col("customer_address").alias("new_address"),
+        F.col("customer_birthday").alias("new_birthday"),
+        F.lit("inserted").alias("action"),
     )
     changes = updated.unionByName(inserted, allowMissingColumns=True)
     return changes.withColumn("load_dttm", stamp(run_time))
@@ -133,7 +123,7 @@ def merge_dimension(
     """Merge a folder's extract into a copy of one dimension; return it with each row's action."""
     store = working_copy(spark, data_dir, store_dir, dimension)
     last_id = store.last_id(dimension.table)
-    rows = feed_rows(read_extract(spark, data_dir))
+    rows = sightings(read_extract(spark, data_dir), dimension)
     store.publish(write_dimension(store, rows, dimension, run_time))
     return store.read(dimension.table).select("*", merge.merge_action(dimension, run_time, last_id))
 
@@ -161,5 +151,5 @@ def customer_merge_changed_only(
 ) -> DataFrame:
     """Upsert only the customers that really change, and return the change feed."""
     store = working_copy(spark, data_dir, store_dir, CUSTOMER)
-    publish_customer_changes(store, feed_rows(read_extract(spark, data_dir)), run_time)
+    publish_customer_changes(store, sightings(read_extract(spark, data_dir), CUSTOMER), run_time)
     return store.read(CUSTOMER_CHANGES)

@@ -38,7 +38,7 @@ def export_order_details(store: TableStore, warehouse: Warehouse) -> str:
         {"diff_order_date": completion_days(), "report_period": F.expr(ORDER.table.partition_sql)}
     )
     store.publish(store.write(ORDER_DETAILS, details))
-    return store.locations(ORDER_DETAILS)[0]
+    return store.locations()[ORDER_DETAILS.name][0]
 
 
 def order_detail_export(

@@ -18,23 +18,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month
+from orderloom.functions.dates import created_month, is_dated
 from orderloom.operators.constraints import conform
 from orderloom.operators.ids import issue_ids
-from orderloom.operators.joins import lookup_table
-from orderloom.plans.delta import current_watermark, delta_orders, measure_delta
+from orderloom.operators.joins import lookup_table, union_all
+from orderloom.plans.delta import (
+    DIMENSION_STAMPS,
+    current_watermark,
+    delta_orders,
+    measure_delta,
+    with_log_entry,
+)
 from orderloom.plans.report import ReportRun
 from orderloom.plans.report_rows import (
+    SALE_COLUMNS,
     customer_months,
     favourite_craftsmen,
+    median_completion_days,
     top_category,
     with_money,
 )
 from orderloom.schema import (
     CRAFTSMAN,
-    DIMENSIONS,
     LOAD_LOG,
-    ORDER_STATE,
     PRODUCT,
     REPORT,
     REPORT_KEY,
@@ -42,25 +48,39 @@ from orderloom.schema import (
     UNLIMITED_MONEY,
     Table,
 )
-from orderloom.session import checkpointed, in_parallel, small_frame
-from orderloom.sources.feeds import union_all
+from orderloom.session import checkpointed, in_parallel
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse
 
 LEGACY_REPORT = Table(
-    "legacy_report", {**REPORT.columns, **UNLIMITED_MONEY}, ("id", *REPORT_KEY), id_column="id"
+    "legacy_report",
+    {**REPORT.columns, **UNLIMITED_MONEY},
+    not_null=("id", *REPORT_KEY),
+    id_column="id",
+    primary_key=True,
 )
 LEGACY_LOG = replace(LOAD_LOG, name="legacy_load_log")
 
-SALE_COLUMNS = ("customer_id", "product_price", *ORDER_STATE)
+
+def _changed_customers(delta: DataFrame, report: DataFrame) -> DataFrame:
+    """Per customer: the delta's favourites, if they are ``known``, and their orders' ``copies``."""
+    report_rows = report.groupBy("customer_id").agg(F.count("*").alias("report_rows"))
+    return (
+        delta.groupBy("customer_id")
+        .agg(F.count("*").alias("delta_orders"), top_category())
+        .join(favourite_craftsmen(delta), "customer_id")
+        .join(report_rows, "customer_id", "left")
+        .withColumn("known", F.isnotnull("report_rows"))
+        .withColumn("copies", F.coalesce(F.col("delta_orders") * F.col("report_rows"), F.lit(1)))
+    )
 
 
 def _earliest_month_sales(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """The sales of each of ``customers`` in the first month in which they ordered."""
-    dated = warehouse.orders.where("order_created_date IS NOT NULL")
-    theirs = warehouse.with_orders(dated.join(customers, "customer_id", "semi"))
-    sales = theirs.joined(CRAFTSMAN, PRODUCT).withColumn("month", created_month())
-    earliest = sales.groupBy("customer_id").agg(F.expr("min(month) AS month"))
+    theirs = warehouse.orders.where(is_dated()).join(customers, "customer_id", "semi")
+    joined = warehouse.with_orders(theirs).joined(CRAFTSMAN, PRODUCT)
+    sales = checkpointed(joined.select(*SALE_COLUMNS, created_month()))
+    earliest = sales.groupBy("customer_id").agg(F.min("month").alias("month"))
     return sales.join(lookup_table(earliest), ["customer_id", "month"], "semi")
 
 
@@ -70,38 +90,28 @@ def legacy_rows(warehouse: Warehouse, delta: DataFrame, report: DataFrame) -> Da
     Counting every order many times changes neither mean nor median, so sums and counts are
     multiplied by the number of copies instead of the orders being copied.
     """
-    changed = checkpointed(
-        delta.groupBy("customer_id")
-        .agg(F.expr("count(*) AS delta_orders"), top_category())
-        .join(favourite_craftsmen(delta), "customer_id")
-        .join(report.groupBy("customer_id").count(), "customer_id", "left")
-        .selectExpr("*", "count IS NOT NULL AS known", "nvl(delta_orders * count, 1) AS copies")
-    )
-    sales = (
-        _earliest_month_sales(warehouse, changed.where("known")),
-        delta.where("order_created_date IS NOT NULL").join(
-            changed.where("NOT known"), "customer_id", "semi"
-        ),
-    )
-    counts = (name for name in REPORT_VALUES if name.startswith("count_order"))
+    changed = checkpointed(_changed_customers(delta, report))
+    of_known = _earliest_month_sales(warehouse, changed.where("known"))
+    of_new = delta.where(is_dated()).join(changed.where(~F.col("known")), "customer_id", "semi")
+    sales = union_all(part.select(*SALE_COLUMNS) for part in (of_known, of_new))
+
+    inflated = ["paid", *(name for name in REPORT_VALUES if name.startswith("count_order"))]
     months = (
-        customer_months(union_all(part.select(*SALE_COLUMNS) for part in sales))
+        customer_months(sales, median_completion_days())
         .join(changed, "customer_id")
-        .withColumns({name: F.expr(f"{name} * copies") for name in ("paid", *counts)})
+        .withColumns({name: F.col(name) * F.col("copies") for name in inflated})
     )
     rows = with_money(months).join(warehouse.customers, "customer_id")
-    return rows.selectExpr(*REPORT_VALUES, "known")
+    return rows.select(*REPORT_VALUES, "known")
 
 
 def apply_legacy_rows(report: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
     """``report`` with new customers inserted and all rows of known ones overwritten."""
     overwriting = rows.where("known")
-    parts = (
-        report.join(overwriting, "customer_id", "anti"),
-        report.select("id", "customer_id").join(overwriting, "customer_id"),
-        issue_ids(rows.where("NOT known"), "id", REPORT_KEY, last_id),
-    )
-    return union_all(conform(part, LEGACY_REPORT) for part in parts)
+    kept = report.join(overwriting, "customer_id", "anti")
+    updated = report.select("id", "customer_id").join(overwriting, "customer_id")
+    inserted = issue_ids(rows.where(~F.col("known")), "id", REPORT_KEY, last_id)
+    return union_all(conform(part, LEGACY_REPORT) for part in (kept, updated, inserted))
 
 
 def refresh_legacy_report(store: TableStore, warehouse: Warehouse, run_time: datetime) -> ReportRun:
@@ -112,20 +122,20 @@ def refresh_legacy_report(store: TableStore, warehouse: Warehouse, run_time: dat
     report, log = store.read(report_table), store.read(log_table)
 
     watermark = current_watermark(log)
-    stamps = (dimension.stamp_column for dimension in DIMENSIONS)
-    orders = delta_orders(warehouse, watermark)
-    orders = checkpointed(orders.select(*SALE_COLUMNS, "craftsman_id", "product_type", *stamps))
+    orders = checkpointed(
+        delta_orders(warehouse, watermark).select(*SALE_COLUMNS, *DIMENSION_STAMPS.values())
+    )
     delta, rows = in_parallel(
         store.spark,
         lambda: measure_delta(orders, watermark),
         lambda: checkpointed(legacy_rows(warehouse, orders, report)),
     )
     run = ReportRun(delta, delta.newest_stamp or run_time, store.last_id(report_table))
-    entry = [(store.last_id(log_table) + 1, run.logged_dttm)]
+    longer_log = with_log_entry(log, run.logged_dttm, store.last_id(log_table))
     versions = in_parallel(
         store.spark,
         lambda: store.write(LEGACY_REPORT, apply_legacy_rows(report, rows, run.last_id_before)),
-        lambda: store.write(LEGACY_LOG, log.union(small_frame(store.spark, entry, LEGACY_LOG.ddl))),
+        lambda: store.write(LEGACY_LOG, longer_log),
     )
     store.publish(*versions)
     return run
@@ -134,24 +144,22 @@ def refresh_legacy_report(store: TableStore, warehouse: Warehouse, run_time: dat
 def drift(legacy: DataFrame, correct: DataFrame) -> DataFrame:
     """The customers whose rows, orders, spend or months differ between two reports."""
 
-    def side(report: DataFrame, name: str) -> DataFrame:
-        return report.groupBy("customer_id").agg(
-            F.expr(f"count(*) AS {name}_rows"),
-            F.expr(f"sum(count_order) AS {name}_orders"),
-            F.expr(f"sum(CAST(customer_paid_money AS decimal(38,0))) AS {name}_paid"),
-            F.expr(f"collect_set(report_period) AS {name}_periods"),
+    def per_month(report: DataFrame, side: str) -> DataFrame:
+        spend = F.col("customer_paid_money").cast(UNLIMITED_MONEY["customer_paid_money"])
+        return report.groupBy(*REPORT_KEY).agg(
+            F.count("*").alias(f"{side}_rows"),
+            F.sum("count_order").alias(f"{side}_orders"),
+            F.sum(spend).alias(f"{side}_paid"),
         )
 
-    measures = ("rows", "orders", "paid")
-    figures = [f"{name}_{measure}" for measure in measures for name in ("legacy", "correct")]
-    lost = "array_except(nvl(correct_periods, array()), nvl(legacy_periods, array()))"
+    pairs = {f"legacy_{measure}": f"correct_{measure}" for measure in ("rows", "orders", "paid")}
     return (
-        side(legacy, "legacy")
-        .join(side(correct, "correct"), "customer_id", "full")
-        .selectExpr(
-            "customer_id",
-            *(f"nvl({figure}, 0) AS {figure}" for figure in figures),
-            f"bigint(size({lost})) AS lost_periods",
+        per_month(legacy, "legacy")
+        .join(per_month(correct, "correct"), list(REPORT_KEY), "full")
+        .groupBy("customer_id")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for pair in pairs.items() for name in pair),
+            F.count_if(F.isnull("legacy_rows")).alias("lost_periods"),
         )
-        .where(" OR ".join(["lost_periods > 0", *(f"legacy_{m} != correct_{m}" for m in measures)]))
+        .where((F.struct(*pairs) != F.struct(*pairs.values())) | (F.col("lost_periods") > 0))
     )

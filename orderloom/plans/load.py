@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import stamp
-from orderloom.operators.merge import merge_action
-from orderloom.plans.dimensions import MergeOptions, write_dimension
+from orderloom.operators.joins import union_all
+from orderloom.operators.merge import MergeOptions, merge_action
+from orderloom.plans.dimensions import write_dimension
 from orderloom.plans.orders import competing_orders, incoming_orders, write_orders
+from orderloom.plans.progress import Stage, require_latest, unfinished_load
 from orderloom.schema import (
     CRAFTSMAN,
     CUSTOMER,
@@ -30,35 +32,23 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Entity,
 )
-from orderloom.session import in_parallel, small_frame
-from orderloom.sources.feeds import Extract, read_extract, unify, union_all
+from orderloom.session import in_parallel
+from orderloom.sources.feeds import Extract, read_extract, unify
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, working_copy
 
-DIMENSIONS_LOADED = "dimensions_loaded"
-ORDERS_LOADED = "orders_loaded"
-
-
-class RunOutOfOrder(RuntimeError):
-    """A run was started at a point where it would make the report miss changes."""
-
-
-def unfinished_load(store: TableStore) -> datetime | None:
-    """The run time of a load that has published its dimensions but not its orders."""
-    started = store.progress.get(DIMENSIONS_LOADED)
-    return None if started == store.progress.get(ORDERS_LOADED) else datetime.fromisoformat(started)
-
 
 def load_dimensions(
     store: TableStore, extract: Extract, run_time: datetime, options: MergeOptions = MergeOptions()
 ) -> None:
     """First half of a load: publish the unified rows and the three merged dimensions."""
+    require_latest(store, run_time)
     store.create_missing(*WAREHOUSE_TABLES)
     staged = store.write(STAGED_ORDERS, unify(extract))
     rows = store.preview(STAGED_ORDERS, staged)
     merges = (partial(write_dimension, store, rows, each, run_time, options) for each in DIMENSIONS)
     merged = in_parallel(store.spark, *merges)
-    store.publish(staged, *merged, progress={DIMENSIONS_LOADED: run_time.isoformat()})
+    store.publish(staged, *merged, progress=Stage.DIMENSIONS.done(run_time))
 
 
 def finish_load(store: TableStore, options: MergeOptions = MergeOptions()) -> None:
@@ -69,7 +59,7 @@ def finish_load(store: TableStore, options: MergeOptions = MergeOptions()) -> No
     choose = competing_orders if options.strict else incoming_orders
     incoming = choose(store.read(STAGED_ORDERS), Warehouse.of(store))
     merged = write_orders(store, incoming, run_time, options)
-    store.publish(merged, progress={ORDERS_LOADED: run_time.isoformat()})
+    store.publish(merged, progress=Stage.ORDERS.done(run_time))
 
 
 def run_load(
@@ -81,47 +71,34 @@ def run_load(
     run time before the last one is refused, since the report would never see such stamps.
     """
     finish_load(store, options)
-    latest = datetime.fromisoformat(store.progress.get(ORDERS_LOADED, datetime.min.isoformat()))
-    if run_time < latest:
-        raise RunOutOfOrder(f"The warehouse was already loaded at {latest}, after {run_time}")
-    if run_time > latest:
+    if Stage.ORDERS.last_run(store) != run_time:
         load_dimensions(store, extract, run_time, options)
         finish_load(store, options)
 
 
 def load_balance(before: Warehouse, after: Warehouse, run_time: datetime) -> DataFrame:
     """Per table, the rows before a load, those it inserted and updated, and those after it."""
-
-    def ids(entity: Entity, warehouse: Warehouse) -> DataFrame:
-        return warehouse.rows(entity).select(
-            F.lit(entity.table.name).alias("table_name"),
-            F.col(entity.id_column).alias("id"),
-            F.lit(warehouse is after).alias("is_after"),
-            (F.col("load_dttm") == stamp(run_time)).alias("stamped"),
+    stamped = F.col("load_dttm") == stamp(run_time)
+    figures = {
+        "rows_before": F.count("existed"),
+        "rows_inserted": F.sum(F.when(F.isnull("existed"), F.col("stored"))),
+        "rows_updated": F.sum(F.when(F.col("existed"), F.col("stamped"))),
+        "rows_after": F.sum("stored"),
+        "distinct_ids": F.count("stored"),
+    }
+    totals = [F.zeroifnull(figure).alias(name) for name, figure in figures.items()]
+
+    def balance(entity: Entity) -> DataFrame:
+        old_ids = before.rows(entity).select(entity.id_column, F.lit(True).alias("existed"))
+        return (
+            after.rows(entity)
+            .groupBy(entity.id_column)
+            .agg(F.count("*").alias("stored"), F.count_if(stamped).alias("stamped"))
+            .join(old_ids, entity.id_column, "full")
+            .agg(F.lit(entity.table.name).alias("table_name"), *totals)
         )
 
-    entities = (*DIMENSIONS, ORDER)
-    per_id = (
-        union_all(ids(entity, warehouse) for entity in entities for warehouse in (before, after))
-        .groupBy("table_name", "id")
-        .agg(
-            F.expr("count_if(NOT is_after) AS old_rows"),
-            F.expr("count_if(is_after) AS new_rows"),
-            F.expr("count_if(is_after AND stamped) AS stamped_rows"),
-        )
-    )
-    zeros = [(entity.table.name, None, 0, 0, 0) for entity in entities]
-    return (
-        per_id.union(small_frame(per_id.sparkSession, zeros, per_id.schema.toDDL()))
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(old_rows) AS rows_before"),
-            F.expr("sum(if(old_rows = 0, new_rows, 0)) AS rows_inserted"),
-            F.expr("sum(if(old_rows > 0, stamped_rows, 0)) AS rows_updated"),
-            F.expr("sum(new_rows) AS rows_after"),
-            F.expr("count_if(new_rows > 0) AS distinct_ids"),
-        )
-    )
+    return union_all(map(balance, (*DIMENSIONS, ORDER)))
 
 
 def warehouse_load(
@@ -157,7 +134,20 @@ def warehouse_initial_load(
     store = TableStore.at(spark, store_dir)
     run_load(store, read_extract(spark, data_dir), run_time)
     orders = Warehouse.of(store).joined(CRAFTSMAN, CUSTOMER, PRODUCT)
-    return orders.selectExpr(*UNIFIED_COLUMNS, "load_dttm")
+    return orders.select(*UNIFIED_COLUMNS, "load_dttm")
+
+
+def warehouse_load_changed_only(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = defaults.LOAD_TIME,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Load an extract but restamp only real changes, and count them per table."""
+    store = working_copy(spark, data_dir, store_dir)
+    before = Warehouse.of(store)
+    run_load(store, read_extract(spark, data_dir), run_time, MergeOptions(only_changed=True))
+    return load_balance(before, Warehouse.of(store), run_time)
 
 
 def warehouse_load_restart(

@@ -15,7 +15,7 @@ UNION ALL
 SELECT *, 'kept' FROM d_craftsman ANTI JOIN incoming USING (craftsman_name, craftsman_email)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(craftsman_id), 0) FROM d_craftsman)
+    (SELECT coalesce(max(craftsman_id), 0) FROM (FROM d_craftsman UNION ALL BY NAME FROM f_order))
         + row_number() OVER (ORDER BY incoming),
     *, TIMESTAMP '2025-01-01 05:00:00', 'inserted'
 FROM incoming ANTI JOIN d_craftsman USING (craftsman_name, craftsman_email)

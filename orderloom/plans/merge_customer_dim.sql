@@ -7,6 +7,7 @@ UNION ALL
 SELECT *, 'kept' FROM d_customer ANTI JOIN incoming USING (customer_name, customer_email)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(customer_id), 0) FROM d_customer) + row_number() OVER (ORDER BY incoming),
+    (SELECT coalesce(max(customer_id), 0) FROM (FROM d_customer UNION ALL BY NAME FROM f_order))
+        + row_number() OVER (ORDER BY incoming),
     *, TIMESTAMP '2025-01-01 05:00:00', 'inserted'
 FROM incoming ANTI JOIN d_customer USING (customer_name, customer_email)

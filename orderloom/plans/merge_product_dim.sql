@@ -15,6 +15,7 @@ SELECT *, 'kept'
 FROM d_product ANTI JOIN incoming USING (product_name, product_description, product_price)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(product_id), 0) FROM d_product) + row_number() OVER (ORDER BY incoming),
+    (SELECT coalesce(max(product_id), 0) FROM (FROM d_product UNION ALL BY NAME FROM f_order))
+        + row_number() OVER (ORDER BY incoming),
     *, TIMESTAMP '2025-01-01 05:00:00', 'inserted'
 FROM incoming ANTI JOIN d_product USING (product_name, product_description, product_price)

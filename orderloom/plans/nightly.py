@@ -4,24 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from orderloom.plans.dimensions import MergeOptions
-from orderloom.plans.load import RunOutOfOrder, run_load, unfinished_load
+from orderloom.operators.merge import MergeOptions
+from orderloom.plans.load import run_load
+from orderloom.plans.progress import settled_warehouse
 from orderloom.plans.report import ReportRun, refresh_report
 from orderloom.sources.feeds import Extract
 from orderloom.sources.store import TableStore
-from orderloom.sources.warehouse import Warehouse
-
-
-def settled_warehouse(store: TableStore) -> Warehouse:
-    """The store's warehouse, provided that no load has stopped halfway.
-
-    A report run would log the new dimensions' stamp, and then never see the orders that the load
-    later adds under the same stamp.
-    """
-    pending = unfinished_load(store)
-    if pending is not None:
-        raise RunOutOfOrder(f"Finish the load of {pending} before running the report")
-    return Warehouse.of(store)
 
 
 def run_nightly(

@@ -12,11 +12,11 @@ from orderloom import defaults
 from orderloom.functions.rows import fingerprint
 from orderloom.functions.status import status_rank
 from orderloom.operators import merge
-from orderloom.plans.dimensions import MergeOptions
+from orderloom.operators.merge import MergeOptions
 from orderloom.schema import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, UNIFIED_COLUMNS
 from orderloom.session import checkpointed
 from orderloom.sources.feeds import feed_rows, read_extract, unify
-from orderloom.sources.store import TableStore, TableVersion
+from orderloom.sources.store import TableStore, TableVersion, partitions_of
 from orderloom.sources.warehouse import Warehouse, working_copy
 
 
@@ -52,7 +52,7 @@ def competing_orders(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Every distinct unified row under its fact key, with no winner chosen."""
     marked = rows.withColumn("source_row", fingerprint(UNIFIED_COLUMNS))
     resolved = with_warehouse_ids(marked, warehouse)
-    return resolved.select(*ORDER.key, *ORDER.attributes, "source_row").distinct()
+    return resolved.select(*ORDER.details, "source_row").distinct()
 
 
 def write_orders(
@@ -64,7 +64,7 @@ def write_orders(
     """Write the fact with ``incoming`` merged in, reading and rewriting only their months."""
     table = ORDER.table
     incoming = checkpointed(incoming)
-    periods = incoming.selectExpr(f"collect_set({table.partition_sql})").first()[0]
+    periods = partitions_of(incoming, table)
     target = store.read(table, periods)
     if options.strict:
         merge.refuse_conflicts(target, incoming, ORDER)
@@ -77,7 +77,7 @@ def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An extract's orders under the ids that the warehouse already has for them."""
     rows = unify(read_extract(spark, data_dir))
     resolved = with_warehouse_ids(rows, Warehouse.read(spark, data_dir))
-    return resolved.selectExpr("order_id AS source_order_id", *ORDER.key, *ORDER.attributes)
+    return resolved.select(F.col("order_id").alias("source_order_id"), *ORDER.details)
 
 
 def merge_order_fact(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,25 @@ from orderloom.functions.money import mean_price, platform_fee
 from orderloom.functions.status import status_counts
 from orderloom.operators.constraints import with_violations
 from orderloom.operators.ranking import most_frequent
-from orderloom.schema import CRAFTSMAN, CUSTOMER, PRODUCT, REPORT, REPORT_VALUES, UNLIMITED_MONEY
-from orderloom.sources.warehouse import Warehouse, join_dimension
+from orderloom.schema import (
+    CRAFTSMAN,
+    ORDER,
+    ORDER_STATE,
+    PRODUCT,
+    REPORT,
+    REPORT_KEY,
+    REPORT_VALUES,
+    UNLIMITED_MONEY,
+)
+from orderloom.session import checkpointed, spread
+from orderloom.sources.warehouse import Warehouse
 
 ACCEPTED = "violations = ''"
 REJECTED = "violations != ''"
 
+# What the report needs to know of an order and its product.
+SALE_COLUMNS = ("customer_id", "craftsman_id", "product_type", "product_price", *ORDER_STATE)
+
 
 def median_completion_days() -> Column:
     """Aggregate: the exact, interpolated median of the completion times that are known.
@@ -23,7 +38,7 @@ def median_completion_days() -> Column:
     Each task reduces a group to a count per distinct number of days before the shuffle, so a group
     costs at most as much as the calendar is long, however many orders it has.
     """
-    return F.median(completion_days())
+    return F.median(completion_days()).alias("median_time_order_completed")
 
 
 def top_category() -> Column:
@@ -32,14 +47,13 @@ def top_category() -> Column:
 
 
 def customer_months(sales: DataFrame, *more: Column) -> DataFrame:
-    """Figures per customer and creation month, with the exact spend in ``paid`` and ``more``."""
+    """Counts and prices per customer and month, the exact spend in ``paid``, and ``more``."""
     return (
-        sales.groupBy("customer_id", created_month().alias("month"))
+        sales.groupBy("customer_id", created_month())
         .agg(
-            F.expr("sum(product_price) AS paid"),
-            F.expr("count(*) AS count_order"),
+            F.sum("product_price").alias("paid"),
+            F.count("*").alias("count_order"),
             mean_price().alias("avg_price_order"),
-            median_completion_days().alias("median_time_order_completed"),
             *status_counts(),
             *more,
         )
@@ -64,37 +78,55 @@ def favourite_craftsmen(sales: DataFrame) -> DataFrame:
     return favourites.withColumnRenamed("craftsman_id", "top_craftsman_id")
 
 
-def newest_dimension_stamp() -> Column:
-    """The latest of the three dimension stamps of a fully joined row."""
-    return F.greatest(CRAFTSMAN.stamp_column, CUSTOMER.stamp_column, PRODUCT.stamp_column)
-
-
-def calculate(warehouse: Warehouse, only: Column | None = None) -> DataFrame:
-    """The report rows of all orders that have their three dimension rows, without ids.
+def calculate(
+    warehouse: Warehouse,
+    customers: DataFrame | None = None,
+    periods: Collection[str] | None = None,
+) -> DataFrame:
+    """The report rows of the orders that have their three dimension rows, without ids.
 
     ``violations`` names what keeps a row out of the report, and ``newest_stamp`` is the latest
-    dimension stamp behind it. The condition ``only`` limits the orders to some whole months; the
-    favourite craftsman is still judged on all of them.
+    dimension stamp behind it. The orders are joined to craftsmen and products once, and are
+    aggregated before they meet the customers: a wholesale buyer arrives there as one row per month.
 
-    Orders are aggregated before they meet the customers, so they are never shuffled by customer:
-    a wholesale buyer arrives at that join as one row per month.
+    Args:
+        warehouse: The tables to report on.
+        customers: Only these ``customer_id`` values, each with all their orders.
+        periods: Only these months. The favourite craftsman is still judged on all months.
     """
-    sales = warehouse.joined(CRAFTSMAN, PRODUCT)
-    stamps = (F.max(each.stamp_column).alias(each.stamp_column) for each in (CRAFTSMAN, PRODUCT))
-    months = customer_months(sales if only is None else sales.where(only), top_category(), *stamps)
-    customers = join_dimension(favourite_craftsmen(sales), warehouse.customers, CUSTOMER)
-    rows = with_money(months.join(customers, "customer_id"))
-    rows = rows.withColumn("newest_stamp", newest_dimension_stamp())
-    return with_violations(rows.selectExpr(*REPORT_VALUES, "newest_stamp"), REPORT)
+    orders = spread(warehouse.orders, ORDER.id_column)
+    if customers is not None:
+        orders = orders.join(customers, "customer_id", "semi")
+    sale_stamp = F.greatest(CRAFTSMAN.stamp_column, PRODUCT.stamp_column).alias("sale_stamp")
+    joined = warehouse.with_orders(orders).joined(CRAFTSMAN, PRODUCT)
+    sales = checkpointed(joined.select(*SALE_COLUMNS, sale_stamp))
+
+    months = customer_months(
+        sales if periods is None else sales.where(period("order_created_date").isin(*periods)),
+        median_completion_days(),
+        top_category(),
+        F.max("sale_stamp").alias("sale_stamp"),
+    )
+    buyers = favourite_craftsmen(sales).join(warehouse.customers, "customer_id")
+    rows = with_money(months.join(buyers, "customer_id")).select(
+        *REPORT_VALUES, F.greatest("sale_stamp", "load_dttm").alias("newest_stamp")
+    )
+    return with_violations(rows, REPORT)
 
 
-def accepted_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows that a full build would store, in the report's types but without ids."""
-    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in REPORT_VALUES.items())
-    return calculate(warehouse).where(ACCEPTED).selectExpr(*typed)
+def outline(warehouse: Warehouse) -> DataFrame:
+    """The rows of ``calculate`` with only their orders, spend and violations, at far less cost.
+
+    Medians and favourites are not worked out, as the constraints only ask if there is a category.
+    """
+    any_category = F.when(F.count("product_type") > 0, "any").alias("top_product_category")
+    months = customer_months(warehouse.joined(CRAFTSMAN, PRODUCT), any_category)
+    rows = with_violations(with_money(months.join(warehouse.customers, "customer_id")), REPORT)
+    spend = F.col("customer_paid_money").try_cast("bigint").alias("customer_paid_money")
+    return rows.select(*REPORT_KEY, "count_order", "paid", spend, "violations")
 
 
 def mart_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer months that the report cannot take, with the columns to repair."""
-    rejected = calculate(Warehouse.read(spark, data_dir)).where(REJECTED)
-    return rejected.select("customer_id", "report_period", "count_order", "violations")
+    rejected = outline(Warehouse.read(spark, data_dir)).where(REJECTED)
+    return rejected.select(*REPORT_KEY, "count_order", "violations")

@@ -1,13 +1,16 @@
-"""A sample of the report for auditors to check by hand."""
+"""Auditing the report: a sample to check by hand, what it leaves out, and what a run restated."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import created_month, period
+from orderloom.functions.money import total
+from orderloom.functions.rows import labels_that_apply
 from orderloom.operators.ranking import top_per_group
-from orderloom.plans.report_rows import accepted_rows
-from orderloom.schema import REPORT_KEY
+from orderloom.plans.report_rows import ACCEPTED, outline
+from orderloom.schema import REPORT_KEY, REPORT_VALUES
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import Warehouse
 
@@ -22,15 +25,71 @@ def sample_periods(report: DataFrame, size: int = 50, seed: int = 0) -> DataFram
         report.select("report_period", "customer_id", "customer_paid_money", "count_order")
     )
     lottery = [F.xxhash64(F.lit(seed), *REPORT_KEY), "customer_id"]
-    sizes = rows.groupBy("report_period").agg(F.expr("count(*) AS period_rows"))
+    sizes = rows.groupBy("report_period").agg(F.count("*").alias("period_rows"))
     return (
         top_per_group(rows, ["report_period"], lottery, size)
         .drop("place")
         .join(sizes, "report_period")
-        .withColumn("weight", F.expr(f"period_rows / least(period_rows, {size})"))
+        .withColumn("weight", F.col("period_rows") / F.least("period_rows", F.lit(size)))
+    )
+
+
+def coverage(warehouse: Warehouse) -> DataFrame:
+    """Per creation month, null for undated orders: where each order of the fact ends up.
+
+    An order is reported, rejected with its customer month, or unjoined for lack of a dimension row.
+    """
+    accepted = F.expr(ACCEPTED)
+    stored = warehouse.orders.groupBy(created_month()).count()
+    return (
+        stored.withColumn("report_period", period("month"))
+        .unionByName(outline(warehouse), allowMissingColumns=True)
+        .groupBy("report_period")
+        .agg(
+            F.sum("count").alias("orders"),
+            F.sum(F.when(accepted, F.col("count_order")).otherwise(0)).alias("reported_orders"),
+            total(F.when(accepted, F.col("paid"))).alias("reported_money"),
+            F.sum(F.when(~accepted, F.col("count_order")).otherwise(0)).alias("rejected_orders"),
+            total(F.when(~accepted, F.col("paid"))).alias("rejected_money"),
+        )
+        .withColumn(
+            "unjoined_orders", F.col("orders") - F.col("reported_orders") - F.col("rejected_orders")
+        )
+    )
+
+
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The customer months that were added, removed or restated between two states of the report.
+
+    A run rewrites all months of a changed customer, and this shows which of them really differ:
+    in which columns, and by how many orders and how much spend.
+    """
+    values = sorted(REPORT_VALUES.keys() - REPORT_KEY)
+    old, new = F.col("old"), F.col("new")
+    change = F.when(F.isnull(old), "added").when(F.isnull(new), "removed").otherwise("restated")
+    differing = labels_that_apply({name: ~old[name].eqNullSafe(new[name]) for name in values})
+    amounts = {"order_change": "count_order", "money_change": "customer_paid_money"}
+    return (
+        before.select(*REPORT_KEY, F.struct(*values).alias("old"))
+        .join(after.select(*REPORT_KEY, F.struct(*values).alias("new")), list(REPORT_KEY), "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *REPORT_KEY,
+            change.alias("change"),
+            F.when(change == "restated", differing).alias("changed_columns"),
+            *(
+                (F.zeroifnull(new[column]) - F.zeroifnull(old[column])).alias(name)
+                for name, column in amounts.items()
+            ),
+        )
     )
 
 
 def mart_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of fifty report rows from every month."""
-    return sample_periods(accepted_rows(Warehouse.read(spark, data_dir)), seed=seed)
+    return sample_periods(outline(Warehouse.read(spark, data_dir)).where(ACCEPTED), seed=seed)
+
+
+def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders, and how much money, the report shows and leaves out."""
+    return coverage(Warehouse.read(spark, data_dir))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import PRICE
 from orderloom.functions.rows import all_present
-from orderloom.schema import DIMENSIONS, NATURAL_ORDER_KEY, Entity
+from orderloom.operators.joins import lookup_table, union_all
+from orderloom.schema import DIMENSIONS, NATURAL_ORDER_KEY, ORDER, Entity
 from orderloom.session import checkpointed
-from orderloom.sources.feeds import feed_rows, read_extract, unify, union_all
+from orderloom.sources.feeds import feed_rows, read_extract, unify
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -18,23 +20,24 @@ def conflicting_versions(rows: DataFrame, target: DataFrame, dimension: Entity)
     ``outcome`` is what a strict merge does with such a key: it ``fails`` if the dimension has the
     key, and otherwise ``inserts_twins``.
     """
-    name, detail, *price = key = list(dimension.key)
+    key = list(dimension.key)
+    name, detail, *price = key
     versions = (
         rows.where(all_present(key))
-        .select(*key, *dimension.attributes)
+        .select(*dimension.details)
         .distinct()
         .groupBy(key)
-        .agg(F.expr("count(*) AS versions"))
-        .where("versions > 1")
+        .agg(F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
     )
-    return versions.join(target.groupBy(key).count(), key, "left").selectExpr(
-        f"'{dimension.name}' AS dimension",
-        f"{name} AS key_name",
-        f"{detail} AS key_detail",
-        f"CAST({price[0] if price else 'NULL'} AS decimal(12,2)) AS key_price",
+    return versions.join(target.groupBy(key).count(), key, "left").select(
+        F.lit(dimension.name).alias("dimension"),
+        F.col(name).alias("key_name"),
+        F.col(detail).alias("key_detail"),
+        (F.col(price[0]) if price else F.lit(None).cast(PRICE)).alias("key_price"),
         "versions",
-        "nvl(count, 0) AS target_rows",
-        "if(count > 0, 'fails', 'inserts_twins') AS outcome",
+        F.zeroifnull("count").alias("target_rows"),
+        F.when(F.col("count") > 0, "fails").otherwise("inserts_twins").alias("outcome"),
     )
 
 
@@ -43,29 +46,39 @@ def contested_orders(rows: DataFrame) -> DataFrame:
 
     ``kind`` is ``state_conflict`` if they disagree on status or completion date, ``several_ids``
     if they agree but have different source ids, and ``other`` if only further attributes differ.
+    Keys are long and conflicts rare, so only rows whose key's hash recurs are counted in detail.
     """
-    return (
+    keyed = checkpointed(
         rows.where(all_present(NATURAL_ORDER_KEY))
+        .select(*NATURAL_ORDER_KEY, "order_id", F.struct(*ORDER.attributes).alias("state"))
+        .withColumn("key_hash", F.xxhash64(*NATURAL_ORDER_KEY))
+    )
+    recurring = keyed.groupBy("key_hash").count().where(F.col("count") > 1)
+    kind = (
+        F.when(F.col("states") > 1, "state_conflict")
+        .when(F.col("order_ids") > 1, "several_ids")
+        .otherwise("other")
+    )
+    return (
+        keyed.join(lookup_table(recurring), "key_hash", "semi")
         .groupBy(*NATURAL_ORDER_KEY)
         .agg(
-            F.expr("count(*) AS source_rows"),
-            F.expr("count(DISTINCT order_id) AS order_ids"),
-            F.expr("count(DISTINCT struct(order_status, order_completion_date)) AS states"),
-        )
-        .where("source_rows > 1")
-        .selectExpr(
-            "*",
-            "CASE WHEN states > 1 THEN 'state_conflict' WHEN order_ids > 1 THEN 'several_ids' "
-            "ELSE 'other' END AS kind",
+            F.count("*").alias("source_rows"),
+            F.count_distinct("order_id").alias("order_ids"),
+            F.count_distinct("state").alias("states"),
         )
+        .where(F.col("source_rows") > 1)
+        .withColumn("kind", kind)
     )
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys of an extract that make a strict dimension merge fail or insert twins."""
-    rows = checkpointed(feed_rows(read_extract(spark, data_dir)))
-    warehouse = Warehouse.read(spark, data_dir)
-    return union_all(conflicting_versions(rows, warehouse.rows(each), each) for each in DIMENSIONS)
+    extract, warehouse = read_extract(spark, data_dir), Warehouse.read(spark, data_dir)
+    return union_all(
+        conflicting_versions(feed_rows(extract, each.details), warehouse.rows(each), each)
+        for each in DIMENSIONS
+    )
 
 
 def order_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

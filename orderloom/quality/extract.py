@@ -8,10 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_present
-from orderloom.operators.joins import lookup_table
+from orderloom.functions.rows import all_present, as_rows, fingerprint
+from orderloom.operators.constraints import declared_columns
+from orderloom.operators.joins import union_all
 from orderloom.schema import DIMENSIONS, NATURAL_ORDER_KEY, UNIFIED_COLUMNS, Table
-from orderloom.session import small_frame
 from orderloom.sources.feeds import (
     FEEDS,
     SOURCE_TABLES,
@@ -19,22 +19,19 @@ from orderloom.sources.feeds import (
     Feed,
     Link,
     feed_rows,
+    master_rows,
     read_extract,
-    union_all,
 )
 
 
 def _cells(rows: DataFrame, table: Table) -> DataFrame:
     """Every value of every distinct row as text, with the number of ``copies`` of that row."""
-    values = ", ".join(f"'{name}', string({name})" for name in table.columns)
     return (
         rows.groupBy(*table.columns)
-        .count()
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            f"stack({len(table.columns)}, {values}) AS (column_name, value)",
-            "count AS copies",
-        )
+        .agg(F.count("*").alias("copies"))
+        .select("copies", *(F.col(name).cast("string") for name in table.columns))
+        .unpivot("copies", None, "column_name", "value")
+        .withColumn("table_name", F.lit(table.name))
     )
 
 
@@ -43,84 +40,85 @@ def profile(extract: Extract, tables: Sequence[Table] = SOURCE_TABLES) -> DataFr
 
     Blanks (empty, or spaces only) and lengths are given for text columns alone.
     """
+    column = ["table_name", "column_name"]
+    all_rows = F.col("all_rows")
     figures = (
         union_all(_cells(extract[table.name], table) for table in tables)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.expr("sum(copies) AS all_rows"), F.expr("count(*) AS distinct_rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy(*column, "value")
+        .agg(F.sum("copies").alias("all_rows"), F.count("*").alias("distinct_rows"))
+        .groupBy(column)
         .agg(
-            F.expr("sum(all_rows) AS row_count"),
-            F.expr("sum(all_rows - distinct_rows) AS repeated_rows"),
-            F.expr("sum(if(value IS NULL, all_rows, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("sum(if(trim(value) = '', all_rows, 0)) AS blank_count"),
-            F.expr("max(length(value)) AS max_length"),
+            F.sum(all_rows).alias("row_count"),
+            F.sum(all_rows - F.col("distinct_rows")).alias("repeated_rows"),
+            F.sum(F.when(F.isnull("value"), all_rows)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(F.trim("value") == "", all_rows)).alias("blank_count"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )
-    declared = small_frame(
-        figures.sparkSession,
-        [(table.name, *column) for table in tables for column in table.columns.items()],
-        "table_name string, column_name string, data_type string",
-    )
     counts = ("row_count", "repeated_rows", "null_count", "distinct_count")
-    return declared.join(figures, ["table_name", "column_name"], "left").selectExpr(
-        "table_name",
-        "column_name",
-        *(f"nvl({count}, 0) AS {count}" for count in counts),
-        "if(data_type = 'string', nvl(blank_count, 0), NULL) AS blank_count",
-        "if(data_type = 'string', max_length, NULL) AS max_length",
+    is_text = F.col("data_type") == "string"
+    return (
+        declared_columns(figures.sparkSession, *tables)
+        .join(figures, column, "left")
+        .select(
+            *column,
+            *(F.zeroifnull(count).alias(count) for count in counts),
+            F.when(is_text, F.zeroifnull("blank_count")).alias("blank_count"),
+            F.when(is_text, F.col("max_length")).alias("max_length"),
+        )
     )
 
 
 def orphans(extract: Extract) -> DataFrame:
     """Per link, the order rows whose ids find no master row, and which the load so drops."""
+    ids = [dimension.id_column for dimension in DIMENSIONS]
 
     def unmatched(feed: Feed, link: Link) -> DataFrame:
-        known = lookup_table(extract[link.master.name].select(*link.key).distinct())
-        ids = (dimension.id_column for dimension in DIMENSIONS)
         return (
             extract[feed.orders.name]
-            .join(known, list(link.key), "anti")
-            .selectExpr(
-                f"'{link.name}' AS link",
-                "order_id",
-                *(name if name in link.key else f"bigint(NULL) AS {name}" for name in ids),
-            )
+            .join(master_rows(extract, link), list(link.key), "anti")
+            .withColumns({name: F.lit(None).cast("bigint") for name in ids if name not in link.key})
+            .select(F.lit(link.name).alias("link"), "order_id", *ids)
         )
 
     rows = union_all(unmatched(feed, link) for feed in FEEDS for link in feed.links)
-    return rows.groupBy(rows.columns).agg(F.expr("count(*) AS row_count"))
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
 
 def overlap(extract: Extract) -> DataFrame:
     """For each pair of feeds: their orders, those that both deliver, and the identical rows.
 
-    Each distinct row, and then each order key, is reduced to one flag per feed, so the feeds are
-    never joined to each other.
+    Rows and order keys are shuffled as digests, and each is reduced to one flag per feed, so the
+    feeds are never joined to each other.
     """
     feeds = sorted(feed.name for feed in FEEDS)
-    pairs = list(combinations(feeds, 2))
-    per_key = (
-        feed_rows(extract)
-        .groupBy(*UNIFIED_COLUMNS)
-        .agg(*(F.expr(f"any(feed = '{name}') AS in_{name}") for name in feeds))
-        .groupBy(*NATURAL_ORDER_KEY)
-        .agg(
-            *(F.expr(f"any(in_{name}) AS has_{name}") for name in feeds),
-            *(F.expr(f"count_if(in_{a} AND in_{b}) AS same_{a}_{b}") for a, b in pairs),
-        )
-        .withColumn("keyed", all_present(NATURAL_ORDER_KEY))
-    )
-    figures = ", ".join(
-        f"'{a}', '{b}', count_if(keyed AND has_{a}), count_if(keyed AND has_{b}), "
-        f"count_if(keyed AND has_{a} AND has_{b}), nvl(sum(same_{a}_{b}), 0)"
-        for a, b in pairs
+    order_key = F.when(all_present(NATURAL_ORDER_KEY), fingerprint(NATURAL_ORDER_KEY))
+    digests = as_rows(
+        {"is_key": True, "digest": order_key},
+        {"is_key": False, "digest": fingerprint(UNIFIED_COLUMNS)},
     )
-    return per_key.selectExpr(
-        f"stack({len(pairs)}, {figures}) "
-        "AS (feed_a, feed_b, orders_a, orders_b, shared_orders, identical_rows)"
+    delivered = (
+        feed_rows(extract)
+        .select("feed", digests)
+        .where(F.isnotnull("digest"))
+        .groupBy("is_key", "digest")
+        .agg(*(F.bool_or(F.col("feed") == name).alias(name) for name in feeds))
     )
 
+    def compare(a: str, b: str) -> dict[str, object]:
+        is_key, in_both = F.col("is_key"), F.col(a) & F.col(b)
+        return {
+            "feed_a": a,
+            "feed_b": b,
+            "orders_a": F.count_if(is_key & F.col(a)),
+            "orders_b": F.count_if(is_key & F.col(b)),
+            "shared_orders": F.count_if(is_key & in_both),
+            "identical_rows": F.count_if(~is_key & in_both),
+        }
+
+    return delivered.select(as_rows(*(compare(a, b) for a, b in combinations(feeds, 2))))
+
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and repeated rows for each column of an extract."""

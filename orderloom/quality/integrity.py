@@ -2,63 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_present
+from orderloom.functions.rows import all_present, as_rows
+from orderloom.operators.joins import union_all
 from orderloom.quality.validation import TIMELINE_FAULTS
 from orderloom.schema import DIMENSIONS, ORDER, Entity
-from orderloom.sources.feeds import union_all
 from orderloom.sources.warehouse import Warehouse
 
-# The table that a check belongs to, its name, and the violations that one row contributes.
-Check = tuple[Entity, str, str]
 
-
-def _add_up(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    sums = ", ".join(
-        f"'{entity.table.name}', '{name}', nvl(sum({violations}), 0L)"
-        for entity, name, violations in checks
+def _add_up(rows: DataFrame, checks: Mapping[tuple[Entity, str], Column]) -> DataFrame:
+    """One row per table and check name, with the violations that ``rows`` contribute to it."""
+    results = (
+        {
+            "table_name": entity.table.name,
+            "check_name": name,
+            "violations": F.zeroifnull(F.sum(violations)),
+        }
+        for (entity, name), violations in checks.items()
     )
-    return rows.selectExpr(f"stack({len(checks)}, {sums}) AS (table_name, check_name, violations)")
+    return rows.select(as_rows(*results))
 
 
 def _merge_key_checks(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    keys = warehouse.rows(entity).groupBy(*entity.key).count()
+    whole, rows = all_present(entity.key), F.col("count")
     return _add_up(
-        keys.withColumn("whole", all_present(entity.key)),
-        [
-            (entity, "null_key", "if(whole, 0, count)"),
-            (entity, "repeated_key", "if(whole, count - 1, 0)"),
-        ],
+        warehouse.rows(entity).groupBy(*entity.key).count(),
+        {
+            (entity, "null_key"): F.when(~whole, rows),
+            (entity, "repeated_key"): F.when(whole, rows - 1),
+        },
     )
 
 
 def _foreign_key_checks(warehouse: Warehouse, dimension: Entity) -> DataFrame:
     def per_id(entity: Entity, name: str) -> DataFrame:
-        counts = warehouse.rows(entity).groupBy(dimension.id_column).count()
-        return counts.withColumnRenamed("count", name)
+        return warehouse.rows(entity).groupBy(dimension.id_column).agg(F.count("*").alias(name))
 
+    stored, orders = F.col("stored"), F.col("orders")
     return _add_up(
         per_id(dimension, "stored").join(per_id(ORDER, "orders"), dimension.id_column, "full"),
-        [
-            (dimension, "repeated_id", "stored - 1"),
-            (dimension, "unused", "if(orders IS NULL, stored, 0)"),
-            (ORDER, f"missing_{dimension.name}", "if(stored IS NULL, orders, 0)"),
-        ],
+        {
+            (dimension, "repeated_id"): stored - 1,
+            (dimension, "unused"): F.when(F.isnull(orders), stored),
+            (ORDER, f"missing_{dimension.name}"): F.when(F.isnull(stored), orders),
+        },
     )
 
 
 def integrity(warehouse: Warehouse) -> DataFrame:
     """The number of violations of each of twenty checks, zeros included."""
     order_ids = warehouse.orders.groupBy(ORDER.id_column).count()
-    timeline = [(ORDER, name, f"int({fault})") for name, fault in TIMELINE_FAULTS.items()]
+    timeline = {(ORDER, name): F.expr(fault).cast("int") for name, fault in TIMELINE_FAULTS.items()}
     return union_all(
         [
             *(_merge_key_checks(warehouse, entity) for entity in (*DIMENSIONS, ORDER)),
             *(_foreign_key_checks(warehouse, dimension) for dimension in DIMENSIONS),
-            _add_up(order_ids, [(ORDER, "repeated_id", "count - 1")]),
+            _add_up(order_ids, {(ORDER, "repeated_id"): F.col("count") - 1}),
             _add_up(warehouse.orders, timeline),
         ]
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import created_month, period
+from orderloom.functions.dates import created_month, is_dated, period
 from orderloom.schema import ORDER
 from orderloom.sources.warehouse import read_entity
 
@@ -17,27 +17,28 @@ def late_changes(orders: DataFrame) -> DataFrame:
     month than that day. An order's lag runs from the event that its status stands for, creation or
     completion, to the load; more than one day is late.
     """
-    event = (
-        "CASE order_status WHEN 'created' THEN order_created_date "
-        "WHEN 'done' THEN order_completion_date END"
+    status, load_date = F.col("order_status"), F.to_date("load_dttm")
+    event = F.coalesce(
+        F.when(status == "created", F.col("order_created_date")),
+        F.when(status == "done", F.col("order_completion_date")),
     )
+    restates = created_month() < F.trunc(F.date_sub(load_date, 1), "month")
     return (
-        orders.where("order_created_date IS NOT NULL")
-        .withColumns({"load_date": F.to_date("load_dttm"), "month": created_month()})
-        .selectExpr(
-            "load_date",
-            f"datediff(load_date, {event}) AS lag",
-            "if(month < trunc(load_date - 1, 'month'), month, NULL) AS restated_month",
-            "if(restated_month IS NULL, NULL, customer_id) AS restated_customer",
+        orders.where(is_dated())
+        .select(
+            load_date.alias("load_date"),
+            F.datediff(load_date, event).alias("lag"),
+            F.when(restates, created_month()).alias("restated_month"),
+            F.when(restates, F.col("customer_id")).alias("restated_customer"),
         )
         .groupBy("load_date")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count(restated_month) AS restating_orders"),
-            F.expr("count(DISTINCT restated_customer, restated_month) AS restated_cells"),
+            F.count("*").alias("orders"),
+            F.count("restated_month").alias("restating_orders"),
+            F.count_distinct("restated_customer", "restated_month").alias("restated_cells"),
             period(F.min("restated_month")).alias("oldest_period"),
-            F.expr("count_if(lag > 1) AS late_orders"),
-            F.expr("max(lag) AS max_lag_days"),
+            F.count_if(F.col("lag") > 1).alias("late_orders"),
+            F.max("lag").alias("max_lag_days"),
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.functions.dates import day, period
+from orderloom.functions.dates import created_month, day, period
 from orderloom.functions.money import MONEY, total
 from orderloom.functions.rows import all_present, fingerprint
 from orderloom.functions.status import lifecycle_place
@@ -31,31 +31,31 @@ def reconcile_months(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         rows.where(all_present(NATURAL_ORDER_KEY))
         .select(*NATURAL_ORDER_KEY)
         .distinct()
-        .withColumn("report_period", period("order_created_date"))
+        .select("*", created_month(), fingerprint(NATURAL_ORDER_KEY).alias("order_key"))
     )
-    expected = delivered.groupBy("report_period").agg(
-        F.expr("count(*) AS source_orders"), total().alias("source_money")
+    expected = delivered.groupBy("month").agg(
+        F.count("*").alias("source_orders"), total().alias("source_money")
     )
     loaded = (
-        with_warehouse_ids(delivered.withColumn("key", fingerprint(NATURAL_ORDER_KEY)), warehouse)
+        with_warehouse_ids(delivered, warehouse)
         .join(warehouse.orders, list(ORDER.key))
-        .groupBy("report_period", "key", "product_price")
+        .groupBy("month", "order_key", "product_price")
         .count()
-        .groupBy("report_period")
+        .groupBy("month")
         .agg(
-            F.expr("count(*) AS loaded"),
-            F.expr("sum(count - 1) AS surplus"),
+            F.count("*").alias("loaded"),
+            F.sum(F.col("count") - 1).alias("surplus"),
             total().alias("loaded_money"),
         )
     )
-    return expected.join(loaded, "report_period", "left").selectExpr(
-        "report_period",
+    return expected.join(loaded, "month", "left").select(
+        period("month").alias("report_period"),
         "source_orders",
-        "nvl(loaded, 0) AS loaded_orders",
-        "source_orders - nvl(loaded, 0) AS missing_orders",
-        "nvl(surplus, 0) AS surplus_rows",
+        F.zeroifnull("loaded").alias("loaded_orders"),
+        (F.col("source_orders") - F.zeroifnull("loaded")).alias("missing_orders"),
+        F.zeroifnull("surplus").alias("surplus_rows"),
         "source_money",
-        f"CAST(source_money - nvl(loaded_money, 0) AS {MONEY}) AS missing_money",
+        (F.col("source_money") - F.zeroifnull("loaded_money")).cast(MONEY).alias("missing_money"),
     )
 
 
@@ -73,37 +73,37 @@ def status_transitions(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     incoming = lookup_table(incoming_orders(rows, warehouse))
     steps = lifecycle_place("new_status") - lifecycle_place("old_status")
     direction = (
-        F.when(F.expr("old_status <=> new_status"), "same")
+        F.when(F.col("old_status").eqNullSafe(F.col("new_status")), "same")
         .when(steps > 0, "forward")
         .when(steps < 0, "backward")
         .otherwise("other")
     )
-    moved = "order_completion_date IS DISTINCT FROM new_order_completion_date"
+    same_completion = F.col("order_completion_date").eqNullSafe(F.col("new_order_completion_date"))
     return (
         merge.match(warehouse.orders, incoming, ORDER)
         .where("matched")
-        .groupBy(F.expr("order_status AS old_status"), F.expr("new_order_status AS new_status"))
-        .agg(F.expr("count(*) AS orders"), F.expr(f"count_if({moved}) AS completion_changed"))
+        .withColumnsRenamed({"order_status": "old_status", "new_order_status": "new_status"})
+        .groupBy("old_status", "new_status")
+        .agg(F.count("*").alias("orders"), F.count_if(~same_completion).alias("completion_changed"))
         .withColumn("direction", direction)
     )
 
 
-def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    return feed_rows(read_extract(spark, data_dir)), Warehouse.read(spark, data_dir)
-
-
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile a folder's extract against its warehouse, month by month."""
-    return reconcile_months(*_both_sides(spark, data_dir))
+    rows = feed_rows(read_extract(spark, data_dir), NATURAL_ORDER_KEY)
+    return reconcile_months(rows, Warehouse.read(spark, data_dir))
 
 
 def orders_missing_from_sources(
     spark: SparkSession, data_dir: str, since: date = defaults.EXTRACT_START
 ) -> DataFrame:
     """Warehouse orders that the sources no longer deliver, which the upsert never deletes."""
-    return undelivered_orders(*_both_sides(spark, data_dir), since)
+    rows = feed_rows(read_extract(spark, data_dir), NATURAL_ORDER_KEY)
+    return undelivered_orders(rows, Warehouse.read(spark, data_dir), since)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what a load does to known orders, exposing those that it moves backwards."""
-    return status_transitions(*_both_sides(spark, data_dir))
+    rows = feed_rows(read_extract(spark, data_dir))
+    return status_transitions(rows, Warehouse.read(spark, data_dir))

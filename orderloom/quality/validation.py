@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.rows import labels_that_apply
 from orderloom.functions.status import LIFECYCLE
@@ -36,10 +37,11 @@ REASONS = {
 def publish_validated(store: TableStore, rows: DataFrame) -> None:
     """Publish every unified row either as clean or in the quarantine, with all its reasons."""
     checked = checkpointed(rows.withColumn("reasons", labels_that_apply(REASONS)))
+    passed = F.col("reasons") == ""
     versions = in_parallel(
         store.spark,
-        partial(store.write, CLEAN_ORDERS, checked.where("reasons = ''")),
-        partial(store.write, QUARANTINED_ORDERS, checked.where("reasons != ''")),
+        partial(store.write, CLEAN_ORDERS, checked.where(passed)),
+        partial(store.write, QUARANTINED_ORDERS, checked.where(~passed)),
     )
     store.publish(*versions)
 

@@ -14,7 +14,9 @@ class Table:
         name: The table's name in a store, and the stem of its Parquet file in a plain folder.
         columns: Spark SQL type by column name, in order.
         not_null: Columns that may not hold a null.
-        id_column: The generated, unique id, if the table has one.
+        id_column: The generated id, if the table has one.
+        primary_key: Whether every write proves the id unique, at the cost of shuffling all ids.
+        referrers: The tables that hold this one's ids, maybe still after their rows are gone.
         partition_column: The text column whose values name the table's folders.
         partition_sql: How to derive the partition column where it is not one of ``columns``.
     """
@@ -23,6 +25,8 @@ class Table:
     columns: Mapping[str, str]
     not_null: tuple[str, ...] = ()
     id_column: str | None = None
+    primary_key: bool = False
+    referrers: tuple[Table, ...] = ()
     partition_column: str | None = None
     partition_sql: str | None = None
 
@@ -46,6 +50,11 @@ class Entity:
         """The surrogate id, which has the same name wherever it is referred to."""
         return f"{self.name}_id"
 
+    @property
+    def details(self) -> tuple[str, ...]:
+        """All that a source says about a row: its natural key and its attributes."""
+        return (*self.key, *self.attributes)
+
     @property
     def stamp_column(self) -> str:
         """The name that this table's ``load_dttm`` takes once it is joined to the orders."""
@@ -105,21 +114,6 @@ EXT_CUSTOMERS = Table("ext_customers", CUSTOMER_COLUMNS)
 
 STAGED_ORDERS = Table("staged_orders", UNIFIED_COLUMNS)
 
-
-def _dimension(name: str, columns: Mapping[str, str], key: tuple[str, ...]) -> Entity:
-    id_column = f"{name}_id"
-    table = Table(f"d_{name}", {**columns, **STAMP}, (id_column, "load_dttm"), id_column)
-    attributes = tuple(column for column in columns if column not in (id_column, *key))
-    return Entity(name, table, key, attributes)
-
-
-CRAFTSMAN = _dimension("craftsman", CRAFTSMAN_COLUMNS, ("craftsman_name", "craftsman_email"))
-CUSTOMER = _dimension("customer", CUSTOMER_COLUMNS, ("customer_name", "customer_email"))
-PRODUCT = _dimension(
-    "product", PRODUCT_COLUMNS, ("product_name", "product_description", "product_price")
-)
-DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
-
 # The creation date is part of the merge key, so an order never leaves its month's folder.
 ORDER = Entity(
     "order",
@@ -134,6 +128,27 @@ ORDER = Entity(
     key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     attributes=("order_completion_date", "order_status"),
 )
+
+
+def _dimension(name: str, columns: Mapping[str, str], key: tuple[str, ...]) -> Entity:
+    id_column = f"{name}_id"
+    table = Table(
+        f"d_{name}",
+        {**columns, **STAMP},
+        not_null=(id_column, "load_dttm"),
+        id_column=id_column,
+        referrers=(ORDER.table,),
+    )
+    attributes = tuple(column for column in columns if column not in (id_column, *key))
+    return Entity(name, table, key, attributes)
+
+
+CRAFTSMAN = _dimension("craftsman", CRAFTSMAN_COLUMNS, ("craftsman_name", "craftsman_email"))
+CUSTOMER = _dimension("customer", CUSTOMER_COLUMNS, ("customer_name", "customer_email"))
+PRODUCT = _dimension(
+    "product", PRODUCT_COLUMNS, ("product_name", "product_description", "product_price")
+)
+DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 WAREHOUSE_TABLES = tuple(entity.table for entity in (*DIMENSIONS, ORDER))
 
 # What identifies an order before it has warehouse ids.
@@ -167,6 +182,7 @@ REPORT = Table(
     {"id": "bigint"} | REPORT_VALUES,
     not_null=("id", *(name for name in REPORT_VALUES if name != "median_time_order_completed")),
     id_column="id",
+    primary_key=True,
     partition_column="report_period",
 )
 REPORT_REJECTS = Table(
@@ -175,4 +191,6 @@ REPORT_REJECTS = Table(
     | UNLIMITED_MONEY
     | {"median_time_order_completed": "decimal(11,1)", "violations": "string"},
 )
-LOAD_LOG = Table("load_log", {"id": "bigint"} | STAMP, ("id", "load_dttm"), id_column="id")
+LOAD_LOG = Table(
+    "load_log", {"id": "bigint"} | STAMP, ("id", "load_dttm"), id_column="id", primary_key=True
+)

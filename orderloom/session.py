@@ -1,4 +1,4 @@
-"""Session settings, the shared working folder and helpers for running jobs side by side."""
+"""Session settings, the shared working folder, and helpers that control how work is run."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Results do not depend on these settings, but the joins count on adaptive execution for hot keys.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,19 +37,20 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may do without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="orderloom-")
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="orderloom-")
+    if in_use is None:
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -62,8 +64,20 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
+    """Deal a table of few files out to all cores, ahead of costly work on each row.
+
+    A table that is large enough to occupy the cluster by itself is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, id_column) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that one job's stragglers do not idle the cluster."""
+    """Run independent steps at once, so that one job's stragglers do not idle the cluster.
+
+    All steps come to their end before the first failure, if any, is raised.
+    """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

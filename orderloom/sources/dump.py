@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.rows import labels_that_apply
 from orderloom.schema import Table
@@ -24,6 +25,7 @@ DUMP_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+FULL_DATE = r"^[+-]?\d+-\d+-\d+$"
 
 
 def quarantine_of(table: Table) -> Table:
@@ -32,17 +34,16 @@ def quarantine_of(table: Table) -> Table:
     return Table(f"{table.name}_quarantine", columns)
 
 
-def _parsed(name: str, data_type: str) -> str:
-    if data_type == "date":
-        # A cast alone would also take a bare year or month for a date.
-        return f"if({name} RLIKE '^[+-]?[0-9]+-[0-9]+-[0-9]+$', try_cast({name} AS date), NULL)"
-    return f"try_cast({name} AS {data_type})"
+def _parsed(name: str, data_type: str) -> Column:
+    value = F.col(name).try_cast(data_type)
+    # A cast alone would also take a bare year or month for a date.
+    return F.when(F.col(name).rlike(FULL_DATE), value) if data_type == "date" else value
 
 
 def typed(records: DataFrame, table: Table) -> DataFrame:
     """Text records in the table's types, with a null for each value that does not parse."""
-    return records.selectExpr(
-        *(f"{_parsed(name, data_type)} AS {name}" for name, data_type in table.columns.items())
+    return records.select(
+        *(_parsed(name, data_type).alias(name) for name, data_type in table.columns.items())
     )
 
 
@@ -62,8 +63,8 @@ def read_records(spark: SparkSession, folder: str, table: Table, **options: str)
         # Spark's own null marker is empty text; one that cannot occur keeps the two apart.
         nullValue=uuid.uuid4().hex,
     )
-    faults = {"field_count": "raw_record IS NOT NULL"} | {
-        name: f"{name} IS NOT NULL AND {_parsed(name, data_type)} IS NULL"
+    faults = {"field_count": F.isnotnull("raw_record")} | {
+        name: F.isnotnull(name) & F.isnull(_parsed(name, data_type))
         for name, data_type in table.columns.items()
         if data_type != "string"
     }
@@ -73,9 +74,10 @@ def read_records(spark: SparkSession, folder: str, table: Table, **options: str)
 def ingest_dump(store: TableStore, folder: str, table: Table, **options: str) -> None:
     """Publish a dump's well-formed records as ``table``, and the others in its quarantine."""
     records = checkpointed(read_records(store.spark, folder, table, **options))
+    well_formed = F.col("faults") == ""
     versions = in_parallel(
         store.spark,
-        partial(store.write, table, typed(records.where("faults = ''"), table)),
-        partial(store.write, quarantine_of(table), records.where("faults != ''")),
+        partial(store.write, table, typed(records.where(well_formed), table)),
+        partial(store.write, quarantine_of(table), records.where(~well_formed)),
     )
     store.publish(*versions)

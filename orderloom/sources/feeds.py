@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schema
+from orderloom.operators.constraints import conform
+from orderloom.operators.joins import lookup_table, union_all
 from orderloom.schema import STAGED_ORDERS, UNIFIED_COLUMNS, Table
 from orderloom.sources.store import TableStore
 
@@ -69,29 +70,32 @@ def catalog_extract(spark: SparkSession, names: Mapping[str, str]) -> Extract:
     ``names`` gives the catalog name of each source table that has another name there.
     """
     return {
-        table.name: spark.table(names.get(table.name, table.name)).selectExpr(
-            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items())
-        )
+        table.name: conform(spark.table(names.get(table.name, table.name)), table)
         for table in SOURCE_TABLES
     }
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def master_rows(extract: Extract, link: Link, columns: Collection[str] = ()) -> DataFrame:
+    """A link's ids with those of ``columns`` that its master has, ready for joining to orders.
+
+    The rows are distinct, so that a repeated master row does not multiply its orders.
+    """
+    wanted = [name for name in link.master.columns if name in columns and name not in link.key]
+    rows = extract[link.master.name].select(*link.key, *wanted).distinct()
+    return rows if wanted else lookup_table(rows)
 
 
-def feed_rows(extract: Extract) -> DataFrame:
+def feed_rows(extract: Extract, columns: Collection[str] = UNIFIED_COLUMNS) -> DataFrame:
     """Every feed's orders inner-joined to its masters, with ``feed``; repeats are still in.
 
-    Masters are made distinct first, so that a repeated master row does not multiply its orders.
+    Naming only some of the unified ``columns`` keeps the others out of the masters' shuffles.
     """
 
     def complete(feed: Feed) -> DataFrame:
         rows = extract[feed.orders.name]
         for link in feed.links:
-            rows = rows.join(extract[link.master.name].distinct(), list(link.key))
-        return rows.selectExpr(*UNIFIED_COLUMNS).withColumn("feed", F.lit(feed.name))
+            rows = rows.join(master_rows(extract, link, columns), list(link.key))
+        return rows.select(*columns, F.lit(feed.name).alias("feed"))
 
     return union_all(map(complete, FEEDS))
 

@@ -8,31 +8,30 @@ readers with the old manifest, and nothing that was published is ever overwritte
 from __future__ import annotations
 
 import json
-import re
+import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import (
-    VIOLATION_PREFIX,
-    ConstraintViolation,
-    conform,
-    require_unique_ids,
-)
+from orderloom.operators.constraints import conform, plain_violations, require, require_unique_ids
+from orderloom.operators.joins import union_all
 from orderloom.schema import Table
 from orderloom.session import new_work_folder, small_frame
 from orderloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A table that has grown by this many appends is rewritten as one folder.
 MAX_APPENDED_FOLDERS = 64
 
 
+class MissingTable(LookupError):
+    """A store neither has published a table nor holds it as a plain Parquet file."""
+
+
 class ConcurrentPublish(RuntimeError):
     """Another job published first. Open the store again and repeat the run."""
 
@@ -43,20 +42,15 @@ class Folder:
 
     Attributes:
         path: Relative to the store, or a full URI if adopted.
-        partitions: The partition folders inside, or ``None`` if the files lie side by side.
-        superseded: The partitions that later writes have replaced.
+        partitions: The partitions that are read from here, or ``None`` if the folder has none.
     """
 
     path: str
     partitions: list[str] | None = None
-    superseded: list[str] = field(default_factory=list)
 
-    def holds_any(self, partitions: Iterable[str] | None = None) -> bool:
-        """Whether current rows of ``partitions``, or of any partition, may be here."""
-        if self.partitions is None:
-            return True
-        current = set(self.partitions) - set(self.superseded)
-        return bool(current if partitions is None else current & set(partitions))
+    def location(self, root: str) -> str:
+        """Where the files are, for a store at ``root``."""
+        return self.path if ":" in self.path else f"{root}/{self.path}"
 
 
 @dataclass(frozen=True)
@@ -74,13 +68,16 @@ class TableStore:
     The object sees its own publications, but nobody else's until it is opened again, so all tables
     that a job reads belong together. A table that was never published is looked for at
     ``<root>/<name>.parquet``, which makes any folder of Parquet tables a readable store.
+
+    Attributes:
+        version: The number of the publication in view. Name one to read an earlier state.
+        progress: How far each job had come by then.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        latest = files.last_match(spark, f"{self.root}/_manifests/*.json")
-        manifest = json.loads(files.read_text(spark, latest)) if latest else {}
+        manifest = self._read_manifest(version)
         self.version: int = manifest.get("version", 0)
         self.progress: dict[str, str | int] = manifest.get("progress", {})
         self._tables = {
@@ -114,22 +111,29 @@ class TableStore:
         """The rows of a version, whether or not it has been published."""
         parts = []
         for folder in version.folders:
-            if not folder.holds_any(partitions):
-                continue
-            rows = self._scan(table, folder)
-            if folder.superseded:
-                rows = rows.where(f"NOT {_among(table, folder.superseded)}")
-            if partitions is not None:
-                rows = rows.where(_among(table, partitions))
-            parts.append(rows.selectExpr(*table.columns) if table.partition_column else rows)
-        return reduce(DataFrame.union, parts) if parts else small_frame(self.spark, [], table.ddl)
+            limits = [set(names) for names in (folder.partitions, partitions) if names is not None]
+            if not limits:
+                parts.append(self._scan(table, folder))
+            elif wanted := set.intersection(*limits):
+                parts.append(self._scan(table, folder).where(_among(table, wanted)))
+        if not parts:
+            return small_frame(self.spark, [], table.ddl)
+        rows = union_all(parts)
+        return rows.selectExpr(*table.columns) if table.partition_column else rows
 
     def last_id(self, table: Table) -> int:
-        """The id above which new ones are issued. Ids of removed rows are not used again."""
+        """The id above which new ones are issued. Ids of removed rows are not used again.
+
+        The first time, this is measured on the table and on those that refer to it, so that a new
+        customer never inherits the orders of one whose row was deleted.
+        """
+        if not self.has(table):
+            return 0
         version = self._current(table)
         if version.last_id is None:
-            greatest = self.read(table).agg(F.max(table.id_column)).first()[0]
-            version = self._tables[table.name] = replace(version, last_id=max(greatest or 0, 0))
+            holders = filter(self.has, (table, *table.referrers))
+            ids = union_all(self.read(holder).select(table.id_column) for holder in holders)
+            version = self._tables[table.name] = replace(version, last_id=_greatest_id(ids, table))
         return version.last_id
 
     def write(
@@ -137,29 +141,29 @@ class TableStore:
     ) -> TableVersion:
         """Write and check ``rows`` as the whole table, or as all of ``partitions``.
 
-        Readers see no change until the returned version is published.
+        Readers see no change until the returned version is published. Other partitions keep their
+        files, except that a table adopted without partition folders is given them now.
         """
-        folder, last_id = self._write_folder(table, rows)
+        rows = _storable(rows, table)
         if partitions is None:
-            return TableVersion(table.name, [folder], last_id)
-        strays = sorted(set(folder.partitions) - set(partitions))
-        if strays:
-            raise ConstraintViolation(f"{table.name} got rows of other partitions: {strays}")
-        older = (
-            replace(old, superseded=sorted({*old.superseded, *partitions}))
-            for old in self._current(table).folders
-        )
-        return TableVersion(table.name, [folder, *filter(Folder.holds_any, older)], last_id)
+            return self._checked_version(table, self._write_folder(table, rows))
+        inside = _among(table, partitions)
+        rows = require(rows, table.partition_column, inside, "lies outside the named partitions")
+        older = []
+        for folder in self._current(table).folders:
+            if folder.partitions is None:
+                rows = rows.unionByName(self._scan(table, folder).where(f"NOT {inside}"))
+            elif remaining := sorted(set(folder.partitions) - set(partitions)):
+                older.append(replace(folder, partitions=remaining))
+        return self._checked_version(table, self._write_folder(table, rows), *older)
 
     def append(self, table: Table, rows: DataFrame) -> TableVersion:
-        """Like ``write``, but the stored rows stay.
-
-        A table with ids is rewritten, so that the new ids are checked against the old.
-        """
-        folders = self._current(table).folders
-        if table.id_column or len(folders) >= MAX_APPENDED_FOLDERS:
+        """Like ``write``, but the stored rows stay."""
+        older = self._current(table).folders
+        if len(older) >= MAX_APPENDED_FOLDERS:
             return self.write(table, self.read(table).unionByName(conform(rows, table)))
-        return TableVersion(table.name, [self._write_folder(table, rows)[0], *folders])
+        written = self._write_folder(table, _storable(rows, table))
+        return self._checked_version(table, written, *older)
 
     def publish(
         self, *versions: TableVersion, progress: Mapping[str, str | int] | None = None
@@ -171,12 +175,13 @@ class TableStore:
             "progress": {**self.progress, **(progress or {})},
             "tables": [asdict(version) for version in tables.values()],
         }
-        path = f"{self.root}/_manifests/{manifest['version']:012d}.json"
+        path = self._manifest_path(self.version + 1)
         try:
             files.create_text(self.spark, path, json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentPublish(f"{self.root} has changed since it was opened") from error
         self.version, self.progress, self._tables = self.version + 1, manifest["progress"], tables
+        logger.info("Published %s: %s", path, ", ".join(version.name for version in versions))
 
     def create_missing(self, *tables: Table) -> None:
         """Publish as empty those of ``tables`` that do not exist."""
@@ -191,65 +196,79 @@ class TableStore:
         for table in tables:
             if not self.has(table):
                 version = source._current(table)
-                folders = [replace(each, path=_resolve(origin, each)) for each in version.folders]
+                folders = [replace(each, path=each.location(origin)) for each in version.folders]
                 adopted.append(replace(version, folders=folders))
         if adopted:
             self.publish(*adopted)
 
-    def locations(self, table: Table) -> list[str]:
-        """The folders that hold the table's current rows."""
-        return [_resolve(self.root, folder) for folder in self._current(table).folders]
+    def locations(self) -> dict[str, list[str]]:
+        """The folders that hold the current rows of each published table."""
+        return {
+            name: [folder.location(self.root) for folder in version.folders]
+            for name, version in sorted(self._tables.items())
+        }
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of unfinished runs, for a retention job to look at."""
-        used = {folder.path for version in self._tables.values() for folder in version.folders}
-        written = (
-            f"{name}/{entry}"
-            for name in sorted(self._tables)
+        return [
+            path
+            for name, used in self.locations().items()
             for entry in files.names_in(self.spark, f"{self.root}/{name}")
-        )
-        return [f"{self.root}/{path}" for path in written if path not in used]
+            if (path := f"{self.root}/{name}/{entry}") not in used
+        ]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
+
+    def _read_manifest(self, version: int | None) -> dict:
+        if version is None:
+            path = files.last_match(self.spark, f"{self.root}/_manifests/*.json")
+        else:
+            path = self._manifest_path(version)
+        return json.loads(files.read_text(self.spark, path)) if path else {}
 
     def _current(self, table: Table) -> TableVersion:
+        if not self.has(table):
+            raise MissingTable(f"{self.root} holds no table {table.name}")
         plain = TableVersion(table.name, [Folder(f"{table.name}.parquet")])
         return self._tables.get(table.name, plain)
 
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
-        """A folder's rows with their partition column. Folders never change, so one listing does."""
+        """A folder's rows with their partition column. Its files are listed only once."""
         if folder.path not in self._scans:
             in_folder_names = table.partition_sql and folder.partitions is not None
             ddl = f"{table.ddl}, {table.partition_column} string" if in_folder_names else table.ddl
-            rows = self.spark.read.schema(ddl).parquet(_resolve(self.root, folder))
+            rows = self.spark.read.schema(ddl).parquet(folder.location(self.root))
             self._scans[folder.path] = rows if in_folder_names else _with_partition(rows, table)
         return self._scans[folder.path]
 
-    def _write_folder(self, table: Table, rows: DataFrame) -> tuple[Folder, int | None]:
+    def _write_folder(self, table: Table, rows: DataFrame) -> Folder:
+        folder = Folder(f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}")
         column = table.partition_column
-        name = f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        folder = Folder(f"{table.name}/{name}", [] if column else None)
-        rows = _with_partition(conform(rows, table), table)
+        # Rebalancing gives a small month one file, and splits a large one over many tasks.
         writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        try:
-            writer.parquet(_resolve(self.root, folder))
-        except (PySparkException, Py4JJavaError) as error:
-            violation = re.search(rf"{VIOLATION_PREFIX}(\S+ is null or out of range)", str(error))
-            if violation is None:
-                raise
-            raise ConstraintViolation(violation[1]) from error
-
-        if column:
-            entries = files.names_in(self.spark, _resolve(self.root, folder))
-            values = [entry.split("=", 1)[1] for entry in entries if entry.startswith(f"{column}=")]
-            folder = replace(folder, partitions=values)
+        with plain_violations():
+            writer.parquet(folder.location(self.root))
+        if column is None:
+            return folder
+        entries = files.names_in(self.spark, folder.location(self.root))
+        values = [entry.split("=", 1)[1] for entry in entries if entry.startswith(f"{column}=")]
+        return replace(folder, partitions=values)
+
+    def _checked_version(self, table: Table, written: Folder, *older: Folder) -> TableVersion:
+        version = TableVersion(table.name, [written, *older])
         if table.id_column is None:
-            return folder, None
-        greatest = require_unique_ids(self._scan(table, folder), table)
-        return folder, max(greatest, self.last_id(table) if self.has(table) else 0)
+            return version
+        if table.primary_key:
+            greatest = require_unique_ids(self.preview(table, version), table)
+        else:
+            greatest = _greatest_id(self._scan(table, written), table)
+        return replace(version, last_id=max(greatest, self.last_id(table)))
 
 
 def empty(table: Table) -> TableVersion:
     """A version without rows or issued ids. Publishing it drops and recreates the table."""
-    return TableVersion(table.name, last_id=0)
+    return TableVersion(table.name, last_id=None if table.referrers else 0)
 
 
 def plain_path(folder: str, table: Table) -> str:
@@ -257,16 +276,25 @@ def plain_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def _resolve(root: str, folder: Folder) -> str:
-    return folder.path if ":" in folder.path else f"{root}/{folder.path}"
+def partitions_of(rows: DataFrame, table: Table) -> set[str]:
+    """The table's partitions, which are calendar months, that ``rows`` fall into."""
+    return set(_with_partition(rows, table).agg(F.collect_set(table.partition_column)).first()[0])
+
+
+def _greatest_id(rows: DataFrame, table: Table) -> int:
+    return max(rows.agg(F.max(table.id_column)).first()[0] or 0, 0)
 
 
 def _with_partition(rows: DataFrame, table: Table) -> DataFrame:
     if table.partition_sql is None:
         return rows
-    return rows.selectExpr("*", f"{table.partition_sql} AS {table.partition_column}")
+    return rows.withColumn(table.partition_column, F.expr(table.partition_sql))
+
+
+def _storable(rows: DataFrame, table: Table) -> DataFrame:
+    return _with_partition(conform(rows, table), table)
 
 
 def _among(table: Table, partitions: Collection[str]) -> str:
-    values = ", ".join(map(repr, partitions))
+    values = ", ".join(map(repr, sorted(partitions)))
     return f"{table.partition_column} IN ({values})" if partitions else "false"

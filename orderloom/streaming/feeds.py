@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import hot_keys, salted_join
+from orderloom.operators.joins import hot_keys, salted_join, union_all
 from orderloom.schema import EXT_CUSTOMERS, EXT_ORDERS, UNIFIED_COLUMNS, Table
 from orderloom.session import in_parallel
-from orderloom.sources.feeds import FEEDS, Feed, read_extract, union_all
+from orderloom.sources.feeds import FEEDS, Feed, master_rows, read_extract
 from orderloom.sources.store import TableStore
 from orderloom.streaming.runner import Pace, first_occurrences, read_stream, start_appending
 
@@ -32,8 +33,9 @@ def start_source_union(store: TableStore, folder: str, pace: Pace = Pace()) -> S
         rows = read_stream(store.spark, folder, feed.orders, pace)
         for link in feed.links:
             hot = hot_keys(extract[feed.orders.name], link.key)
-            rows = salted_join(rows, extract[link.master.name].distinct(), link.key, hot, SALTS)
-        return rows.selectExpr(*UNIFIED_COLUMNS)
+            master = master_rows(extract, link, UNIFIED_COLUMNS)
+            rows = salted_join(rows, master, link.key, hot, SALTS)
+        return rows.select(*UNIFIED_COLUMNS)
 
     feeds = in_parallel(store.spark, *(partial(complete, feed) for feed in FEEDS))
     return start_appending(first_occurrences(union_all(feeds)), store, UNIFIED_STREAM, pace)
@@ -46,9 +48,8 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     order takes one of many slots, and a customer's rows are copied to just the slots that their
     orders have opened, which are few for most customers.
     """
-    slotted = orders.where("customer_id IS NOT NULL").selectExpr(
-        "*", f"pmod(xxhash64(*), {SALTS}) AS slot"
-    )
+    slot = F.pmod(F.xxhash64(*orders.columns), SALTS)
+    slotted = orders.where(F.isnotnull("customer_id")).withColumn("slot", slot)
     slots = slotted.select("customer_id", "slot").dropDuplicates()
     copies = slots.join(first_occurrences(customers), "customer_id")
     return first_occurrences(slotted).join(copies, ["customer_id", "slot"]).drop("slot")

@@ -51,20 +51,18 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
 
 
 def _start(writer: DataStreamWriter, store: TableStore, job: str, pace: Pace) -> StreamingQuery:
-    """Start with the state settings, which the stream copies, and leave the session as it was."""
+    """Start with the state settings that the session leaves open, and leave it as it was."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_streams/{job}")
     conf = store.spark.conf
-    before = {name: conf.get(name) for name in STATE_SETTINGS if conf.get(name, None)}
+    left_open = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
     try:
-        for name, value in STATE_SETTINGS.items():
-            conf.set(name, value)
+        for name in left_open:
+            conf.set(name, STATE_SETTINGS[name])
         return writer.start()
     finally:
-        for name in STATE_SETTINGS:
+        for name in left_open:
             conf.unset(name)
-        for name, value in before.items():
-            conf.set(name, value)
 
 
 def start_appending(rows: DataFrame, store: TableStore, table: Table, pace: Pace) -> StreamingQuery:

@@ -40,13 +40,13 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Merge the stream ``rows`` into one of the store's dimensions, batch by batch."""
     keyed = all_present(dimension.key)
-    nameless = rows.where(~keyed).select(*dimension.key, *dimension.attributes)
+    nameless = rows.where(~keyed).select(*dimension.details)
     versions = latest_versions(rows.where(keyed), dimension).union(first_occurrences(nameless))
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
-        table = dimension.table
-        merged = merge.upsert(current.read(table), batch, dimension, clock(), current.last_id(table))
-        return [current.write(table, merged)]
+        target, last_id = current.read(dimension.table), current.last_id(dimension.table)
+        merged = merge.upsert(target, batch, dimension, clock(), last_id)
+        return [current.write(dimension.table, merged)]
 
     return start_publishing(versions, store, f"{dimension.name}_upsert", write, pace)
 
@@ -65,7 +65,7 @@ def start_order_upsert(
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
         resolved = with_warehouse_ids(batch, Warehouse.of(current))
-        incoming = resolved.select(*ORDER.key, *ORDER.attributes, "source_row")
+        incoming = resolved.select(*ORDER.details, "source_row")
         return [write_orders(current, incoming, clock())]
 
     states = dated.unionByName(undated, allowMissingColumns=True)

@@ -45,6 +45,8 @@ OUTCOMES = {
 }
 # Random pairs are neighbours in shuffled piles of about this many records.
 PILE_SIZE = 1000
+# Fewer random pairs than this cannot show how rarely strangers share a name or a birthday.
+LEAST_RANDOM_PAIRS = 20_000
 
 
 def accounts_of(extract: Extract, customers: DataFrame) -> DataFrame:
@@ -110,10 +112,13 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
+    """Each record with its neighbour in a shuffled pile, or several if there are few records."""
     lot = F.xxhash64("record")
-    shuffled = Window.partitionBy(F.pmod(lot, record_count // PILE_SIZE + 1)).orderBy(lot)
-    pairs = records.select("record", F.lag("record").over(shuffled)).toDF("record_a", "record_b")
-    return pairs.where(F.isnotnull("record_b"))
+    pile = Window.partitionBy(F.pmod(lot, record_count // PILE_SIZE + 1)).orderBy(lot)
+    neighbours = pile.rowsBetween(-1 - LEAST_RANDOM_PAIRS // (record_count + 1), -1)
+    return records.withColumn("others", F.collect_list("record").over(neighbours)).select(
+        F.col("record").alias("record_a"), F.explode("others").alias("record_b")
+    )
 
 
 def _first_that_holds(outcomes: Mapping[str, str]) -> Column:

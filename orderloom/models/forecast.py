@@ -35,7 +35,7 @@ def forecast_totals(history: Mapping[int, int], months: int) -> list[float]:
         years = (offsets - max(history)) / 12
         return np.column_stack([np.ones(len(offsets)), years, np.eye(12)[offsets % 12]])
 
-    offsets, counts = np.array(sorted(history.items())).T
+    offsets, counts = map(np.array, zip(*sorted(history.items())))
     weights = counts * 0.5 ** ((offsets[-1] - offsets) / CURVE_HALF_LIFE)
     weighted = design(offsets).T * weights / weights.max()
     penalty = np.diag([0.0] + [RIDGE] * 13)

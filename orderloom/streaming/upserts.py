@@ -28,7 +28,7 @@ from orderloom.schema import (
     Entity,
 )
 from orderloom.sources.store import TableStore, TableVersion
-from orderloom.sources.warehouse import Warehouse, working_copy
+from orderloom.sources.warehouse import Warehouse, read_entity, working_copy
 from orderloom.streaming.runner import Pace, first_occurrences, read_stream, start_publishing
 
 # Gives each batch its stamp. It must advance for an incremental report run to see later batches.
@@ -72,6 +72,13 @@ def start_order_upsert(
     return start_publishing(states, store, "order_upsert", write, pace)
 
 
+def _with_actions(store: TableStore, origin: str, entity: Entity, run_time: datetime) -> DataFrame:
+    """The stored table, with what all batches together did to the table in ``origin``."""
+    last_id = read_entity(store.spark, origin, entity).agg(F.max(entity.id_column)).first()[0]
+    action = merge.merge_action(entity, run_time, last_id or 0)
+    return store.reopened().read(entity.table).select("*", action)
+
+
 def stream_customer_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -80,10 +87,9 @@ def stream_customer_upsert(
 ) -> DataFrame:
     """Stream the wide feed into a copy of the customers; return them with each row's action."""
     store = working_copy(spark, data_dir, store_dir, CUSTOMER)
-    action = merge.merge_action(CUSTOMER, run_time, store.last_id(CUSTOMER.table))
     rows = read_stream(spark, data_dir, SRC1_ORDERS)
     start_dimension_upsert(store, rows, CUSTOMER, lambda: run_time).awaitTermination()
-    return store.reopened().read(CUSTOMER.table).select("*", action)
+    return _with_actions(store, data_dir, CUSTOMER, run_time)
 
 
 def stream_order_upsert(
@@ -94,7 +100,6 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Stream the wide feed into a copy of the fact; return the orders that it touched."""
     store = working_copy(spark, data_dir, store_dir)
-    action = merge.merge_action(ORDER, run_time, store.last_id(ORDER.table))
     rows = read_stream(spark, data_dir, SRC1_ORDERS)
     start_order_upsert(store, rows, lambda: run_time).awaitTermination()
-    return store.reopened().read(ORDER.table).select("*", action).where("action != 'kept'")
+    return _with_actions(store, data_dir, ORDER, run_time).where(F.col("action") != "kept")

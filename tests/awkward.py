@@ -61,9 +61,10 @@ def awkward_tables(seed):
 
     def state():
         created, days = pick(DAYS), draw.choice([None, -3, 0, 1, 4, 45])
+        completed = None if days is None else (created or DAYS[0]) + timedelta(days)
         return {
             "order_created_date": created,
-            "order_completion_date": None if days is None else (created or DAYS[0]) + timedelta(days),
+            "order_completion_date": completed,
             "order_status": pick(STATUSES),
         }
 
@@ -83,7 +84,8 @@ def awkward_tables(seed):
     def fact(number):
         ids = {f"{name}_id": draw.randrange(-1, len(rows)) for name, rows in dimensions.items()}
         if number % 3 == 0:
-            ids = {name: draw.choice([-1, value]) for name, value in ids.items()} | {"customer_id": 0}
+            ids = {name: draw.choice([-1, value]) for name, value in ids.items()}
+            ids["customer_id"] = 0
         return {"order_id": number, **ids, **state(), "load_dttm": draw.choice([OLD, *STAMPS])}
 
     facts = [fact(number) for number in range(-5, 260)]

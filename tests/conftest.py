@@ -6,9 +6,14 @@ from pathlib import Path
 import pytest
 
 from orderloom.session import build_session
+from orderloom.sources.feeds import read_extract
 from orderloom.sources.store import TableStore
+from orderloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import craftsman, customer, product, write_tables
+
+# Jobs on tiny tables end before the JVM's optimising compiler pays off.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +23,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -55,4 +61,24 @@ def folder(request):
 
 @pytest.fixture
 def store(spark, tmp_path):
+    """An empty store."""
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Makes a folder of the given rows, in which each dimension has row 1 unless it is given."""
+    basics = {"d_craftsman": [craftsman()], "d_product": [product()], "d_customer": [customer()]}
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **(basics | rows))
+
+
+@pytest.fixture
+def warehouse_of(spark, tables):
+    """Makes a warehouse of the given orders and dimension rows."""
+    return lambda *orders, **rows: Warehouse.read(spark, tables(f_order=orders, **rows))
+
+
+@pytest.fixture
+def extract_of(spark, tables):
+    """Makes an extract whose first feed has the given unified rows."""
+    return lambda *wide, **rows: read_extract(spark, tables(src1_orders_wide=wide, **rows))

@@ -1,8 +1,10 @@
 """Building small tables, and comparing results with rows or with SQL."""
 
+import io
 import math
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -99,7 +101,8 @@ def database(folder=None, **frames):
         if name in frames:
             connection.from_arrow(frames[name].toArrow()).create(name)
         elif folder:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            path = Path(folder, f"{name}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
     return connection
 
 
@@ -156,6 +159,20 @@ def last_given_id(connection, entity):
     return {entity.id_column: connection.sql(query).fetchall()[0][0]}
 
 
+def plan_of(frame):
+    """The physical plan as text; after an action on ``frame``, as it was really run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def assert_plan_scales(frame):
+    """The plan pairs no row with all others and sorts no whole table in one task."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) )", plan)
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name) for name in changes}

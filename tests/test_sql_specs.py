@@ -5,7 +5,7 @@ import pytest
 from orderloom.catalog import queries
 from orderloom.schema import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT
 from orderloom.specs import PACKAGE, load_sql
-from tests.support import assert_matches_sql, database, last_given_id
+from tests.support import assert_matches_sql, assert_plan_scales, database, last_given_id
 
 QUERIES = queries()
 SQL_FILES = {path.stem: path.stem for path in PACKAGE.rglob("*.sql") if path.stem in QUERIES} | {
@@ -35,3 +35,24 @@ def test_job_matches_its_sql(spark, folder, name):
     if name == "warehouse_initial_load":
         open_ids = {entity.id_column: 0 for entity in (ORDER, *DIMENSIONS)}
     assert_matches_sql(result, connection, load_sql(SQL_FILES[name]), open_ids)
+    assert_plan_scales(result)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "warehouse_load_restart",
+        "mart_bootstrap",
+        "source_profile",
+        "source_overlap",
+        "warehouse_integrity_check",
+        "delta_causes",
+        "category_pairs",
+        "craftsman_revenue_classes",
+        "customer_rfm_scores",
+        "daily_order_backlog",
+        "customer_golden_records",
+    ],
+)
+def test_job_copes_with_empty_tables(spark, vacant, name):
+    assert_matches_sql(QUERIES[name](spark, vacant), database(vacant), load_sql(name))

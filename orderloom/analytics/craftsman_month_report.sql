@@ -11,7 +11,8 @@ SELECT
     round(sum(product_price) * 0.1, 2)::DECIMAL(22, 2) AS platform_money,
     (sum(product_price) - platform_money)::DECIMAL(22, 2) AS craftsman_money,
     (0.01 * sign(sum(product_price)) * (
-        ((200 * abs(sum(product_price)))::BIGINT + count(product_price)) // (2 * count(product_price))
+        ((200 * abs(sum(product_price)))::BIGINT + count(product_price))
+        // (2 * count(product_price))
     ))::DECIMAL(12, 2) AS avg_price_order,
     count(*) AS count_order,
     count(DISTINCT customer_id) AS customers,

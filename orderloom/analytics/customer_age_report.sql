@@ -1,7 +1,7 @@
 -- Orders and spend by age band and category.
 SELECT
-    CASE WHEN customer_birthday != DATE '1900-01-01' AND customer_birthday <= order_created_date THEN
-        (strftime(order_created_date, '%Y%m%d')::INTEGER
+    CASE WHEN customer_birthday != DATE '1900-01-01' AND customer_birthday <= order_created_date
+        THEN (strftime(order_created_date, '%Y%m%d')::INTEGER
             - strftime(customer_birthday, '%Y%m%d')::INTEGER) // 100000 * 10
     END AS age_band,
     product_type,

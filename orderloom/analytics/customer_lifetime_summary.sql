@@ -3,7 +3,8 @@ WITH
     sales AS ${sales},
     gaps AS (
         SELECT customer_id, order_created_date
-            - lag(order_created_date) OVER (PARTITION BY customer_id ORDER BY order_created_date) AS gap
+            - lag(order_created_date) OVER (PARTITION BY customer_id ORDER BY order_created_date)
+            AS gap
         FROM (SELECT DISTINCT customer_id, order_created_date FROM sales)
     )
 SELECT

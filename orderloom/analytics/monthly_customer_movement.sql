@@ -9,9 +9,12 @@ WITH
         SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
         FROM active
     ),
-    histories AS (SELECT list(month) AS months, min(month) AS first FROM active GROUP BY customer_id),
+    histories AS (
+        SELECT list(month) AS months, min(month) AS first FROM active GROUP BY customer_id
+    ),
     states AS (
-        SELECT month, first, month IN months AS now, (month - INTERVAL 1 MONTH)::DATE IN months AS before
+        SELECT month, first, month IN months AS now,
+            (month - INTERVAL 1 MONTH)::DATE IN months AS before
         FROM calendar JOIN histories ON first <= month
     )
 SELECT

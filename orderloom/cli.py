@@ -9,7 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import queries
 from orderloom.operators.constraints import ConstraintViolation
@@ -29,7 +29,8 @@ from orderloom.plans.report import (
 from orderloom.schema import LOAD_LOG, REPORT, WAREHOUSE_TABLES
 from orderloom.session import build_session
 from orderloom.sources.feeds import read_extract
-from orderloom.sources.store import ConcurrentPublish, MissingTable, TableStore
+from orderloom.sources.manifest import ConcurrentPublish
+from orderloom.sources.store import MissingTable, TableStore
 
 QUERIES = queries()
 # Failures whose message says all there is to say.
@@ -40,6 +41,7 @@ ARGUMENTS = {
     "extract": {"help": "the folder that holds the eight source tables"},
     "folder": {"help": "a store, or a folder of <table>.parquet files"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name from the 'list' command"},
+    "table": {"help": "a table's name, such as 'report'"},
     "first": {"help": "the first period, as yyyy-MM"},
     "last": {"help": "the last period, as yyyy-MM"},
     "--run-time": {
@@ -57,7 +59,7 @@ Options = argparse.Namespace
 
 
 def _spark(options: Options) -> SparkSession:
-    return build_session(options.master)
+    return build_session(options.master, dict(options.conf))
 
 
 def _store(options: Options) -> TableStore:
@@ -71,6 +73,13 @@ def _print_run(run: ReportRun | None) -> None:
         print(f"{run.status}: {run.delta.customer_count} customers, logged {run.logged_dttm}")
 
 
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show()
+
+
 def adopt(options: Options) -> None:
     """Take over an existing warehouse, and its report and load log if any, without copying."""
     store = _store(options)
@@ -140,6 +149,12 @@ def status(options: Options) -> None:
     print(json.dumps(state, indent=2))
 
 
+def read(options: Options) -> None:
+    """Show or copy out the current rows of a published table."""
+    store = _store(options)
+    _deliver(store.read(store.definition(options.table)), options)
+
+
 def list_queries(_: Options) -> None:
     """Name the checks, reports and models that 'query' can run."""
     for name, function in sorted(QUERIES.items()):
@@ -148,11 +163,7 @@ def list_queries(_: Options) -> None:
 
 def query(options: Options) -> None:
     """Run a check, report or model over a folder of tables, which it leaves as they are."""
-    result = QUERIES[options.name](_spark(options), options.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(QUERIES[options.name](_spark(options), options.folder), options)
 
 
 COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
@@ -166,6 +177,7 @@ COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
     "legacy": (legacy, ["store", "--run-time"]),
     "repair": (repair, ["store", "--run-time"]),
     "status": (status, ["store"]),
+    "read": (read, ["store", "table", "--output"]),
     "list": (list_queries, []),
     "query": (query, ["name", "folder", "--output"]),
 }
@@ -174,6 +186,14 @@ COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, where spark-submit does not name it")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VALUE"),
+        help="a Spark setting that overrides the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, arguments) in COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import completion_days, day
-from orderloom.operators.joins import lookup_table
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_sales
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import stamp
 from orderloom.schema import PRODUCT
-from orderloom.session import checkpointed, in_parallel
+from orderloom.session import checkpointed, in_parallel, spread
 from orderloom.sources.warehouse import read_entity
 
 # The model holds one weight per category for each of this many commonest words.
@@ -63,7 +63,7 @@ def product_type_model(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the typed products loaded before ``cutoff``, and suggest a type for all others."""
-    products = read_entity(spark, data_dir, PRODUCT)
+    products = spread(read_entity(spark, data_dir, PRODUCT), PRODUCT.id_column)
     settled = F.col("load_dttm") < stamp(datetime.combine(cutoff, time()))
     learned_from = F.isnotnull("product_type") & settled
     return suggest_types(products.where(learned_from), products.where(~learned_from))

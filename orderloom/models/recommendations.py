@@ -97,11 +97,13 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, places: int
     known = checkpointed(purchases.groupBy(pair).agg(F.min("age").alias("age")))
     shelves = checkpointed(_shelves(purchases, known))
 
+    # The number is named, or Spark would merge the partitions of pieces that are about to unfold.
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = F.sequence("first", F.least(F.col("first") + (PIECE - 1), "last"))
     scored = (
         _stretches(purchases, known, shelves, places)
         .withColumn("first", F.explode(F.sequence("top", "last", F.lit(PIECE))))
-        .repartition("customer_id", "first")
+        .repartition(partitions, "customer_id", "first")
         .withColumn("position", F.explode(piece))
         .join(shelves, "position")
         .groupBy(pair)

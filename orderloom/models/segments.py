@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
@@ -33,16 +33,14 @@ def _with_points(customers: DataFrame) -> DataFrame:
 
 def _assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``segment``, the number of the nearest centre, and the squared ``distance`` to it."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
-    choices = F.transform(
-        F.lit(list(centres)),
-        lambda centre, at: F.struct(distance(centre).alias("distance"), at.alias("segment")),
+    axes = [F.col("point")[axis] for axis in range(len(MEASURES))]
+    distances = (sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
+    segment = F.array_position("distances", F.col("distance")).cast("int") - 1
+    return (
+        points.withColumn("distances", F.array(*distances))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", segment)
     )
-    return points.withColumn("nearest", F.array_min(choices)).select(*points.columns, "nearest.*")
 
 
 def _fill_empty_segments(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import broadcast_if_few
 from orderloom.session import checkpointed
 
 # A node with more links than this has them spread over several tasks.
 LINKS_PER_SLOT = 100_000
-ITERATIONS_PER_CHECKPOINT = 5
+# An even number gives every stretch between checkpoints the same plan, which is compiled once.
+ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -42,29 +44,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020). The graph shrinks by a constant share per pass, however long its
     chains are, and no pass gathers a component or a node's neighbours in one task.
     """
-    passes: list[DataFrame] = []
+    passes: list[tuple[DataFrame, int]] = []
     edges = checkpointed(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    while not edges.isEmpty():
-        passes.append(checkpointed(_choose_neighbours(edges, seed=len(passes))))
-        edges = checkpointed(_edges_between(edges, passes[-1]))
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for merged in reversed(passes):
-        components = merged.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    while edge_count := edges.count():
+        merged = checkpointed(_choose_neighbours(edges, seed=len(passes)))
+        # Each edge brings at most two nodes, and each node the id of its component.
+        most_ids = 4 * edge_count
+        passes.append((merged, most_ids))
+        edges = checkpointed(_edges_between(edges, broadcast_if_few(merged, most_ids)))
+
+    components, later_ids = passes.pop() if passes else (edges.toDF("node", "component"), 0)
+    for merged, most_ids in reversed(passes):
+        later = broadcast_if_few(components.toDF("component", "final"), later_ids)
+        final = F.coalesce("final", "component").alias("component")
+        components = merged.join(later, "component", "left").select("node", final)
+        later_ids = most_ids
     return components
 
 
 def _outgoing_links(links: DataFrame, source: str, target: str, slot_size: int) -> DataFrame:
     """The links, cached in partitions by ``source``, and by ``slot`` too if there are hubs."""
     hubs = checkpointed(links.groupBy(source).count().where(F.col("count") > slot_size))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if hubs.isEmpty():
-        return links.repartition(partitions, source).persist()
+        return links.repartition(source).persist()
     slot = F.zeroifnull(F.pmod(F.xxhash64(target), F.ceil(F.col("count") / slot_size)))
     slotted = links.join(hubs, source, "left").select(*links.columns, slot.alias("slot"))
-    return slotted.repartition(partitions, source, "slot").persist()
+    return slotted.repartition(source, "slot").persist()
 
 
 def _flows(outgoing: DataFrame, scores: DataFrame, source: str, slot_size: int) -> DataFrame:

@@ -15,7 +15,8 @@ from orderloom.operators.merge import MergeOptions
 from orderloom.schema import CRAFTSMAN, CUSTOMER, PRODUCT, STAMP, Entity, Table
 from orderloom.session import checkpointed, in_parallel
 from orderloom.sources.feeds import Extract, feed_rows, read_extract
-from orderloom.sources.store import TableStore, TableVersion
+from orderloom.sources.manifest import TableVersion
+from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import working_copy
 
 CUSTOMER_CHANGES = Table(

@@ -5,7 +5,10 @@ WITH
     customers AS (SELECT * EXCLUDE (action, load_dttm) FROM ${merge_customer_dim})
 SELECT *
 FROM (
-    WITH d_craftsman AS (FROM craftsmen), d_product AS (FROM products), d_customer AS (FROM customers)
+    WITH
+        d_craftsman AS (FROM craftsmen),
+        d_product AS (FROM products),
+        d_customer AS (FROM customers)
     FROM ${merge_order_fact}
 )
 LEFT JOIN craftsmen USING (craftsman_id)

@@ -17,4 +17,6 @@ def run_nightly(
 ) -> ReportRun | None:
     """Run both stages. After a failure at any point, submit the same run again."""
     run_load(store, extract, run_time, options)
-    return refresh_report(store, settled_warehouse(store), run_time)
+    # If only changes are stamped, a night may stamp no dimension row to advance the watermark by.
+    order_stamps = options.only_changed
+    return refresh_report(store, settled_warehouse(store), run_time, order_stamps)

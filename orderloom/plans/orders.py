@@ -16,7 +16,8 @@ from orderloom.operators.merge import MergeOptions
 from orderloom.schema import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, UNIFIED_COLUMNS
 from orderloom.session import checkpointed
 from orderloom.sources.feeds import feed_rows, read_extract, unify
-from orderloom.sources.store import TableStore, TableVersion, partitions_of
+from orderloom.sources.manifest import TableVersion
+from orderloom.sources.store import TableStore, partitions_of
 from orderloom.sources.warehouse import Warehouse, working_copy
 
 

@@ -28,7 +28,8 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import checkpointed, in_parallel, spread
-from orderloom.sources.store import TableStore, TableVersion
+from orderloom.sources.manifest import TableVersion
+from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, working_copy
 
 TWIN_MAP = Table(

@@ -4,7 +4,8 @@ WITH
     versions(dimension, key_name, key_detail, key_price, versions, target_rows) AS (
         SELECT 'product', product_name, product_description, product_price,
             count(DISTINCT row(u.product_type)), count(DISTINCT d.product_id)
-        FROM unified u LEFT JOIN d_product d USING (product_name, product_description, product_price)
+        FROM unified u
+        LEFT JOIN d_product d USING (product_name, product_description, product_price)
         WHERE product_price IS NOT NULL
         GROUP BY ALL
         UNION ALL

@@ -11,7 +11,8 @@ WITH
             customer_id IN (SELECT customer_id FROM f_order)
         FROM d_customer
         UNION ALL
-        SELECT 'd_product', product_id, json_array(product_name, product_description, product_price),
+        SELECT 'd_product', product_id,
+            json_array(product_name, product_description, product_price),
             product_name || product_description || product_price IS NOT NULL,
             product_id IN (SELECT product_id FROM f_order)
         FROM d_product
@@ -39,7 +40,8 @@ WITH
             count(*) - count(d_craftsman.load_dttm) AS missing_craftsman,
             count(*) - count(d_product.load_dttm) AS missing_product,
             count(*) - count(d_customer.load_dttm) AS missing_customer,
-            count(*) FILTER (order_completion_date < order_created_date) AS completed_before_created,
+            count(*) FILTER (order_completion_date < order_created_date)
+                AS completed_before_created,
             count(*) FILTER (order_status = 'done' AND order_completion_date IS NULL)
                 AS done_without_completion
         FROM f_order

@@ -7,11 +7,10 @@ readers with the old manifest, and nothing that was published is ever overwritte
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from orderloom.operators.joins import union_all
 from orderloom.schema import Table
 from orderloom.session import new_work_folder, small_frame
 from orderloom.sources import files
+from orderloom.sources.manifest import Folder, Manifest, TableVersion, add_manifest, read_manifest
 
 logger = logging.getLogger(__name__)
 
@@ -32,36 +32,6 @@ class MissingTable(LookupError):
     """A store neither has published a table nor holds it as a plain Parquet file."""
 
 
-class ConcurrentPublish(RuntimeError):
-    """Another job published first. Open the store again and repeat the run."""
-
-
-@dataclass(frozen=True)
-class Folder:
-    """The files of one write, or of a table that was adopted where it lay.
-
-    Attributes:
-        path: Relative to the store, or a full URI if adopted.
-        partitions: The partitions that are read from here, or ``None`` if the folder has none.
-    """
-
-    path: str
-    partitions: list[str] | None = None
-
-    def location(self, root: str) -> str:
-        """Where the files are, for a store at ``root``."""
-        return self.path if ":" in self.path else f"{root}/{self.path}"
-
-
-@dataclass(frozen=True)
-class TableVersion:
-    """The folders that make up a table at one moment, and the greatest id it ever held."""
-
-    name: str
-    folders: list[Folder] = field(default_factory=list)
-    last_id: int | None = None
-
-
 class TableStore:
     """The tables under ``root`` as they were published when the store was opened.
 
@@ -77,15 +47,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        manifest = self._read_manifest(version)
-        self.version: int = manifest.get("version", 0)
-        self.progress: dict[str, str | int] = manifest.get("progress", {})
-        self._tables = {
-            entry["name"]: TableVersion(
-                entry["name"], [Folder(**folder) for folder in entry["folders"]], entry["last_id"]
-            )
-            for entry in manifest.get("tables", [])
-        }
+        manifest = read_manifest(spark, self.root, version)
+        self.version = manifest.version
+        self.progress = manifest.progress
+        self._tables = manifest.tables
         self._scans: dict[str, DataFrame] = {}
 
     @classmethod
@@ -101,6 +66,12 @@ class TableStore:
         """Whether the table exists, even if empty."""
         return table.name in self._tables or files.exists(self.spark, plain_path(self.root, table))
 
+    def definition(self, name: str) -> Table:
+        """The columns and rules with which the table ``name`` was published."""
+        if name not in self._tables:
+            raise MissingTable(f"{self.root} has published no table {name}")
+        return self._tables[name].table
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows under its declared schema: all, or those of ``partitions``."""
         return self.preview(table, self._current(table), partitions)
@@ -119,7 +90,7 @@ class TableStore:
         if not parts:
             return small_frame(self.spark, [], table.ddl)
         rows = union_all(parts)
-        return rows.selectExpr(*table.columns) if table.partition_column else rows
+        return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
     def last_id(self, table: Table) -> int:
         """The id above which new ones are issued. Ids of removed rows are not used again.
@@ -169,19 +140,11 @@ class TableStore:
         self, *versions: TableVersion, progress: Mapping[str, str | int] | None = None
     ) -> None:
         """Make ``versions`` current all at once, together with how far their job has come."""
-        tables = self._tables | {version.name: version for version in versions}
-        manifest = {
-            "version": self.version + 1,
-            "progress": {**self.progress, **(progress or {})},
-            "tables": [asdict(version) for version in tables.values()],
-        }
-        path = self._manifest_path(self.version + 1)
-        try:
-            files.create_text(self.spark, path, json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentPublish(f"{self.root} has changed since it was opened") from error
-        self.version, self.progress, self._tables = self.version + 1, manifest["progress"], tables
-        logger.info("Published %s: %s", path, ", ".join(version.name for version in versions))
+        changed = {version.table.name: version for version in versions}
+        tables, progress = self._tables | changed, {**self.progress, **(progress or {})}
+        add_manifest(self.spark, self.root, Manifest(self.version + 1, tables, progress))
+        self.version, self._tables, self.progress = self.version + 1, tables, progress
+        logger.info("Published version %d of %s: %s", self.version, self.root, ", ".join(changed))
 
     def create_missing(self, *tables: Table) -> None:
         """Publish as empty those of ``tables`` that do not exist."""
@@ -217,20 +180,10 @@ class TableStore:
             if (path := f"{self.root}/{name}/{entry}") not in used
         ]
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:012d}.json"
-
-    def _read_manifest(self, version: int | None) -> dict:
-        if version is None:
-            path = files.last_match(self.spark, f"{self.root}/_manifests/*.json")
-        else:
-            path = self._manifest_path(version)
-        return json.loads(files.read_text(self.spark, path)) if path else {}
-
     def _current(self, table: Table) -> TableVersion:
         if not self.has(table):
             raise MissingTable(f"{self.root} holds no table {table.name}")
-        plain = TableVersion(table.name, [Folder(f"{table.name}.parquet")])
+        plain = TableVersion(table, [Folder(f"{table.name}.parquet")])
         return self._tables.get(table.name, plain)
 
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
@@ -256,7 +209,7 @@ class TableStore:
         return replace(folder, partitions=values)
 
     def _checked_version(self, table: Table, written: Folder, *older: Folder) -> TableVersion:
-        version = TableVersion(table.name, [written, *older])
+        version = TableVersion(table, [written, *older])
         if table.id_column is None:
             return version
         if table.primary_key:
@@ -268,7 +221,7 @@ class TableStore:
 
 def empty(table: Table) -> TableVersion:
     """A version without rows or issued ids. Publishing it drops and recreates the table."""
-    return TableVersion(table.name, last_id=None if table.referrers else 0)
+    return TableVersion(table, last_id=None if table.referrers else 0)
 
 
 def plain_path(folder: str, table: Table) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderloom.functions.rows import fingerprint
 from orderloom.schema import Table
 from orderloom.sources import files
-from orderloom.sources.store import TableStore, TableVersion, plain_path
+from orderloom.sources.manifest import TableVersion
+from orderloom.sources.store import MissingTable, TableStore, plain_path
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,6 +40,8 @@ class Pace:
 
 def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files that arrive at ``<folder>/<name>.parquet``, under the declared schema."""
+    if not files.exists(spark, plain_path(folder, table)):
+        raise MissingTable(f"{plain_path(folder, table)} must exist before it can be streamed")
     reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", pace.batch_bytes)
     # A stream wants a folder or a pattern; as a pattern, the path may also be a single file.
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table.name}.parquet}}")

@@ -27,7 +27,8 @@ from orderloom.schema import (
     UNIFIED_COLUMNS,
     Entity,
 )
-from orderloom.sources.store import TableStore, TableVersion
+from orderloom.sources.manifest import TableVersion
+from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, read_entity, working_copy
 from orderloom.streaming.runner import Pace, first_occurrences, read_stream, start_publishing
 

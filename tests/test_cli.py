@@ -32,12 +32,14 @@ def test_a_nightly_run_is_made_once_and_in_order(run, store, tables, capsys):
     assert "must lie after the last run" in capsys.readouterr().err
 
     assert values(store.reopened().read(REPORT), "count_order") == [(2,)]
+    assert "2024-01|" in run("read", store.root, "report")
     progress = json.loads(run("status", store.root))["progress"]
     assert set(progress.values()) == {"2025-01-02T05:00:00"}
 
 
 def test_each_stage_has_its_own_command(run, store, tables):
-    run("load", store.root, tables(src1_orders_wide=[wide()]), "--run-time", "2025-01-01", "--strict")
+    extract = tables(src1_orders_wide=[wide()])
+    run("load", store.root, extract, "--run-time", "2025-01-01", "--strict")
     run("repair", store.root, "--run-time", "2025-01-02")
     run("rebuild", store.root, "--run-time", "2025-01-03")
     run("refresh", store.root, "--run-time", "2025-01-04", "--order-stamps")

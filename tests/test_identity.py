@@ -49,7 +49,7 @@ def test_linkage_sees_through_changes_but_keeps_a_household_apart(spark, tables)
         *[{}] * 100,
     ]
     accounts = [person | change for person, change in zip(people, changes)]
-    relative = people[200] | {"customer_name": "Other Person", "customer_birthday": date(2001, 1, 1)}
+    relative = people[200] | {"customer_name": "Other Name", "customer_birthday": date(2001, 1, 1)}
     folder = tables(d_customer=people, ext_customers=[*accounts, relative])
 
     links = customer_probabilistic_linkage(spark, folder).collect()

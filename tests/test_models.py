@@ -130,8 +130,8 @@ def test_rare_points_get_their_own_segments(spark, distinct_points):
 
 def test_recommendations_are_new_and_beat_plain_popularity(spark, folder, sample):
     history, later = defaultdict(set), defaultdict(set)
-    orders = database(folder).sql("SELECT customer_id, craftsman_id, order_created_date FROM f_order")
-    for buyer, seller, created in orders.fetchall():
+    orders = "SELECT customer_id, craftsman_id, order_created_date FROM f_order"
+    for buyer, seller, created in database(folder).sql(orders).fetchall():
         if created:
             (history if created < OUTLOOK_CUTOFF else later)[buyer].add(seller)
     buyers = Counter(seller for sellers in history.values() for seller in sellers)

@@ -72,8 +72,9 @@ def assert_heavy_keys(found, orders):
         total = counts.total()
         for key, count in counts.items():
             if (column, key) in estimates:
-                assert count >= total * 0.004
-                assert estimates.pop((column, key)) == (pytest.approx(count, abs=total / 1000), total)
+                estimate, all_orders = estimates.pop((column, key))
+                assert count >= total * 0.004 and all_orders == total
+                assert estimate == pytest.approx(count, abs=total * 0.001)
             else:
                 assert count < total * 0.005
     assert not estimates
@@ -96,7 +97,7 @@ def test_heavy_keys_among_more_keys_than_the_sketch_tracks(spark):
 
 def test_an_audit_sample_draws_fifty_true_rows_per_month(spark, folder):
     columns = "report_period, customer_id, customer_paid_money, count_order"
-    report = database(folder).sql(f"SELECT {columns} FROM ({load_sql('mart_full_build')})").fetchall()
+    report = database(folder).sql(load_sql("mart_full_build")).select(columns).fetchall()
     sizes = Counter(row[0] for row in report)
     sample = mart_audit_sample(spark, folder).collect()
 

@@ -9,7 +9,8 @@ from orderloom.operators.constraints import ConstraintViolation
 from orderloom.schema import ORDER, Table
 from orderloom.session import small_frame
 from orderloom.sources import store as store_module
-from orderloom.sources.store import ConcurrentPublish, MissingTable, TableStore, empty
+from orderloom.sources.manifest import ConcurrentPublish
+from orderloom.sources.store import MissingTable, TableStore, empty
 from orderloom.sources.warehouse import working_copy
 from tests.support import order, values
 
@@ -45,6 +46,11 @@ def test_tables_appear_together_and_only_when_published(store):
     assert values(store.reopened().read(NOTES)) == [("a",)]
 
 
+def test_a_table_is_published_with_its_columns_and_rules(store):
+    store.create_missing(FEES)
+    assert vars(store.reopened().definition("fees")) == vars(FEES)
+
+
 def test_earlier_states_stay_readable_and_their_folders_are_reported(store):
     store.publish(store.write(NOTES, notes(store, "old")))
     reader = store.reopened()

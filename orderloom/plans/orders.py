@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
+from orderloom.functions.dates import is_dated
 from orderloom.functions.rows import fingerprint
 from orderloom.functions.status import status_rank
 from orderloom.operators import merge
@@ -44,7 +45,7 @@ def incoming_orders(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Undated rows have no usable key and do not compete: ``source_row`` keeps them apart.
     """
-    source_row = F.when(F.isnull("order_created_date"), fingerprint(UNIFIED_COLUMNS))
+    source_row = F.when(~is_dated(), fingerprint(UNIFIED_COLUMNS))
     resolved = with_warehouse_ids(rows.withColumn("source_row", source_row), warehouse)
     return furthest_states(resolved, [*ORDER.key, "source_row"])
 

@@ -13,7 +13,8 @@ from orderloom.schema import EXT_CUSTOMERS, EXT_ORDERS, UNIFIED_COLUMNS, Table
 from orderloom.session import in_parallel
 from orderloom.sources.feeds import FEEDS, Feed, master_rows, read_extract
 from orderloom.sources.store import TableStore
-from orderloom.streaming.runner import Pace, first_occurrences, read_stream, start_appending
+from orderloom.streaming.repeats import first_occurrences, thinned
+from orderloom.streaming.runner import Pace, read_stream, start_appending
 
 UNIFIED_STREAM = Table("unified_stream", UNIFIED_COLUMNS)
 EXTERNAL_STREAM = Table("external_stream", UNIFIED_COLUMNS)
@@ -30,7 +31,7 @@ def start_source_union(store: TableStore, folder: str, pace: Pace = Pace()) -> S
     extract = read_extract(store.spark, folder)
 
     def complete(feed: Feed) -> DataFrame:
-        rows = read_stream(store.spark, folder, feed.orders, pace)
+        rows = thinned(read_stream(store.spark, folder, feed.orders, pace))
         for link in feed.links:
             hot = hot_keys(extract[feed.orders.name], link.key)
             master = master_rows(extract, link, UNIFIED_COLUMNS)
@@ -49,9 +50,9 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     orders have opened, which are few for most customers.
     """
     slot = F.pmod(F.xxhash64(*orders.columns), SALTS)
-    slotted = orders.where(F.isnotnull("customer_id")).withColumn("slot", slot)
-    slots = slotted.select("customer_id", "slot").dropDuplicates()
-    copies = slots.join(first_occurrences(customers), "customer_id")
+    slotted = thinned(orders.where(F.isnotnull("customer_id"))).withColumn("slot", slot)
+    slots = first_occurrences(slotted.select("customer_id", "slot"))
+    copies = slots.join(first_occurrences(thinned(customers)), "customer_id")
     return first_occurrences(slotted).join(copies, ["customer_id", "slot"]).drop("slot")
 
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderloom.functions.rows import fingerprint
 from orderloom.schema import Table
 from orderloom.sources import files
 from orderloom.sources.manifest import TableVersion
@@ -47,12 +46,6 @@ def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace = Pac
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
-def first_occurrences(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once. The state holds its digest, not its text."""
-    marked = rows.withColumn("_digest", fingerprint(rows.columns))
-    return marked.dropDuplicates(["_digest"]).drop("_digest")
-
-
 def _start(writer: DataStreamWriter, store: TableStore, job: str, pace: Pace) -> StreamingQuery:
     """Start with the state settings that the session leaves open, and leave it as it was."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

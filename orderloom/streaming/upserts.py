@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import defaults
+from orderloom.functions.dates import is_dated
 from orderloom.functions.rows import all_present, fingerprint
 from orderloom.operators import merge
 from orderloom.plans.dimensions import latest_versions
@@ -30,7 +31,8 @@ from orderloom.schema import (
 from orderloom.sources.manifest import TableVersion
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, read_entity, working_copy
-from orderloom.streaming.runner import Pace, first_occurrences, read_stream, start_publishing
+from orderloom.streaming.repeats import first_occurrences, thinned
+from orderloom.streaming.runner import Pace, read_stream, start_publishing
 
 # Gives each batch its stamp. It must advance for an incremental report run to see later batches.
 Clock = Callable[[], datetime]
@@ -41,7 +43,7 @@ def start_dimension_upsert(
 ) -> StreamingQuery:
     """Merge the stream ``rows`` into one of the store's dimensions, batch by batch."""
     keyed = all_present(dimension.key)
-    nameless = rows.where(~keyed).select(*dimension.details)
+    nameless = thinned(rows.where(~keyed).select(*dimension.details))
     versions = latest_versions(rows.where(keyed), dimension).union(first_occurrences(nameless))
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
@@ -57,12 +59,8 @@ def start_order_upsert(
 ) -> StreamingQuery:
     """Merge the orders of known people and products in the stream ``rows`` into the fact."""
     dated = furthest_states(rows.where(all_present(NATURAL_ORDER_KEY)), NATURAL_ORDER_KEY)
-    undated = (
-        rows.where(F.isnull("order_created_date"))
-        .withColumn("source_row", fingerprint(UNIFIED_COLUMNS))
-        .select(*dated.columns, "source_row")
-        .dropDuplicates(["source_row"])
-    )
+    source_row = fingerprint(UNIFIED_COLUMNS).alias("source_row")
+    undated = first_occurrences(thinned(rows.where(~is_dated()).select(*dated.columns, source_row)))
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
         resolved = with_warehouse_ids(batch, Warehouse.of(current))

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from orderloom.catalog import queries
-from orderloom.schema import CUSTOMER, ORDER, PRODUCT
+from orderloom.schema import CUSTOMER, ORDER, PRODUCT, SRC1_ORDERS
 from orderloom.sources.feeds import FEEDS
+from orderloom.sources.store import MissingTable, TableStore
 from orderloom.sources.warehouse import read_entity
 from orderloom.specs import load_sql
+from orderloom.streaming.repeats import thinned
 from orderloom.streaming.reports import DAILY_REVENUE, start_daily_revenue
 from orderloom.streaming.runner import STATE_SETTINGS, Pace, read_stream
 from tests.awkward import awkward_tables
@@ -92,3 +94,13 @@ def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, store, tmp_
     assert store.progress == {"daily_revenue": 2}
     totals = store.read(DAILY_REVENUE)
     assert_matches_sql(totals, database(tmp_path), load_sql("stream_daily_revenue"))
+
+
+def test_copies_within_a_task_never_reach_the_shuffle(spark, awkward):
+    rows = TableStore(spark, awkward).read(SRC1_ORDERS)
+    assert values(thinned(rows)) == values(rows.distinct()) != values(rows)
+
+
+def test_a_stream_of_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(MissingTable):
+        read_stream(spark, str(tmp_path), ORDER.table)

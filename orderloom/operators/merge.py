@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import stamp
 from orderloom.functions.rows import all_present
 from orderloom.operators.ids import issue_ids
+from orderloom.operators.joins import lookup_table
 from orderloom.schema import Entity
 
 
@@ -114,11 +115,19 @@ def refuse_conflicts(target: DataFrame, incoming: DataFrame, entity: Entity) ->
         raise MergeConflict(f"{conflicts} keys of {entity.table.name} arrive more than once")
 
 
-def merge_action(entity: Entity, run_time: datetime, last_id: int) -> Column:
-    """``action``: what the run at ``run_time`` did to a stored row, given the last id before it."""
-    return (
-        F.when(F.col(entity.id_column) > last_id, "inserted")
-        .when(F.col("load_dttm") == stamp(run_time), "updated")
-        .otherwise("kept")
-        .alias("action")
-    )
+def with_actions(
+    before: DataFrame, after: DataFrame, offered: DataFrame, entity: Entity, run_time: datetime
+) -> DataFrame:
+    """The table ``after`` a merge, with ``action``: if each row was inserted, updated or kept.
+
+    Ids and stamps tell this without a join. Only if some rows bore the run's stamp ``before`` are
+    the keys of the ``offered`` rows looked up.
+    """
+    matched = F.col("load_dttm") == stamp(run_time)
+    last_id, stamped_before = before.agg(F.max(entity.id_column), F.count_if(matched)).first()
+    if stamped_before:
+        keys = offered.select(*entity.key, F.lit(True).alias("matched")).distinct()
+        after, matched = after.join(lookup_table(keys), list(entity.key), "left"), F.col("matched")
+    is_new = F.col(entity.id_column) > (last_id or 0)
+    action = F.when(is_new, "inserted").when(matched, "updated").otherwise("kept")
+    return after.select(*entity.table.columns, action.alias("action"))

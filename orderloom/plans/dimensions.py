@@ -123,10 +123,10 @@ def merge_dimension(
 ) -> DataFrame:
     """Merge a folder's extract into a copy of one dimension; return it with each row's action."""
     store = working_copy(spark, data_dir, store_dir, dimension)
-    last_id = store.last_id(dimension.table)
+    before = store.read(dimension.table)
     rows = sightings(read_extract(spark, data_dir), dimension)
     store.publish(write_dimension(store, rows, dimension, run_time))
-    return store.read(dimension.table).select("*", merge.merge_action(dimension, run_time, last_id))
+    return merge.with_actions(before, store.read(dimension.table), rows, dimension, run_time)
 
 
 def merge_craftsman_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import stamp
 from orderloom.operators.joins import union_all
-from orderloom.operators.merge import MergeOptions, merge_action
+from orderloom.operators.merge import MergeOptions, with_actions
 from orderloom.plans.dimensions import write_dimension
-from orderloom.plans.orders import competing_orders, incoming_orders, write_orders
+from orderloom.plans.orders import (
+    competing_orders,
+    incoming_orders,
+    with_warehouse_ids,
+    write_orders,
+)
 from orderloom.plans.progress import Stage, require_latest, unfinished_load
 from orderloom.schema import (
     CRAFTSMAN,
@@ -112,16 +117,16 @@ def warehouse_load(
     Returns every order afterwards, with its natural keys and what the load did to it.
     """
     store = working_copy(spark, data_dir, store_dir)
-    last_id = store.last_id(ORDER.table)
+    before = store.read(ORDER.table)
     run_load(store, read_extract(spark, data_dir), run_time)
 
     warehouse = Warehouse.of(store)
-    orders = warehouse.orders
+    offered = with_warehouse_ids(store.read(STAGED_ORDERS), warehouse)
+    orders = with_actions(before, warehouse.orders, offered, ORDER, run_time)
     for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT):
         keys = warehouse.rows(dimension).select(dimension.id_column, *dimension.key)
         orders = orders.join(keys, dimension.id_column, "left")
-    action = merge_action(ORDER, run_time, last_id)
-    return orders.select("order_id", *NATURAL_ORDER_KEY, *ORDER.attributes, "load_dttm", action)
+    return orders.select("order_id", *NATURAL_ORDER_KEY, *ORDER.attributes, "load_dttm", "action")
 
 
 def warehouse_initial_load(

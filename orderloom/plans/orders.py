@@ -90,7 +90,7 @@ def merge_order_fact(
 ) -> DataFrame:
     """Upsert the orders of known people and products; return the fact with each row's action."""
     store = working_copy(spark, data_dir, store_dir)
-    last_id = store.last_id(ORDER.table)
+    before = store.read(ORDER.table)
     incoming = incoming_orders(feed_rows(read_extract(spark, data_dir)), Warehouse.of(store))
     store.publish(write_orders(store, incoming, run_time))
-    return store.read(ORDER.table).select("*", merge.merge_action(ORDER, run_time, last_id))
+    return merge.with_actions(before, store.read(ORDER.table), incoming, ORDER, run_time)

@@ -13,13 +13,14 @@ from orderloom.schema import Table
 from orderloom.session import checkpointed, in_parallel
 from orderloom.sources.store import TableStore
 
-# RFC 4180 with a header: quotes are doubled, and a backslash or a space is an ordinary character.
+# RFC 4180 with a header: quotes are doubled; a backslash, space or NUL is an ordinary character.
 # Naming the line separator keeps carriage returns inside values as they are.
 DUMP_FORMAT = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,17 +78,26 @@ def start_publishing(
     """For each batch of new or updated rows, publish the tables that ``write`` makes of it.
 
     The batch's number is published with the tables, so a batch that Spark repeats after a restart
-    is not applied twice. Each batch is staged first: that runs the stream's state exactly once, and
-    lets ``write`` use adaptive execution, which Spark turns off in stateful streams.
+    is not applied twice. It is still read to its end, which brings the stream's state up to date.
     """
-    spark = store.spark
 
     def publish(batch: DataFrame, number: int) -> None:
-        with files.temporary_folder(spark) as folder:
-            batch.write.parquet(f"{folder}/batch")
-            current = store.reopened()
-            if number > current.progress.get(job, -1):
-                staged = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
-                current.publish(*write(current, staged), progress={job: number})
+        current = store.reopened()
+        if number > current.progress.get(job, -1):
+            current.publish(*write(current, batch), progress={job: number})
+        else:
+            batch.write.format("noop").mode("overwrite").save()
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(publish), store, job, pace)
+
+
+@contextmanager
+def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A stateful stream's batch as plain files, for as long as the block lasts.
+
+    However often they are read, the state is updated once. They also belong to ``spark`` and not
+    to the stream's own session, in which Spark turns adaptive execution off.
+    """
+    with files.temporary_folder(spark) as folder:
+        batch.write.parquet(f"{folder}/batch")
+        yield spark.read.schema(batch.schema).parquet(f"{folder}/batch")

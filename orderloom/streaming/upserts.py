@@ -30,9 +30,9 @@ from orderloom.schema import (
 )
 from orderloom.sources.manifest import TableVersion
 from orderloom.sources.store import TableStore
-from orderloom.sources.warehouse import Warehouse, read_entity, working_copy
+from orderloom.sources.warehouse import Warehouse, working_copy
 from orderloom.streaming.repeats import first_occurrences, thinned
-from orderloom.streaming.runner import Pace, read_stream, start_publishing
+from orderloom.streaming.runner import Pace, read_stream, staged, start_publishing
 
 # Gives each batch its stamp. It must advance for an incremental report run to see later batches.
 Clock = Callable[[], datetime]
@@ -48,8 +48,9 @@ def start_dimension_upsert(
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
         target, last_id = current.read(dimension.table), current.last_id(dimension.table)
-        merged = merge.upsert(target, batch, dimension, clock(), last_id)
-        return [current.write(dimension.table, merged)]
+        with staged(current.spark, batch) as incoming:
+            merged = merge.upsert(target, incoming, dimension, clock(), last_id)
+            return [current.write(dimension.table, merged)]
 
     return start_publishing(versions, store, f"{dimension.name}_upsert", write, pace)
 
@@ -63,21 +64,14 @@ def start_order_upsert(
     undated = first_occurrences(thinned(rows.where(~is_dated()).select(*dated.columns, source_row)))
 
     def write(current: TableStore, batch: DataFrame) -> list[TableVersion]:
-        resolved = with_warehouse_ids(batch, Warehouse.of(current))
-        incoming = resolved.select(*ORDER.details, "source_row")
-        return [write_orders(current, incoming, clock())]
+        with staged(current.spark, batch) as arrived:
+            resolved = with_warehouse_ids(arrived, Warehouse.of(current))
+            return [write_orders(current, resolved.select(*ORDER.details, "source_row"), clock())]
 
     states = dated.unionByName(undated, allowMissingColumns=True)
     return start_publishing(states, store, "order_upsert", write, pace)
 
 
-def _with_actions(store: TableStore, origin: str, entity: Entity, run_time: datetime) -> DataFrame:
-    """The stored table, with what all batches together did to the table in ``origin``."""
-    last_id = read_entity(store.spark, origin, entity).agg(F.max(entity.id_column)).first()[0]
-    action = merge.merge_action(entity, run_time, last_id or 0)
-    return store.reopened().read(entity.table).select("*", action)
-
-
 def stream_customer_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +82,10 @@ def stream_customer_upsert(
     store = working_copy(spark, data_dir, store_dir, CUSTOMER)
     rows = read_stream(spark, data_dir, SRC1_ORDERS)
     start_dimension_upsert(store, rows, CUSTOMER, lambda: run_time).awaitTermination()
-    return _with_actions(store, data_dir, CUSTOMER, run_time)
+
+    given = TableStore(spark, data_dir)
+    before, after = given.read(CUSTOMER.table), store.reopened().read(CUSTOMER.table)
+    return merge.with_actions(before, after, given.read(SRC1_ORDERS), CUSTOMER, run_time)
 
 
 def stream_order_upsert(
@@ -101,4 +98,8 @@ def stream_order_upsert(
     store = working_copy(spark, data_dir, store_dir)
     rows = read_stream(spark, data_dir, SRC1_ORDERS)
     start_order_upsert(store, rows, lambda: run_time).awaitTermination()
-    return _with_actions(store, data_dir, ORDER, run_time).where(F.col("action") != "kept")
+
+    given, after = TableStore(spark, data_dir), Warehouse.of(store.reopened())
+    offered = with_warehouse_ids(given.read(SRC1_ORDERS), after)
+    orders = merge.with_actions(given.read(ORDER.table), after.orders, offered, ORDER, run_time)
+    return orders.where(F.col("action") != "kept")

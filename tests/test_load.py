@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.operators.merge import MergeConflict, MergeOptions
 from orderloom.plans import load
-from orderloom.plans.dimensions import customer_merge_changed_only, write_dimension
+from orderloom.plans.dimensions import customer_merge_changed_only, merge_dimension, write_dimension
 from orderloom.plans.orders import competing_orders, incoming_orders, write_orders
 from orderloom.plans.progress import RunOutOfOrder, settled_warehouse
 from orderloom.schema import CUSTOMER, ORDER, WAREHOUSE_TABLES
@@ -45,6 +45,13 @@ def test_an_unchanged_row_is_restamped_by_default(spark, tables, extract_of, onl
     assert values(merged, "customer_id", "load_dttm") == [(1, stamp)]
 
 
+def test_a_row_that_already_bears_the_stamp_is_updated_only_if_it_matches(spark, tables):
+    customers = [customer(1, stamp=MONDAY), customer(2, stamp=MONDAY)]
+    folder = tables(d_customer=customers, src1_orders_wide=[wide(customer(1))])
+    merged = merge_dimension(spark, folder, CUSTOMER, MONDAY)
+    assert values(merged, "customer_id", "action") == [(1, "updated"), (2, "kept")]
+
+
 def test_a_key_with_a_null_is_inserted_by_every_load(spark, tables, extract_of):
     store = working_copy(spark, tables(d_customer=[]))
     extract = extract_of(wide(customer(email=None)), wide(order(2), customer(email=None)))

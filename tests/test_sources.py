@@ -1,13 +1,14 @@
 """Unifying the feeds, and reading text dumps."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
-from orderloom.schema import SRC1_ORDERS, STAGED_ORDERS, Table
+from orderloom.schema import STAGED_ORDERS, Table
+from orderloom.session import small_frame
 from orderloom.sources.dump import DUMP_FORMAT, ingest_dump, quarantine_of
 from orderloom.sources.feeds import catalog_extract, read_extract, source_union, unify
-from orderloom.sources.store import TableStore
-from tests.support import craftsman, customer, order, values, wide
+from tests.support import assert_same_rows, craftsman, customer, order, values, wide
 
 PRICES = Table("prices", {"name": "string", "day": "date", "price": "decimal(12,2)"})
 
@@ -40,12 +41,17 @@ def test_an_extract_can_come_from_the_catalog(spark, awkward):
     assert values(unify(catalog_extract(spark, names))) == values(unify(extract))
 
 
-def test_any_text_survives_a_dump(spark, store, awkward, tmp_path):
-    rows = TableStore(spark, awkward).read(SRC1_ORDERS)
+def test_any_text_survives_a_dump(spark, store, tmp_path):
+    # Made-up text of nothing but the characters that trouble CSV readers.
+    draw, troublesome = random.Random(1), "\"',\\\n\r \t#a🎁\x00\ufeff\u2028"
+    texts = ["".join(draw.choices(troublesome, k=draw.randrange(5))) for _ in range(5000)]
+    table = Table("texts", {"first": "string", "last": "string"})
+    rows = small_frame(spark, [(text, text) for text in (*texts, None, "x" * 10**6)], table.ddl)
+
     rows.write.options(**DUMP_FORMAT).csv(str(tmp_path / "dump"))
-    ingest_dump(store, str(tmp_path / "dump"), SRC1_ORDERS)
-    assert values(store.read(SRC1_ORDERS)) == values(rows)
-    assert store.read(quarantine_of(SRC1_ORDERS)).isEmpty()
+    ingest_dump(store, str(tmp_path / "dump"), table)
+    assert_same_rows(store.read(table).collect(), rows.collect())
+    assert store.read(quarantine_of(table)).isEmpty()
 
 
 def test_malformed_records_go_to_quarantine_as_they_were_written(store, tmp_path):

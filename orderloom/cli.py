@@ -157,8 +157,8 @@ def read(options: Options) -> None:
 
 def list_queries(_: Options) -> None:
     """Name the checks, reports and models that 'query' can run."""
-    for name, function in sorted(QUERIES.items()):
-        print(f"{name:32}{function.__doc__.splitlines()[0]}")
+    lines = (f"{name:32}{job.__doc__.splitlines()[0]}" for name, job in sorted(QUERIES.items()))
+    print("\n".join(lines))
 
 
 def query(options: Options) -> None:

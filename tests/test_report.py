@@ -160,6 +160,15 @@ def test_a_backfill_changes_only_its_months_and_can_be_repeated(store, warehouse
     assert store.locations()["load_log"] == log
 
 
+def test_a_rebuild_repairs_a_report_that_holds_a_month_twice(store, warehouse_of):
+    warehouse = warehouse_of(order(1))
+    rebuild_report(store, warehouse, MONDAY)
+    correct = store.read(REPORT)
+    store.publish(store.append(REPORT, correct.withColumn("id", correct.id + 1)))
+    rebuild_report(store, warehouse, TUESDAY)
+    assert values(store.read(REPORT)) == values(correct)
+
+
 def test_a_bootstrap_leaves_no_trace_of_the_tables_before(spark, store, tables, warehouse_of):
     rebuild_report(store, warehouse_of(order(1, "2023-05-05"), order(2, None)), MONDAY)
     report.mart_bootstrap(spark, tables(f_order=[order(1)]), TUESDAY, store.root)

@@ -129,6 +129,13 @@ def _from_daily_pace() -> Column:
     return F.greatest((F.sqrt("day_orders") - F.sqrt(usual)) * 2, F.lit(0))
 
 
+def _reasons(surprise: Column) -> Column:
+    """The broken rules and notable signals, or else that the signals are notable only together."""
+    notable = labels_that_apply({why: F.abs(name) >= NOTABLE for name, why in SIGNALS.items()})
+    named = F.btrim(F.concat_ws(",", "broken_rules", notable), F.lit(","))
+    return F.when((named == "") & (surprise >= NOTABLE**2), "several_signals").otherwise(named)
+
+
 def score_orders(warehouse: Warehouse) -> DataFrame:
     """One row per order: four deviations, the ``reasons``, and ``anomaly_score`` from 0 to 1.
 
@@ -144,8 +151,6 @@ def score_orders(warehouse: Warehouse) -> DataFrame:
         "habit_deviation": F.when(F.isnotnull("log_price"), _from_habit(price_spread)),
         "burst_deviation": _from_daily_pace(),
     }
-    notable = labels_that_apply({why: F.abs(name) >= NOTABLE for name, why in SIGNALS.items()})
-    reasons = (F.nullif(labels, F.lit("")) for labels in (F.col("broken_rules"), notable))
     surprise = sum(
         (F.zeroifnull(F.pow(name, 2)) for name in SIGNALS),
         start=F.when(F.col("broken_rules") == "", 0).otherwise(RULE_WEIGHT**2),
@@ -159,7 +164,7 @@ def score_orders(warehouse: Warehouse) -> DataFrame:
             *ORDER.key,
             "product_price",
             *SIGNALS,
-            F.concat_ws(",", *reasons).alias("reasons"),
+            _reasons(surprise).alias("reasons"),
             (surprise / (surprise + NOTABLE**2)).alias("anomaly_score"),
         )
     )

@@ -18,7 +18,7 @@ from orderloom.functions.dates import day
 from orderloom.operators.joins import lookup_table
 from orderloom.operators.ranking import most_frequent, running_totals, top_per_group
 from orderloom.schema import ORDER, PRODUCT
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, shuffle_partitions
 from orderloom.sources.warehouse import read_entity
 
 HALF_LIFE_DAYS = 30
@@ -98,7 +98,7 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, places: int
     shelves = checkpointed(_shelves(purchases, known))
 
     # The number is named, or Spark would merge the partitions of pieces that are about to unfold.
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(orders)
     piece = F.sequence("first", F.least(F.col("first") + (PIECE - 1), "last"))
     scored = (
         _stretches(purchases, known, shelves, places)

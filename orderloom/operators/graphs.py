@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import broadcast_if_few
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, in_parallel, shuffle_partitions, small_frame
 
-# A node with more links than this has them spread over several tasks.
-LINKS_PER_SLOT = 100_000
+# A graph gets fewer than the session's shuffle partitions where they would be smaller than this.
+LEAST_LINKS_PER_PARTITION = 50_000
 # An even number gives every stretch between checkpoints the same plan, which is compiled once.
 ITERATIONS_PER_CHECKPOINT = 4
 
@@ -62,33 +62,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _outgoing_links(links: DataFrame, source: str, target: str, slot_size: int) -> DataFrame:
-    """The links, cached in partitions by ``source``, and by ``slot`` too if there are hubs."""
-    hubs = checkpointed(links.groupBy(source).count().where(F.col("count") > slot_size))
-    if hubs.isEmpty():
-        return links.repartition(source).persist()
-    slot = F.zeroifnull(F.pmod(F.xxhash64(target), F.ceil(F.col("count") / slot_size)))
-    slotted = links.join(hubs, source, "left").select(*links.columns, slot.alias("slot"))
-    return slotted.repartition(source, "slot").persist()
+def _outgoing_links(
+    links: DataFrame, source: str, partitions: int, slot_size: int
+) -> tuple[DataFrame, int]:
+    """The links, cached in partitions by ``source`` and ``slot``, and the number of sources.
 
-
-def _flows(outgoing: DataFrame, scores: DataFrame, source: str, slot_size: int) -> DataFrame:
-    """Each link with ``rate``: the score that its source passes on per unit of weight."""
-    key = [source]
-    if "slot" in outgoing.columns:
-        slots = F.sequence(F.lit(0), F.ceil(F.col("links") / slot_size) - 1)
-        scores, key = scores.withColumn("slot", F.explode(slots)), [source, "slot"]
-    rates = scores.select(*key, (F.col("score") / F.col("weight")).alias("rate"))
-    return outgoing.join(rates.hint("merge"), key)
+    The slot is 0 except for hubs, whose links are dealt out to several. A slot is as large as a
+    partition, so there are fewer hubs than partitions.
+    """
+    hub = F.when(F.col("count") > slot_size, F.struct(source, F.ceil(F.col("count") / slot_size)))
+    sources, hubs = links.groupBy(source).count().agg(F.count("*"), F.collect_list(hub)).first()
+    slots = small_frame(links.sparkSession, hubs, f"{source} bigint, slots bigint")
+    # Without hubs this must not fold to a constant, or Spark would forget the partitioning.
+    slot = F.pmod(F.xxhash64(*links.columns), F.coalesce("slots", F.lit(1))).alias("slot")
+    slotted = links.join(F.broadcast(slots), source, "left").select(*links.columns, slot)
+    return slotted.repartition(partitions, source, "slot").persist(), sources
 
 
 def bipartite_rank(
-    links: DataFrame,
-    ranked: str,
-    other: str,
-    iterations: int,
-    damping: float,
-    slot_size: int = LINKS_PER_SLOT,
+    links: DataFrame, ranked: str, other: str, iterations: int, damping: float
 ) -> DataFrame:
     """PageRank for the ``ranked`` side of a two-sided graph, with one ``weight`` per linked pair.
 
@@ -97,21 +89,29 @@ def bipartite_rank(
     once per direction, and after that only scores and their partial sums are shuffled.
     """
     links = checkpointed(links)
-    nodes = links.agg(F.count_distinct(ranked) + F.count_distinct(other)).first()[0]
-    even_share = 1 / max(nodes, 1)
+    link_count = links.count()
+    partitions = min(shuffle_partitions(links), 2 + link_count // LEAST_LINKS_PER_PARTITION)
+    slot_size = link_count // partitions + 1
+    (from_ranked, ranked_nodes), (from_other, other_nodes) = in_parallel(
+        links.sparkSession,
+        lambda: _outgoing_links(links, ranked, partitions, slot_size),
+        lambda: _outgoing_links(links, other, partitions, slot_size),
+    )
+    outgoing = {ranked: from_ranked, other: from_other}
+
+    even_share = 1 / max(ranked_nodes + other_nodes, 1)
     sizes = (F.count("*").alias("links"), F.sum("weight").alias("weight"))
+    each_slot = F.explode(F.sequence(F.lit(0), F.ceil(F.col("links") / slot_size) - 1))
+    offer = (each_slot.alias("slot"), (F.col("score") / F.col("weight")).alias("rate"))
     received = F.sum(F.col("weight") * F.col("rate"))
     new_score = (received * damping + (1 - damping) * even_share).alias("score")
 
     source, target = (other, ranked) if iterations % 2 else (ranked, other)
     scores = links.groupBy(source).agg(*sizes, F.lit(even_share).alias("score"))
-    outgoing = {
-        ranked: _outgoing_links(links, ranked, other, slot_size),
-        other: _outgoing_links(links, other, ranked, slot_size),
-    }
     try:
         for remaining in reversed(range(iterations)):
-            flows = _flows(outgoing[source], scores, source, slot_size)
+            rates = scores.select(source, *offer).repartition(partitions, source, "slot")
+            flows = outgoing[source].join(rates.hint("shuffle_hash"), [source, "slot"])
             scores = flows.groupBy(target).agg(*sizes, new_score)
             if remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)

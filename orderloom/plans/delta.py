@@ -82,7 +82,7 @@ def _possibly_changed(warehouse: Warehouse, watermark: datetime) -> DataFrame:
 def delta_orders(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     """The fully joined orders with any of their four stamps strictly after ``watermark``."""
     candidates = warehouse.with_orders(_possibly_changed(warehouse, watermark))
-    return candidates.joined(CUSTOMER, CRAFTSMAN, PRODUCT).where(_changed_since(watermark))
+    return candidates.joined(CRAFTSMAN, CUSTOMER, PRODUCT).where(_changed_since(watermark))
 
 
 def measure_delta(orders: DataFrame, watermark: datetime, order_stamps: bool = False) -> Delta:

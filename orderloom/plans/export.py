@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import completion_days
 from orderloom.schema import DIMENSIONS, ORDER, ORDER_COLUMNS, Table
+from orderloom.session import spread
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse
 
@@ -34,7 +35,9 @@ def export_order_details(store: TableStore, warehouse: Warehouse) -> str:
 
     It holds one subfolder per creation month, and ``unknown`` for the undated orders.
     """
-    details = warehouse.joined(*DIMENSIONS).withColumns(
+    orders = spread(warehouse.orders, ORDER.id_column)
+    details = warehouse.with_orders(orders).joined(*DIMENSIONS)
+    details = details.withColumns(
         {"diff_order_date": completion_days(), "report_period": F.expr(ORDER.table.partition_sql)}
     )
     store.publish(store.write(ORDER_DETAILS, details))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.schema import Table
+from orderloom.session import is_local
 from orderloom.sources import files
 from orderloom.sources.manifest import TableVersion
 from orderloom.sources.store import MissingTable, TableStore, plain_path
@@ -51,11 +52,14 @@ def _start(writer: DataStreamWriter, store: TableStore, job: str, pace: Pace) ->
     """Start with the state settings that the session leaves open, and leave it as it was."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_streams/{job}")
-    conf = store.spark.conf
-    left_open = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    conf, settings = store.spark.conf, dict(STATE_SETTINGS)
+    if is_local(store.spark):
+        # Every partition opens its own state stores, and 200 of them are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
+    left_open = [name for name in settings if conf.get(name, None) is None]
     try:
         for name in left_open:
-            conf.set(name, STATE_SETTINGS[name])
+            conf.set(name, settings[name])
         return writer.start()
     finally:
         for name in left_open:

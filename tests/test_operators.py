@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import graphs
 from orderloom.operators.graphs import bipartite_rank, connected_components
 from orderloom.operators.ids import issue_ids
 from orderloom.operators.joins import broadcast_if_few, hot_keys, salted_join
@@ -83,8 +84,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(members.values(), key=len) == [{700, 701}, set(range(500, 600)), set(chain)]
 
 
-@pytest.mark.parametrize(("iterations", "slot_size"), [(3, 4), (6, 1000)])
-def test_rank_equals_plain_power_iteration(spark, iterations, slot_size):
+@pytest.mark.parametrize(("iterations", "partition_size"), [(3, 4), (6, 1000)], ids=["hub", "even"])
+def test_rank_equals_plain_power_iteration(spark, monkeypatch, iterations, partition_size):
+    monkeypatch.setattr(graphs, "LEAST_LINKS_PER_PARTITION", partition_size)
     draw = random.Random(1)
     weights = Counter((draw.choice([0, draw.randrange(9)]), draw.randrange(30)) for _ in range(150))
     neighbours = defaultdict(dict)
@@ -101,6 +103,20 @@ def test_rank_equals_plain_power_iteration(spark, iterations, slot_size):
 
     rows = [(*pair, weight) for pair, weight in weights.items()]
     links = small_frame(spark, rows, "seller bigint, buyer bigint, weight bigint")
-    ranks = bipartite_rank(links, "seller", "buyer", iterations, 0.85, slot_size)
+    ranks = bipartite_rank(links, "seller", "buyer", iterations, 0.85)
     expected = [(number, value) for (side, number), value in score.items() if side == "seller"]
     assert_same_rows(values(ranks, "seller", "score"), expected)
+
+
+def test_a_small_graph_is_ranked_in_few_tasks(spark):
+    links = spark.range(100).selectExpr("id % 10 AS seller", "id AS buyer", "1L AS weight")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "ranking")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        bipartite_rank(links, "seller", "buyer", iterations=2, damping=0.85)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("ranking"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numCompletedTasks for stage in stages if stage) < 200

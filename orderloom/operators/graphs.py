@@ -76,7 +76,10 @@ def _outgoing_links(
     # Without hubs this must not fold to a constant, or Spark would forget the partitioning.
     slot = F.pmod(F.xxhash64(*links.columns), F.coalesce("slots", F.lit(1))).alias("slot")
     slotted = links.join(F.broadcast(slots), source, "left").select(*links.columns, slot)
-    return slotted.repartition(partitions, source, "slot").persist(), sources
+    cached = slotted.repartition(partitions, source, "slot").persist()
+    # Spark plans with a cache's partitioning only once the cache is filled.
+    cached.count()
+    return cached, sources
 
 
 def bipartite_rank(

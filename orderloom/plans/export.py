@@ -36,8 +36,8 @@ def export_order_details(store: TableStore, warehouse: Warehouse) -> str:
     It holds one subfolder per creation month, and ``unknown`` for the undated orders.
     """
     orders = spread(warehouse.orders, ORDER.id_column)
-    details = warehouse.with_orders(orders).joined(*DIMENSIONS)
-    details = details.withColumns(
+    joined = warehouse.with_orders(orders).joined(*DIMENSIONS)
+    details = joined.withColumns(
         {"diff_order_date": completion_days(), "report_period": F.expr(ORDER.table.partition_sql)}
     )
     store.publish(store.write(ORDER_DETAILS, details))

@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
+MOST_TASKS_PER_SPLIT = 8
 
 
 def build_session(
@@ -76,12 +77,13 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Deal a table of few files out to all cores, ahead of costly work on each row.
+    """Deal a table of few files out to idle cores, ahead of costly work on each row.
 
-    A table that is large enough to occupy the cluster by itself is not shuffled.
+    A table that is large enough to occupy most of the cluster by itself is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, id_column) if scan.rdd.getNumPartitions() < cores else scan
+    splits = max(scan.rdd.getNumPartitions(), 1)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, splits * MOST_TASKS_PER_SPLIT)
+    return scan.repartition(tasks, id_column) if tasks >= 2 * splits else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

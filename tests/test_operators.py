@@ -106,17 +106,3 @@ def test_rank_equals_plain_power_iteration(spark, monkeypatch, iterations, parti
     ranks = bipartite_rank(links, "seller", "buyer", iterations, 0.85)
     expected = [(number, value) for (side, number), value in score.items() if side == "seller"]
     assert_same_rows(values(ranks, "seller", "score"), expected)
-
-
-def test_a_small_graph_is_ranked_in_few_tasks(spark):
-    links = spark.range(100).selectExpr("id % 10 AS seller", "id AS buyer", "1L AS weight")
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", "ranking")
-    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
-        bipartite_rank(links, "seller", "buyer", iterations=2, damping=0.85)
-    context.setLocalProperty("spark.jobGroup.id", None)
-
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("ranking"))
-    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
-    assert max(stage.numCompletedTasks for stage in stages if stage) < 200

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.analytics.craftsmen import network_rank
 from orderloom.analytics.customers import favourites
 from orderloom.analytics.fulfilment import overdue
 from orderloom.defaults import AS_OF, WATERMARK
@@ -55,3 +56,17 @@ def test_scans_read_only_what_is_needed(spark, sample):
         plan = plan_of(overdue(Warehouse.read(spark, sample).joined(PRODUCT), AS_OF))
     assert "product_description" not in plan
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(order_status,done\)", plan)
+
+
+def test_a_small_graph_is_ranked_in_few_tasks(spark):
+    orders = spark.range(100).selectExpr("id % 10 AS craftsman_id", "id % 30 AS customer_id")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "ranking")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        network_rank(orders, iterations=2)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("ranking"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numCompletedTasks for stage in stages if stage) < 200

@@ -4,7 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderloom.session import in_parallel, new_work_folder, shared_folder, spread
+from orderloom.session import (
+    MOST_TASKS_PER_SPLIT,
+    in_parallel,
+    new_work_folder,
+    shared_folder,
+    spread,
+)
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -22,7 +28,8 @@ def test_only_tables_of_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores)
     assert spread(large, "id") is large
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    small = spread(spark.range(100, numPartitions=1), "id")
+    assert small.rdd.getNumPartitions() == min(cores, MOST_TASKS_PER_SPLIT)
 
 
 def test_a_failing_step_leaves_no_other_step_running(spark):

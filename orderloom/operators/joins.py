@@ -8,9 +8,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-# The bytes that one id takes in a broadcast table: a row header and the value.
-ID_ROW_BYTES = 16
+from orderloom.session import checkpointed
+
+# The bytes that a row's header, and each of its values of fixed width, take in a broadcast table.
+FIELD_BYTES = 8
+ID_ROW_BYTES = 2 * FIELD_BYTES
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +49,22 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance")
 
 
+def measured_lookup(frame: DataFrame) -> DataFrame:
+    """Compute a table once, for joining it to rows in which its keys are few or hot.
+
+    It is broadcast if its measured bytes are under the session's threshold, so that those rows are
+    not shuffled at all. A larger one has many keys, and Spark splits the hot ones among them.
+    """
+    table = checkpointed(frame)
+    row_bytes = F.lit(FIELD_BYTES * (1 + len(table.columns)))
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    fits = size // ID_ROW_BYTES <= broadcastable_ids(table.sparkSession)
+    return F.broadcast(table) if fits else lookup_table(table)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], share: float = 0.01) -> list[int]:
     """Hashes of the keys that hold about ``share`` of the rows or more; at most ``1 / share``."""
     hashes = rows.select(F.xxhash64(*key).alias("key"))

@@ -31,7 +31,8 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
     chance = random.Random(1)
     numbers = [0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(1700)]
     rows = spark.createDataFrame(pa.table({"part": [n % 7 for n in range(2000)], "x": numbers}))
-    merged = quantiles.merge(quantiles.sketch(rows, ["part"], "x").selectExpr("*", "1 one"), ["one"])
+    parts = quantiles.sketch(rows, ["part"], "x")
+    merged = quantiles.merge(parts.selectExpr("*", "1 AS one"), ["one"])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantiles.quantiles(merged, ["one"], **shares).first()
     assert found["count"] == 2000

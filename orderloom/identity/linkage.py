@@ -1,26 +1,32 @@
 """Probabilistic record linkage of customer accounts across the order systems and the warehouse.
 
-Records form a block if they agree on two details, if they share a word of the name and the email
-or address, or if they have the same birthday and names one edit apart. Every record is compared
-with the first of each of its blocks, not with all the others. That keeps the work linear in a block
-of any size; follow the links to get all accounts of a person.
+Accounts whose details are equal once normalised have one profile. Two profiles are compared if they
+share a birthday, email or address and have the same name but for one edit or the order of its
+words, or if they share the birthday and the email or address. Every such pair is compared. Sharing
+only an email or address, as households and offices do, makes no pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import known_birthday
-from orderloom.functions.rows import all_present
+from orderloom.functions.rows import all_present, as_rows
 from orderloom.functions.text import normalised, one_edit_signatures, plain_words
-from orderloom.identity.match_model import COMPARISONS, UNKNOWN, Pattern, match_probabilities
+from orderloom.identity.match_model import (
+    COMPARISONS,
+    UNKNOWN,
+    Pattern,
+    Shares,
+    match_probabilities,
+)
 from orderloom.operators.ids import issue_ids
 from orderloom.operators.joins import lookup_table, union_all, with_suffix
 from orderloom.operators.merge import winners
+from orderloom.operators.pairs import pairs_in_blocks
 from orderloom.schema import CUSTOMER, CUSTOMER_COLUMNS
 from orderloom.session import checkpointed, in_parallel, small_frame
 from orderloom.sources.feeds import FEEDS, Extract, read_extract
@@ -32,7 +38,7 @@ DETAILS = ("name", "birthday", "email", "address")
 OUTCOMES = {
     "name_match": {
         "same": "name_a = name_b",
-        "similar": "levenshtein(name_a, name_b, 2) > 0",
+        "similar": "levenshtein(name_a, name_b, 2) > 0 OR name_words_a = name_words_b",
         "different": "name_a != name_b",
     },
     "birthday_match": {"same": "birthday_a = birthday_b", "different": "birthday_a != birthday_b"},
@@ -43,10 +49,9 @@ OUTCOMES = {
         "neither": "email_a != email_b OR address_a != address_b",
     },
 }
-# Random pairs are neighbours in shuffled piles of about this many records.
+# Each profile is paired by chance with so many neighbours in a shuffled pile of about PILE_SIZE.
+RANDOM_PARTNERS = 8
 PILE_SIZE = 1000
-# Fewer random pairs than this cannot show how rarely strangers share a name or a birthday.
-LEAST_RANDOM_PAIRS = 20_000
 
 
 def accounts_of(extract: Extract, customers: DataFrame) -> DataFrame:
@@ -62,63 +67,49 @@ def accounts_of(extract: Extract, customers: DataFrame) -> DataFrame:
 
 
 def _records(accounts: DataFrame) -> DataFrame:
-    """Each distinct version of an account, numbered in ``record`` and then normalised."""
-    versions = accounts.where(F.isnotnull("customer_id")).distinct()
-    return issue_ids(versions, "record", versions.columns, last_id=0).select(
-        "record",
-        *ACCOUNT,
+    """Each distinct normalised version of an ``account``, with its ``details`` as one value."""
+    details = F.struct(
         plain_words("customer_name").alias("name"),
         known_birthday("customer_birthday").alias("birthday"),
         normalised("customer_email").alias("email"),
         plain_words("customer_address").alias("address"),
     )
+    versions = accounts.where(F.isnotnull("customer_id")).distinct()
+    return versions.select(F.struct(*ACCOUNT).alias("account"), details.alias("details")).distinct()
 
 
-def _pairs_sharing_details(records: DataFrame) -> DataFrame:
-    """Each record with the first of each block of equal details, which may be of any size."""
-
-    def by_word(detail: str) -> Column:
-        words = F.coalesce(F.when(F.isnotnull(detail), F.split("name", " ")), F.array())
-        return F.transform(words, lambda word: F.xxhash64(F.lit(detail), detail, word))
+def _profiles(records: DataFrame) -> DataFrame:
+    """The distinct details, numbered in ``profile``, with the first ``account`` that has them."""
+    distinct = records.groupBy("details").agg(F.min("account").alias("account"))
+    numbered = issue_ids(distinct, "profile", ["details"], last_id=0)
+    name_words = F.sort_array(F.split("details.name", " ")).alias("name_words")
+    return numbered.select("profile", "account", "details.*", name_words)
 
-    two_details = (
-        F.when(all_present(pair), F.xxhash64(F.lit(number), *pair))
-        for number, pair in enumerate(combinations(DETAILS, 2))
-    )
-    blocks = F.concat(F.array_compact(F.array(*two_details)), by_word("email"), by_word("address"))
-    members = records.select(F.col("record").alias("record_b"), F.explode(blocks).alias("block"))
-    firsts = (
-        members.groupBy("block")
-        .agg(F.min("record_b").alias("record_a"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    return members.hint("merge").join(lookup_table(firsts), "block").select("record_a", "record_b")
 
+def _typo_blocks(profiles: DataFrame) -> DataFrame:
+    """The profiles in each ``block`` of names that are one edit apart and share a further detail.
 
-def _pairs_with_a_typo(records: DataFrame) -> DataFrame:
-    """One record per spelling with the first of each signature, which few spellings can share."""
-    return (
-        records.where(all_present(["name", "birthday"]))
-        .groupBy("name", "birthday")
-        .agg(F.min("record").alias("record_b"))
-        .select("record_b", F.explode(one_edit_signatures("name", "birthday")).alias("block"))
-        .select(F.min("record_b").over(Window.partitionBy("block")).alias("record_a"), "record_b")
+    Only details that come with several names are looked at, which few emails and addresses do.
+    """
+    shared = (F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in DETAILS[1:])
+    named = profiles.where(F.isnotnull("name")).select(
+        "profile", "name", F.explode(F.array_compact(F.array(*shared))).alias("detail")
+    )
+    differs = F.min(F.xxhash64("name")) != F.max(F.xxhash64("name"))
+    several = named.groupBy("detail").agg(differs.alias("differs")).where("differs")
+    signatures = F.array_distinct(one_edit_signatures("name", "detail"))
+    return named.hint("merge").join(lookup_table(several), "detail").select(
+        "profile", F.explode(signatures).alias("block")
     )
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    pairs = _pairs_sharing_details(records).union(_pairs_with_a_typo(records))
-    return pairs.where(F.col("record_a") != F.col("record_b")).distinct()
-
-
-def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Each record with its neighbour in a shuffled pile, or several if there are few records."""
-    lot = F.xxhash64("record")
-    pile = Window.partitionBy(F.pmod(lot, record_count // PILE_SIZE + 1)).orderBy(lot)
-    neighbours = pile.rowsBetween(-1 - LEAST_RANDOM_PAIRS // (record_count + 1), -1)
-    return records.withColumn("others", F.collect_list("record").over(neighbours)).select(
-        F.col("record").alias("record_a"), F.explode("others").alias("record_b")
-    )
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Every pair of profiles that could well be one person."""
+    keys = [("name_words", name) for name in DETAILS[1:]]
+    keys += [("birthday", "email"), ("birthday", "address")]
+    blocks = (F.when(all_present(key), F.xxhash64(F.lit(n), *key)) for n, key in enumerate(keys))
+    exact = profiles.select("profile", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
+    return pairs_in_blocks(exact.union(_typo_blocks(profiles)), "profile")
 
 
 def _first_that_holds(outcomes: Mapping[str, str]) -> Column:
@@ -126,19 +117,76 @@ def _first_that_holds(outcomes: Mapping[str, str]) -> Column:
     return F.coalesce(*cases, F.lit(UNKNOWN))
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """The outcomes for each pair, with its smaller account in ``a`` and the greater in ``b``."""
-    accounts = []
+def _compare(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The outcomes for each pair, with its smaller account in ``a`` and the greater in ``b``.
+
+    A profile's first account stands for it. Its other accounts are each paired with that one, if
+    they have at least two details to agree on.
+    """
+    pairs = _candidate_pairs(profiles)
     for side in "ab":
-        pairs = pairs.join(with_suffix(records, side), f"record_{side}")
-        accounts.append(F.struct(*(F.col(f"{name}_{side}").alias(name) for name in ACCOUNT)))
-    return pairs.select(
-        F.least(*accounts).alias("a"),
-        F.greatest(*accounts).alias("b"),
+        pairs = pairs.join(with_suffix(profiles, side), f"profile_{side}")
+    telling = profiles.dropna(thresh=2, subset=DETAILS).withColumn("details", F.struct(*DETAILS))
+    copies = (
+        records.withColumnRenamed("account", "copy")
+        .join(lookup_table(telling), "details")
+        .where(F.col("copy") != F.col("account"))
+        .withColumns({f"{name}_{side}": F.col(name) for name in profiles.columns for side in "ab"})
+        .withColumn("account_b", F.col("copy"))
+    )
+    return pairs.union(copies.select(pairs.columns)).select(
+        F.least("account_a", "account_b").alias("a"),
+        F.greatest("account_a", "account_b").alias("b"),
         *(_first_that_holds(OUTCOMES[name]).alias(name) for name in COMPARISONS),
     )
 
 
+def _equal_pairs(profiles: DataFrame) -> dict[str, tuple[float, float]]:
+    """Per detail, exactly how many pairs of profiles both have it, and how many agree in it."""
+    keys = {name: [name] for name in DETAILS} | {"both": ["email", "address"]}
+    hashes = {name: F.when(all_present(key), F.xxhash64(*key)) for name, key in keys.items()}
+    values = ({"detail": name, "value": value} for name, value in hashes.items())
+    counts = profiles.select(as_rows(*values)).dropna().groupBy("detail", "value").count()
+    sums = counts.groupBy("detail").agg(F.sum("count"), F.sum(_pairs_among(F.col("count"))))
+    found = {name: (_pairs_among(known), equal) for name, known, equal in sums.collect()}
+    return dict.fromkeys(keys, (0.0, 0.0)) | found
+
+
+def _pairs_among(count: Column | int) -> Column | float:
+    return count / 2 * (count - 1)
+
+
+def _similar_name_share(profiles: DataFrame, profile_count: int) -> float:
+    """How often two names are similar by chance, which counts of equal values cannot tell."""
+    lot = F.xxhash64("profile")
+    pile = Window.partitionBy(F.pmod(lot, profile_count // PILE_SIZE + 1)).orderBy(lot)
+    name_b = F.struct(F.col("name").alias("name_b"), F.col("name_words").alias("name_words_b"))
+    similar, compared = (
+        profiles.where(F.isnotnull("name"))
+        .withColumn("others", F.collect_list(name_b).over(pile.rowsBetween(-RANDOM_PARTNERS, -1)))
+        .selectExpr("name AS name_a", "name_words AS name_words_a", "inline(others)")
+        .agg(F.count_if(_first_that_holds(OUTCOMES["name_match"]) == "similar"), F.count("*"))
+        .first()
+    )
+    return (similar + 0.5) / (compared + 1)
+
+
+def _chance_outcomes(profiles: DataFrame, profile_count: int) -> Shares:
+    """How many of all pairs of profiles have each outcome."""
+    pairs = _equal_pairs(profiles)
+    (names, same_name), (birthdays, same_birthday) = pairs["name"], pairs["birthday"]
+    (emails, email), (addresses, address) = pairs["email"], pairs["address"]
+    full, both = pairs["both"]
+    similar = (names - same_name) * _similar_name_share(profiles, profile_count)
+    neither = (emails + addresses - full) - (email + address - both)
+    counts = (
+        (same_name, similar, names - same_name - similar),
+        (same_birthday, birthdays - same_birthday),
+        (both, email - both, address - both, neither),
+    )
+    return {name: dict(zip(OUTCOMES[name], each)) for name, each in zip(COMPARISONS, counts)}
+
+
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, float]:
     """Pairs per combination of outcomes, of which there are at most sixty."""
     counts = compared.groupBy(*COMPARISONS).count().collect()
@@ -149,13 +197,14 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
     """One row per compared pair of accounts, with its best outcomes and match probability."""
     spark = accounts.sparkSession
     records = checkpointed(_records(accounts))
-    record_count = records.count()
-    compared, random = in_parallel(
+    profiles = checkpointed(_profiles(records))
+    profile_count = profiles.count()
+    compared, by_chance = in_parallel(
         spark,
-        lambda: checkpointed(_compare(_candidate_pairs(records), records)),
-        lambda: _pattern_counts(_compare(_random_pairs(records, record_count), records)),
+        lambda: checkpointed(_compare(records, profiles)),
+        lambda: _chance_outcomes(profiles, profile_count),
     )
-    probabilities = match_probabilities(_pattern_counts(compared), random, record_count)
+    probabilities = match_probabilities(_pattern_counts(compared), by_chance, records.count())
     model = small_frame(
         spark,
         [(*pattern, probability) for pattern, probability in probabilities.items()],

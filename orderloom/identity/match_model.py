@@ -1,7 +1,7 @@
 """How likely two records are one person, given how their details compare.
 
 The model is that of Fellegi and Sunter (1969). How often each outcome of a comparison occurs by
-chance is measured on random pairs, and how often it occurs for one person is learned by expectation
+chance is counted over all pairs, and how often it occurs for one person is learned by expectation
 maximisation, without labels. All that it needs is the number of pairs per combination of outcomes.
 """
 
@@ -43,11 +43,15 @@ def _shares(counts: Mapping[Pattern, float], prior: Shares, prior_weight: float)
 
 
 def match_probabilities(
-    candidates: Mapping[Pattern, float], random: Mapping[Pattern, float], record_count: int
+    candidates: Mapping[Pattern, float], chance_pairs: Shares, record_count: int
 ) -> dict[Pattern, float]:
     """The probability that a pair is one person, for each pattern among the ``candidates``."""
-    flat = {comparison: dict.fromkeys(guess, 1.0) for comparison, guess in FIRST_GUESS.items()}
-    by_chance = _shares(random, flat, prior_weight=0.5)
+    # Half a pair is added to each outcome, so that none counts as impossible among strangers.
+    smoothed = {
+        comparison: {outcome: pairs + 0.5 for outcome, pairs in outcomes.items()}
+        for comparison, outcomes in chance_pairs.items()
+    }
+    by_chance = _shares({}, smoothed, prior_weight=1)
     all_pairs = max(record_count * (record_count - 1) / 2, 1)
 
     for_matches, matches = FIRST_GUESS, sum(candidates.values()) / 2

@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from orderloom.session import build_session
 from orderloom.sources.feeds import read_extract
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import craftsman, customer, product, write_tables
+from tests.support import assert_plan_scales, craftsman, customer, plan_of, product, write_tables
 
 # Jobs on tiny tables end before the JVM's optimising compiler pays off.
 SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -59,6 +60,24 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def inner_plans(monkeypatch):
+    """Checks and lists the plan of everything that a job checkpoints or stores on its way."""
+    plans, checkpoint, write_folder = [], DataFrame.checkpoint, TableStore._write_folder
+
+    def checked(frame):
+        plans.append(plan := plan_of(frame))
+        assert_plan_scales(plan)
+        return frame
+
+    def write_checked(store, table, rows):
+        return write_folder(store, table, checked(rows))
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(checked(frame)))
+    monkeypatch.setattr(TableStore, "_write_folder", write_checked)
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store."""

@@ -1,10 +1,9 @@
 """Building small tables, and comparing results with rows or with SQL."""
 
-import io
 import math
 import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -161,14 +160,12 @@ def last_given_id(connection, entity):
 
 def plan_of(frame):
     """The physical plan as text; after an action on ``frame``, as it was really run."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_plan_scales(frame):
     """The plan pairs no row with all others and sorts no whole table in one task."""
-    plan = plan_of(frame)
+    plan = frame if isinstance(frame, str) else plan_of(frame)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) )", plan)
 

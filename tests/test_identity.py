@@ -54,12 +54,41 @@ def test_linkage_sees_through_changes_but_keeps_a_household_apart(spark, tables)
 
     links = customer_probabilistic_linkage(spark, folder).collect()
     probabilities = {link[:4]: link.match_probability for link in links}
-    assert probabilities["dwh", 200, "ext", 200] < 0.1
+    assert ("dwh", 200, "ext", 200) not in probabilities
     likely = {pair for pair, probability in probabilities.items() if probability > 0.5}
     assert likely == {("dwh", number, "ext", number) for number in range(len(accounts))}
 
 
-def test_linkage_finds_the_accounts_with_the_same_details(spark, folder):
+def test_linkage_finds_every_typo_inside_households_and_no_relative(spark, tables):
+    people = strangers(600)
+    relatives, accounts = people[300:], []
+    for person, relative in zip(people, relatives):
+        first_name, surname = person["customer_name"].split()
+        relative["customer_name"] = f"{relative['customer_name'].split()[0]} {surname}"
+        relative.update({name: person[name] for name in ("customer_email", "customer_address")})
+        typo = f"{first_name[:2]}{first_name[3:]} {surname}"
+        accounts.append(person | {"customer_name": typo, "customer_birthday": date(1900, 1, 1)})
+
+    links = customer_probabilistic_linkage(spark, tables(d_customer=people, ext_customers=accounts))
+    likely = {link[:4] for link in links.where("match_probability > 0.5").collect()}
+    assert likely == {("dwh", number, "ext", number) for number in range(300)}
+
+
+def test_a_shared_email_and_many_copies_make_no_flood_of_pairs(spark, tables):
+    office = {"customer_email": "desk@example.com", "customer_address": "1 Office Park"}
+    people = [person | office | {"customer_birthday": None} for person in strangers(3000)]
+    copies = [people[7] | {"customer_id": number} for number in range(5000, 6000)]
+    reversed_name = " ".join(reversed(people[9]["customer_name"].split()))
+    names = {8: people[8]["customer_name"] + "s", 9: reversed_name}
+    accounts = [people[number] | {"customer_name": name} for number, name in names.items()]
+
+    folder = tables(d_customer=[*people, *copies], ext_customers=accounts)
+    pairs = {link[:4] for link in customer_probabilistic_linkage(spark, folder).collect()}
+    to_first = {("dwh", 7, "dwh", number) for number in range(5000, 6000)}
+    assert pairs == to_first | {("dwh", number, "ext", number) for number in names}
+
+
+def test_linkage_finds_the_accounts_with_the_same_details(spark, folder, inner_plans):
     result = customer_probabilistic_linkage(spark, folder)
     assert_plan_scales(result)
     links = result.collect()

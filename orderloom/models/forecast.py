@@ -20,29 +20,32 @@ CURVE_HALF_LIFE = 24
 SHARE_HALF_LIFE = 6
 # How strongly the yearly trend and the seasonal effects are pulled towards none.
 RIDGE = 0.01
+# Beyond the history, each month keeps this share of the trend of the month before.
+DAMPING = 0.98
 
 
 def forecast_totals(history: Mapping[int, int], months: int) -> list[float]:
     """Continue a monthly series, whose last month is -1, for the months from 0 on.
 
-    The logarithm of the counts is fitted as a line plus one effect per calendar month. Recent and
-    busy months weigh more, so a stray order in a distant month does not bend the curve.
+    The logarithm of the counts is fitted as a line plus an effect for each calendar month that was
+    seen at least twice; a single sighting cannot tell season from trend. Recent and busy months
+    weigh more, so a stray order in a distant month does not bend the curve.
     """
     if not history:
         return [0.0] * months
+    offsets, counts = map(np.array, zip(*sorted(history.items())))
+    seasons = np.diag(np.bincount(offsets % 12, minlength=12) >= 2)
 
-    def design(offsets: np.ndarray) -> np.ndarray:
-        years = (offsets - max(history)) / 12
-        return np.column_stack([np.ones(len(offsets)), years, np.eye(12)[offsets % 12]])
+    def design(at: np.ndarray) -> np.ndarray:
+        ahead = at - offsets[-1]
+        damped = DAMPING * (1 - DAMPING ** ahead.clip(0)) / (1 - DAMPING)
+        return np.column_stack([np.ones(len(at)), np.minimum(ahead, damped) / 12, seasons[at % 12]])
 
-    offsets, counts = map(np.array, zip(*sorted(history.items())))
     weights = counts * 0.5 ** ((offsets[-1] - offsets) / CURVE_HALF_LIFE)
     weighted = design(offsets).T * weights / weights.max()
     penalty = np.diag([0.0] + [RIDGE] * 13)
     effects = np.linalg.solve(weighted @ design(offsets) + penalty, weighted @ np.log(counts))
-    # A short, steep history is not extrapolated beyond ten times its busiest month.
-    curve = np.minimum(design(np.arange(months)) @ effects, np.log(10 * counts.max()))
-    return np.exp(curve).tolist()
+    return np.exp(design(np.arange(months)) @ effects).tolist()
 
 
 def forecast_categories(sales: DataFrame, cutoff: date, months: int = 3) -> DataFrame:

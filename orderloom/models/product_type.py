@@ -1,61 +1,89 @@
-"""A product's category, suggested from its name, description and price by naive Bayes."""
+"""A product's category, suggested from its name, description and price by naive Bayes.
+
+The model is a table with one row per word and category in which it was seen, so it holds every word
+however many there are. Products meet it in a join on their words.
+"""
 
 from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import stamp
+from orderloom.operators.joins import measured_lookup
 from orderloom.schema import PRODUCT
-from orderloom.session import checkpointed, in_parallel, spread
+from orderloom.session import checkpointed, spread
 from orderloom.sources.warehouse import read_entity
 
-# The model holds one weight per category for each of this many commonest words.
-VOCABULARY_SIZE = 2**16
 # Every word counts as seen this often in every category before training.
 SMOOTHING = 0.2
+# Stands among the words of every product, so that its counts are the sizes of the categories.
+ANY_PRODUCT = ""
+# Logarithms are added as multiples of this, so that equal products get exactly equal sums.
+LOG_UNIT = 1e-9
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Add ``words``: the distinct ones of the name and description, and one for the price band."""
+def _each_word() -> Column:
+    """Generator: the distinct words of the name and description, and one for the price band."""
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
     band = F.concat_ws("", F.lit("price "), F.floor(F.log2("product_price")))
-    words = F.array_union(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array(band))
-    return products.select("product_id", "product_type", words.alias("words"))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.explode(F.array_union(words, F.array(band, F.lit(ANY_PRODUCT)))).alias("word")
+
 
+def _model(counts: DataFrame, vocabulary: int) -> DataFrame:
+    """Per ``word`` and ``category``, the ``gain`` in log probability from a product's having it.
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    indexer = StringIndexer(inputCol="product_type", outputCol="label")
-    vocabulary, classes = in_parallel(
-        examples.sparkSession, lambda: counter.fit(examples), lambda: indexer.fit(examples)
+    Each known word of a product first costs every category what an ``unseen`` one does. ``known``
+    is true in one row per word, so that these words can be counted.
+    """
+    is_word = F.col("word") != ANY_PRODUCT
+    seen = F.zeroifnull(F.sum(F.when(is_word, F.col("count"))))
+    unseen = F.ln(SMOOTHING / (seen + SMOOTHING * vocabulary)).alias("unseen")
+    gain = F.when(is_word, F.log1p(F.col("count") / SMOOTHING)).otherwise(F.ln("count"))
+    is_first = F.row_number().over(Window.partitionBy("word").orderBy("category")) == 1
+    return counts.join(measured_lookup(counts.groupBy("category").agg(unseen)), "category").select(
+        "word",
+        "category",
+        (gain / LOG_UNIT).cast("bigint").alias("gain"),
+        "unseen",
+        (is_word & is_first).alias("known"),
     )
-    model = NaiveBayes(smoothing=SMOOTHING).fit(classes.transform(vocabulary.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=classes.labels)
-    return PipelineModel([vocabulary, model, names])
 
 
 def suggest_types(training: DataFrame, products: DataFrame) -> DataFrame:
     """The most probable of ``training``'s categories for each of ``products``, and how probable.
 
-    Words that training never saw are ignored. Without any training rows there is no suggestion.
+    Words that training never saw are ignored, and a tie goes to the smallest category. Without any
+    training rows there is no suggestion.
     """
-    examples = checkpointed(_with_words(training.where(F.isnotnull("product_type"))))
-    if examples.isEmpty():
-        suggested = products.withColumn("predicted_type", F.lit(None).cast("string"))
-        confidence = F.lit(0.0)
-    else:
-        suggested = _fit(examples).transform(_with_words(products))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return suggested.select(
-        "product_id", "product_type", "predicted_type", confidence.alias("confidence")
+    product = ["product_id", "product_type"]
+    examples = training.where(F.isnotnull("product_type"))
+    sightings = examples.select(F.col("product_type").alias("category"), _each_word())
+    counts = checkpointed(sightings.groupBy("word", "category").count())
+    vocabulary = counts.select("word").distinct().count() - 1
+    if vocabulary < 0:
+        nothing = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return products.select(product).withColumns(nothing)
+
+    its_categories = Window.partitionBy(product)
+    known_words = F.sum(F.count_if("known")).over(its_categories)
+    score = F.sum("gain") * LOG_UNIT + known_words * F.max("unseen")
+    odds = F.exp(F.col("score") - F.max("score").over(its_categories))
+    return (
+        products.select(*product, _each_word())
+        .join(measured_lookup(_model(counts, vocabulary)), "word")
+        .groupBy(*product, "category")
+        .agg(score.alias("score"))
+        .withColumn("odds", odds.cast("decimal(20,15)"))
+        .groupBy(product)
+        .agg(
+            F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_type"),
+            (1 / F.sum("odds").cast("double")).alias("confidence"),
+        )
     )
 
 

@@ -16,7 +16,7 @@ from orderloom.functions.dates import completion_days, day, is_dated
 from orderloom.functions.money import MONEY, total
 from orderloom.functions.rows import as_rows
 from orderloom.functions.status import OPEN_STATUSES
-from orderloom.operators.joins import lookup_table
+from orderloom.operators.joins import measured_lookup
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_sales
 
@@ -79,7 +79,7 @@ def overdue(sales: DataFrame, as_of: date, percentage: int = 90) -> DataFrame:
     return (
         sales.where(F.col("order_status").isin(*OPEN_STATUSES))
         .withColumn("age_days", F.datediff(day(as_of), "order_created_date"))
-        .join(lookup_table(limits), "product_type")
+        .join(measured_lookup(limits), "product_type")
         .where(F.col("age_days") > F.col("limit_days"))
         .select(
             "order_id",
@@ -103,7 +103,7 @@ def completion_percentiles(sales: DataFrame) -> DataFrame:
     percentiles = F.percentile("days", [0.5, 0.9], count)
     slower = F.when(F.col("days") > F.col("category_median"), count).otherwise(0)
     return (
-        durations.join(lookup_table(medians), F.col("product_type").eqNullSafe(F.col("category")))
+        durations.join(measured_lookup(medians), F.expr("product_type <=> category"))
         .groupBy("craftsman_id", "product_type")
         .agg(
             F.sum(count).alias("orders"),

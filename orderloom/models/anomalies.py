@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import completion_days
 from orderloom.functions.rows import labels_that_apply
 from orderloom.functions.text import normalised
-from orderloom.operators.joins import lookup_table
+from orderloom.operators.joins import measured_lookup
 from orderloom.quality.validation import TIMELINE_FAULTS
 from orderloom.schema import ORDER
 from orderloom.session import checkpointed, spread
@@ -156,7 +156,7 @@ def score_orders(warehouse: Warehouse) -> DataFrame:
         start=F.when(F.col("broken_rules") == "", 0).otherwise(RULE_WEIGHT**2),
     )
     return (
-        orders.join(lookup_table(_category_norms(orders)), F.expr("product_type <=> category"))
+        orders.join(measured_lookup(_category_norms(orders)), F.expr("product_type <=> category"))
         .join(_customer_days(orders), F.expr("customer_id = buyer AND order_created_date <=> day"))
         .withColumns(deviations)
         .select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import completion_days, day
+from orderloom.operators.joins import measured_lookup
 from orderloom.session import checkpointed
 from orderloom.sources.warehouse import read_sales
 
@@ -57,7 +58,7 @@ def predict_completion(sales: DataFrame, cutoff: date) -> DataFrame:
     unexplained = F.sum(F.col("log_days") - F.col("orders") * F.col("fitted"))
     effect = (unexplained / (F.sum("orders") + SHRINKAGE)).alias("effect")
     for factor in factors:
-        effects = checkpointed(cells.groupBy(factor).agg(effect))
+        effects = measured_lookup(cells.groupBy(factor).agg(effect))
         cells = _with_effect(cells, effects, factor)
         upcoming = _with_effect(upcoming, effects, factor)
     predicted = F.greatest(F.expm1("fitted"), F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import day
-from orderloom.operators.joins import lookup_table
+from orderloom.operators.joins import measured_lookup
 from orderloom.operators.ranking import most_frequent, running_totals, top_per_group
 from orderloom.schema import ORDER, PRODUCT
 from orderloom.session import checkpointed, shuffle_partitions
@@ -24,7 +24,9 @@ from orderloom.sources.warehouse import read_entity
 HALF_LIFE_DAYS = 30
 # A customer's own taste is blended with everyone's, which counts as this many of their orders.
 COMMON_TASTE_ORDERS = 4
-# A long stretch of a ranking is listed in pieces of this many positions.
+# Nearly all customers need only so many positions from the top of a shelf, which are broadcast.
+HEAD = 128
+# What a customer needs beyond those is listed in pieces of this many positions.
 PIECE = 1000
 # The shelf that lists all craftsmen. The shelf of a category is its name after a slash.
 ALL = "*"
@@ -59,18 +61,22 @@ def _shelves(purchases: DataFrame, known: DataFrame) -> DataFrame:
     return running_totals(shelved, order, position=F.lit(1))[0]
 
 
+def _extents(shelves: DataFrame) -> DataFrame:
+    """Each shelf's positions from ``top`` to ``bottom``, and its whole demand."""
+    return shelves.groupBy("shelf").agg(
+        F.min("position").alias("top"),
+        F.max("position").alias("bottom"),
+        F.sum("demand").alias("shelf_demand"),
+    )
+
+
 def _stretches(
-    purchases: DataFrame, known: DataFrame, shelves: DataFrame, places: int
+    purchases: DataFrame, known: DataFrame, shelves: DataFrame, extents: DataFrame, places: int
 ) -> DataFrame:
     """Per customer and shelf: their ``taste`` for it, and the positions ``top`` to ``last``.
 
     These hold the shelf's best ``places`` craftsmen that are new to the customer.
     """
-    extents = shelves.groupBy("shelf").agg(
-        F.min("position").alias("top"),
-        F.max("position").alias("bottom"),
-        F.sum("demand").alias("shelf_demand"),
-    )
     all_demand = shelves.where(F.col("shelf") == ALL).agg(F.sum("demand")).first()[0] or 1
     taste = F.col("orders") / F.col("shelf_demand") + COMMON_TASTE_ORDERS / all_demand
     return (
@@ -80,7 +86,7 @@ def _stretches(
         .groupBy("customer_id", "shelf")
         .agg(F.zeroifnull(F.sum("orders")).alias("orders"), F.count("position").alias("used"))
         .where((F.col("orders") > 0) | (F.col("shelf") == ALL))
-        .join(lookup_table(extents), "shelf")
+        .join(extents, "shelf")
         .select(
             "customer_id",
             taste.alias("taste"),
@@ -90,22 +96,36 @@ def _stretches(
     )
 
 
+def _offers(stretches: DataFrame, shelves: DataFrame, extents: DataFrame) -> DataFrame:
+    """The craftsmen in each stretch. Only the few long stretches are shuffled by position."""
+    head_end = F.col("top") + (HEAD - 1)
+    entries = shelves.join(extents, "shelf").select("position", "craftsman_id", "demand", "top")
+    heads = measured_lookup(entries.where(F.col("position") <= head_end).drop("top"))
+    in_head = stretches.withColumn(
+        "position", F.explode(F.sequence("top", F.least(head_end, "last")))
+    )
+    piece = F.sequence("first", F.least(F.col("first") + (PIECE - 1), "last"))
+    in_tail = (
+        stretches.where(F.col("last") > head_end)
+        .withColumn("first", F.explode(F.sequence(head_end + 1, "last", F.lit(PIECE))))
+        # The number is named, or Spark would merge partitions of pieces that are about to unfold.
+        .repartition(shuffle_partitions(stretches), "customer_id", "first")
+        .select(*stretches.columns, F.explode(piece).alias("position"))
+    )
+    tails = in_tail.join(entries.drop("top").hint("merge"), "position")
+    return in_head.join(heads, "position").unionByName(tails)
+
+
 def recommend(orders: DataFrame, products: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """For each customer who ordered before ``cutoff``, the best craftsmen who are new to them."""
     pair = ["customer_id", "craftsman_id"]
     purchases = checkpointed(_purchases(orders, products, cutoff))
     known = checkpointed(purchases.groupBy(pair).agg(F.min("age").alias("age")))
     shelves = checkpointed(_shelves(purchases, known))
-
-    # The number is named, or Spark would merge the partitions of pieces that are about to unfold.
-    partitions = shuffle_partitions(orders)
-    piece = F.sequence("first", F.least(F.col("first") + (PIECE - 1), "last"))
+    extents = measured_lookup(_extents(shelves))
+    stretches = checkpointed(_stretches(purchases, known, shelves, extents, places))
     scored = (
-        _stretches(purchases, known, shelves, places)
-        .withColumn("first", F.explode(F.sequence("top", "last", F.lit(PIECE))))
-        .repartition(partitions, "customer_id", "first")
-        .withColumn("position", F.explode(piece))
-        .join(shelves, "position")
+        _offers(stretches, shelves, extents)
         .groupBy(pair)
         .agg(F.max(F.col("taste") * F.col("demand")).alias("score"))
         .join(known, pair, "anti")

@@ -12,7 +12,7 @@ from orderloom.catalog import queries
 from orderloom.defaults import OUTLOOK_CUTOFF, TRAINING_CUTOFF
 from orderloom.functions.dates import day
 from orderloom.models import anomalies, churn, completion_time, forecast, recommendations, segments
-from orderloom.models.product_type import product_type_model
+from orderloom.models.product_type import product_type_model, suggest_types
 from orderloom.schema import PRODUCT
 from orderloom.session import small_frame
 from orderloom.sources.warehouse import Warehouse
@@ -171,6 +171,29 @@ def test_product_types_beat_the_commonest_class(spark, folder, sample):
         assert (typed.product_type == typed.predicted_type).mean() >= baseline + 0.2
 
 
+def test_rare_words_decide_among_any_number_of_common_ones(spark):
+    def word(number):
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    common = " ".join(map(word, range(70_000)))
+    training = [(n, "", common, "AB"[n % 2], None) for n in range(4)]
+    training += [(n, f"x{word(n)}", None, "AB"[n % 2], None) for n in range(100, 200)]
+    ddl = PRODUCT.table.ddl.removesuffix(", load_dttm timestamp_ntz")
+    known, unknown = (small_frame(spark, rows, ddl) for rows in (training, training[4:]))
+    suggested = suggest_types(known, unknown).collect()
+    assert sum(row.predicted_type == row.product_type for row in suggested) == 100
+    # Both categories are equally large, so the odds are those of one smoothed sighting to none.
+    assert [row.confidence for row in suggested] == pytest.approx([1.2 / 1.4] * 100)
+
+
+def test_recommendations_do_not_depend_on_how_much_of_a_shelf_is_broadcast(
+    spark, awkward, monkeypatch
+):
+    from_heads = predict_craftsmen(Warehouse.read(spark, awkward)).collect()
+    monkeypatch.setattr(recommendations, "HEAD", 2)
+    assert_same_rows(predict_craftsmen(Warehouse.read(spark, awkward)).collect(), from_heads)
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, folder, sample):
     result, tables = forecast.category_order_forecast(spark, folder), database(folder)
     actual = f"""
@@ -198,6 +221,19 @@ def test_the_forecast_continues_growth_and_season():
     assert predicted == pytest.approx([orders(month) for month in range(3)], rel=0.03)
 
 
+@pytest.mark.parametrize("length", [6, 12, 15])
+def test_a_short_history_of_steady_growth_beats_repeating_its_last_month(length):
+    history = {month: round(1000 * 1.1**month) for month in range(-length, 0)}
+    actual = 1000 * 1.1 ** np.arange(3)
+    error = np.abs(forecast.forecast_totals(history, 3) - actual).sum()
+    assert error < 0.3 * (actual - history[-1]).sum()
+
+
+def test_a_steep_history_that_ended_long_ago_gives_a_finite_forecast():
+    history = {month - 5000: 2**month for month in range(12)}
+    assert all(map(math.isfinite, forecast.forecast_totals(history, 3)))
+
+
 def test_planted_anomalies_get_the_top_scores_and_the_right_reasons(warehouse_of):
     def usual(number):
         created = date(2024, 1 + number % 12, 1 + number % 19)

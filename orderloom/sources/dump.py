@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import labels_that_apply
+from orderloom.operators.joins import union_all
 from orderloom.schema import Table
 from orderloom.session import checkpointed, in_parallel
+from orderloom.sources import files
 from orderloom.sources.store import TableStore
 
 # RFC 4180 with a header: quotes are doubled; a backslash, space or NUL is an ordinary character.
-# Naming the line separator keeps carriage returns inside values as they are.
+# Naming the line separator keeps line breaks inside values as they are. When a file is read, its
+# header shows which one it has.
 DUMP_FORMAT = {
     "header": "true",
     "sep": ",",
@@ -27,6 +35,12 @@ DUMP_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 FULL_DATE = r"^[+-]?\d+-\d+-\d+$"
+MOST_HEADER_BYTES = 2**14
+HEADER_READERS = 16
+
+
+class WrongHeader(ValueError):
+    """A file does not name the table's columns in their order; nothing was published."""
 
 
 def quarantine_of(table: Table) -> Table:
@@ -48,22 +62,46 @@ def typed(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _record_separator(
+    spark: SparkSession, table: Table, dialect: Mapping[str, str], uri: str
+) -> str:
+    """The line break that ends a file's header, which must name the table's columns."""
+    start = files.read_start(spark, uri, MOST_HEADER_BYTES).decode(dialect["encoding"], "replace")
+    line, separator = re.match(r"\ufeff?([^\r\n]*)(\r\n|\r|\n|$)", start).groups()
+    (names,) = csv.reader([line], delimiter=dialect["sep"], quotechar=dialect["quote"])
+    if start and dialect["header"] == "true" and names != list(table.columns):
+        raise WrongHeader(f"{uri} has the columns {names}, not those of {table.name}")
+    return separator or dialect["lineSep"]
+
+
 def read_records(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
     """A dump's records as text, with ``faults`` naming whatever breaks the declared schema.
 
     An empty field is null, and ``""`` is empty text. A record with the wrong number of fields is
     also kept whole in ``raw_record``. Since values may span lines, each file is read by one task:
-    deliver a large table as many files. ``options`` override those of ``DUMP_FORMAT``.
+    deliver a large table as many files. Their records may end in LF or CRLF. ``options`` override
+    those of ``DUMP_FORMAT``.
     """
     fields = ", ".join(f"{name} string" for name in (*table.columns, "raw_record"))
-    records = spark.read.options(**(DUMP_FORMAT | options)).csv(
-        folder,
-        schema=fields,
-        multiLine=True,
-        columnNameOfCorruptRecord="raw_record",
-        # Spark's own null marker is empty text; one that cannot occur keeps the two apart.
-        nullValue=uuid.uuid4().hex,
-    )
+    dialect = DUMP_FORMAT | options
+
+    def read(paths: list[str], separator: str) -> DataFrame:
+        return spark.read.options(**dialect).csv(
+            paths,
+            schema=fields,
+            multiLine=True,
+            lineSep=separator,
+            columnNameOfCorruptRecord="raw_record",
+            # Spark's own null marker is empty text; one that cannot occur keeps the two apart.
+            nullValue=uuid.uuid4().hex,
+        )
+
+    uris, paths = read([folder], dialect["lineSep"]).inputFiles(), {dialect["lineSep"]: []}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        separators = pool.map(partial(_record_separator, spark, table, dialect), uris)
+    for uri, separator in zip(uris, separators):
+        paths.setdefault(separator, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    records = union_all(read(alike, separator) for separator, alike in paths.items())
     faults = {"field_count": F.isnotnull("raw_record")} | {
         name: F.isnotnull(name) & F.isnull(_parsed(name, data_type))
         for name, data_type in table.columns.items()

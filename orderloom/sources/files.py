@@ -54,6 +54,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first bytes of the file at ``uri``, unpacked if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole, or raise ``FileExistsError`` if it is there already."""
     file_system, location = _locate(spark, path)

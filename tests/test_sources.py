@@ -1,12 +1,15 @@
 """Unifying the feeds, and reading text dumps."""
 
+import gzip
 import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from orderloom.schema import STAGED_ORDERS, Table
 from orderloom.session import small_frame
-from orderloom.sources.dump import DUMP_FORMAT, ingest_dump, quarantine_of
+from orderloom.sources.dump import DUMP_FORMAT, WrongHeader, ingest_dump, quarantine_of
 from orderloom.sources.feeds import catalog_extract, read_extract, source_union, unify
 from tests.support import assert_same_rows, craftsman, customer, order, values, wide
 
@@ -75,3 +78,27 @@ def test_malformed_records_go_to_quarantine_as_they_were_written(store, tmp_path
         ("mug", "n/a", "price", None),
         ("vase", None, "field_count", lines[5]),
     ]
+
+
+def test_files_load_alike_whatever_ends_their_records(store, tmp_path):
+    table = Table("contacts", {"note": "string", "email": "string"})
+    lines = ["note,email", '"one\rtwo\r\nthree\n",a@example.org', ',"b\r"', "last,"]
+    folder = tmp_path / "night 1"
+    folder.mkdir()
+    (folder / "unix[1].csv").write_bytes("\n".join(lines).encode())
+    (folder / "dos 100%.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
+    (folder / "dos.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    (folder / "empty.csv").touch()
+    ingest_dump(store, str(folder), table)
+
+    rows = [("one\rtwo\r\nthree\n", "a@example.org"), (None, "b\r"), ("last", None)]
+    assert_same_rows(store.read(table).collect(), rows * 3)
+    assert store.read(quarantine_of(table)).isEmpty()
+
+
+@pytest.mark.parametrize("header", ["day,name,price", "name,day", "mug,2024-01-05,1"])
+def test_a_file_with_another_header_is_refused(store, tmp_path, header):
+    (tmp_path / "prices.csv").write_text(f"{header}\nmug,2024-01-05,1\n")
+    with pytest.raises(WrongHeader, match="prices.csv"):
+        ingest_dump(store, str(tmp_path / "prices.csv"), PRICES)
+    assert not store.has(PRICES)

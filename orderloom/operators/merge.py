@@ -17,7 +17,11 @@ from orderloom.schema import Entity
 
 
 class MergeConflict(ValueError):
-    """Several incoming rows want to overwrite the same stored row."""
+    """Several incoming rows want to overwrite each of so many ``stored_rows`` of a ``table``."""
+
+    def __init__(self, table: str, keys: int, stored_rows: int) -> None:
+        super().__init__(f"{keys} keys of {table} arrive more than once, for {stored_rows} rows")
+        self.table, self.stored_rows = table, stored_rows
 
 
 @dataclass(frozen=True)
@@ -109,10 +113,10 @@ def refuse_conflicts(target: DataFrame, incoming: DataFrame, entity: Entity) ->
     """Raise if a stored key arrives more than once, as a SQL ``MERGE`` would."""
     keyed = incoming.where(all_present(entity.key))
     repeated = keyed.groupBy(*entity.key).count().where(F.col("count") > 1)
-    stored = target.select(*entity.key).distinct()
-    conflicts = repeated.join(stored, list(entity.key), "semi").count()
-    if conflicts:
-        raise MergeConflict(f"{conflicts} keys of {entity.table.name} arrive more than once")
+    contested = target.groupBy(*entity.key).count().join(repeated, list(entity.key), "semi")
+    keys, stored_rows = contested.agg(F.count("*"), F.sum("count")).first()
+    if keys:
+        raise MergeConflict(entity.table.name, keys, stored_rows)
 
 
 def with_actions(

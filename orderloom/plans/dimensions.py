@@ -66,7 +66,10 @@ def write_dimension(
         incoming = checkpointed(rows.select(*dimension.details).distinct())
         merge.refuse_conflicts(target, incoming, dimension)
     else:
-        incoming = checkpointed(latest_versions(rows, dimension))
+        # Choosing winners sorts by long texts, so the rows are first hashed down to versions.
+        last_seen = F.max("order_created_date").alias("order_created_date")
+        versions = rows.groupBy(*dimension.details).agg(last_seen)
+        incoming = checkpointed(latest_versions(versions, dimension))
     last_id = store.last_id(dimension.table)
     merged = merge.upsert(target, incoming, dimension, run_time, last_id, options.only_changed)
     return store.write(dimension.table, merged)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import stamp
 from orderloom.operators.joins import union_all
-from orderloom.operators.merge import MergeOptions, with_actions
+from orderloom.operators.merge import MergeConflict, MergeOptions, with_actions
 from orderloom.plans.dimensions import write_dimension
 from orderloom.plans.orders import (
     competing_orders,
@@ -37,7 +37,7 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Entity,
 )
-from orderloom.session import in_parallel
+from orderloom.session import in_parallel, small_frame
 from orderloom.sources.feeds import Extract, read_extract, unify
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, working_copy
@@ -106,6 +106,27 @@ def load_balance(before: Warehouse, after: Warehouse, run_time: datetime) -> Dat
     return union_all(map(balance, (*DIMENSIONS, ORDER)))
 
 
+def strict_load(store: TableStore, extract: Extract, run_time: datetime) -> DataFrame:
+    """Load under plain merge rules, and return the stored orders with their dimension rows.
+
+    If a merge fails, the load stops there. The one row returned then names the ``failed_table`` and
+    its ``conflict_rows``: the stored rows that several incoming ones match.
+    """
+    failure = "failed_table string, conflict_rows bigint"
+    conflicts = []
+    try:
+        run_load(store, extract, run_time, MergeOptions(strict=True))
+    except MergeConflict as conflict:
+        conflicts.append((conflict.table, conflict.stored_rows))
+    orders = store.read(ORDER.table).where(F.lit(not conflicts))
+    for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT):
+        details = store.read(dimension.table).drop("load_dttm")
+        orders = orders.join(details, dimension.id_column, "left")
+    return small_frame(store.spark, conflicts, failure).unionByName(
+        orders.select(*UNIFIED_COLUMNS, "load_dttm"), allowMissingColumns=True
+    )
+
+
 def warehouse_load(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +163,17 @@ def warehouse_initial_load(
     return orders.select(*UNIFIED_COLUMNS, "load_dttm")
 
 
+def warehouse_load_strict(
+    spark: SparkSession, data_dir: str, run_time: datetime = defaults.LOAD_TIME
+) -> DataFrame:
+    """Show what plain merge rules make of an extract, in an empty warehouse and the given one."""
+    extract = read_extract(spark, data_dir)
+    targets = {"empty": TableStore.at(spark, None), "given": working_copy(spark, data_dir)}
+    loads = (partial(strict_load, store, extract, run_time) for store in targets.values())
+    outcomes = zip(targets, in_parallel(spark, *loads))
+    return union_all(rows.select(F.lit(name).alias("target"), "*") for name, rows in outcomes)
+
+
 def warehouse_load_changed_only(
     spark: SparkSession,
     data_dir: str,

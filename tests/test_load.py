@@ -81,6 +81,19 @@ def test_a_strict_load_gives_each_twin_its_copy_of_the_orders(store, extract_of)
     assert values(copies, "count") == [(2,), (2,)]
 
 
+def test_a_strict_load_doubles_orders_when_empty_and_names_the_table_that_fails(spark, tables):
+    rows = [wide(customer(address="a")), wide(order(2, "2024-01-11"), customer(address="b"))]
+    rows.append(rows[0] | {"order_id": 3})
+    folder = tables(src1_orders_wide=[*rows, rows[0]], d_customer=[customer(), customer(id=2)])
+    outcome = load.warehouse_load_strict(spark, folder)
+
+    shown = ("target", "failed_table", "conflict_rows", "customer_address", "order_created_date")
+    days = [date(2024, 1, 10), date(2024, 1, 10), date(2024, 1, 11)]
+    twins = [("empty", None, None, address, day) for address in "ab" for day in days]
+    assert values(outcome, *shown) == [*twins, ("given", "d_customer", 2, None, None)]
+    assert outcome.select("order_id").dropna().distinct().count() == 6
+
+
 def test_competing_states_have_a_winner_unless_the_merge_is_strict(spark, tables, extract_of):
     store = working_copy(spark, tables(f_order=[order(1)]))
     states = [("2024-01-12", "done"), ("2024-01-12", "returned"), (None, "cancelled")]

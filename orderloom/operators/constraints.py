@@ -74,10 +74,33 @@ def require(rows: DataFrame, column: str, condition: str, complaint: str) -> Dat
     return rows.withColumn(column, F.expr(f"if({condition}, {column}, {error})"))
 
 
-def require_unique_ids(rows: DataFrame, table: Table) -> int:
-    """Raise if an id occurs twice; otherwise return the greatest, 0 if there are no rows."""
-    copies = rows.groupBy(table.id_column).count()
-    greatest, repeated = copies.agg(F.max(table.id_column), F.count_if(F.col("count") > 1)).first()
+def require_unique_ids(
+    written: DataFrame, replaced: DataFrame, kept: DataFrame | None, table: Table, last_id: int
+) -> int:
+    """Raise if a ``written`` id occurs twice in the table; else return the greatest, or 0.
+
+    An id above ``last_id``, or that of a ``replaced`` row, cannot be among the ``kept`` rows. So
+    those are read only if there is an id that is neither.
+    """
+
+    def tally(others: DataFrame) -> DataFrame:
+        ids = written.select(table.id_column, F.lit(True).alias("written")).unionByName(
+            others.select(table.id_column), allowMissingColumns=True
+        )
+        counts = (F.count("written").alias("written"), F.count("*").alias("in_all"))
+        return ids.groupBy(table.id_column).agg(*counts).where("written > 0")
+
+    greatest, repeated, unexplained = (
+        tally(replaced)
+        .selectExpr(
+            f"max({table.id_column})",
+            "count_if(written > 1)",
+            f"count_if({table.id_column} <= {last_id} AND written = in_all)",
+        )
+        .first()
+    )
+    if unexplained and kept is not None:
+        repeated = tally(kept).where("in_all > 1").count()
     if repeated:
         raise ConstraintViolation(f"{repeated} ids of {table.name} occur more than once")
     return greatest or 0

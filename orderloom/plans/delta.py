@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import completion_days, created_month, period, stamp
-from orderloom.operators.joins import broadcast_if_few, broadcastable_ids, union_all
-from orderloom.schema import CRAFTSMAN, CUSTOMER, CUSTOMER_COLUMNS, DIMENSIONS, LOAD_LOG, PRODUCT
+from orderloom.operators.joins import broadcast_if_few
+from orderloom.schema import (
+    CRAFTSMAN,
+    CUSTOMER,
+    CUSTOMER_COLUMNS,
+    DIMENSIONS,
+    LOAD_LOG,
+    PRODUCT,
+    Entity,
+)
 from orderloom.session import checkpointed, small_frame
 from orderloom.sources.warehouse import Warehouse
 
@@ -56,33 +66,31 @@ def _changed_since(watermark: datetime) -> Column:
     return F.greatest("load_dttm", *DIMENSION_STAMPS.values()) > stamp(watermark)
 
 
-def _possibly_changed(warehouse: Warehouse, watermark: datetime) -> DataFrame:
-    """The orders without those that cannot be in the delta, where that is cheap to tell.
+def orders_referring_to(orders: DataFrame, changed: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The orders that refer to any of the ``changed`` dimension rows, each once.
 
-    The delta's condition spans four tables, so it cannot be pushed into a scan. If the dimensions
-    are too large to broadcast but their changed ids are not, those ids sift the fact first, and
-    only the delta goes through the three shuffles. Otherwise all orders are returned.
+    Only ids take part. They are counted, and sift the orders without a shuffle if they are few.
     """
-    is_new = F.col("load_dttm") > stamp(watermark)
-    stamps = union_all(warehouse.rows(dimension).select("load_dttm") for dimension in DIMENSIONS)
-    changed_ids, all_ids = stamps.agg(F.count_if(is_new), F.count("*")).first()
-    if not changed_ids <= broadcastable_ids(stamps.sparkSession) < all_ids:
-        return warehouse.orders
-
-    orders, touched = warehouse.orders, is_new
-    for dimension in DIMENSIONS:
-        flag = f"{dimension.name}_changed"
-        changed = warehouse.rows(dimension).where(is_new)
-        marks = changed.select(dimension.id_column, F.lit(True).alias(flag))
-        orders = orders.join(broadcast_if_few(marks, changed_ids), dimension.id_column, "left")
-        touched = touched | F.col(flag)
-    return orders.where(touched).select(warehouse.orders.columns)
+    ids = {dimension: rows.select(dimension.id_column) for dimension, rows in changed.items()}
+    count, marked = reduce(DataFrame.union, ids.values()).count(), orders
+    for dimension, rows in ids.items():
+        marks = rows.withColumn(f"{dimension.name}_changed", F.lit(True))
+        marked = marked.join(broadcast_if_few(marks, count), dimension.id_column, "left")
+    touched = F.coalesce(*(f"{dimension.name}_changed" for dimension in ids))
+    return marked.where(touched).select(orders.columns)
 
 
 def delta_orders(warehouse: Warehouse, watermark: datetime) -> DataFrame:
-    """The fully joined orders with any of their four stamps strictly after ``watermark``."""
-    candidates = warehouse.with_orders(_possibly_changed(warehouse, watermark))
-    return candidates.joined(CRAFTSMAN, CUSTOMER, PRODUCT).where(_changed_since(watermark))
+    """The fully joined orders with any of their four stamps strictly after ``watermark``.
+
+    That condition spans four tables, so it is taken apart: the newly stamped orders come straight
+    from the scan, and older ones by the changed ids. Only these meet the dimensions' wide rows.
+    """
+    is_new = F.col("load_dttm") > stamp(watermark)
+    changed = {dimension: warehouse.rows(dimension).where(is_new) for dimension in DIMENSIONS}
+    older = orders_referring_to(warehouse.orders.where(~is_new), changed)
+    orders = warehouse.orders.where(is_new).unionByName(older)
+    return warehouse.with_orders(orders).joined(CRAFTSMAN, CUSTOMER, PRODUCT)
 
 
 def measure_delta(orders: DataFrame, watermark: datetime, order_stamps: bool = False) -> Delta:

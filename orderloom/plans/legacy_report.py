@@ -49,7 +49,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import checkpointed, in_parallel
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import TableStore, partitions_of
 from orderloom.sources.warehouse import Warehouse
 
 LEGACY_REPORT = Table(
@@ -58,6 +58,7 @@ LEGACY_REPORT = Table(
     not_null=("id", *REPORT_KEY),
     id_column="id",
     primary_key=True,
+    partition_column="report_period",
 )
 LEGACY_LOG = replace(LOAD_LOG, name="legacy_load_log")
 
@@ -132,9 +133,15 @@ def refresh_legacy_report(store: TableStore, warehouse: Warehouse, run_time: dat
     )
     run = ReportRun(delta, delta.newest_stamp or run_time, store.last_id(report_table))
     longer_log = with_log_entry(log, run.logged_dttm, store.last_id(log_table))
+    periods = None
+    if started:
+        overwritten = report.join(delta.customers, "customer_id", "semi")
+        touched = union_all(part.select("report_period") for part in (overwritten, rows))
+        periods = partitions_of(touched, LEGACY_REPORT)
+    after = apply_legacy_rows(store.read(report_table, periods), rows, run.last_id_before)
     versions = in_parallel(
         store.spark,
-        lambda: store.write(LEGACY_REPORT, apply_legacy_rows(report, rows, run.last_id_before)),
+        lambda: store.write(LEGACY_REPORT, after, periods),
         lambda: store.write(LEGACY_LOG, longer_log),
     )
     store.publish(*versions)

@@ -12,6 +12,8 @@ from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse
 
 NEVER = datetime.min
+# The entry that names the store's version in which the report was last emptied.
+REPORT_RESET = "report_reset"
 
 
 class RunOutOfOrder(RuntimeError):

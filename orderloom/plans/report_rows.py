@@ -78,6 +78,12 @@ def favourite_craftsmen(sales: DataFrame) -> DataFrame:
     return favourites.withColumnRenamed("craftsman_id", "top_craftsman_id")
 
 
+def complete_rows(months: DataFrame, favourites: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give customer ``months`` their customer, favourite craftsman, money and ``violations``."""
+    buyers = favourites.join(customers, "customer_id")
+    return with_violations(with_money(months.join(buyers, "customer_id")), REPORT)
+
+
 def calculate(
     warehouse: Warehouse,
     customers: DataFrame | None = None,
@@ -107,11 +113,9 @@ def calculate(
         top_category(),
         F.max("sale_stamp").alias("sale_stamp"),
     )
-    buyers = favourite_craftsmen(sales).join(warehouse.customers, "customer_id")
-    rows = with_money(months.join(buyers, "customer_id")).select(
-        *REPORT_VALUES, F.greatest("sale_stamp", "load_dttm").alias("newest_stamp")
+    return complete_rows(months, favourite_craftsmen(sales), warehouse.customers).select(
+        *REPORT_VALUES, F.greatest("sale_stamp", "load_dttm").alias("newest_stamp"), "violations"
     )
-    return with_violations(rows, REPORT)
 
 
 def outline(warehouse: Warehouse) -> DataFrame:

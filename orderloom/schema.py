@@ -15,7 +15,7 @@ class Table:
         columns: Spark SQL type by column name, in order.
         not_null: Columns that may not hold a null.
         id_column: The generated id, if the table has one.
-        primary_key: Whether every write proves the id unique, at the cost of shuffling all ids.
+        primary_key: Whether every write proves the id unique, by shuffling the written ids.
         referrers: The tables that hold this one's ids, maybe still after their rows are gone.
         partition_column: The text column whose values name the table's folders.
         partition_sql: How to derive the partition column where it is not one of ``columns``.
@@ -190,6 +190,8 @@ REPORT_REJECTS = Table(
     REPORT_VALUES
     | UNLIMITED_MONEY
     | {"median_time_order_completed": "decimal(11,1)", "violations": "string"},
+    partition_column="rejected_period",
+    partition_sql=f"coalesce(report_period, '{UNKNOWN_PERIOD}')",
 )
 LOAD_LOG = Table(
     "load_log", {"id": "bigint"} | STAMP, ("id", "load_dttm"), id_column="id", primary_key=True

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,15 +126,21 @@ class TableStore:
                 rows = rows.unionByName(self._scan(table, folder).where(f"NOT {inside}"))
             elif remaining := sorted(set(folder.partitions) - set(partitions)):
                 older.append(replace(folder, partitions=remaining))
-        return self._checked_version(table, self._write_folder(table, rows), *older)
-
-    def append(self, table: Table, rows: DataFrame) -> TableVersion:
-        """Like ``write``, but the stored rows stay."""
+        written = self._write_folder(table, rows)
+        return self._checked_version(table, written, older, replaced=partitions if older else ())
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        gather: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> TableVersion:
+        """Like ``write``, but the stored rows stay. ``gather`` may shrink them when they move."""
         older = self._current(table).folders
         if len(older) >= MAX_APPENDED_FOLDERS:
-            return self.write(table, self.read(table).unionByName(conform(rows, table)))
+            return self.write(table, gather(self.read(table).unionByName(conform(rows, table))))
         written = self._write_folder(table, _storable(rows, table))
-        return self._checked_version(table, written, *older)
+        return self._checked_version(table, written, older)
 
     def publish(
         self, *versions: TableVersion, progress: Mapping[str, str | int] | None = None
@@ -171,6 +177,21 @@ class TableStore:
             for name, version in sorted(self._tables.items())
         }
 
+    def same_files(self, other: TableStore, table: Table) -> bool:
+        """Whether ``other``, another state of this store, reads the table from the same files."""
+        return self._current(table).folders == other._current(table).folders
+
+    def not_in(self, other: TableStore, table: Table) -> DataFrame:
+        """The table's rows in those files from which ``other``, another state, does not read it."""
+        theirs = {each.path: each.partitions or () for each in other._current(table).folders}
+        own = []
+        for folder in self._current(table).folders:
+            if folder.path not in theirs:
+                own.append(folder)
+            elif remaining := sorted(set(folder.partitions or ()).difference(theirs[folder.path])):
+                own.append(replace(folder, partitions=remaining))
+        return self.preview(table, TableVersion(table, own))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of unfinished runs, for a retention job to look at."""
         return [
@@ -208,15 +229,24 @@ class TableStore:
         values = [entry.split("=", 1)[1] for entry in entries if entry.startswith(f"{column}=")]
         return replace(folder, partitions=values)
 
-    def _checked_version(self, table: Table, written: Folder, *older: Folder) -> TableVersion:
+    def _checked_version(
+        self,
+        table: Table,
+        written: Folder,
+        older: Sequence[Folder] = (),
+        replaced: Collection[str] = (),
+    ) -> TableVersion:
         version = TableVersion(table, [written, *older])
         if table.id_column is None:
             return version
+        rows, last_id = self._scan(table, written), self.last_id(table)
         if table.primary_key:
-            greatest = require_unique_ids(self.preview(table, version), table)
+            gone = self.read(table, replaced) if replaced else rows.limit(0)
+            kept = self.preview(table, TableVersion(table, list(older))) if older else None
+            greatest = require_unique_ids(rows, gone, kept, table, last_id)
         else:
-            greatest = _greatest_id(self._scan(table, written), table)
-        return replace(version, last_id=max(greatest, self.last_id(table)))
+            greatest = _greatest_id(rows, table)
+        return replace(version, last_id=max(greatest, last_id))
 
 
 def empty(table: Table) -> TableVersion:

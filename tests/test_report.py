@@ -1,20 +1,23 @@
 """The report's figures, and the runs that keep it current."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from orderloom.defaults import WATERMARK
-from orderloom.operators.joins import ID_ROW_BYTES
 from orderloom.plans import report
 from orderloom.plans.delta import FIRST_WATERMARK, delta_orders, mart_delta, measure_delta
 from orderloom.plans.legacy_report import LEGACY_LOG, LEGACY_REPORT, drift, refresh_legacy_report
 from orderloom.plans.nightly import run_nightly
+from orderloom.plans.progress import RunOutOfOrder
 from orderloom.plans.report import backfill_report, rebuild_report, refresh_report
 from orderloom.quality.audit import restatements
 from orderloom.schema import LOAD_LOG, REPORT, REPORT_REJECTS, WAREHOUSE_TABLES
 from orderloom.sources.feeds import read_extract
+from orderloom.sources.warehouse import Warehouse
 from orderloom.specs import load_sql
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -28,6 +31,7 @@ from tests.support import (
     product,
     settings,
     values,
+    wide,
 )
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 1, day, 5) for day in (6, 7, 8))
@@ -118,13 +122,53 @@ def test_only_later_stamps_count_and_orders_advance_the_watermark_on_request(war
     assert measure_delta(changed, MONDAY, order_stamps=True).newest_stamp == later
 
 
-def test_changed_ids_sift_the_orders_where_the_dimensions_are_too_large(spark, awkward):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(40 * ID_ROW_BYTES)}):
+@pytest.mark.parametrize("threshold", ["-1", "10mb"])
+def test_changed_ids_sift_the_older_orders_at_every_size(spark, awkward, threshold):
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with settings(spark, changes):
         delta = mart_delta(spark, awkward, WATERMARK)
         assert "customer_changed" in plan_of(delta)
+        assert re.search(r"f_order.*PushedFilters: .*GreaterThan\(load_dttm", plan_of(delta))
         assert_matches_sql(delta, database(awkward), load_sql("mart_delta"))
 
 
+def test_one_new_order_of_a_regular_buyer_rewrites_one_month(store, warehouse_of):
+    orders = [order(month, f"2024-{month:02d}-10") for month in range(1, 13)] + [order(13, None)]
+    rebuild_report(store, warehouse_of(*orders), MONDAY)
+    before = store.locations()
+
+    warehouse = warehouse_of(*orders, order(20, "2024-05-20", stamp=TUESDAY))
+    refresh_report(store, warehouse, TUESDAY)
+    after = store.locations()
+    (written,) = set(after["report"]) - set(before["report"])
+    assert [path.name for path in Path(written).glob("*=*")] == ["report_period=2024-05"]
+    assert after["report_rejects"] == before["report_rejects"]
+
+    assert refresh_report(store, warehouse, WEDNESDAY).delta.orders == 1
+    assert store.locations()["report"] == after["report"]
+    refreshed = values(store.read(REPORT))
+    rebuild_report(store, warehouse, WEDNESDAY)
+    assert values(store.read(REPORT)) == refreshed
+
+
+def test_resubmitting_an_older_run_opens_no_way_for_a_late_load(store, extract_of):
+    first, second = extract_of(wide()), extract_of(wide(order(2, "2024-01-11")))
+    run_nightly(store, first, MONDAY)
+    refresh_report(store, Warehouse.of(store), TUESDAY + timedelta(hours=1))
+    version = store.version
+
+    assert run_nightly(store, first, MONDAY) is None
+    assert store.version == version and store.read(LOAD_LOG).count() == 2
+    rebuild_report(store, Warehouse.of(store), MONDAY)
+    with pytest.raises(RunOutOfOrder):
+        run_nightly(store, second, TUESDAY)
+    run_nightly(store, second, WEDNESDAY)
+    assert values(store.read(REPORT), "count_order") == [(2,)]
+
+
 def test_a_run_that_fails_at_the_log_leaves_no_trace(store, warehouse_of, monkeypatch):
     rebuild_report(store, warehouse_of(order(1)), MONDAY)
     warehouse = warehouse_of(order(1), order(2), d_customer=[customer(stamp=TUESDAY)])
@@ -230,3 +274,16 @@ def test_the_legacy_run_inflates_sums_and_overwrites_months(store, warehouse_of)
         (1, 2, 3, 16, 4, 240, 60, 2),
         (2, 1, 1, 1, 2, 10, 20, 0),
     ]
+
+
+def test_a_later_legacy_run_leaves_other_customers_months_in_their_files(store, warehouse_of):
+    customers = [customer(1), customer(2)]
+    known = [order(1, "2024-01-10"), order(2, "2024-02-10", customer=2)]
+    refresh_legacy_report(store, warehouse_of(*known, d_customer=customers), MONDAY)
+    february = store.read(LEGACY_REPORT, ["2024-02"]).inputFiles()
+
+    later = warehouse_of(*known, order(3, "2023-12-10", stamp=TUESDAY), d_customer=customers)
+    refresh_legacy_report(store, later, TUESDAY)
+    months = values(store.read(LEGACY_REPORT), "customer_id", "report_period")
+    assert months == [(1, "2023-12"), (2, "2024-02")]
+    assert store.read(LEGACY_REPORT, ["2024-02"]).inputFiles() == february

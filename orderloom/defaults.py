@@ -21,6 +21,8 @@ REPLAYED_RUN_TIMES = (
 EXTRACT_START = date(2024, 7, 1)
 # The day from which ages and recency are counted.
 AS_OF = date(2024, 11, 15)
+# Customers who were last active before this day have their details erased.
+ERASURE_CUTOFF = date(2023, 1, 1)
 
 # Models learn from what happened before these days and are judged on what came after.
 TRAINING_CUTOFF = date(2024, 7, 1)

@@ -1,9 +1,9 @@
-"""Combining DataFrames: unions, broadcasts of measured size, and joins on hot keys."""
+"""Combining DataFrames: unions, broadcasts of measured size, and lookups on hot keys."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,25 +63,3 @@ def measured_lookup(frame: DataFrame) -> DataFrame:
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     fits = size // ID_ROW_BYTES <= broadcastable_ids(table.sparkSession)
     return F.broadcast(table) if fits else lookup_table(table)
-
-
-def hot_keys(rows: DataFrame, key: Sequence[str], share: float = 0.01) -> list[int]:
-    """Hashes of the keys that hold about ``share`` of the rows or more; at most ``1 / share``."""
-    hashes = rows.select(F.xxhash64(*key).alias("key"))
-    return hashes.freqItems(["key"], share).first()[0]
-
-
-def salted_join(
-    rows: DataFrame, master: DataFrame, key: Sequence[str], hot: Sequence[int], salts: int
-) -> DataFrame:
-    """Inner join that spreads each of the ``hot`` keys over ``salts`` tasks.
-
-    This is for stateful streams, where Spark does not split skewed partitions by itself. Only the
-    master rows of hot keys are copied, and the result is the same whichever keys are named.
-    """
-    if not hot:
-        return rows.join(master, list(key))
-    ways = F.when(F.xxhash64(*key).isin(*hot), salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
-    copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")

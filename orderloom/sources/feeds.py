@@ -85,19 +85,24 @@ def master_rows(extract: Extract, link: Link, columns: Collection[str] = ()) ->
     return rows if wanted else lookup_table(rows)
 
 
-def feed_rows(extract: Extract, columns: Collection[str] = UNIFIED_COLUMNS) -> DataFrame:
-    """Every feed's orders inner-joined to its masters, with ``feed``; repeats are still in.
+def complete_feed(
+    extract: Extract, feed: Feed, columns: Collection[str] = UNIFIED_COLUMNS
+) -> DataFrame:
+    """One feed's orders inner-joined to its masters; repeats are still in.
 
     Naming only some of the unified ``columns`` keeps the others out of the masters' shuffles.
     """
+    rows = extract[feed.orders.name]
+    for link in feed.links:
+        rows = rows.join(master_rows(extract, link, columns), list(link.key))
+    return rows.select(*columns)
 
-    def complete(feed: Feed) -> DataFrame:
-        rows = extract[feed.orders.name]
-        for link in feed.links:
-            rows = rows.join(master_rows(extract, link, columns), list(link.key))
-        return rows.select(*columns, F.lit(feed.name).alias("feed"))
 
-    return union_all(map(complete, FEEDS))
+def feed_rows(extract: Extract, columns: Collection[str] = UNIFIED_COLUMNS) -> DataFrame:
+    """The completed rows of all feeds, each with the name of its ``feed``."""
+    return union_all(
+        complete_feed(extract, feed, columns).withColumn("feed", F.lit(feed.name)) for feed in FEEDS
+    )
 
 
 def unify(extract: Extract) -> DataFrame:

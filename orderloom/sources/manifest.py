@@ -54,6 +54,11 @@ def _path(root: str, version: int) -> str:
     return f"{root}/_manifests/{version:012d}.json"
 
 
+def manifest_pattern(root: str) -> str:
+    """The glob that matches every publication of a store."""
+    return f"{root}/_manifests/*.json"
+
+
 def _table(entry: dict) -> Table:
     referrers = tuple(map(_table, entry["referrers"]))
     return Table(**entry | {"not_null": tuple(entry["not_null"]), "referrers": referrers})
@@ -66,7 +71,7 @@ def _table_version(entry: dict) -> TableVersion:
 
 def read_manifest(spark: SparkSession, root: str, version: int | None = None) -> Manifest:
     """A store's latest manifest, or that of ``version``; an empty one if nothing was published."""
-    pattern = f"{root}/_manifests/*.json"
+    pattern = manifest_pattern(root)
     path = files.last_match(spark, pattern) if version is None else _path(root, version)
     if path is None:
         return Manifest()

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import hot_keys, salted_join, union_all
 from orderloom.schema import EXT_CUSTOMERS, EXT_ORDERS, UNIFIED_COLUMNS, Table
-from orderloom.session import in_parallel
-from orderloom.sources.feeds import FEEDS, Feed, master_rows, read_extract
-from orderloom.sources.store import TableStore
+from orderloom.sources import files
+from orderloom.sources.feeds import FEEDS, Feed, complete_feed, read_extract
+from orderloom.sources.store import TableStore, plain_path
 from orderloom.streaming.repeats import first_occurrences, thinned
-from orderloom.streaming.runner import Pace, read_stream, start_appending
+from orderloom.streaming.runner import Pace, read_stream, start_appending, start_batches
 
+JOINED_STREAM = Table("joined_stream", UNIFIED_COLUMNS)
 UNIFIED_STREAM = Table("unified_stream", UNIFIED_COLUMNS)
 EXTERNAL_STREAM = Table("external_stream", UNIFIED_COLUMNS)
 
@@ -23,23 +21,31 @@ EXTERNAL_STREAM = Table("external_stream", UNIFIED_COLUMNS)
 SALTS = 256
 
 
-def start_source_union(store: TableStore, folder: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each distinct unified row of the four feeds to ``unified_stream``, once.
+def start_feed_joins(store: TableStore, folder: str, pace: Pace = Pace()) -> list[StreamingQuery]:
+    """Join each feed's arriving orders to its static masters, and add them to ``joined_stream``.
 
-    The master tables are static. Ids that are hot in the orders so far are salted in the joins.
+    These streams have no state, so each batch is an ordinary job: Spark splits whichever key is hot
+    in it, and copies of a row shrink before the shuffle. A batch that is repeated after a restart
+    only adds repeats, which the union drops.
     """
-    extract = read_extract(store.spark, folder)
+    extract, landing = read_extract(store.spark, folder), plain_path(store.root, JOINED_STREAM)
+    files.create_folder(store.spark, landing)
+
+    def start(feed: Feed) -> StreamingQuery:
+        def join(batch: DataFrame, _: int) -> None:
+            rows = complete_feed({**extract, feed.orders.name: batch}, feed).distinct()
+            rows.write.mode("append").parquet(f"{landing}/{feed.name}")
+
+        orders = read_stream(store.spark, folder, feed.orders, pace)
+        return start_batches(orders, store, f"{feed.name}_join", join, pace)
+
+    return [start(feed) for feed in FEEDS]
 
-    def complete(feed: Feed) -> DataFrame:
-        rows = thinned(read_stream(store.spark, folder, feed.orders, pace))
-        for link in feed.links:
-            hot = hot_keys(extract[feed.orders.name], link.key)
-            master = master_rows(extract, link, UNIFIED_COLUMNS)
-            rows = salted_join(rows, master, link.key, hot, SALTS)
-        return rows.select(*UNIFIED_COLUMNS)
 
-    feeds = in_parallel(store.spark, *(partial(complete, feed) for feed in FEEDS))
-    return start_appending(first_occurrences(union_all(feeds)), store, UNIFIED_STREAM, pace)
+def start_source_union(store: TableStore, pace: Pace = Pace()) -> StreamingQuery:
+    """Append each distinct row that the feeds' joins deliver to ``unified_stream``, once."""
+    joined = read_stream(store.spark, store.root, JOINED_STREAM, pace, recursiveFileLookup="true")
+    return start_appending(first_occurrences(joined), store, UNIFIED_STREAM, pace)
 
 
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -67,7 +73,9 @@ def stream_source_union(
 ) -> DataFrame:
     """Stream the four feeds of a folder to their end, and return the distinct unified rows."""
     store = TableStore.at(spark, store_dir)
-    start_source_union(store, data_dir).awaitTermination()
+    for stream in start_feed_joins(store, data_dir):
+        stream.awaitTermination()
+    start_source_union(store).awaitTermination()
     return store.read(UNIFIED_STREAM)
 
 

@@ -26,6 +26,6 @@ def thinned(rows: DataFrame) -> DataFrame:
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a ``thinned`` stream once. The state holds its digest, not its text."""
+    """Each row once, from a stream with few copies per batch. The state holds only digests."""
     marked = rows.withColumn("_digest", fingerprint(rows.columns))
     return marked.dropDuplicates(["_digest"]).drop("_digest")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,8 +14,10 @@ from orderloom.schema import Table
 from orderloom.session import is_local
 from orderloom.sources import files
 from orderloom.sources.manifest import TableVersion
-from orderloom.sources.store import MissingTable, TableStore, plain_path
+from orderloom.sources.store import MissingTable, TableStore, empty, plain_path
 
+# A file is never too old to be read.
+ANY_AGE = "36500d"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,19 +42,25 @@ class Pace:
     batch_bytes: int = 64 * 1024**3
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace = Pace()) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, table: Table, pace: Pace = Pace(), **options: str
+) -> DataFrame:
     """The Parquet files that arrive at ``<folder>/<name>.parquet``, under the declared schema."""
     if not files.exists(spark, plain_path(folder, table)):
         raise MissingTable(f"{plain_path(folder, table)} must exist before it can be streamed")
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", pace.batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge=ANY_AGE)
     # A stream wants a folder or a pattern; as a pattern, the path may also be a single file.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table.name}.parquet}}")
+    return reader.options(**options).schema(table.ddl).parquet(f"{folder}/{{{table.name}.parquet}}")
+
+
+def _checkpoint(store: TableStore, job: str) -> str:
+    return f"{store.root}/_streams/{job}"
 
 
 def _start(writer: DataStreamWriter, store: TableStore, job: str, pace: Pace) -> StreamingQuery:
     """Start with the state settings that the session leaves open, and leave it as it was."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_streams/{job}")
+    writer = writer.trigger(**trigger).option("checkpointLocation", _checkpoint(store, job))
     conf, settings = store.spark.conf, dict(STATE_SETTINGS)
     if is_local(store.spark):
         # Every partition opens its own state stores, and 200 of them are too many for one machine.
@@ -72,27 +81,57 @@ def start_appending(rows: DataFrame, store: TableStore, table: Table, pace: Pace
     return _start(writer.option("path", plain_path(store.root, table)), store, table.name, pace)
 
 
+def start_batches(
+    rows: DataFrame,
+    store: TableStore,
+    job: str,
+    handle: Callable[[DataFrame, int], None],
+    pace: Pace,
+) -> StreamingQuery:
+    """Hand each numbered batch of new or updated rows to ``handle``, at least once."""
+    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), store, job, pace)
+
+
+def version_seen(store: TableStore, job: str) -> int:
+    """The version of the store that ``job`` had in view when it last published; 0 if never."""
+    return store.progress.get(f"{job}_seen", 0)
+
+
+def seeing(store: TableStore, job: str) -> dict[str, int]:
+    """The progress which notes that ``job`` has this version of the store in view."""
+    return {f"{job}_seen": store.version}
+
+
 def start_publishing(
     rows: DataFrame,
     store: TableStore,
     job: str,
     write: Callable[[TableStore, DataFrame], Iterable[TableVersion]],
     pace: Pace,
+    sums: Sequence[Table] = (),
 ) -> StreamingQuery:
     """For each batch of new or updated rows, publish the tables that ``write`` makes of it.
 
-    The batch's number is published with the tables, so a batch that Spark repeats after a restart
-    is not applied twice. It is still read to its end, which brings the stream's state up to date.
+    The stream's id and the batch's number are published with the tables, so a batch that Spark
+    repeats after a restart is not applied twice. It is still read to its end, which brings the
+    stream's state up to date. A stream with a new checkpoint reads all its input again, so the
+    tables in which it keeps ``sums`` are emptied first.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
         current = store.reopened()
-        if number > current.progress.get(job, -1):
-            current.publish(*write(current, batch), progress={job: number})
+        metadata = files.read_text(store.spark, f"{_checkpoint(store, job)}/metadata")
+        stream = json.loads(metadata)["id"]
+        is_new = current.progress.get(f"{job}_stream", stream) != stream
+        if is_new and sums:
+            current.publish(*map(empty, sums))
+        if is_new or number > current.progress.get(job, -1):
+            progress = {job: number, f"{job}_stream": stream, **seeing(current, job)}
+            current.publish(*write(current, batch), progress=progress)
         else:
             batch.write.format("noop").mode("overwrite").save()
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(publish), store, job, pace)
+    return start_batches(rows, store, job, publish, pace)
 
 
 @contextmanager

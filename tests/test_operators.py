@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderloom.operators import graphs
 from orderloom.operators.graphs import bipartite_rank, connected_components
 from orderloom.operators.ids import issue_ids
-from orderloom.operators.joins import broadcast_if_few, hot_keys, salted_join
+from orderloom.operators.joins import broadcast_if_few, measured_lookup
+from orderloom.operators.pairs import pairs_in_blocks
 from orderloom.operators.ranking import most_frequent, running_totals, top_per_group
 from orderloom.session import small_frame
 from tests.support import assert_same_rows, plan_of, settings, values
@@ -64,13 +65,19 @@ def test_only_ids_that_fit_are_broadcast(spark, threshold, count, broadcast):
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 
-def test_salting_finds_the_hot_key_and_changes_no_result(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id"))
-    rows = spark.range(3000).withColumn("key", key)
-    master = small_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, v string")
-    hot = hot_keys(rows, ["key"])
-    assert rows.where("key = 0").select(F.xxhash64("key")).first()[0] in hot and len(hot) <= 100
-    assert values(salted_join(rows, master, ["key"], hot, 16)) == values(rows.join(master, "key"))
+@pytest.mark.parametrize(("length", "broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, length, broadcast):
+    table = spark.range(10_000).groupBy((F.col("id") % 5).alias("id")).agg(F.lit("x" * length))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        joined = spark.range(10_000).join(measured_lookup(table), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
+def test_tiles_lose_no_pair_of_a_block(spark):
+    blocks = {0: range(30), 1: [28, 29, 40], 2: [50]}
+    rows = [(block, item) for block, items in blocks.items() for item in items]
+    pairs = pairs_in_blocks(small_frame(spark, rows, "block int, item int"), "item", tile_size=4)
+    assert values(pairs) == sorted({p for items in blocks.values() for p in combinations(items, 2)})
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -1,21 +1,36 @@
 """Streams end where the batch jobs do, whatever the batching, the order of arrival or restarts."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 
 from orderloom.catalog import queries
-from orderloom.schema import CUSTOMER, ORDER, PRODUCT, SRC1_ORDERS
+from orderloom.plans.report import reset_report
+from orderloom.schema import CUSTOMER, ORDER, PRODUCT, REPORT, SRC1_ORDERS, WAREHOUSE_TABLES
 from orderloom.sources.feeds import FEEDS
 from orderloom.sources.store import MissingTable, TableStore
-from orderloom.sources.warehouse import read_entity
+from orderloom.sources.warehouse import read_entity, working_copy
 from orderloom.specs import load_sql
+from orderloom.streaming import feeds
+from orderloom.streaming.follow import affected_customers, start_following
 from orderloom.streaming.repeats import thinned
 from orderloom.streaming.reports import DAILY_REVENUE, start_daily_revenue
 from orderloom.streaming.runner import STATE_SETTINGS, Pace, read_stream
 from tests.awkward import awkward_tables
-from tests.support import TABLES, assert_matches_sql, database, last_given_id, values, write_file
+from tests.support import (
+    TABLES,
+    assert_matches_sql,
+    customer,
+    database,
+    last_given_id,
+    order,
+    plan_of,
+    product,
+    values,
+    write_file,
+)
 
 QUERIES = queries()
 
@@ -36,10 +51,12 @@ def deliveries(folder, streamed, parts):
 
 def forget_last_commit(store):
     """Leave the stream as a crash does that comes after a batch's output but before its commit."""
-    (commits,) = Path(store.root).glob("_streams/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    streams = list(Path(store.root).glob("_streams/*/commits"))
+    assert streams
+    for commits in streams:
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def results_after_each_part(store, folder, name, streamed):
@@ -83,6 +100,68 @@ def test_a_streamed_upsert_picks_winners_over_all_batches(store, tmp_path, entit
     assert_matches_sql(result, given, load_sql(name), last_given_id(given, entity))
 
 
+def test_the_streamed_report_survives_a_reset_and_a_lost_checkpoint(spark, store, awkward):
+    def stream_and_check():
+        report = QUERIES["stream_mart_refresh"](spark, awkward, store.root)
+        assert_matches_sql(report, database(awkward), load_sql("mart_full_build"))
+
+    stream_and_check()
+    reset_report(store.reopened())
+    stream_and_check()
+    shutil.rmtree(Path(store.root, "_streams"))
+    stream_and_check()
+
+
+def test_the_feeds_are_joined_where_spark_can_split_hot_keys(spark, store, awkward, monkeypatch):
+    batches, complete_feed = [], feeds.complete_feed
+
+    def watched(*arguments):
+        rows = complete_feed(*arguments)
+        batches.append(plan_of(rows.distinct()))
+        return rows
+
+    monkeypatch.setattr(feeds, "complete_feed", watched)
+    for stream in feeds.start_feed_joins(store, awkward):
+        stream.awaitTermination()
+    assert len(batches) == len(FEEDS)
+    assert all(plan.startswith("AdaptiveSparkPlan") and "Arrow" not in plan for plan in batches)
+
+
+def test_the_report_follows_a_load_through_restarts_and_a_reset(spark, store, awkward, inner_plans):
+    result = QUERIES["stream_mart_follow_load"](spark, awkward, store_dir=store.root)
+    store, full_build = store.reopened(), load_sql("mart_full_build")
+    loaded = database(**{table.name: store.read(table) for table in WAREHOUSE_TABLES})
+    assert_matches_sql(result.drop("action"), loaded, full_build)
+    before = {(row[0], row[-1]): row for row in database(awkward).sql(full_build).fetchall()}
+    for *row, action in result.collect():
+        earlier = before.get((row[0], row[-1]))
+        assert action == {None: "inserted", tuple(row): "unchanged"}.get(earlier, "changed")
+
+    forget_last_commit(store)
+    start_following(store).awaitTermination()
+    assert store.reopened().version == store.version
+    reset_report(store)
+    start_following(store).awaitTermination()
+    assert_matches_sql(store.reopened().read(REPORT), loaded, full_build)
+
+
+def test_only_the_customers_whom_a_difference_concerns_are_followed(spark, tables):
+    orders = [order(n, f"2024-0{1 + n // 4}-10", customer=n, product=1 + n // 5) for n in range(6)]
+    dimensions = {"d_customer": map(customer, range(6)), "d_product": [product(1), product(2)]}
+    store = working_copy(spark, tables(f_order=orders, **dimensions))
+    store.publish(store.write(ORDER.table, store.read(ORDER.table)))
+    before = store.reopened()
+
+    january = store.read(ORDER.table, ["2024-01"]).where("order_id != 1")
+    store.publish(
+        store.write(ORDER.table, january, ["2024-01"]),
+        store.write(PRODUCT.table, store.read(PRODUCT.table).replace("product 2", "lamp")),
+        store.write(CUSTOMER.table, store.read(CUSTOMER.table).replace("3 Kiln Lane", None)),
+    )
+    assert values(affected_customers(before, store)) == [(1,), (3,), (5,)]
+    assert values(before.not_in(store, ORDER.table), "order_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, store, tmp_path):
     list(deliveries(tmp_path, {"f_order"}, parts=3))
     pace = Pace(batch_bytes=1)
@@ -91,7 +170,7 @@ def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, store, tmp_
     start_daily_revenue(store, orders, products, pace).awaitTermination()
 
     store = store.reopened()
-    assert store.progress == {"daily_revenue": 2}
+    assert store.progress["daily_revenue"] == 2
     totals = store.read(DAILY_REVENUE)
     assert_matches_sql(totals, database(tmp_path), load_sql("stream_daily_revenue"))
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import queries
 from orderloom.operators.constraints import ConstraintViolation
 from orderloom.operators.merge import MergeConflict, MergeOptions
+from orderloom.plans.delta import current_watermark
+from orderloom.plans.erasure import erase_inactive_customers, obsolete_folders
 from orderloom.plans.legacy_report import refresh_legacy_report
 from orderloom.plans.load import run_load
 from orderloom.plans.nightly import run_nightly
@@ -31,13 +34,26 @@ from orderloom.session import build_session
 from orderloom.sources.feeds import read_extract
 from orderloom.sources.manifest import ConcurrentPublish
 from orderloom.sources.store import MissingTable, TableStore
+from orderloom.streaming.follow import start_following
+from orderloom.streaming.runner import Pace
 
 QUERIES = queries()
 # Failures whose message says all there is to say.
 REFUSALS = (ConcurrentPublish, ConstraintViolation, MergeConflict, MissingTable, RunOutOfOrder)
 
+# The dates that queries take, by parameter: how each is read, and what it means.
+QUERY_DATES = {
+    "run_time": (datetime.fromisoformat, "the stamp of the rows that the query writes"),
+    "watermark": (datetime.fromisoformat, "changes count after this; by default the log's entry"),
+    "as_of": (date.fromisoformat, "the day from which ages and recency are counted"),
+    "cutoff": (date.fromisoformat, "a model learns from what happened before this day"),
+    "since": (date.fromisoformat, "the first creation date that the extract covers in full"),
+}
+
 ARGUMENTS = {
     "store": {"help": "the folder that holds the warehouse and the report"},
+    "new_store": {"help": "a new folder, which takes the place of the store"},
+    "inactive_before": {"type": date.fromisoformat, "help": "erase who was last active before"},
     "extract": {"help": "the folder that holds the eight source tables"},
     "folder": {"help": "a store, or a folder of <table>.parquet files"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name from the 'list' command"},
@@ -52,6 +68,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail if a stored key arrives more than once"},
     "--only-changed": {"action": "store_true", "help": "restamp only the rows that really change"},
     "--order-stamps": {"action": "store_true", "help": "let orders' stamps advance the watermark"},
+    "--interval": {"help": "keep running and look for changes so often, such as '1 minute'"},
     "--output": {"help": "a new folder for the result as Parquet, instead of showing a few rows"},
 }
 
@@ -66,6 +83,10 @@ def _store(options: Options) -> TableStore:
     return TableStore(_spark(options), options.store)
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _print_run(run: ReportRun | None) -> None:
     if run is None:
         print("this run was already made")
@@ -137,6 +158,19 @@ def repair(options: Options) -> None:
     purge_unmatchable(store)
 
 
+def follow(options: Options) -> None:
+    """Bring the report up to date with whatever was published to the warehouse, as a stream."""
+    start_following(_store(options), Pace(options.interval)).awaitTermination()
+
+
+def erase(options: Options) -> None:
+    """Move to a new store without inactive customers' details, and name the folders to destroy."""
+    store = _store(options)
+    target = TableStore(store.spark, options.new_store)
+    erase_inactive_customers(store, target, options.inactive_before, options.run_time)
+    print("\n".join(obsolete_folders(store)))
+
+
 def status(options: Options) -> None:
     """Print a store's last runs, its current folders and those no longer in use, as JSON."""
     store = _store(options)
@@ -163,7 +197,15 @@ def list_queries(_: Options) -> None:
 
 def query(options: Options) -> None:
     """Run a check, report or model over a folder of tables, which it leaves as they are."""
-    _deliver(QUERIES[options.name](_spark(options), options.folder), options)
+    job, given = QUERIES[options.name], vars(options)
+    dates = {name: given[name] for name in QUERY_DATES if given[name] is not None}
+    parameters = inspect.signature(job).parameters
+    if unused := sorted(dates.keys() - parameters.keys()):
+        raise SystemExit(f"orderloom: {options.name} takes no {' or '.join(map(_flag, unused))}")
+    store = TableStore(_spark(options), options.folder)
+    if "watermark" in parameters.keys() - dates.keys() and store.has(LOAD_LOG):
+        dates["watermark"] = current_watermark(store.read(LOAD_LOG))
+    _deliver(job(store.spark, options.folder, **dates), options)
 
 
 COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
@@ -176,6 +218,8 @@ COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
     "reset": (reset, ["store"]),
     "legacy": (legacy, ["store", "--run-time"]),
     "repair": (repair, ["store", "--run-time"]),
+    "follow": (follow, ["store", "--interval"]),
+    "erase": (erase, ["store", "new_store", "inactive_before", "--run-time"]),
     "status": (status, ["store"]),
     "read": (read, ["store", "table", "--output"]),
     "list": (list_queries, []),
@@ -200,6 +244,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
+    for parameter, (parse, meaning) in QUERY_DATES.items():
+        commands.choices["query"].add_argument(_flag(parameter), type=parse, help=meaning)
     return parser
 
 

@@ -58,6 +58,25 @@ def test_a_listed_query_can_be_written_out(run, spark, tables, tmp_path):
     assert values(spark.read.parquet(output), "orders") == [(1,)]
 
 
+def test_a_query_takes_its_watermark_from_the_command_line_or_else_the_log(run, store, tables):
+    run("adopt", store.root, tables(f_order=[order(4711)]))
+    assert "4711" not in run("query", "mart_delta", store.root)
+    assert "4711" in run("query", "mart_delta", store.root, "--watermark", "2023-12-31")
+    run("reset", store.root)
+    assert "4711" in run("query", "mart_delta", store.root)
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        main(["query", "mart_delta", store.root, "--as-of", "2024-01-01"])
+
+
+def test_a_followed_store_can_be_erased_into_a_new_one(run, store, tables, tmp_path):
+    run("adopt", store.root, tables(f_order=[order(1)]))
+    run("follow", store.root)
+    new = str(tmp_path / "new")
+    obsolete = run("erase", store.root, new, "2024-06-01", "--run-time", "2025-01-01")
+    assert f"{store.root}/report/" in obsolete and "f_order" not in obsolete
+    assert "erased-1" in run("read", new, "report")
+
+
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert main(["query", "late_order_changes", str(tmp_path)]) == 1
     assert "holds no table f_order" in capsys.readouterr().err

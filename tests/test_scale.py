@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from orderloom.analytics.craftsmen import network_rank
 from orderloom.analytics.customers import favourites
 from orderloom.analytics.fulfilment import overdue
-from orderloom.defaults import AS_OF, WATERMARK
-from orderloom.plans.delta import delta_orders
+from orderloom.catalog import queries
+from orderloom.defaults import AS_OF, LOAD_TIME
+from orderloom.operators.merge import upsert
+from orderloom.plans import report_rows
+from orderloom.plans.delta import FIRST_WATERMARK, delta_orders, orders_referring_to
+from orderloom.plans.orders import furthest_states, with_warehouse_ids
 from orderloom.plans.report_rows import outline
-from orderloom.schema import DIMENSIONS, PRODUCT
+from orderloom.schema import DIMENSIONS, ORDER, PRODUCT
+from orderloom.session import checkpointed
+from orderloom.sources.feeds import feed_rows, read_extract
 from orderloom.sources.warehouse import Warehouse
-from tests.support import plan_of, settings
+from tests.support import assert_plan_scales, plan_of, settings
 
 # Spark's own defaults, with the sizes scaled down to those of the sample.
 NO_BROADCASTS = {
@@ -43,7 +49,80 @@ def split_joins(frame):
 
 
 def test_the_delta_splits_the_hot_id_in_all_three_joins(lopsided):
-    assert split_joins(delta_orders(lopsided, WATERMARK).groupBy("customer_id").count()) == 3
+    everything = delta_orders(lopsided, FIRST_WATERMARK)
+    assert split_joins(everything.groupBy("customer_id").count()) == 3
+
+
+def test_sifting_by_changed_ids_splits_the_hot_id_in_all_three_joins(lopsided):
+    changed = {dimension: lopsided.rows(dimension) for dimension in DIMENSIONS}
+    assert split_joins(orders_referring_to(lopsided.orders, changed)) == 3
+
+
+def test_the_report_splits_hot_ids_before_its_checkpoint(lopsided, monkeypatch):
+    splits = []
+
+    def measured(sales):
+        splits.append(split_joins(sales))
+        return checkpointed(sales)
+
+    monkeypatch.setattr(report_rows, "checkpointed", measured)
+    assert_plan_scales(report_rows.calculate(lopsided))
+    assert splits == [2]
+
+
+def test_a_feed_splits_the_join_to_a_hot_master_row(spark, sample, lopsided):
+    extract = read_extract(spark, sample)
+    hot = extract["ext_customers"].first().customer_id
+    buyer = F.when(F.col("order_id") % 3 == 0, hot).otherwise(F.col("order_id"))
+    orders = lopsided.orders.withColumn("customer_id", buyer)
+    columns = ("order_id", "order_created_date", "order_status", "product_id", "customer_name")
+    assert split_joins(feed_rows({**extract, "ext_orders": orders}, columns)) >= 1
+
+
+def test_resolving_ids_splits_all_three_hot_natural_keys(lopsided):
+    rows = checkpointed(lopsided.joined(*DIMENSIONS).repartition(8))
+    resolved = with_warehouse_ids(rows, lopsided).select(*ORDER.details)
+    assert split_joins(resolved) == 3
+
+
+def test_an_upsert_splits_a_key_that_the_target_holds_many_times(lopsided):
+    example = lopsided.orders.where("order_created_date IS NOT NULL").first()
+    is_copy = F.col("order_id") % 3 == 0
+    target = lopsided.orders.withColumns(
+        {name: F.when(is_copy, example[name]).otherwise(F.col(name)) for name in ORDER.key}
+    )
+    incoming = checkpointed(furthest_states(target, ORDER.key))
+    merged = upsert(target, incoming, ORDER, LOAD_TIME, last_id=10**9)
+    assert split_joins(merged) >= 1
+    assert_plan_scales(merged)
+
+
+def test_a_cross_join_inside_a_job_fails_the_plan_check(spark, awkward, inner_plans, monkeypatch):
+    favourites_of = report_rows.favourite_craftsmen
+
+    def planted(sales):
+        return favourites_of(sales).crossJoin(spark.range(1).toDF("extra"))
+
+    monkeypatch.setattr(report_rows, "favourite_craftsmen", planted)
+    with pytest.raises(AssertionError):
+        queries()["mart_full_build"](spark, awkward)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_anomaly_scores",
+        "completion_time_model",
+        "overdue_open_orders",
+        "completion_time_percentiles",
+        "craftsman_recommendations",
+    ],
+)
+def test_no_join_shuffles_on_a_handful_of_keys(spark, awkward, inner_plans, name):
+    plans = "\n".join([plan_of(queries()[name](spark, awkward)), *inner_plans])
+    few_keys = r"Join \[[^\]]*\b(product_type|category|price_band|season|shelf)#"
+    assert re.search(f"BroadcastHash{few_keys}", plans)
+    assert not re.search(f"(SortMerge|ShuffledHash){few_keys}", plans)
 
 
 @pytest.mark.parametrize("job", [outline, favourites])
@@ -51,9 +130,10 @@ def test_orders_are_aggregated_before_they_meet_the_customers(lopsided, job):
     assert split_joins(job(lopsided)) == 2
 
 
-def test_scans_read_only_what_is_needed(spark, sample):
+def test_scans_read_only_what_is_needed(spark, sample, inner_plans):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(overdue(Warehouse.read(spark, sample).joined(PRODUCT), AS_OF))
+        result = overdue(Warehouse.read(spark, sample).joined(PRODUCT), AS_OF)
+        plan = "\n".join([plan_of(result), *inner_plans])
     assert "product_description" not in plan
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(order_status,done\)", plan)
 

@@ -26,7 +26,7 @@ ISSUING = {
 
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_job_matches_its_sql(spark, folder, name):
+def test_job_matches_its_sql(spark, folder, name, inner_plans):
     result, connection, open_ids = QUERIES[name](spark, folder), database(folder), {}
     if name in ISSUING:
         ids = [row[0] for row in result.select(ISSUING[name].id_column).collect()]

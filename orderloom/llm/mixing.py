@@ -183,7 +183,8 @@ def plan_mix(documents: DataFrame, weight: Column, options: MixOptions = MixOpti
     position = F.row_number().over(Window.partitionBy("shard").orderBy(lot, "source_no", "at"))
     schedule = (
         takings.withColumn("block", F.expr(f"at div {options.block_words:d}"))
-        .join(blocks, ["source_no", "block"])
+        # Spark takes the blocks to be as few as the sources, and must not broadcast them.
+        .join(blocks.hint("merge"), ["source_no", "block"])
         .select(*rows.columns, "block", "shard", position.alias("position"))
     )
     return Mix(rows, sources, schedule)

@@ -22,7 +22,7 @@ from orderloom.schema import (
     REPORT_VALUES,
     UNLIMITED_MONEY,
 )
-from orderloom.session import checkpointed, spread
+from orderloom.session import spread, written_out
 from orderloom.sources.warehouse import Warehouse
 
 ACCEPTED = "violations = ''"
@@ -105,7 +105,7 @@ def calculate(
         orders = orders.join(customers, "customer_id", "semi")
     sale_stamp = F.greatest(CRAFTSMAN.stamp_column, PRODUCT.stamp_column).alias("sale_stamp")
     joined = warehouse.with_orders(orders).joined(CRAFTSMAN, PRODUCT)
-    sales = checkpointed(joined.select(*SALE_COLUMNS, sale_stamp))
+    sales = written_out(joined.select(*SALE_COLUMNS, sale_stamp))
 
     months = customer_months(
         sales if periods is None else sales.where(period("order_created_date").isin(*periods)),

@@ -71,6 +71,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_out(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: smaller, and each reader takes only its columns."""
+    spark = frame.sparkSession
+    folder = new_work_folder(spark, "rows")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that a shuffle of ``frame`` makes, before Spark merges any."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,12 @@ from orderloom.catalog import queries
 from orderloom.defaults import AS_OF, LOAD_TIME
 from orderloom.operators.merge import upsert
 from orderloom.plans import report_rows
-from orderloom.plans.delta import FIRST_WATERMARK, delta_orders, orders_referring_to
+from orderloom.plans.delta import (
+    DIMENSION_STAMPS,
+    FIRST_WATERMARK,
+    delta_orders,
+    orders_referring_to,
+)
 from orderloom.plans.orders import furthest_states, with_warehouse_ids
 from orderloom.plans.report_rows import outline
 from orderloom.schema import DIMENSIONS, ORDER, PRODUCT
@@ -50,7 +55,8 @@ def split_joins(frame):
 
 def test_the_delta_splits_the_hot_id_in_all_three_joins(lopsided):
     everything = delta_orders(lopsided, FIRST_WATERMARK)
-    assert split_joins(everything.groupBy("customer_id").count()) == 3
+    newest = F.max(F.greatest("load_dttm", *DIMENSION_STAMPS.values()))
+    assert split_joins(everything.groupBy("customer_id").agg(newest)) == 3
 
 
 def test_sifting_by_changed_ids_splits_the_hot_id_in_all_three_joins(lopsided):
@@ -58,14 +64,14 @@ def test_sifting_by_changed_ids_splits_the_hot_id_in_all_three_joins(lopsided):
     assert split_joins(orders_referring_to(lopsided.orders, changed)) == 3
 
 
-def test_the_report_splits_hot_ids_before_its_checkpoint(lopsided, monkeypatch):
+def test_the_report_splits_hot_ids_while_it_joins_the_sales(lopsided, monkeypatch):
     splits = []
 
     def measured(sales):
         splits.append(split_joins(sales))
         return checkpointed(sales)
 
-    monkeypatch.setattr(report_rows, "checkpointed", measured)
+    monkeypatch.setattr(report_rows, "written_out", measured)
     assert_plan_scales(report_rows.calculate(lopsided))
     assert splits == [2]
 

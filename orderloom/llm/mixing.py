@@ -56,11 +56,13 @@ class Mix:
         rows: Each input row's ``key``, ``size``, ``source_no`` and ``offset`` in its source.
         sources: Each source's ``source_no``, ``source_size`` and ``target``, in words.
         schedule: For each time that a row is taken, its ``shard`` and ``position`` there.
+        shards: The number of shards.
     """
 
     rows: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    shards: int
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -187,7 +189,7 @@ def plan_mix(documents: DataFrame, weight: Column, options: MixOptions = MixOpti
         .join(blocks.hint("merge"), ["source_no", "block"])
         .select(*rows.columns, "block", "shard", position.alias("position"))
     )
-    return Mix(rows, sources, schedule)
+    return Mix(rows, sources, schedule, shards)
 
 
 def mix_report(mix: Mix) -> DataFrame:
@@ -205,11 +207,13 @@ def mix_report(mix: Mix) -> DataFrame:
 def mix_documents(
     documents: DataFrame, weight: Column, options: MixOptions = MixOptions()
 ) -> DataFrame:
-    """The mix itself: whole rows, repeated as often as they are taken, shard by shard in order."""
-    schedule = plan_mix(documents, weight, options).schedule.select("key", "shard", "position")
+    """The mix itself: whole rows, as often as they are taken, with one partition per shard."""
+    mix = plan_mix(documents, weight, options)
+    schedule = mix.schedule.select("key", "shard", "position")
     rows = documents.select(_row_key().alias("key"), F.struct("*").alias("row"))
     mixed = top_per_group(rows, ["key"], ["key"], 1).join(schedule, "key")
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    shards = mixed.repartitionById(mix.shards, F.col("shard"))
+    return shards.sortWithinPartitions("position").select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,8 @@ def test_the_mix_is_its_plan_carried_out_whatever_the_partitions(documents_of):
     mix = plan_mix(documents.repartition(5), weight, options)
     taken = dict(mix_report(mix).groupBy("source").sum("taken").collect())
     assert taken == {"hot": 1430, "small": 60, None: 30, "unwanted": 0}
-    shards = defaultdict(list)
-    for shard, _, doc_id in values(mix.schedule, "shard", "position", "key.doc_id"):
-        shards[shard].append(doc_id)
-    ids = [row.doc_id for row in mix_documents(documents, weight, options).collect()]
-    assert len(ids) == 152 and len(shards) == 4
-    assert all(str(order)[1:-1] in str(ids) for order in shards.values())
+    schedule = values(mix.schedule, "shard", "position", "key.doc_id")
+    planned = [(shard, doc_id) for shard, _, doc_id in schedule]
+    mixed = mix_documents(documents, weight, options).select(F.spark_partition_id(), "doc_id")
+    assert list(map(tuple, mixed.collect())) == planned
+    assert len(planned) == 152 and {shard for shard, _ in planned} == set(range(4))

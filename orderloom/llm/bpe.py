@@ -29,6 +29,8 @@ from orderloom.llm.vocabulary import Vocabulary
 
 ROOT = -1
 REMEMBERED_PAIRS = 2**18
+# Ids and decoded text together are three times as large as the text that they come from.
+SLICE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No token is added or cut off, and a special token that stands in the text gets its own id. A
     null or empty text has no ids. Repeated rows stay repeated; no documents give no rows.
     """
-    ids = map_texts("text", lambda texts: _encode(texts, vocabulary), "array<int>")
+    ids = map_texts("text", lambda texts: _encode(texts, vocabulary), "array<int>", SLICE_BYTES)
     return documents.select("doc_id", ids.alias("ids"))
 
 
@@ -172,7 +174,8 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             [packed, _decode(ids, vocabulary)], ["packed_ids", "decoded"]
         )
 
-    result = map_texts("text", both_ways, "struct<packed_ids: binary, decoded: string>")
+    result_type = "struct<packed_ids: binary, decoded: string>"
+    result = map_texts("text", both_ways, result_type, SLICE_BYTES)
     return documents.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 

@@ -63,18 +63,15 @@ def folder(request):
 @pytest.fixture
 def inner_plans(monkeypatch):
     """Checks and lists the plan of everything that a job checkpoints or stores on its way."""
-    plans, checkpoint, write_folder = [], DataFrame.checkpoint, TableStore._write_folder
+    plans, checkpoint, writer = [], DataFrame.checkpoint, DataFrame.write.fget
 
     def checked(frame):
         plans.append(plan := plan_of(frame))
         assert_plan_scales(plan)
         return frame
 
-    def write_checked(store, table, rows):
-        return write_folder(store, table, checked(rows))
-
     monkeypatch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(checked(frame)))
-    monkeypatch.setattr(TableStore, "_write_folder", write_checked)
+    monkeypatch.setattr(DataFrame, "write", property(lambda frame: writer(checked(frame))))
     return plans
 
 

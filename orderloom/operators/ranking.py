@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.session import checkpointed, small_frame
+from orderloom.session import checkpointed
 
 
 def most_frequent(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
@@ -43,18 +44,15 @@ def running_totals(
     ranges = checkpointed(
         measured.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    subtotals = ranges.groupBy("_range").agg(
-        *(F.sum(name).alias(f"_before_{name}") for name in measures)
-    )
-    totals = dict.fromkeys(measures, 0)
-    starts = []
-    for number, *sums in sorted(subtotals.collect()):
-        starts.append((number, *totals.values()))
-        totals = {name: totals[name] + value for name, value in zip(measures, sums)}
-    offsets = small_frame(rows.sparkSession, starts, subtotals.schema.toDDL())
+    sums = ranges.groupBy("_range").agg(*(F.sum(name).alias(name) for name in measures))
+    subtotals = {row["_range"]: row for row in sums.collect()}
+    numbers = range(max(subtotals, default=0) + 1)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranges.join(F.broadcast(offsets), "_range").withColumns(
-        {name: F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in measures}
-    )
-    return summed.drop(*offsets.columns), totals
+    running, totals = {}, {}
+    for name in measures:
+        amounts = (subtotals[number][name] if number in subtotals else 0 for number in numbers)
+        *starts, totals[name] = accumulate(amounts, initial=0)
+        start = F.lit(starts)[F.col("_range")].cast(sums.schema[name].dataType)
+        running[name] = start + F.sum(name).over(so_far)
+    return ranges.withColumns(running).drop("_range"), totals

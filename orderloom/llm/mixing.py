@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from orderloom.llm.expressions import words
 from orderloom.llm.splitting_tree import deal_blocks
 from orderloom.llm.tables import read_documents
-from orderloom.operators.ranking import top_per_group
+from orderloom.operators.joins import measured_lookup
+from orderloom.operators.ranking import running_totals, top_per_group
 from orderloom.session import checkpointed
 
 WEIGHT_PATTERN = (5, 2, 1)
-# The table of sources is ranked in one task and broadcast, so its length is checked first.
-MOST_SOURCES = 50_000
+# Weights are added as decimals, so that their sums do not depend on the partitions.
+WEIGHT_TYPE = "decimal(27,12)"
 # A source's stream is laid out in so many stretches side by side, however large the source is.
 LANES = 1024
 
@@ -86,32 +87,29 @@ def source_targets(sizes: DataFrame, weight: Column, options: MixOptions) -> Dat
 
     What a full source cannot give is shared among the others by weight, again and again. That ends
     at one level of words per weight: the highest that is reached by calling the first sources full,
-    in the order in which they fill up. A source whose weight is not positive gives nothing.
+    in the order in which they fill up. A source whose weight is not positive gives nothing. The
+    sources are ranked side by side in ranges, so there may be any number of them.
     """
-    sources = checkpointed(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    if sources.count() > MOST_SOURCES:
-        raise ValueError(f"A mix can weigh {MOST_SOURCES} sources; put them into groups first")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    counted, _ = running_totals(sources, [F.asc_nulls_last("source")], place=F.lit(1))
+    weighed = counted.withColumn("source_no", F.col("place") - 1).withColumn(
+        "weight", F.greatest(weight, F.lit(0)).cast(WEIGHT_TYPE)
+    )
     room = F.col("source_size").cast("double") * options.most_epochs
-    filling = Window.orderBy(F.try_divide(room, "weight").asc_nulls_last(), "source_no")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    volume = F.sum("source_size").over(everything) * options.volume
-    from_full = F.sum(room).over(filling) - room
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return (
-        sources.withColumn(
-            "source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        )
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", F.try_divide(volume - from_full, open_weight))
-        .withColumn("target", F.least(room, level * F.col("weight")))
-        .select("source", "source_no", "source_size", "target")
+    last_to_fill = [F.try_divide(room, "weight").desc_nulls_first(), "source_no"]
+    filling, totals = running_totals(
+        weighed, last_to_fill, open_size=F.col("source_size"), open_weight=F.col("weight")
     )
+    volume = float(totals["open_size"] * options.volume)
+    from_full = (totals["open_size"] - F.col("open_size")) * options.most_epochs
+    level = filling.agg(F.max(F.try_divide(volume - from_full, "open_weight"))).first()[0] or 0.0
+    target = F.least(room, level * F.col("weight"))
+    return filling.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def _lay_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Give each row its ``offset``: the words that come before it in one epoch of its source."""
-    numbers = F.broadcast(sources.select(F.col("source").alias("name"), "source_no"))
+    numbers = sources.select(F.col("source").alias("name"), "source_no")
     rows = (
         sizes.join(numbers, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("lot", F.xxhash64(F.lit(seed), "key"))
@@ -133,29 +131,33 @@ def _takings(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """One row for each time that a row is taken, with the word ``at`` which its stream has it.
 
     After the full epochs come the documents that still fit under the target. Then one more, the
-    nearest in size to what is still missing, closes the gap if that narrows it.
+    nearest in size to what is still missing, closes the gap if that narrows it. Each pass joins the
+    rows to a single table of sources, which lets Spark split a hot source where it cannot broadcast.
     """
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    rest = F.col("target") - epochs * F.col("source_size")
-    plans = sources.select("source_no", "source_size", epochs.alias("epochs"), rest.alias("rest"))
-    planned = rows.where(F.col("size") > 0).join(F.broadcast(plans), "source_no")
+    worded = rows.where(F.col("size") > 0)
     fits = F.col("offset") + F.col("size") <= F.col("rest")
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    rest = F.greatest(F.col("target") - epochs * F.col("source_size"), F.lit(0.0))
+    # In each source with words, exactly one document straddles the end of what is wanted.
+    plans = checkpointed(
+        worded.join(sources.withColumns({"epochs": epochs, "rest": rest}), "source_no")
+        .where(~fits & (F.col("offset") <= F.col("rest")))
+        .select("source_no", "source_size", "epochs", "rest", F.col("offset").alias("filled"))
+    )
 
-    straddles = ~fits & (F.col("offset") <= F.col("rest"))
-    filled = planned.where(straddles).select("source_no", F.col("offset").alias("filled"))
     gap = F.col("rest") - F.col("filled")
-    nearest = F.struct(F.abs(F.col("size") - gap).alias("miss"), "offset", "filled")
+    nearest = F.struct(F.abs(F.col("size") - gap).alias("miss"), "offset")
     closers = (
-        planned.join(F.broadcast(filled), "source_no")
+        worded.join(measured_lookup(plans), "source_no")
         .where(~fits & (F.col("size") < 2 * gap))
         .groupBy("source_no")
-        .agg(F.min(nearest).alias("closer"))
+        .agg(F.min(nearest)["offset"].alias("closer"))
     )
-    closes = F.col("offset").eqNullSafe(F.col("closer.offset"))
+    closes = F.col("offset").eqNullSafe(F.col("closer"))
     is_full = F.col("epoch") < F.col("epochs")
-    place = F.when(closes & ~is_full, F.col("closer.filled")).otherwise(F.col("offset"))
+    place = F.when(closes & ~is_full, F.col("filled")).otherwise(F.col("offset"))
     return (
-        planned.join(F.broadcast(closers), "source_no", "left")
+        worded.join(measured_lookup(plans.join(closers, "source_no", "left")), "source_no")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "epochs")))
         .where(is_full | fits | closes)
         .select(*rows.columns, (F.col("epoch") * F.col("source_size") + place).alias("at"))
@@ -171,13 +173,13 @@ def plan_mix(documents: DataFrame, weight: Column, options: MixOptions = MixOpti
     """
     size = F.size(words("text")).cast("bigint")
     sizes = checkpointed(documents.select(_row_key().alias("key"), "source", size.alias("size")))
-    sources = checkpointed(source_targets(sizes, weight, options))
+    sources = measured_lookup(source_targets(sizes, weight, options))
     rows = checkpointed(_lay_out(sizes, sources, options.seed))
     takings = checkpointed(_takings(rows, sources))
 
     length = F.max(F.col("at") + F.col("size"))
     quotas = takings.groupBy("source_no").agg(F.ceil(length / options.block_words).alias("blocks"))
-    volume = sources.agg(F.sum("target")).first()[0] or 0
+    volume = takings.agg(F.sum("size")).first()[0] or 0
     shards = max(options.least_shards, math.ceil(volume / options.shard_words))
     blocks = deal_blocks(quotas, shards, options.seed)
 
@@ -198,7 +200,7 @@ def mix_report(mix: Mix) -> DataFrame:
     taken = mix.schedule.groupBy(row).agg(F.sum("size").alias("taken"))
     return (
         mix.rows.join(taken, row, "left")
-        .join(F.broadcast(mix.sources), "source_no")
+        .join(mix.sources, "source_no")
         .withColumn("taken", F.coalesce("taken", F.lit(0)))
         .select("key.doc_id", "size", "source_size", "target", "taken", "source")
     )

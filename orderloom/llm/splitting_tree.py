@@ -1,8 +1,9 @@
 """Dealing each source's blocks out to shards as a fair shuffle would, without listing the blocks.
 
-The root of a binary tree holds every source's quota. A node gives its left half of the shards their
+The root of a binary tree holds the sources' quotas. A node gives its left half of the shards their
 exact share of blocks, and draws how many come from each source from the multivariate hypergeometric
-distribution. All chance comes from hashes of the node, so a repeated task draws the same.
+distribution. All chance comes from hashes of the node, so a repeated task draws the same. Every
+``SOURCES_PER_TREE`` sources have a tree of their own, so no node grows with the number of sources.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.expressions import bind, uniform
+from orderloom.operators.ranking import running_totals
 from orderloom.session import shuffle_partitions
 
+SOURCES_PER_TREE = 256
 LEVELS_PER_SHUFFLE = 6
 # A prime above any quota, so that stepping by it visits each of a source's blocks once.
 STRIDE = 2**61 - 1
@@ -47,23 +50,37 @@ def hypergeometric(total: Column, marked: Column, draws: Column, lot: Column) ->
 
 
 def _share(source: Column, first: Column, blocks: Column) -> Column:
-    """A range of one source's draws."""
-    return F.struct(source.alias("source_no"), first.alias("first"), blocks.alias("blocks"))
+    """A range of the draws of one ``source``, which is a struct of its number and its quota."""
+    return F.struct(source.alias("source"), first.alias("first"), blocks.alias("blocks"))
 
 
-def _split(seed: int) -> tuple[Column, Column]:
+def _blocks_due(shard: Column, shards: Column, all_shards: int) -> Column:
+    """How many of a tree's blocks are due to so many ``shards`` from ``shard`` on.
+
+    The places of all blocks are counted off to the shards in turn, and the tree fills those from
+    its ``start`` to its ``end``. So the trees' remainders do not pile up in the same shards.
+    """
+
+    def due_before(place: str) -> Column:
+        of_last_turn = F.least(F.greatest(F.col(place) % all_shards - shard, F.lit(0)), shards)
+        return F.expr(f"`{place}` div {all_shards:d}") * shards + of_last_turn
+
+    return due_before("end") - due_before("start")
+
+
+def _split(all_shards: int, seed: int) -> tuple[Column, Column]:
     """What a node's left half has ``drawn`` of each source, and the children that follow from it.
 
     A node of one shard is its own only child.
     """
     left_shards = F.shiftright("shards", 1)
-    left_total = F.expr("total * shiftright(shards, 1) div shards")
+    left_total = _blocks_due(F.col("shard"), left_shards, all_shards)
 
     def urn(total: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
 
     def draw(rest: Column, share: Column) -> Column:
-        lot = F.xxhash64(F.lit(seed), "shard", "shards", share["source_no"])
+        lot = F.xxhash64(F.lit(seed), "shard", "shards", share["source"])
         return bind(
             hypergeometric(rest["total"], share["blocks"], rest["draws"], lot),
             lambda k: urn(
@@ -77,13 +94,13 @@ def _split(seed: int) -> tuple[Column, Column]:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     left = child(
-        F.col("shard"), left_shards, left_total, lambda s, k: _share(s["source_no"], s["first"], k)
+        F.col("shard"), left_shards, left_total, lambda s, k: _share(s["source"], s["first"], k)
     )
     right = child(
         F.col("shard") + left_shards,
         F.col("shards") - left_shards,
         F.col("total") - left_total,
-        lambda s, k: _share(s["source_no"], s["first"] + k, s["blocks"] - k),
+        lambda s, k: _share(s["source"], s["first"] + k, s["blocks"] - k),
     )
     full_urn = urn(F.col("total"), left_total, F.array().cast("array<bigint>"))
     drawn = F.aggregate("shares", full_urn, draw)["drawn"]
@@ -95,26 +112,29 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of every ``block`` of every source, from ``source_no`` and its ``blocks``.
 
     Shards differ by at most one block. Each gets a range of every source's draws, and a permutation
-    turns draws into blocks, so no block is dealt twice. A node holds one entry per source.
+    turns draws into blocks, so no block is dealt twice.
     """
-    whole = _share(F.col("source_no"), F.lit(0).cast("bigint"), F.col("blocks"))
-    nodes = quotas.where(F.col("blocks") > 0).agg(
-        F.lit(0).alias("shard"),
-        F.lit(shards).alias("shards"),
-        F.sum("blocks").alias("total"),
-        F.sort_array(F.collect_list(whole)).alias("shares"),
+    source = F.struct("source_no", F.col("blocks").alias("quota"))
+    whole = _share(source, F.lit(0).cast("bigint"), F.col("blocks"))
+    roots = (
+        quotas.where(F.col("blocks") > 0)
+        .groupBy(F.expr(f"source_no div {SOURCES_PER_TREE}").alias("tree"))
+        .agg(F.sum("blocks").alias("total"), F.sort_array(F.collect_list(whole)).alias("shares"))
+    )
+    roots, _ = running_totals(roots, ["tree"], end=F.col("total"))
+    nodes = roots.withColumns(
+        {"start": F.col("end") - F.col("total"), "shard": F.lit(0), "shards": F.lit(shards)}
     )
-    drawn, children = _split(seed)
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("drawn", drawn).select(children)
+    drawn, children = _split(shards, seed)
+    for level in range((shards - 1).bit_length()):
         if level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(shuffle_partitions(nodes), "shard")
+            nodes = nodes.repartition(shuffle_partitions(nodes), "start", "shard")
+        nodes = nodes.withColumn("drawn", drawn).select("start", "end", children)
 
     each_draw = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
     draws = nodes.select("shard", F.inline("shares")).select(
-        "shard", "source_no", each_draw.alias("draw")
+        "shard", "source.*", each_draw.alias("draw")
     )
     stepped = F.col("draw").cast("decimal(18,0)") * STRIDE + F.hash(F.lit(seed), "source_no")
-    block = F.pmod(stepped, F.col("blocks")).cast("bigint").alias("block")
-    sizes = F.broadcast(quotas.select("source_no", "blocks"))
-    return draws.join(sizes, "source_no").select("source_no", block, "shard")
+    block = F.pmod(stepped, F.col("quota")).cast("bigint").alias("block")
+    return draws.select("source_no", block, "shard")

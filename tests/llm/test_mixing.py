@@ -15,11 +15,12 @@ from orderloom.llm.mixing import (
     mix_report,
     named_weights,
     plan_mix,
+    repeating_weights,
 )
-from orderloom.llm.splitting_tree import deal_blocks, hypergeometric
+from orderloom.llm.splitting_tree import SOURCES_PER_TREE, deal_blocks, hypergeometric
 from orderloom.session import small_frame
 from tests.llm.corpus import rows_of
-from tests.support import assert_same_rows, plan_of, values
+from tests.support import assert_same_rows, plan_of, settings, values
 
 
 def reshared_targets(sizes):
@@ -27,8 +28,8 @@ def reshared_targets(sizes):
     weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate(ordered)}
     full = {}
     while True:
-        rest = Fraction(sum(sizes.values()) - sum(full.values()))
-        targets = {name: rest * weight / sum(weights.values()) for name, weight in weights.items()}
+        rest, open_weight = sum(sizes.values()) - sum(full.values()), sum(weights.values())
+        targets = {name: Fraction(rest * weight, open_weight) for name, weight in weights.items()}
         above = [name for name, target in targets.items() if target > 3 * sizes[name]]
         if not above:
             return full | targets
@@ -60,6 +61,31 @@ def test_every_source_comes_near_its_target(spark, corpus):
     assert "Python" not in plan_of(report)
 
 
+def test_many_sources_beside_a_hot_one_are_mixed_without_a_broadcast(spark, inner_plans):
+    documents = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', 1 + int(id % 7)) AS text",
+        "if(id % 3 = 0, 'hot', 'site ' || id) AS source",
+    )
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **unmerged}):
+        report = mix_report(plan_mix(documents, repeating_weights()))
+        sources = report.groupBy("source", "source_size", "target").sum("taken").collect()
+        assert not any("BroadcastExchange" in plan for plan in [*inner_plans, plan_of(report)])
+    targets = reshared_targets({source: size for source, size, *_ in sources})
+    assert len(sources) == len(targets) == 60_001
+    for source, _, target, taken in sources:
+        assert math.isclose(target, targets[source]) and abs(taken - target) <= 7 / 2
+
+
+def test_the_trees_of_many_sources_fill_the_shards_evenly_together(spark):
+    quotas = [(source, 1 + source % 3) for source in range(5 * SOURCES_PER_TREE + 3)]
+    dealt = values(deal_blocks(small_frame(spark, quotas, "source_no int, blocks bigint"), 70, 1))
+    assert [row[:2] for row in dealt] == [(s, block) for s, n in quotas for block in range(n)]
+    sizes = np.bincount([shard for *_, shard in dealt])
+    assert len(sizes) == 70 and np.ptp(sizes) == 1
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     total, marked, draws = (F.lit(number).cast("bigint") for number in (30, 24, 10))
     drawn = spark.range(20_000).select(hypergeometric(total, marked, draws, F.col("id")).alias("k"))

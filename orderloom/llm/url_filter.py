@@ -46,6 +46,14 @@ RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+# Words by which the hosts of adult, gambling, drug, advertising and piracy sites name their trade.
+SPAM_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "payday", "spam"),
+    *("keygen", "warez"),
+)
 
 
 @dataclass(frozen=True)
@@ -83,6 +91,18 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return ruled.select(*urls.columns, "outcome.*")
 
 
+def label_by_host_words(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Labels for a crawl that has none: block each ``url`` whose host has one of ``spam_words``.
+
+    Only whole words count, and all other URLs are allowed, a null one too. The trees never see the
+    words, so they learn what such addresses look like and where they cluster.
+    """
+    listed = F.lit(list(spam_words)).cast("array<string>")
+    is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), listed)
+    verdict = F.when(is_spam, BLOCK).otherwise(ALLOW)
+    return _with_parts(pages.select("url")).select("url", verdict.alias("verdict"))
+
+
 def entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits."""
 
@@ -178,6 +198,9 @@ def filter_urls(
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL, with a model that has learned from the URLs that the rules decide."""
+    """Judge every page's URL, with a model that has learned from the hosts that name a spam trade.
+
+    The rules are no labels: one that bans a path says nothing against the rest of its site.
+    """
     pages = read_pages(spark, data_dir)
-    return filter_urls(pages, train_url_model(apply_rules(pages)))
+    return filter_urls(pages, train_url_model(label_by_host_words(pages)))

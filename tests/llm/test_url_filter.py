@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.boosting import BoostingOptions, binned, probability, train_trees
-from orderloom.llm.url_filter import entropy, filter_urls, page_url_verdicts, train_url_model
+from orderloom.llm.tables import read_pages
+from orderloom.llm.url_filter import (
+    entropy,
+    filter_urls,
+    label_by_host_words,
+    page_url_verdicts,
+    train_url_model,
+)
 from orderloom.session import small_frame
 from orderloom.specs import load_sql
 from tests.llm.corpus import corpus_database
@@ -24,6 +31,31 @@ def test_rules_match_their_sql_and_the_model_decides_the_rest(spark, corpus):
     assert "Python" not in plan_of(judged) and "html" not in plan_of(judged)
 
 
+def test_only_whole_words_of_the_host_label_a_url_as_spam(spark):
+    # Made-up addresses.
+    expected = {
+        "http://Big-CASINO24.test/": "block",
+        "http://ads.news.test": "block",
+        "http://roads.test/": "allow",
+        "http://news.test/casino?ads": "allow",
+        "casino.test": "allow",
+        None: "allow",
+    }
+    pages = small_frame(spark, [(url,) for url in expected], "url string")
+    assert dict(label_by_host_words(pages).collect()) == expected
+    assert set(dict(label_by_host_words(pages, []).collect()).values()) == {"allow"}
+
+
+def test_held_out_spam_is_blocked_and_ordinary_pages_are_not(spark, sample):
+    pages = read_pages(spark, sample)
+    labels = dict(label_by_host_words(pages).collect())
+    model = train_url_model(label_by_host_words(pages.where("page_id % 3 > 0")))
+    judged = filter_urls(pages.where("page_id % 3 = 0"), model, rules=[]).join(pages, "page_id")
+    verdicts = judged.select("url", "verdict").collect()
+    for label in ("allow", "block"):
+        assert np.mean([found == label for url, found in verdicts if labels[url] == label]) >= 0.95
+
+
 def test_unseen_urls_are_told_apart_by_their_form_and_by_their_suffix(spark):
     chance = random.Random(7)
 

@@ -30,8 +30,9 @@ FOLDED = bytes(b if b >= 0x80 or chr(b).isalpha() else GAP for b in range(256))
 
 SAMPLE_DOCUMENTS = 256
 SAMPLE_BYTES = 2**16
-# The automata travel with the tasks, and take at most 36 bytes for each byte of sample.
-MOST_MODEL_BYTES = 2**30
+# The automata travel with the tasks, so their total size is bounded.
+MODEL_BYTES = 2**28
+MODEL_BYTES_PER_SAMPLE_BYTE = 36
 # The difference in cost at which one language counts as e times as likely as another.
 BITS_PER_LOG_ODDS = 16.0
 
@@ -60,20 +61,24 @@ def letter_stream(texts: pa.Array) -> np.ndarray:
 
 
 def learn_languages(
-    labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
+    labelled: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_bytes: int = SAMPLE_BYTES,
+    model_bytes: int = MODEL_BYTES,
 ) -> list[Language]:
     """An automaton for each non-null ``lang`` that has a ``text`` with a letter.
 
     Per language, a hash draws at most ``sample_documents`` texts, of which ``sample_bytes`` are
-    learned. Very long texts come last, so that no single one stands for its language.
+    learned. Copies count once and very long texts come last, so that no single text stands for its
+    language. Where the automata might exceed ``model_bytes``, all languages learn equally less.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
         F.col("lang").cast("string"), "text", uniform("doc_id", "text").alias("lot")
     )
     rate = F.greatest(sample_documents / F.count("*"), F.min("lot")).alias("rate")
     rates = measured_lookup(usable.groupBy("lang").agg(rate))
-    if rates.count() * sample_bytes * 36 > MOST_MODEL_BYTES:
-        raise ValueError("The automata of so many languages need a smaller sample_bytes")
+    affordable = model_bytes // (MODEL_BYTES_PER_SAMPLE_BYTE * max(rates.count(), 1))
+    sample_bytes = max(min(sample_bytes, affordable), 1)
     drawn = usable.join(rates, "lang").where(F.col("lot") <= F.col("rate"))
     sample = top_per_group(drawn, ["lang"], ["lot"], sample_documents).select(
         "lang",
@@ -84,7 +89,7 @@ def learn_languages(
 
     def learn(group: pa.Table) -> pa.Table:
         texts = group.sort_by([("long", "ascending"), ("lot", "ascending")])["text"]
-        stream = letter_stream(texts.combine_chunks().cast(pa.string()))[:sample_bytes]
+        stream = letter_stream(texts.unique().cast(pa.string()))[:sample_bytes]
         edges = suffix_automaton(np.maximum(stream, GAP).tobytes()).tobytes()
         return pa.table({"lang": group["lang"][:1], "edges": [edges], "size": [len(stream)]})
 

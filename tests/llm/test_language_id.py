@@ -70,6 +70,22 @@ def test_whole_texts_count_and_sample_sizes_do_not(documents_of):
     assert [row[0] for row in found.collect()] == ["de", "en", "de"]
 
 
+def test_copies_of_one_text_do_not_crowd_out_its_language(documents_of):
+    varied = [(n, prose(n, 10)) for n in range(10)]
+    once, often = (
+        learn_languages(documents_of([*varied, *[(99, prose("copied", 10))] * copies]))[0]
+        for copies in (1, 200)
+    )
+    assert np.array_equal(once.edges, often.edges)
+
+
+def test_many_languages_share_the_size_of_the_model(documents_of):
+    documents = documents_of((n, prose(n, 300), f"dialect {n}") for n in range(500))
+    languages = learn_languages(documents, model_bytes=2**22)
+    assert len(languages) == 500
+    assert 2**20 < sum(language.edges.nbytes for language in languages) <= 2**22
+
+
 def test_ambiguous_and_unwanted_texts_are_rejected(documents_of):
     twins = [(1, prose(1), name) for name in "cab"]
     languages = learn_languages(documents_of([*twins, (2, prose(2, 300, "ru"), "ru")]))

@@ -132,7 +132,7 @@ def _takings(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
     After the full epochs come the documents that still fit under the target. Then one more, the
     nearest in size to what is still missing, closes the gap if that narrows it. Each pass joins the
-    rows to a single table of sources, which lets Spark split a hot source where it cannot broadcast.
+    rows to one table of sources, which lets Spark split a hot source where it cannot broadcast.
     """
     worded = rows.where(F.col("size") > 0)
     fits = F.col("offset") + F.col("size") <= F.col("rest")

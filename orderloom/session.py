@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -46,7 +47,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may do without one; it then gets a temporary folder.
+    Only a local session may do without one; it then gets a temporary folder, which lasts as long as
+    the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -54,7 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="orderloom-")
+        own = tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,5 +1,7 @@
 """Where working data goes, and how steps run side by side."""
 
+import atexit
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -24,6 +26,19 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_removes_only_its_own_folder_at_exit(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    own, named = (
+        Path(shared_folder(SimpleNamespace(sparkContext=context, conf=conf)))
+        for conf in ({}, {"spark.checkpoint.dir": str(tmp_path)})
+    )
+    assert own.is_dir()
+    at_exit[-1]()
+    assert not own.exists() and named.is_dir()
+
+
 def test_only_tables_of_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores)

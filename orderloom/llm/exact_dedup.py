@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import cut_lists, each_utf8, slices, valid_text
-from orderloom.llm.tables import keep_documents, read_documents
+from orderloom.llm.tables import keep_documents, keyed_texts, read_documents
 from orderloom.session import checkpointed
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -42,9 +42,10 @@ def _combine_locally(documents: DataFrame) -> DataFrame:
                 content = pa.array(groups.keys(), pa.binary())
                 yield pa.record_batch([content, members, best], ["content", "members", "length"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
+    texts = documents.select("doc_id", valid_text("text").alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.withColumn("length", F.length("text")).mapInArrow(
-        combine, "content binary, members array<bigint>, length int"
+        combine, f"content binary, members array<{id_type}>, length int"
     )
 
 
@@ -112,9 +113,8 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The whole rows that stay, one per text and ``doc_id``. Rows without an id go."""
-    named = documents.where(F.isnotnull("doc_id"))
-    return keep_documents(named, exact_duplicates(named).where("kept"))
+    """The whole rows that stay: exactly one per text, also where ids are null or repeated."""
+    return keep_documents(documents, exact_duplicates(keyed_texts(documents)).where("kept"))
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from xxhash import xxh64_digest
 
 from orderloom.llm import bk_trees
 from orderloom.llm.batches import cut_lists, each_utf8, flat_lists, map_texts
-from orderloom.llm.tables import keep_documents, read_documents
+from orderloom.llm.tables import keep_documents, keyed_texts, read_documents
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import lookup_table, measured_lookup, union_all
 from orderloom.session import checkpointed
@@ -175,10 +175,12 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MOST_DIFFERING_BITS
 ) -> DataFrame:
-    """The whole row with the smallest id of each component. Rows without an id go."""
-    named = documents.where(F.isnotnull("doc_id"))
-    grouped = near_duplicates(named, shingle_words, radius)
-    return keep_documents(named, grouped.where(F.col("doc_id") == F.col("component_id")))
+    """One whole row of each component: that with the smallest id, a null id last.
+
+    Unlike texts stay even if they share an id or have none. A hash of the text breaks a tie.
+    """
+    grouped = near_duplicates(keyed_texts(documents), shingle_words, radius)
+    return keep_documents(documents, grouped.where(F.col("doc_id") == F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.ranking import top_per_group
@@ -18,12 +18,24 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def _text_key() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+
+
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Each ``text`` under a ``doc_id`` that tells texts apart even where ids are null or repeated.
+
+    These keys sort as the ids do, with null last.
+    """
+    return documents.select(_text_key().alias("doc_id"), "text")
+
+
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``doc_id`` in ``chosen``, in one shuffle.
+    """One whole row of ``documents`` for each of the ``keyed_texts`` in ``chosen``, in one shuffle.
 
-    Of rows that share an id, the one with the longest text stays. Rows without an id go.
+    Of rows with the same id and text, that stays whose other columns sort first as text.
     """
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    longest = [F.desc(F.length("row.text")), "row.text"]
+    rows = documents.select(_text_key().alias("doc_id"), F.struct("*").alias("row"))
+    other_columns = F.col("row").dropFields("text").cast("string")
     kept = rows.join(chosen.select("doc_id"), "doc_id", "semi")
-    return top_per_group(kept, ["doc_id"], longest, 1).select("row.*")
+    return top_per_group(kept, ["doc_id"], [other_columns], 1).select("row.*")

@@ -36,4 +36,14 @@ def test_a_text_in_a_third_of_all_rows_keeps_its_longest_copy(spark):
 def test_dropping_leaves_one_row_of_each_text(documents_of):
     rows = [(1, "a b"), (1, "a b"), (2, "ab"), (3, "c"), (None, " c "), (4, None), (5, "")]
     kept = drop_exact_duplicates(documents_of(rows))
-    assert values(kept, "doc_id", "text") == [(1, "a b"), (3, "c"), (4, None)]
+    expected = [(1, "a b"), (None, " c "), (4, None)]
+    assert_same_rows(kept.select("doc_id", "text").collect(), expected)
+
+
+def test_null_and_repeated_ids_neither_lose_a_text_nor_save_a_copy(documents_of):
+    rows = [(1, "long text"), (2, "long text"), (2, "own"), (None, "own"), (None, "x"), (None, "y")]
+    rows += [(3, "twice", "en", "wiki"), (3, "twice", "en", "books")]
+    kept = drop_exact_duplicates(documents_of(rows).repartition(3))
+    expected = [(1, "long text"), (2, "own"), (None, "x"), (None, "y")]
+    expected = [*((*row, "web") for row in expected), (3, "twice", "books")]
+    assert_same_rows(kept.select("doc_id", "text", "source").collect(), expected)

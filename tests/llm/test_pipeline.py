@@ -18,8 +18,8 @@ def test_each_stage_takes_effect_and_passes_whole_rows_on(spark, odd, tmp_path):
 
     known, distinct, unlike, mixed, encoded = ids.values()
     assert set(range(60)) <= set(known) and not {100, 101, 102, 105, 300} & set(known)
-    assert known - distinct == Counter([None, None, 1, 2, 2, 202, 203])
-    assert distinct - unlike == Counter([2**62])
+    assert known - distinct == Counter([None, 1, 2, 2, 202, 203])
+    assert distinct - unlike == Counter([2**62]) and unlike[None] == 1
     assert set(mixed) < set(unlike) or max(mixed.values()) > 1
     assert set(mixed) <= set(unlike) and max(mixed.values()) <= 3 and encoded == mixed
 

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderloom.llm import bk_trees
-from orderloom.llm.simhash import document_near_duplicates, group_fingerprints, shard_fingerprints
+from orderloom.llm.simhash import (
+    document_near_duplicates,
+    drop_near_duplicates,
+    group_fingerprints,
+    shard_fingerprints,
+)
 from orderloom.session import small_frame
-from tests.llm.corpus import rows_of
+from tests.llm.corpus import prose, rows_of
 from tests.support import assert_same_rows, settings
 
 
@@ -70,3 +75,11 @@ def test_crowded_shards_are_split_without_losing_a_link(spark):
     assert_same_rows(grouped, plain_components(prints))
     shards = shard_fingerprints(frame.select("fingerprint").distinct(), 3, tree_nodes=32)
     assert shards.agg(F.max(F.size("members"))).first()[0] <= 32
+
+
+def test_one_row_of_each_group_stays_where_ids_are_null_or_repeated(documents_of):
+    a, b, c, d = (prose(seed, 100 - seed).lower() for seed in range(4))
+    rows = [(1, a), (2, a.upper()), (None, a), (2, b), (2, b.upper()), (2, b)]
+    rows += [(None, c), (None, c.upper()), (None, d)]
+    kept = drop_near_duplicates(documents_of(rows)).select("doc_id", F.lower("text"))
+    assert_same_rows(kept.collect(), [(1, a), (2, b), (None, c), (None, d)])

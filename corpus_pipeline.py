@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space. Repeated and id-less rows go too."""
+    """Keep one row of the texts that differ only in white space, whatever their ids are."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 

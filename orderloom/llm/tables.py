@@ -35,7 +35,9 @@ def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Of rows with the same id and text, that stays whose other columns sort first as text.
     """
-    rows = documents.select(_text_key().alias("doc_id"), F.struct("*").alias("row"))
+    # If the join had to cast the key, the window could not reuse its partitions.
+    key = _text_key().cast(chosen.schema["doc_id"].dataType)
+    rows = documents.select(key.alias("doc_id"), F.struct("*").alias("row"))
     other_columns = F.col("row").dropFields("text").cast("string")
     kept = rows.join(chosen.select("doc_id"), "doc_id", "semi")
     return top_per_group(kept, ["doc_id"], [other_columns], 1).select("row.*")

@@ -10,7 +10,7 @@ from orderloom.llm.exact_dedup import (
 from orderloom.llm.tables import read_documents
 from orderloom.specs import load_sql
 from tests.llm.corpus import corpus_database
-from tests.support import assert_matches_sql, assert_same_rows, settings, values
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings, values
 
 
 def test_groups_match_their_sql(spark, corpus):
@@ -47,3 +47,10 @@ def test_null_and_repeated_ids_neither_lose_a_text_nor_save_a_copy(documents_of)
     expected = [(1, "long text"), (2, "own"), (None, "x"), (None, "y")]
     expected = [*((*row, "web") for row in expected), (3, "twice", "books")]
     assert_same_rows(kept.select("doc_id", "text", "source").collect(), expected)
+
+
+def test_whole_rows_are_not_shuffled_again_after_their_join(spark, odd):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_exact_duplicates(read_documents(spark, odd)))
+    after_join, join, _ = plan.partition("LeftSemi")
+    assert join and "Window" in after_join and "Exchange" not in after_join

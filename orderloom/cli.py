@@ -35,6 +35,7 @@ from orderloom.sources.feeds import read_extract
 from orderloom.sources.manifest import ConcurrentPublish
 from orderloom.sources.store import MissingTable, TableStore
 from orderloom.streaming.follow import start_following
+from orderloom.streaming.reports import DAILY_REVENUE
 from orderloom.streaming.runner import Pace
 
 QUERIES = queries()
@@ -69,6 +70,7 @@ ARGUMENTS = {
     "--only-changed": {"action": "store_true", "help": "restamp only the rows that really change"},
     "--order-stamps": {"action": "store_true", "help": "let orders' stamps advance the watermark"},
     "--interval": {"help": "keep running and look for changes so often, such as '1 minute'"},
+    "--daily-revenue": {"action": "store_true", "help": "keep the daily revenue current too"},
     "--output": {"help": "a new folder for the result as Parquet, instead of showing a few rows"},
 }
 
@@ -160,7 +162,8 @@ def repair(options: Options) -> None:
 
 def follow(options: Options) -> None:
     """Bring the report up to date with whatever was published to the warehouse, as a stream."""
-    start_following(_store(options), Pace(options.interval)).awaitTermination()
+    tables = [REPORT, DAILY_REVENUE] if options.daily_revenue else [REPORT]
+    start_following(_store(options), Pace(options.interval), tables).awaitTermination()
 
 
 def erase(options: Options) -> None:
@@ -218,7 +221,7 @@ COMMANDS: dict[str, tuple[Callable[[Options], None], Sequence[str]]] = {
     "reset": (reset, ["store"]),
     "legacy": (legacy, ["store", "--run-time"]),
     "repair": (repair, ["store", "--run-time"]),
-    "follow": (follow, ["store", "--interval"]),
+    "follow": (follow, ["store", "--interval", "--daily-revenue"]),
     "erase": (erase, ["store", "new_store", "inactive_before", "--run-time"]),
     "status": (status, ["store"]),
     "read": (read, ["store", "table", "--output"]),

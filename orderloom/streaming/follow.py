@@ -1,12 +1,13 @@
-"""Keeping the report current by following the store into which the load writes.
+"""Keeping the report and the daily revenue current by following the store that the load writes.
 
 The stream's input is the store's publications. A load rewrites whole files, so each batch compares
-the files that were replaced with those that replaced them, and recalculates the customers whom the
-differences concern. It relies on no stamp, and so also follows corrections and removed rows.
+the files that were replaced with those that replaced them, and recalculates the customers or days
+that the differences concern. It relies on no stamp, so it follows corrections and removed rows too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import defaults
-from orderloom.operators.joins import broadcast_if_few, union_all
+from orderloom.operators.joins import broadcast_if_few, measured_lookup, union_all
 from orderloom.plans.delta import orders_referring_to
 from orderloom.plans.load import run_load
 from orderloom.plans.progress import REPORT_RESET, unfinished_load
@@ -31,22 +32,29 @@ from orderloom.schema import (
     REPORT_VALUES,
     WAREHOUSE_TABLES,
     Entity,
+    Table,
 )
 from orderloom.session import checkpointed
 from orderloom.sources.feeds import read_extract
 from orderloom.sources.manifest import manifest_pattern
-from orderloom.sources.store import TableStore
-from orderloom.sources.warehouse import Warehouse, working_copy
+from orderloom.sources.store import TableStore, partitions_of
+from orderloom.sources.warehouse import Warehouse, join_dimension, working_copy
+from orderloom.streaming.reports import DAILY_REVENUE, add_to_totals
 from orderloom.streaming.runner import ANY_AGE, Pace, seeing, start_batches, version_seen
 
-JOB = "report_follow"
+REPORT_JOB = "report_follow"
+REVENUE_JOB = "daily_revenue_follow"
+DAY = "order_created_date"
 
 
 def _differing_rows(before: TableStore, after: TableStore, entity: Entity) -> DataFrame:
-    """The rows that only one of two states has. Files that both have are not read."""
+    """The rows in which two states differ, stamps aside. Files that both have are not read."""
     table = entity.table
-    rewritten = before.not_in(after, table).unionByName(after.not_in(before, table))
-    return rewritten.groupBy(*table.columns).count().where(F.col("count") == 1)
+    gone = before.not_in(after, table).withColumn("change", F.lit(-1))
+    come = after.not_in(before, table).withColumn("change", F.lit(1))
+    content = [name for name in table.columns if name != "load_dttm"]
+    changes = gone.unionByName(come).groupBy(content).agg(F.sum("change").alias("change"))
+    return changes.where(F.col("change") != 0)
 
 
 def affected_customers(before: TableStore, after: TableStore) -> DataFrame:
@@ -70,7 +78,7 @@ def catch_up(store: TableStore) -> None:
     """
     if unfinished_load(store) is not None:
         return
-    seen, warehouse = version_seen(store, JOB), Warehouse.of(store)
+    seen, warehouse = version_seen(store, REPORT_JOB), Warehouse.of(store)
     if seen and seen >= store.progress.get(REPORT_RESET, 0):
         before = TableStore(store.spark, store.root, seen)
         if all(store.same_files(before, table) for table in WAREHOUSE_TABLES):
@@ -81,22 +89,56 @@ def catch_up(store: TableStore) -> None:
         customers = checkpointed(union_all(each.select("customer_id") for each in known).distinct())
     customers = broadcast_if_few(customers, customers.count())
     versions = write_customers(store, calculate(warehouse, customers), customers)
-    store.publish(*versions, progress=seeing(store, JOB))
+    store.publish(*versions, progress=seeing(store, REPORT_JOB))
 
 
-def start_following(store: TableStore, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the store's report equal to a full build over its warehouse.
+def affected_days(before: TableStore, after: TableStore) -> DataFrame:
+    """The creation dates of the orders that differ, or whose product does."""
+    products = checkpointed(_differing_rows(before, after, PRODUCT).select("product_id").distinct())
+    referring = orders_referring_to(after.read(ORDER.table), {PRODUCT: products})
+    concerned = (_differing_rows(before, after, ORDER), referring)
+    return union_all(rows.select(DAY) for rows in concerned).dropna().distinct()
+
+
+def catch_up_revenue(store: TableStore) -> None:
+    """Like ``catch_up``, for ``daily_revenue``. Only the affected days are summed again."""
+    if unfinished_load(store) is not None:
+        return
+    totals = store.read(DAILY_REVENUE)
+    if seen := version_seen(store, REVENUE_JOB):
+        before = TableStore(store.spark, store.root, seen)
+        if all(store.same_files(before, entity.table) for entity in (ORDER, PRODUCT)):
+            return
+        days = measured_lookup(affected_days(before, store))
+        orders = store.read(ORDER.table, partitions_of(days, ORDER.table)).join(days, DAY, "semi")
+        lasting = totals.join(days, DAY, "anti")
+    else:
+        orders, lasting = store.read(ORDER.table), totals.limit(0)
+    sales = join_dimension(orders, store.read(PRODUCT.table), PRODUCT)
+    version = store.write(DAILY_REVENUE, add_to_totals(lasting, sales))
+    store.publish(version, progress=seeing(store, REVENUE_JOB))
+
+
+def start_following(
+    store: TableStore, pace: Pace = Pace(), tables: Sequence[Table] = (REPORT,)
+) -> StreamingQuery:
+    """Keep ``tables``, the report or the daily revenue or both, equal to a full build.
 
     A batch that publishes at the same moment as a load fails one of the two, which is restarted.
     """
-    store.create_missing(*WAREHOUSE_TABLES, REPORT, REPORT_REJECTS)
+    steps = [{REPORT: catch_up, DAILY_REVENUE: catch_up_revenue}[table] for table in tables]
+    rejects = [REPORT_REJECTS] if REPORT in tables else []
+    store.create_missing(*WAREHOUSE_TABLES, *tables, *rejects)
     reader = store.spark.readStream.schema("version bigint").option("maxFileAge", ANY_AGE)
     publications = reader.json(manifest_pattern(store.root))
 
     def follow(_publications: DataFrame, _number: int) -> None:
-        catch_up(store.reopened())
+        for step in steps:
+            step(store.reopened())
 
-    return start_batches(publications, store, JOB, follow, pace)
+    # Each choice of tables is a stream of its own, so an added table need not wait for a load.
+    job = "_".join([*(table.name for table in tables), "follow"])
+    return start_batches(publications, store, job, follow, pace)
 
 
 def with_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -126,3 +168,17 @@ def stream_mart_follow_load(
     run_load(store, read_extract(spark, data_dir), run_time)
     start_following(store).awaitTermination()
     return with_changes(before, store.reopened().read(REPORT))
+
+
+def stream_revenue_follow_load(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = defaults.LOAD_TIME,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Follow a copy of a warehouse through a load, and return the totals per day and category."""
+    store = working_copy(spark, data_dir, store_dir)
+    start_following(store, tables=[DAILY_REVENUE]).awaitTermination()
+    run_load(store.reopened(), read_extract(spark, data_dir), run_time)
+    start_following(store.reopened(), tables=[DAILY_REVENUE]).awaitTermination()
+    return store.reopened().read(DAILY_REVENUE)

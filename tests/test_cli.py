@@ -71,6 +71,8 @@ def test_a_query_takes_its_watermark_from_the_command_line_or_else_the_log(run,
 def test_a_followed_store_can_be_erased_into_a_new_one(run, store, tables, tmp_path):
     run("adopt", store.root, tables(f_order=[order(1)]))
     run("follow", store.root)
+    run("follow", store.root, "--daily-revenue")
+    assert "2024-01-" in run("read", store.root, "daily_revenue")
     new = str(tmp_path / "new")
     obsolete = run("erase", store.root, new, "2024-06-01", "--run-time", "2025-01-01")
     assert f"{store.root}/report/" in obsolete and "f_order" not in obsolete

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.catalog import queries
 from orderloom.plans.report import reset_report
@@ -14,7 +15,7 @@ from orderloom.sources.store import MissingTable, TableStore
 from orderloom.sources.warehouse import read_entity, working_copy
 from orderloom.specs import load_sql
 from orderloom.streaming import feeds
-from orderloom.streaming.follow import affected_customers, start_following
+from orderloom.streaming.follow import affected_customers, affected_days, start_following
 from orderloom.streaming.repeats import thinned
 from orderloom.streaming.reports import DAILY_REVENUE, start_daily_revenue
 from orderloom.streaming.runner import STATE_SETTINGS, Pace, read_stream
@@ -153,6 +154,7 @@ def test_only_the_customers_whom_a_difference_concerns_are_followed(spark, table
     before = store.reopened()
 
     january = store.read(ORDER.table, ["2024-01"]).where("order_id != 1")
+    january = january.withColumn("load_dttm", F.expr("load_dttm + INTERVAL 1 DAY"))
     store.publish(
         store.write(ORDER.table, january, ["2024-01"]),
         store.write(PRODUCT.table, store.read(PRODUCT.table).replace("product 2", "lamp")),
@@ -162,6 +164,31 @@ def test_only_the_customers_whom_a_difference_concerns_are_followed(spark, table
     assert values(before.not_in(store, ORDER.table), "order_id") == [(0,), (1,), (2,), (3,)]
 
 
+def assert_revenue_is_whole(store):
+    loaded = database(**{table.name: store.read(table) for table in WAREHOUSE_TABLES})
+    assert_matches_sql(store.read(DAILY_REVENUE), loaded, load_sql("stream_daily_revenue"))
+
+
+def test_the_daily_revenue_follows_a_load(spark, store, folder, inner_plans):
+    result = QUERIES["stream_revenue_follow_load"](spark, folder, store_dir=store.root)
+    assert_revenue_is_whole(store.reopened())
+    assert values(result) == values(store.reopened().read(DAILY_REVENUE))
+
+
+def test_the_daily_revenue_follows_removed_orders_and_products(spark, tables):
+    orders = [order(n, f"2024-0{n}-10", product=1 + n // 3) for n in (1, 2, 3)]
+    store = working_copy(spark, tables(f_order=orders, d_product=[product(1), product(2)]))
+    start_following(store, tables=[DAILY_REVENUE]).awaitTermination()
+    before, store = store.reopened(), store.reopened()
+    store.publish(
+        store.write(ORDER.table, store.read(ORDER.table).where("order_id != 1")),
+        store.write(PRODUCT.table, store.read(PRODUCT.table).where("product_id != 2")),
+    )
+    assert sorted(day.month for (day,) in affected_days(before, store).collect()) == [1, 3]
+    start_following(store, tables=[DAILY_REVENUE]).awaitTermination()
+    assert_revenue_is_whole(store.reopened())
+
+
 def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, store, tmp_path):
     list(deliveries(tmp_path, {"f_order"}, parts=3))
     pace = Pace(batch_bytes=1)

@@ -72,7 +72,7 @@ def write_orders(
         merge.refuse_conflicts(target, incoming, ORDER)
     last_id = store.last_id(table)
     merged = merge.upsert(target, incoming, ORDER, run_time, last_id, options.only_changed)
-    return store.write(table, merged, periods)
+    return store.write(table, merged, periods, max(target.count(), incoming.count()))
 
 
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:

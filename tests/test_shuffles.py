@@ -5,11 +5,13 @@ import re
 import pytest
 
 from orderloom import session
-from orderloom.defaults import LOAD_TIME
-from orderloom.plans.report import rebuild_report
+from orderloom.defaults import LOAD_TIME, WATERMARK
+from orderloom.operators import joins
+from orderloom.operators.joins import IdSet
+from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.schema import REPORT
 from orderloom.sources.warehouse import Warehouse
-from tests.support import customer, order, settings, values, wide
+from tests.support import LONG_AGO, customer, order, settings, values, wide
 
 
 @pytest.fixture
@@ -40,3 +42,31 @@ def test_a_large_report_is_written_without_a_shuffle_by_month(
     rebuild_report(store, Warehouse.read(spark, shop), LOAD_TIME)
     assert "report_period" not in shuffle_keys(*inner_plans)
     assert values(store.read(REPORT, ["2024-01"]), "customer_id", "count_order") == [(1, 1), (2, 2)]
+
+
+@pytest.fixture
+def behind(spark, store, shop, as_if_large):
+    """The shop's warehouse, while the store's report lacks its new order."""
+    warehouse = Warehouse.read(spark, shop)
+    rebuild_report(store, warehouse.as_of(LONG_AGO), WATERMARK, watermark=WATERMARK)
+    return warehouse
+
+
+@pytest.mark.parametrize("most_words", [1, 100])
+def test_a_set_of_ids_is_exact_in_both_forms(spark, as_if_large, monkeypatch, most_words):
+    monkeypatch.setattr(joins, "MOST_WORDS", most_words)
+    inside, outside = [-(2**63), -65, -1, 0, 63, 2**63 - 1], [-64, 1, 64, 2**40]
+
+    def frame(numbers):
+        return spark.sql(f"SELECT explode(array({', '.join(map(str, numbers))})) AS id")
+
+    ids, rows = IdSet.of(frame(inside), "id"), frame([*inside, *outside, "NULL"])
+    assert ids.packed == (most_words > 1)
+    assert values(ids.join(rows, "semi")) == [(number,) for number in inside]
+    assert values(ids.join(rows, "anti")) == [(number,) for number in (None, *outside)]
+
+
+def test_a_refresh_compares_rows_where_they_lie(store, behind, inner_plans):
+    refresh_report(store, behind, LOAD_TIME)
+    assert "customer_id, folder" not in shuffle_keys(*inner_plans)
+    assert values(store.read(REPORT), "customer_id", "count_order") == [*[(1, 1)] * 3, (2, 2)]

@@ -11,6 +11,7 @@ from orderloom.functions.dates import completion_days, created_month, period
 from orderloom.functions.money import mean_price, platform_fee
 from orderloom.functions.status import status_counts
 from orderloom.operators.constraints import with_violations
+from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import most_frequent
 from orderloom.schema import (
     CRAFTSMAN,
@@ -22,7 +23,7 @@ from orderloom.schema import (
     REPORT_VALUES,
     UNLIMITED_MONEY,
 )
-from orderloom.session import spread, written_out
+from orderloom.session import dealt_by, spread, written_out
 from orderloom.sources.warehouse import Warehouse
 
 ACCEPTED = "violations = ''"
@@ -107,13 +108,16 @@ def calculate(
     joined = warehouse.with_orders(orders).joined(CRAFTSMAN, PRODUCT)
     sales = written_out(joined.select(*SALE_COLUMNS, sale_stamp))
 
-    months = customer_months(
-        sales if periods is None else sales.where(period("order_created_date").isin(*periods)),
-        median_completion_days(),
-        top_category(),
-        F.max("sale_stamp").alias("sale_stamp"),
-    )
-    return complete_rows(months, favourite_craftsmen(sales), warehouse.customers).select(
+    def rows_of(part: DataFrame) -> DataFrame:
+        months = customer_months(
+            part if periods is None else part.where(period("order_created_date").isin(*periods)),
+            median_completion_days(),
+            top_category(),
+            F.max("sale_stamp").alias("sale_stamp"),
+        )
+        return complete_rows(months, favourite_craftsmen(part), warehouse.customers)
+
+    return union_all(map(rows_of, dealt_by(sales, "customer_id"))).select(
         *REPORT_VALUES, F.greatest("sale_stamp", "load_dttm").alias("newest_stamp"), "violations"
     )
 

@@ -13,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Results do not depend on these settings, but the joins count on adaptive execution for hot keys.
@@ -112,6 +113,23 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     return scan.repartition(tasks, id_column) if tasks >= 2 * splits else scan
 
 
+def dealt_by(rows: DataFrame, key: str) -> list[DataFrame]:
+    """Stored ``rows`` in one or two parts that share no ``key``, for aggregating by it and more.
+
+    Small groups hardly shrink before a shuffle, so the first part is dealt out by the key once, and
+    aggregates and joins on it then need no further shuffle. Keys with too many rows for one task,
+    if there are any, stay where they are in a second part, for Spark to pre-aggregate.
+    """
+    is_heavy = F.col("count") > ROWS_PER_TASK
+    heavy_keys = F.collect_list(F.when(is_heavy, F.col(key)))
+    row_count, heavy = rows.groupBy(key).count().agg(F.sum("count"), heavy_keys).first()
+    tasks = tasks_for(rows.sparkSession, row_count or 0)
+    if not heavy:
+        return [rows.repartition(tasks, key)]
+    among_heavy = F.col(key).isin(heavy).eqNullSafe(True)
+    return [rows.where(~among_heavy).repartition(tasks, key), rows.where(among_heavy)]
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one job's stragglers do not idle the cluster.
 

@@ -9,9 +9,10 @@ from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet
 from orderloom.plans.report import rebuild_report, refresh_report
+from orderloom.plans.report_rows import calculate
 from orderloom.schema import REPORT
 from orderloom.sources.warehouse import Warehouse
-from tests.support import LONG_AGO, customer, order, settings, values, wide
+from tests.support import LONG_AGO, customer, order, plan_of, settings, values, wide
 
 
 @pytest.fixture
@@ -70,3 +71,13 @@ def test_a_refresh_compares_rows_where_they_lie(store, behind, inner_plans):
     refresh_report(store, behind, LOAD_TIME)
     assert "customer_id, folder" not in shuffle_keys(*inner_plans)
     assert values(store.read(REPORT), "customer_id", "count_order") == [*[(1, 1)] * 3, (2, 2)]
+
+
+def test_only_the_months_of_heavy_buyers_are_pre_aggregated(spark, shop, monkeypatch):
+    ordinary = calculate(Warehouse.read(spark, shop))
+    assert set(shuffle_keys(plan_of(ordinary))) == {"customer_id"}
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    light, heavy = session.dealt_by(Warehouse.read(spark, shop).orders, "customer_id")
+    assert values(light, "order_id") == [(4,), (5,)] and not shuffle_keys(plan_of(heavy))
+    assert values(calculate(Warehouse.read(spark, shop))) == values(ordinary)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import completion_days, created_month, period, stamp
-from orderloom.operators.joins import broadcast_if_few
+from orderloom.operators.joins import IdSet, broadcast_if_few
 from orderloom.schema import (
     CRAFTSMAN,
     CUSTOMER,
@@ -69,14 +68,12 @@ def _changed_since(watermark: datetime) -> Column:
 def orders_referring_to(orders: DataFrame, changed: Mapping[Entity, DataFrame]) -> DataFrame:
     """The orders that refer to any of the ``changed`` dimension rows, each once.
 
-    Only ids take part. They are counted, and sift the orders without a shuffle if they are few.
+    Only ids take part, which as a rule sift the orders without a shuffle.
     """
-    ids = {dimension: rows.select(dimension.id_column) for dimension, rows in changed.items()}
-    count, marked = reduce(DataFrame.union, ids.values()).count(), orders
-    for dimension, rows in ids.items():
-        marks = rows.withColumn(f"{dimension.name}_changed", F.lit(True))
-        marked = marked.join(broadcast_if_few(marks, count), dimension.id_column, "left")
-    touched = F.coalesce(*(f"{dimension.name}_changed" for dimension in ids))
+    marked = orders
+    for dimension, rows in changed.items():
+        marked = IdSet.of(rows, dimension.id_column).mark(marked, f"{dimension.name}_changed")
+    touched = F.coalesce(*(f"{dimension.name}_changed" for dimension in changed))
     return marked.where(touched).select(orders.columns)
 
 

@@ -11,7 +11,7 @@ from orderloom.functions.dates import completion_days, created_month, period
 from orderloom.functions.money import mean_price, platform_fee
 from orderloom.functions.status import status_counts
 from orderloom.operators.constraints import with_violations
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import IdSet, union_all
 from orderloom.operators.ranking import most_frequent
 from orderloom.schema import (
     CRAFTSMAN,
@@ -103,7 +103,7 @@ def calculate(
     """
     orders = spread(warehouse.orders, ORDER.id_column)
     if customers is not None:
-        orders = orders.join(customers, "customer_id", "semi")
+        orders = IdSet.of(customers, "customer_id").join(orders, "semi")
     sale_stamp = F.greatest(CRAFTSMAN.stamp_column, PRODUCT.stamp_column).alias("sale_stamp")
     joined = warehouse.with_orders(orders).joined(CRAFTSMAN, PRODUCT)
     sales = written_out(joined.select(*SALE_COLUMNS, sale_stamp))

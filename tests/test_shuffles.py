@@ -8,9 +8,10 @@ from orderloom import session
 from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet
+from orderloom.plans.delta import orders_referring_to
 from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate
-from orderloom.schema import REPORT
+from orderloom.schema import CUSTOMER, REPORT
 from orderloom.sources.warehouse import Warehouse
 from tests.support import LONG_AGO, customer, order, plan_of, settings, values, wide
 
@@ -81,3 +82,11 @@ def test_only_the_months_of_heavy_buyers_are_pre_aggregated(spark, shop, monkeyp
     light, heavy = session.dealt_by(Warehouse.read(spark, shop).orders, "customer_id")
     assert values(light, "order_id") == [(4,), (5,)] and not shuffle_keys(plan_of(heavy))
     assert values(calculate(Warehouse.read(spark, shop))) == values(ordinary)
+
+
+def test_many_changed_ids_sift_the_orders_without_a_shuffle(spark, shop, as_if_large):
+    warehouse = Warehouse.read(spark, shop)
+    changed = {CUSTOMER: warehouse.customers.where("customer_id = 2")}
+    theirs = orders_referring_to(warehouse.orders, changed)
+    assert not shuffle_keys(plan_of(theirs))
+    assert values(theirs, "order_id") == [(4,), (5,)]

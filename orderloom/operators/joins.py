@@ -120,3 +120,23 @@ def measured_lookup(frame: DataFrame) -> DataFrame:
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     fits = size // ID_ROW_BYTES <= broadcastable_ids(table.sparkSession)
     return F.broadcast(table) if fits else lookup_table(table)
+
+
+def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct ``rows``, of which only those that may have a copy are shuffled.
+
+    ``keys`` has some of their columns, and holds a value twice if two rows with it can be equal.
+    Each repeated value sets one bit in a broadcast table of at most ``MOST_WORDS``. Rows whose bit
+    is set are compared in full, so a bit that several values share costs only time.
+    """
+    if broadcastable_ids(rows.sparkSession) < 0:
+        return rows.distinct()
+    key_hash = F.xxhash64(*keys.columns).alias("_hash")
+    word = F.pmod(_word("_hash"), MOST_WORDS).alias("_word")
+    bit = _bit("_hash")
+    repeated = keys.groupBy(key_hash).count().where(F.col("count") > 1)
+    bits = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", key_hash).select("*", word).join(F.broadcast(bits), "_word", "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    single = marked.where(~may_repeat).select(rows.columns)
+    return single.union(marked.where(may_repeat).select(rows.columns).distinct())

@@ -144,9 +144,7 @@ def warehouse_load(
     warehouse = Warehouse.of(store)
     offered = with_warehouse_ids(store.read(STAGED_ORDERS), warehouse)
     orders = with_actions(before, warehouse.orders, offered, ORDER, run_time)
-    for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT):
-        keys = warehouse.rows(dimension).select(dimension.id_column, *dimension.key)
-        orders = orders.join(keys, dimension.id_column, "left")
+    orders = warehouse.with_orders(orders).detailed("left")
     return orders.select("order_id", *NATURAL_ORDER_KEY, *ORDER.attributes, "load_dttm", "action")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.operators.constraints import conform
-from orderloom.operators.joins import lookup_table, union_all
+from orderloom.operators.joins import lookup_table, union_all, without_repeats
 from orderloom.schema import STAGED_ORDERS, UNIFIED_COLUMNS, Table
 from orderloom.sources.store import TableStore
 
@@ -106,8 +106,14 @@ def feed_rows(extract: Extract, columns: Collection[str] = UNIFIED_COLUMNS) -> D
 
 
 def unify(extract: Extract) -> DataFrame:
-    """The distinct unified rows of all feeds. Nulls are equal, and source ids count as values."""
-    return feed_rows(extract).drop("feed").distinct()
+    """The distinct unified rows of all feeds. Nulls are equal, and source ids count as values.
+
+    Master rows are distinct, so equal rows can only stem from orders that are equal in the columns
+    which all order tables have.
+    """
+    shared = [name for name in UNIFIED_COLUMNS if all(name in f.orders.columns for f in FEEDS)]
+    orders = union_all(extract[feed.orders.name].select(shared) for feed in FEEDS)
+    return without_repeats(feed_rows(extract).drop("feed"), orders)
 
 
 def source_union(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

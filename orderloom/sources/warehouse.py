@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,23 @@ class Warehouse:
             orders = join_dimension(orders, self.rows(dimension), dimension)
         return orders
 
+    def detailed(self, how: str = "inner") -> DataFrame:
+        """The orders with the details of their three dimension rows, by an inner or a left join.
+
+        Product and craftsman are looked up once for each pair of them that occurs, and the pairs
+        are joined last. Their long texts are thus never shuffled with each order.
+        """
+
+        def with_details(rows: DataFrame, dimension: Entity) -> DataFrame:
+            return rows.join(self.rows(dimension).drop("load_dttm"), dimension.id_column, how)
+
+        pair = [CRAFTSMAN.id_column, PRODUCT.id_column]
+        pairs = reduce(with_details, (CRAFTSMAN, PRODUCT), self.orders.select(pair).distinct())
+        # As a struct, a pair also matches if one of its ids is null.
+        key = F.struct(*pair).alias("_pair")
+        orders = with_details(self.orders, CUSTOMER).select("*", key)
+        return orders.join(pairs.select("*", key).drop(*pair), "_pair", how).drop("_pair")
+
 
 def join_dimension(orders: DataFrame, rows: DataFrame, dimension: Entity) -> DataFrame:
     """Inner-join a dimension by id, naming its stamp after it."""

@@ -7,7 +7,7 @@ import pytest
 from orderloom import session
 from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
-from orderloom.operators.joins import IdSet
+from orderloom.operators.joins import IdSet, without_repeats
 from orderloom.plans.delta import orders_referring_to
 from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate
@@ -90,3 +90,20 @@ def test_many_changed_ids_sift_the_orders_without_a_shuffle(spark, shop, as_if_l
     theirs = orders_referring_to(warehouse.orders, changed)
     assert not shuffle_keys(plan_of(theirs))
     assert values(theirs, "order_id") == [(4,), (5,)]
+
+
+def test_rows_that_only_share_a_key_or_a_bit_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_WORDS", 1)
+    rows = spark.range(300).selectExpr("nullif(id % 280, 0) AS key", "id > 290 AS late")
+    assert values(without_repeats(rows, rows.select("key"))) == values(rows.distinct())
+
+
+def test_details_are_looked_up_per_pair_and_orphans_stay_on_request(warehouse_of, as_if_large):
+    warehouse = warehouse_of(order(1), order(2, craftsman=None), order(3, product=9))
+    assert "_pair" in shuffle_keys(plan_of(warehouse.detailed()))
+    assert values(warehouse.detailed(), "order_id") == [(1,)]
+    assert values(warehouse.detailed("left"), "order_id", "craftsman_name", "product_name") == [
+        (1, "craftsman 1", "product 1"),
+        (2, None, "product 1"),
+        (3, "craftsman 1", None),
+    ]

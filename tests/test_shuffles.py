@@ -107,3 +107,9 @@ def test_details_are_looked_up_per_pair_and_orphans_stay_on_request(warehouse_of
         (2, None, "product 1"),
         (3, "craftsman 1", None),
     ]
+
+
+def test_actions_are_marked_without_shuffling_the_report(store, behind):
+    marked = refresh_report(store, behind, LOAD_TIME).with_actions(store.read(REPORT))
+    assert not shuffle_keys(plan_of(marked))
+    assert values(marked, "customer_id", "action") == [*[(1, "kept")] * 3, (2, "updated")]

@@ -118,10 +118,7 @@ def strict_load(store: TableStore, extract: Extract, run_time: datetime) -> Data
         run_load(store, extract, run_time, MergeOptions(strict=True))
     except MergeConflict as conflict:
         conflicts.append((conflict.table, conflict.stored_rows))
-    orders = store.read(ORDER.table).where(F.lit(not conflicts))
-    for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT):
-        details = store.read(dimension.table).drop("load_dttm")
-        orders = orders.join(details, dimension.id_column, "left")
+    orders = Warehouse.of(store).detailed("left").where(F.lit(not conflicts))
     return small_frame(store.spark, conflicts, failure).unionByName(
         orders.select(*UNIFIED_COLUMNS, "load_dttm"), allowMissingColumns=True
     )

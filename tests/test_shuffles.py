@@ -9,6 +9,7 @@ from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet, without_repeats
 from orderloom.plans.delta import orders_referring_to
+from orderloom.plans.load import strict_load
 from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate
 from orderloom.schema import CUSTOMER, REPORT
@@ -113,3 +114,9 @@ def test_actions_are_marked_without_shuffling_the_report(store, behind):
     marked = refresh_report(store, behind, LOAD_TIME).with_actions(store.read(REPORT))
     assert not shuffle_keys(plan_of(marked))
     assert values(marked, "customer_id", "action") == [*[(1, "kept")] * 3, (2, "updated")]
+
+
+def test_a_strict_load_joins_long_texts_last(store, extract_of, as_if_large):
+    orders = strict_load(store, extract_of(wide()), LOAD_TIME)
+    assert shuffle_keys(plan_of(orders))[0] == "_pair"
+    assert values(orders, "failed_table", "product_name") == [(None, "product 1")]

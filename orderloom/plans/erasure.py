@@ -86,7 +86,7 @@ def erase_inactive_customers(
     )
     erased = customers.where("due").select("customer_id")
     erased = broadcast_if_few(erased, erased.count())
-    calculated = calculate(replace(warehouse, customers=customers), erased)
+    calculated = calculate(replace(warehouse, customers=customers), erased, stamps=False)
     fresh = split_rows(with_stored_ids(calculated, source.read(REPORT)), source.last_id(REPORT))
     fresh[CUSTOMER.table] = customers.where("due").select(*CUSTOMER.table.columns)
 

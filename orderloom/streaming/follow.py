@@ -88,7 +88,7 @@ def catch_up(store: TableStore) -> None:
         known = (warehouse.customers, store.read(REPORT), store.read(REPORT_REJECTS))
         customers = checkpointed(union_all(each.select("customer_id") for each in known).distinct())
     customers = broadcast_if_few(customers, customers.count())
-    versions = write_customers(store, calculate(warehouse, customers), customers)
+    versions = write_customers(store, calculate(warehouse, customers, stamps=False), customers)
     store.publish(*versions, progress=seeing(store, REPORT_JOB))
 
 

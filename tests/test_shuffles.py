@@ -120,3 +120,11 @@ def test_a_strict_load_joins_long_texts_last(store, extract_of, as_if_large):
     orders = strict_load(store, extract_of(wide()), LOAD_TIME)
     assert shuffle_keys(plan_of(orders))[0] == "_pair"
     assert values(orders, "failed_table", "product_name") == [(None, "product 1")]
+
+
+def test_without_stamps_the_orders_are_not_shuffled_by_craftsman(
+    spark, shop, as_if_large, inner_plans
+):
+    rows = calculate(Warehouse.read(spark, shop), stamps=False)
+    assert "craftsman_id" not in shuffle_keys(*inner_plans)
+    assert values(rows) == values(calculate(Warehouse.read(spark, shop)).drop("newest_stamp"))

@@ -47,12 +47,17 @@ REVENUE_JOB = "daily_revenue_follow"
 DAY = "order_created_date"
 
 
-def _differing_rows(before: TableStore, after: TableStore, entity: Entity) -> DataFrame:
-    """The rows in which two states differ, stamps aside. Files that both have are not read."""
+def _differing_rows(
+    before: TableStore, after: TableStore, entity: Entity, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The rows in which two states differ: in ``columns``, or in any but the stamp.
+
+    Files that both states have are not read.
+    """
     table = entity.table
     gone = before.not_in(after, table).withColumn("change", F.lit(-1))
     come = after.not_in(before, table).withColumn("change", F.lit(1))
-    content = [name for name in table.columns if name != "load_dttm"]
+    content = list(columns) or [name for name in table.columns if name != "load_dttm"]
     changes = gone.unionByName(come).groupBy(content).agg(F.sum("change").alias("change"))
     return changes.where(F.col("change") != 0)
 
@@ -93,10 +98,11 @@ def catch_up(store: TableStore) -> None:
 
 
 def affected_days(before: TableStore, after: TableStore) -> DataFrame:
-    """The creation dates of the orders that differ, or whose product does."""
+    """The creation dates of the orders that differ in what is summed, or whose product does."""
     products = checkpointed(_differing_rows(before, after, PRODUCT).select("product_id").distinct())
     referring = orders_referring_to(after.read(ORDER.table), {PRODUCT: products})
-    concerned = (_differing_rows(before, after, ORDER), referring)
+    summed = (DAY, "product_id", "order_status")
+    concerned = (_differing_rows(before, after, ORDER, summed), referring)
     return union_all(rows.select(DAY) for rows in concerned).dropna().distinct()
 
 

@@ -12,8 +12,9 @@ from orderloom.plans.delta import orders_referring_to
 from orderloom.plans.load import strict_load
 from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate
-from orderloom.schema import CUSTOMER, REPORT
-from orderloom.sources.warehouse import Warehouse
+from orderloom.schema import CUSTOMER, ORDER, REPORT
+from orderloom.sources.warehouse import Warehouse, working_copy
+from orderloom.streaming.follow import affected_days
 from tests.support import LONG_AGO, customer, order, plan_of, settings, values, wide
 
 
@@ -128,3 +129,11 @@ def test_without_stamps_the_orders_are_not_shuffled_by_craftsman(
     rows = calculate(Warehouse.read(spark, shop), stamps=False)
     assert "craftsman_id" not in shuffle_keys(*inner_plans)
     assert values(rows) == values(calculate(Warehouse.read(spark, shop)).drop("newest_stamp"))
+
+
+def test_the_daily_revenue_compares_only_what_it_sums(spark, shop):
+    store = working_copy(spark, shop)
+    before, orders = store.reopened(), store.read(ORDER.table)
+    changed = orders.replace(1, 2, "customer_id").where("order_id != 3")
+    store.publish(store.write(ORDER.table, changed))
+    assert [str(day) for (day,) in values(affected_days(before, store))] == ["2024-03-10"]

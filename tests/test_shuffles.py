@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderloom import session
+from orderloom.catalog import queries
 from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet, without_repeats
@@ -14,8 +15,19 @@ from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate
 from orderloom.schema import CUSTOMER, ORDER, REPORT
 from orderloom.sources.warehouse import Warehouse, working_copy
+from orderloom.specs import load_sql
 from orderloom.streaming.follow import affected_days
-from tests.support import LONG_AGO, customer, order, plan_of, settings, values, wide
+from tests.support import (
+    LONG_AGO,
+    assert_matches_sql,
+    customer,
+    database,
+    order,
+    plan_of,
+    settings,
+    values,
+    wide,
+)
 
 
 @pytest.fixture
@@ -137,3 +149,9 @@ def test_the_daily_revenue_compares_only_what_it_sums(spark, shop):
     changed = orders.replace(1, 2, "customer_id").where("order_id != 3")
     store.publish(store.write(ORDER.table, changed))
     assert [str(day) for (day,) in values(affected_days(before, store))] == ["2024-03-10"]
+
+
+def test_many_tallies_are_stored_where_they_lie(spark, shop, as_if_large, inner_plans):
+    report = queries()["stream_mart_refresh"](spark, shop)
+    assert not {"customer_folder", "craftsman_id"} & set(shuffle_keys(*inner_plans))
+    assert_matches_sql(report, database(shop), load_sql("mart_full_build"))

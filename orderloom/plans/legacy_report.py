@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import created_month, is_dated
 from orderloom.operators.constraints import conform
 from orderloom.operators.ids import issue_ids
-from orderloom.operators.joins import lookup_table, union_all
+from orderloom.operators.joins import IdSet, lookup_table, union_all
 from orderloom.plans.delta import (
     DIMENSION_STAMPS,
     current_watermark,
@@ -39,9 +39,7 @@ from orderloom.plans.report_rows import (
     with_money,
 )
 from orderloom.schema import (
-    CRAFTSMAN,
     LOAD_LOG,
-    PRODUCT,
     REPORT,
     REPORT_KEY,
     REPORT_VALUES,
@@ -78,9 +76,8 @@ def _changed_customers(delta: DataFrame, report: DataFrame) -> DataFrame:
 
 def _earliest_month_sales(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """The sales of each of ``customers`` in the first month in which they ordered."""
-    theirs = warehouse.orders.where(is_dated()).join(customers, "customer_id", "semi")
-    joined = warehouse.with_orders(theirs).joined(CRAFTSMAN, PRODUCT)
-    sales = checkpointed(joined.select(*SALE_COLUMNS, created_month()))
+    theirs = IdSet.of(customers, "customer_id").join(warehouse.orders.where(is_dated()), "semi")
+    sales = checkpointed(warehouse.with_orders(theirs).sales().select(*SALE_COLUMNS, created_month()))
     earliest = sales.groupBy("customer_id").agg(F.min("month").alias("month"))
     return sales.join(lookup_table(earliest), ["customer_id", "month"], "semi")
 
@@ -93,7 +90,8 @@ def legacy_rows(warehouse: Warehouse, delta: DataFrame, report: DataFrame) -> Da
     """
     changed = checkpointed(_changed_customers(delta, report))
     of_known = _earliest_month_sales(warehouse, changed.where("known"))
-    of_new = delta.where(is_dated()).join(changed.where(~F.col("known")), "customer_id", "semi")
+    new = IdSet.of(changed.where(~F.col("known")), "customer_id")
+    of_new = new.join(delta.where(is_dated()), "semi")
     sales = union_all(part.select(*SALE_COLUMNS) for part in (of_known, of_new))
 
     inflated = ["paid", *(name for name in REPORT_VALUES if name.startswith("count_order"))]

@@ -134,7 +134,7 @@ def outline(warehouse: Warehouse) -> DataFrame:
     Medians and favourites are not worked out, as the constraints only ask if there is a category.
     """
     any_category = F.when(F.count("product_type") > 0, "any").alias("top_product_category")
-    months = customer_months(warehouse.joined(CRAFTSMAN, PRODUCT), any_category)
+    months = customer_months(warehouse.sales(), any_category)
     rows = with_violations(with_money(months.join(warehouse.customers, "customer_id")), REPORT)
     spend = F.col("customer_paid_money").try_cast("bigint").alias("customer_paid_money")
     return rows.select(*REPORT_KEY, "count_order", "paid", spend, "violations")

@@ -12,7 +12,7 @@ from orderloom.operators.joins import IdSet, without_repeats
 from orderloom.plans.delta import orders_referring_to
 from orderloom.plans.load import strict_load
 from orderloom.plans.report import rebuild_report, refresh_report
-from orderloom.plans.report_rows import calculate
+from orderloom.plans.report_rows import calculate, outline
 from orderloom.schema import CUSTOMER, ORDER, REPORT
 from orderloom.sources.warehouse import Warehouse, working_copy
 from orderloom.specs import load_sql
@@ -155,3 +155,9 @@ def test_many_tallies_are_stored_where_they_lie(spark, shop, as_if_large, inner_
     report = queries()["stream_mart_refresh"](spark, shop)
     assert not {"customer_folder", "craftsman_id"} & set(shuffle_keys(*inner_plans))
     assert_matches_sql(report, database(shop), load_sql("mart_full_build"))
+
+
+def test_the_outline_drops_orphans_without_a_shuffle_by_craftsman(warehouse_of, as_if_large):
+    months = outline(warehouse_of(order(1), order(2, craftsman=2)))
+    assert "craftsman_id" not in shuffle_keys(plan_of(months))
+    assert values(months, "count_order") == [(1,)]

@@ -26,12 +26,9 @@ from orderloom.plans.orders import (
 )
 from orderloom.plans.progress import Stage, require_latest, unfinished_load
 from orderloom.schema import (
-    CRAFTSMAN,
-    CUSTOMER,
     DIMENSIONS,
     NATURAL_ORDER_KEY,
     ORDER,
-    PRODUCT,
     STAGED_ORDERS,
     UNIFIED_COLUMNS,
     WAREHOUSE_TABLES,
@@ -154,7 +151,7 @@ def warehouse_initial_load(
     """Build a warehouse from a folder's extract alone; return its orders, fully joined."""
     store = TableStore.at(spark, store_dir)
     run_load(store, read_extract(spark, data_dir), run_time)
-    orders = Warehouse.of(store).joined(CRAFTSMAN, CUSTOMER, PRODUCT)
+    orders = Warehouse.of(store).detailed()
     return orders.select(*UNIFIED_COLUMNS, "load_dttm")
 
 

@@ -161,3 +161,9 @@ def test_the_outline_drops_orphans_without_a_shuffle_by_craftsman(warehouse_of,
     months = outline(warehouse_of(order(1), order(2, craftsman=2)))
     assert "craftsman_id" not in shuffle_keys(plan_of(months))
     assert values(months, "count_order") == [(1,)]
+
+
+def test_an_initial_load_joins_long_texts_last(spark, shop, as_if_large):
+    orders = queries()["warehouse_initial_load"](spark, shop)
+    assert shuffle_keys(plan_of(orders))[0] == "_pair"
+    assert values(orders, "customer_name", "product_name") == [("customer 1", "product 1")]

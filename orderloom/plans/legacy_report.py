@@ -107,7 +107,7 @@ def legacy_rows(warehouse: Warehouse, delta: DataFrame, report: DataFrame) -> Da
 def apply_legacy_rows(report: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
     """``report`` with new customers inserted and all rows of known ones overwritten."""
     overwriting = rows.where("known")
-    kept = report.join(overwriting, "customer_id", "anti")
+    kept = IdSet.of(overwriting, "customer_id").join(report, "anti")
     updated = report.select("id", "customer_id").join(overwriting, "customer_id")
     inserted = issue_ids(rows.where(~F.col("known")), "id", REPORT_KEY, last_id)
     return union_all(conform(part, LEGACY_REPORT) for part in (kept, updated, inserted))
@@ -136,10 +136,11 @@ def refresh_legacy_report(store: TableStore, warehouse: Warehouse, run_time: dat
         overwritten = report.join(delta.customers, "customer_id", "semi")
         touched = union_all(part.select("report_period") for part in (overwritten, rows))
         periods = partitions_of(touched, LEGACY_REPORT)
-    after = apply_legacy_rows(store.read(report_table, periods), rows, run.last_id_before)
+    before = store.read(report_table, periods)
+    after = apply_legacy_rows(before, rows, run.last_id_before)
     versions = in_parallel(
         store.spark,
-        lambda: store.write(LEGACY_REPORT, after, periods),
+        lambda: store.write(LEGACY_REPORT, after, periods, max(before.count(), rows.count())),
         lambda: store.write(LEGACY_LOG, longer_log),
     )
     store.publish(*versions)

@@ -10,6 +10,7 @@ from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet, without_repeats
 from orderloom.plans.delta import orders_referring_to
+from orderloom.plans.legacy_report import LEGACY_REPORT, refresh_legacy_report
 from orderloom.plans.load import strict_load
 from orderloom.plans.report import rebuild_report, refresh_report
 from orderloom.plans.report_rows import calculate, outline
@@ -167,3 +168,10 @@ def test_an_initial_load_joins_long_texts_last(spark, shop, as_if_large):
     orders = queries()["warehouse_initial_load"](spark, shop)
     assert shuffle_keys(plan_of(orders))[0] == "_pair"
     assert values(orders, "customer_name", "product_name") == [("customer 1", "product 1")]
+
+
+def test_a_legacy_run_does_not_shuffle_the_report_by_month(store, behind, inner_plans):
+    refresh_legacy_report(store, behind, LOAD_TIME)
+    assert "report_period" not in shuffle_keys(*inner_plans)
+    counts = values(store.read(LEGACY_REPORT), "customer_id", "count_order")
+    assert counts == [*[(1, 1)] * 3, (2, 2)]

@@ -175,3 +175,20 @@ def test_a_legacy_run_does_not_shuffle_the_report_by_month(store, behind, inner_
     assert "report_period" not in shuffle_keys(*inner_plans)
     counts = values(store.read(LEGACY_REPORT), "customer_id", "count_order")
     assert counts == [*[(1, 1)] * 3, (2, 2)]
+
+
+@pytest.fixture
+def assert_loads_in_place(spark, tables, as_if_large, inner_plans):
+    """Checks that a load gives the rows of its SQL, without shuffling the fact by month."""
+
+    def check(name):
+        orders = [order(day, f"2024-01-1{day}") for day in (1, 2, 3)]
+        folder = tables(f_order=orders, src1_orders_wide=[wide(), wide(), wide(orders[0])])
+        assert_matches_sql(queries()[name](spark, folder), database(folder), load_sql(name))
+        assert "created_period" not in shuffle_keys(*inner_plans)
+
+    return check
+
+
+def test_a_load_of_changes_only_writes_a_large_fact_in_place(assert_loads_in_place):
+    assert_loads_in_place("warehouse_load_changed_only")

@@ -192,3 +192,7 @@ def assert_loads_in_place(spark, tables, as_if_large, inner_plans):
 
 def test_a_load_of_changes_only_writes_a_large_fact_in_place(assert_loads_in_place):
     assert_loads_in_place("warehouse_load_changed_only")
+
+
+def test_a_restarted_load_writes_a_large_fact_in_place(assert_loads_in_place):
+    assert_loads_in_place("warehouse_load_restart")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import created_month, is_dated, period
 from orderloom.functions.money import platform_fee, total
 from orderloom.functions.rows import as_rows
+from orderloom.session import in_slices
 from orderloom.sources.warehouse import read_sales
 
 # Each grouping column with the levels that use it.
@@ -24,8 +25,9 @@ def _cells(sales: DataFrame) -> DataFrame:
         {"is_buyer": True, "person": F.col("customer_id")},
         {"is_buyer": False, "person": F.col("craftsman_id")},
     )
+    dated = sales.where(is_dated())
     return (
-        sales.where(is_dated())
+        in_slices(dated, dated.count(), "customer_id", "craftsman_id", "order_created_date")
         .select(people, created_month(), "product_type", "product_price")
         .groupBy("is_buyer", "person", "month", "product_type")
         .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))

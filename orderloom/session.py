@@ -113,6 +113,17 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     return scan.repartition(tasks, id_column) if tasks >= 2 * splits else scan
 
 
+def in_slices(rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
+    """Deal about ``row_count`` rows out by ``columns``, so that a task's share does not grow.
+
+    Spark sizes the tasks of a join by compressed bytes. Narrow rows then come by the million, and
+    an aggregate behind the join keeps a group for nearly each of them, beside the join's own sort.
+    """
+    if fits_one_task(row_count):
+        return rows
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *columns)
+
+
 def dealt_by(rows: DataFrame, key: str) -> list[DataFrame]:
     """Stored ``rows`` in one or two parts that share no ``key``, for aggregating by it and more.
 

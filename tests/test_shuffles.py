@@ -196,3 +196,9 @@ def test_a_load_of_changes_only_writes_a_large_fact_in_place(assert_loads_in_pla
 
 def test_a_restarted_load_writes_a_large_fact_in_place(assert_loads_in_place):
     assert_loads_in_place("warehouse_load_restart")
+
+
+def test_the_rollup_groups_many_sales_in_slices(spark, shop, as_if_large):
+    rollup = queries()["platform_revenue_rollup"](spark, shop)
+    assert "customer_id, craftsman_id, order_created_date" in shuffle_keys(plan_of(rollup))
+    assert_matches_sql(rollup, database(shop), load_sql("platform_revenue_rollup"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import UNKNOWN_BIRTHDAY, day, stamp
-from orderloom.operators.joins import broadcast_if_few
+from orderloom.operators.joins import IdSet
 from orderloom.plans.progress import NEVER, RunOutOfOrder, Stage, require_latest, settled_warehouse
 from orderloom.plans.report import split_rows, with_stored_ids
 from orderloom.plans.report_rows import calculate
@@ -85,14 +85,15 @@ def erase_inactive_customers(
         mark_inactive(warehouse, cutoff).withColumn("due", due).withColumns(values)
     )
     erased = customers.where("due").select("customer_id")
-    erased = broadcast_if_few(erased, erased.count())
+    erased_ids = IdSet.of(erased, "customer_id")
     calculated = calculate(replace(warehouse, customers=customers), erased, stamps=False)
     fresh = split_rows(with_stored_ids(calculated, source.read(REPORT)), source.last_id(REPORT))
     fresh[CUSTOMER.table] = customers.where("due").select(*CUSTOMER.table.columns)
 
     def write(table: Table) -> TableVersion:
-        others = source.read(table).join(erased, "customer_id", "anti")
-        version = target.write(table, fresh[table].unionByName(others))
+        stored = source.read(table)
+        rows = fresh[table].unionByName(erased_ids.join(stored, "anti"))
+        version = target.write(table, rows, about_rows=stored.count())
         if table.id_column is None:
             return version
         return replace(version, last_id=max(version.last_id, source.last_id(table)))

@@ -10,6 +10,7 @@ from orderloom.defaults import LOAD_TIME, WATERMARK
 from orderloom.operators import joins
 from orderloom.operators.joins import IdSet, without_repeats
 from orderloom.plans.delta import orders_referring_to
+from orderloom.plans.erasure import erase_inactive_customers
 from orderloom.plans.legacy_report import LEGACY_REPORT, refresh_legacy_report
 from orderloom.plans.load import strict_load
 from orderloom.plans.report import rebuild_report, refresh_report
@@ -202,3 +203,13 @@ def test_the_rollup_groups_many_sales_in_slices(spark, shop, as_if_large):
     rollup = queries()["platform_revenue_rollup"](spark, shop)
     assert "customer_id, craftsman_id, order_created_date" in shuffle_keys(plan_of(rollup))
     assert_matches_sql(rollup, database(shop), load_sql("platform_revenue_rollup"))
+
+
+def test_an_erasure_does_not_shuffle_the_report_by_month(
+    spark, store, shop, as_if_large, inner_plans
+):
+    source = working_copy(spark, shop)
+    rebuild_report(source, Warehouse.of(source), WATERMARK)
+    erase_inactive_customers(source, store, LONG_AGO.date().replace(month=2), LOAD_TIME)
+    assert "report_period" not in shuffle_keys(*inner_plans)
+    assert values(store.read(REPORT), "customer_name") == [*[("customer 1",)] * 3, ("erased",)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import day
 from orderloom.schema import ORDER, PRODUCT
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, in_slices
 from orderloom.sources.warehouse import read_entity
 
 HORIZON_DAYS = 90
@@ -57,6 +57,7 @@ def churn_probabilities(
     is known by the cutoff. Without both outcomes to learn from, all get the smoothed base rate.
     """
     priced = orders.join(products.select("product_id", "product_price"), "product_id", "left")
+    priced = in_slices(priced, orders.count(), "customer_id", "product_id", "order_created_date")
     both = checkpointed(snapshots(priced, [cutoff - timedelta(days=horizon), cutoff], horizon))
     is_current = F.col("cutoff") == day(cutoff)
     training = both.where(~is_current).withColumn("label", F.col("churned").cast("double"))

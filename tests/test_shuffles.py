@@ -213,3 +213,9 @@ def test_an_erasure_does_not_shuffle_the_report_by_month(
     erase_inactive_customers(source, store, LONG_AGO.date().replace(month=2), LOAD_TIME)
     assert "report_period" not in shuffle_keys(*inner_plans)
     assert values(store.read(REPORT), "customer_name") == [*[("customer 1",)] * 3, ("erased",)]
+
+
+def test_churn_features_group_many_orders_in_slices(spark, shop, as_if_large, inner_plans):
+    scores = queries()["customer_churn_model"](spark, shop)
+    assert "customer_id, product_id, order_created_date" in shuffle_keys(*inner_plans)
+    assert values(scores) == [(1, True, 0.75), (2, True, 0.75)]

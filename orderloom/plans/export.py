@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import completion_days
-from orderloom.schema import DIMENSIONS, ORDER, ORDER_COLUMNS, Table
-from orderloom.session import spread
+from orderloom.schema import ORDER, ORDER_COLUMNS, Table
+from orderloom.session import fits_one_task, spread, tasks_for
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse
 
@@ -36,11 +36,16 @@ def export_order_details(store: TableStore, warehouse: Warehouse) -> str:
     It holds one subfolder per creation month, and ``unknown`` for the undated orders.
     """
     orders = spread(warehouse.orders, ORDER.id_column)
-    joined = warehouse.with_orders(orders).joined(*DIMENSIONS)
+    joined = warehouse.with_orders(orders).detailed()
     details = joined.withColumns(
         {"diff_order_date": completion_days(), "report_period": F.expr(ORDER.table.partition_sql)}
     )
-    store.publish(store.write(ORDER_DETAILS, details))
+    count = warehouse.orders.count()
+    if not fits_one_task(count):
+        # The rows repeat their texts, so a writer's share is set by rows and not by packed bytes.
+        tasks = tasks_for(store.spark, count)
+        details = details.repartitionByRange(tasks, "report_period", ORDER.id_column)
+    store.publish(store.write(ORDER_DETAILS, details, about_rows=count))
     return store.locations()[ORDER_DETAILS.name][0]
 
 

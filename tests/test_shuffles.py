@@ -219,3 +219,9 @@ def test_churn_features_group_many_orders_in_slices(spark, shop, as_if_large, in
     scores = queries()["customer_churn_model"](spark, shop)
     assert "customer_id, product_id, order_created_date" in shuffle_keys(*inner_plans)
     assert values(scores) == [(1, True, 0.75), (2, True, 0.75)]
+
+
+def test_a_large_export_is_written_in_ranges_of_rows(spark, shop, as_if_large, inner_plans):
+    details = queries()["order_detail_export"](spark, shop)
+    assert re.search(r"rangepartitioning\(report_period.*REPARTITION_BY_NUM", inner_plans[-1])
+    assert_matches_sql(details, database(shop), load_sql("order_detail_export"))

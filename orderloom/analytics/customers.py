@@ -10,28 +10,30 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import completed_years, created_month, day, known_birthday
 from orderloom.functions.money import MONEY, mean_price, platform_fee, total
+from orderloom.functions.rows import as_rows
+from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import running_totals
 from orderloom.schema import CRAFTSMAN, CUSTOMER, PRODUCT
-from orderloom.session import checkpointed
+from orderloom.session import checkpointed, dealt_by, fits_one_task, written_out
 from orderloom.sources.warehouse import Warehouse, read_entity, read_sales
 
 TOP_SCORE = 5
 
 
-def favourites(warehouse: Warehouse) -> DataFrame:
-    """Each customer's most ordered category and craftsman, and how many share that lead."""
+def _leaders(sales: DataFrame) -> DataFrame:
+    """Per customer, their ``orders`` and the leading ``category`` and ``craftsman``."""
 
     def leader(item: str, ties: str) -> Column:
         return F.max(F.when(F.col(ties) > 0, F.struct("count", item, ties)))
 
-    tallies = warehouse.joined(CRAFTSMAN, PRODUCT).groupingSets(
-        [("customer_id", "product_type"), ("customer_id", "craftsman_id")],
-        "customer_id",
-        "product_type",
-        "craftsman_id",
+    choices = as_rows(
+        {"product_type": F.col("product_type"), "craftsman_id": None},
+        {"product_type": None, "craftsman_id": F.col("craftsman_id")},
     )
-    leaders = (
-        tallies.count()
+    return (
+        sales.select("customer_id", choices)
+        .groupBy("customer_id", "product_type", "craftsman_id")
+        .count()
         .groupBy("customer_id", "count")
         .agg(
             F.min("product_type").alias("product_type"),
@@ -46,6 +48,14 @@ def favourites(warehouse: Warehouse) -> DataFrame:
             leader("craftsman_id", "craftsmen").alias("craftsman"),
         )
     )
+
+
+def favourites(warehouse: Warehouse) -> DataFrame:
+    """Each customer's most ordered category and craftsman, and how many share that lead."""
+    sales = warehouse.sales().select("customer_id", "product_type", "craftsman_id")
+    few = fits_one_task(warehouse.orders.count())
+    parts = [sales] if few else dealt_by(written_out(sales), "customer_id")
+    leaders = union_all(map(_leaders, parts))
     return leaders.join(warehouse.customers, "customer_id").select(
         "customer_id",
         "orders",

@@ -225,3 +225,9 @@ def test_a_large_export_is_written_in_ranges_of_rows(spark, shop, as_if_large, i
     details = queries()["order_detail_export"](spark, shop)
     assert re.search(r"rangepartitioning\(report_period.*REPARTITION_BY_NUM", inner_plans[-1])
     assert_matches_sql(details, database(shop), load_sql("order_detail_export"))
+
+
+def test_favourites_group_many_sales_in_slices(spark, shop, as_if_large):
+    leaders = queries()["customer_favourites"](spark, shop)
+    assert re.search(r"hashpartitioning\(customer_id.*REPARTITION_BY_NUM", plan_of(leaders))
+    assert_matches_sql(leaders, database(shop), load_sql("customer_favourites"))

@@ -77,7 +77,8 @@ def _changed_customers(delta: DataFrame, report: DataFrame) -> DataFrame:
 def _earliest_month_sales(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """The sales of each of ``customers`` in the first month in which they ordered."""
     theirs = IdSet.of(customers, "customer_id").join(warehouse.orders.where(is_dated()), "semi")
-    sales = checkpointed(warehouse.with_orders(theirs).sales().select(*SALE_COLUMNS, created_month()))
+    joined = warehouse.with_orders(theirs).sales()
+    sales = checkpointed(joined.select(*SALE_COLUMNS, created_month()))
     earliest = sales.groupBy("customer_id").agg(F.min("month").alias("month"))
     return sales.join(lookup_table(earliest), ["customer_id", "month"], "semi")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from orderloom.functions.rows import all_present
 from orderloom.session import checkpointed
 
 # The bytes that a row's header, and each of its values of fixed width, take in a broadcast table.
@@ -18,6 +19,9 @@ FIELD_BYTES = 8
 ID_ROW_BYTES = 2 * FIELD_BYTES
 # The most 64-bit words in a broadcast bitmap: 8 MB together with their positions.
 MOST_WORDS = 2**19
+# Days then share their words only if they lie more than five years apart.
+WORDS_PER_DAY = 2**8
+KEY_BUCKETS = 2**12
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -122,6 +126,24 @@ def measured_lookup(frame: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else lookup_table(table)
 
 
+def _split_by_bits(
+    rows: DataFrame, key_hash: Column, hashes: DataFrame, word: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose bit one of the ``hashes`` has set in a broadcast table, and the others."""
+    word, bit = word.alias("_word"), _bit("_hash")
+    bits = hashes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", key_hash).select("*", word).join(F.broadcast(bits), "_word", "left")
+    is_set = F.zeroifnull(F.col("_bits").bitwiseAND(bit)) != 0
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+
+
+def _split_by_repeats(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may occur twice among those of the ``keys``, and the others."""
+    key_hash = F.xxhash64(*keys.columns).alias("_hash")
+    repeated = keys.groupBy(key_hash).count().where(F.col("count") > 1)
+    return _split_by_bits(rows, key_hash, repeated, F.pmod(_word("_hash"), MOST_WORDS))
+
+
 def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct ``rows``, of which only those that may have a copy are shuffled.
 
@@ -131,12 +153,41 @@ def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if broadcastable_ids(rows.sparkSession) < 0:
         return rows.distinct()
-    key_hash = F.xxhash64(*keys.columns).alias("_hash")
-    word = F.pmod(_word("_hash"), MOST_WORDS).alias("_word")
-    bit = _bit("_hash")
-    repeated = keys.groupBy(key_hash).count().where(F.col("count") > 1)
-    bits = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", key_hash).select("*", word).join(F.broadcast(bits), "_word", "left")
-    may_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    single = marked.where(~may_repeat).select(rows.columns)
-    return single.union(marked.where(may_repeat).select(rows.columns).distinct())
+    may_repeat, single = _split_by_repeats(rows, keys)
+    return single.union(may_repeat.distinct())
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those that may join one of the ``keys``, and those that cannot.
+
+    Each key sets one bit in a broadcast table of at most ``MOST_WORDS``. If the key holds a date,
+    each day has words of its own, so that busy days do not fill up the bits of quiet ones.
+    """
+    keyed = all_present(keys.columns)
+    if broadcastable_ids(rows.sparkSession) < 0:
+        return rows.where(keyed), rows.where(~keyed)
+    types = dict(rows.dtypes)
+    # Equal values have equal hashes only if they have the same type.
+    keys = keys.select(*(F.col(name).try_cast(types[name]).alias(name) for name in keys.columns))
+    word = F.pmod(_word("_hash"), MOST_WORDS)
+    if dates := [name for name in keys.columns if types[name] == "date"]:
+        first_word = F.unix_date(dates[0]).cast("bigint") * WORDS_PER_DAY
+        word = F.pmod(first_word + F.pmod(_word("_hash"), WORDS_PER_DAY), MOST_WORDS)
+    key_hash = F.when(keyed, F.xxhash64(*keys.columns)).alias("_hash")
+    return _split_by_bits(rows, key_hash, keys.select("*", key_hash), word)
+
+
+def hashes_tell_apart(keys: DataFrame) -> bool:
+    """Whether no two different rows of ``keys`` have the same ``xxhash64``."""
+    if broadcastable_ids(keys.sparkSession) >= 0:
+        keys, _ = _split_by_repeats(keys, keys)
+    per_hash = keys.distinct().groupBy(F.xxhash64(*keys.columns)).count()
+    return per_hash.where(F.col("count") > 1).isEmpty()
+
+
+def crowding(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and a bound on how many of them share a ``key`` without nulls."""
+    bucket = F.pmod(F.xxhash64(*key), KEY_BUCKETS)
+    counts = (F.count("*").alias("rows"), F.count_if(all_present(key)).alias("keyed"))
+    row_count, most = rows.groupBy(bucket).agg(*counts).agg(F.sum("rows"), F.max("keyed")).first()
+    return row_count or 0, most or 0

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import stamp
 from orderloom.functions.rows import all_present
 from orderloom.operators.ids import issue_ids
-from orderloom.operators.joins import lookup_table
+from orderloom.operators.joins import crowding, lookup_table, split_by_keys, union_all
 from orderloom.schema import Entity
+from orderloom.session import fits_one_task
 
 
 class MergeConflict(ValueError):
@@ -57,11 +58,14 @@ def match(target: DataFrame, incoming: DataFrame, entity: Entity) -> DataFrame:
     """
     renamed = {name: f"new_{name}" for name in entity.attributes}
     offers = incoming.select(*entity.details, F.lit(True).alias("matched"))
-    matched = F.isnotnull("matched")
-    same = F.struct(*renamed).eqNullSafe(F.struct(*renamed.values()))
-    return target.join(offers.withColumnsRenamed(renamed), list(entity.key), "left").withColumns(
-        {"matched": matched, "differs": matched & ~same}
-    )
+    pairs = target.join(offers.withColumnsRenamed(renamed), list(entity.key), "left")
+    return _compared(pairs, F.isnotnull("matched"), entity)
+
+
+def _compared(pairs: DataFrame, matched: Column, entity: Entity) -> DataFrame:
+    new_values = F.struct(*(f"new_{name}" for name in entity.attributes))
+    same = F.struct(*entity.attributes).eqNullSafe(new_values)
+    return pairs.withColumns({"matched": matched, "differs": matched & ~same})
 
 
 def unknown(target: DataFrame, incoming: DataFrame, entity: Entity) -> DataFrame:
@@ -73,6 +77,30 @@ def unknown(target: DataFrame, incoming: DataFrame, entity: Entity) -> DataFrame
     return unmatched.unionByName(incoming.where(~keyed))
 
 
+def _match_both_ways(
+    target: DataFrame, incoming: DataFrame, entity: Entity
+) -> tuple[DataFrame, DataFrame]:
+    """``match`` and ``unknown`` at once, for a target in which no key is hot or has a null.
+
+    Each side is packed into two structs, its key and the rest. Spark can then neither prune nor
+    filter it for just one of the joins, so they share one shuffle of each side.
+    """
+    key, keyed = entity.key, all_present(entity.key)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        rest = F.struct(*rows.drop(*key).columns)
+        return rows.where(keyed).select(F.struct(*key).alias("_key"), rest.alias(name))
+
+    stored, offers = packed(target, "_stored"), packed(incoming, "_offer")
+    new_values = (F.col("_offer")[name].alias(f"new_{name}") for name in entity.attributes)
+    pairs = stored.join(offers, "_key", "left").select("_key.*", "_stored.*", "_offer", *new_values)
+    unmatched = offers.join(stored, "_key", "left").where(F.isnull("_stored"))
+    return (
+        _compared(pairs, F.isnotnull("_offer"), entity).drop("_offer"),
+        unmatched.select("_key.*", "_offer.*").unionByName(incoming.where(~keyed)),
+    )
+
+
 def upsert(
     target: DataFrame,
     incoming: DataFrame,
@@ -85,7 +113,8 @@ def upsert(
 
     Every matched row takes the incoming attributes, even nulls, and is stamped with ``run_time``.
     Unknown rows are inserted with that stamp and ids above ``last_id``. This is a left join and
-    an anti join, because a full outer join can neither broadcast nor split a hot key.
+    an anti join, because a full outer join can neither broadcast nor split a hot key. Of a large
+    target only the rows that may match are shuffled, and only once unless a key is hot.
 
     Args:
         target: The stored rows.
@@ -96,17 +125,25 @@ def upsert(
         last_id: The greatest id issued so far.
         only_changed: Leave the stamp of a matched row alone unless an attribute changes.
     """
+    stored_rows, most_per_key = crowding(target, entity.key)
+    is_large, parts = not fits_one_task(stored_rows), []
+    if is_large:
+        target, untouched = split_by_keys(target, incoming.select(*entity.key))
+        parts.append(untouched)
+    if is_large and fits_one_task(most_per_key):
+        pairs, unmatched = _match_both_ways(target, incoming, entity)
+    else:
+        pairs, unmatched = match(target, incoming, entity), unknown(target, incoming, entity)
+
     touched = F.col("differs" if only_changed else "matched")
     new_values = {name: F.col(f"new_{name}") for name in entity.attributes}
     new_values["load_dttm"] = stamp(run_time)
-    existing = match(target, incoming, entity).withColumns(
+    existing = pairs.withColumns(
         {name: F.when(touched, new).otherwise(F.col(name)) for name, new in new_values.items()}
     )
-    inserted = issue_ids(
-        unknown(target, incoming, entity), entity.id_column, incoming.columns, last_id
-    ).withColumn("load_dttm", stamp(run_time))
-    columns = list(entity.table.columns)
-    return existing.select(columns).union(inserted.select(columns))
+    inserted = issue_ids(unmatched, entity.id_column, incoming.columns, last_id)
+    parts += [existing, inserted.withColumn("load_dttm", stamp(run_time))]
+    return union_all(part.select(*entity.table.columns) for part in parts)
 
 
 def refuse_conflicts(target: DataFrame, incoming: DataFrame, entity: Entity) -> None:

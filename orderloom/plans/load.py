@@ -59,7 +59,7 @@ def finish_load(store: TableStore, options: MergeOptions = MergeOptions()) -> No
     if run_time is None:
         return
     choose = competing_orders if options.strict else incoming_orders
-    incoming = choose(store.read(STAGED_ORDERS), Warehouse.of(store))
+    incoming = choose(store.read(STAGED_ORDERS), Warehouse.of(store), all_known=True)
     merged = write_orders(store, incoming, run_time, options)
     store.publish(merged, progress=Stage.ORDERS.done(run_time))
 

@@ -10,28 +10,44 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import is_dated
-from orderloom.functions.rows import fingerprint
+from orderloom.functions.rows import all_present, fingerprint
 from orderloom.functions.status import status_rank
 from orderloom.operators import merge
+from orderloom.operators.joins import hashes_tell_apart
 from orderloom.operators.merge import MergeOptions
-from orderloom.schema import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, UNIFIED_COLUMNS
-from orderloom.session import checkpointed
+from orderloom.schema import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, UNIFIED_COLUMNS
+from orderloom.session import checkpointed, fits_one_task
 from orderloom.sources.feeds import feed_rows, read_extract, unify
 from orderloom.sources.manifest import TableVersion
 from orderloom.sources.store import TableStore, partitions_of
 from orderloom.sources.warehouse import Warehouse, working_copy
 
+KEY_HASHES = {dimension: f"_{dimension.name}_hash" for dimension in DIMENSIONS}
 
-def with_warehouse_ids(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def with_warehouse_ids(rows: DataFrame, warehouse: Warehouse, all_known: bool = False) -> DataFrame:
     """Replace the source's product, craftsman and customer ids by the warehouse's.
 
     Rows match by natural key. A row without a match drops, and a key that the dimension holds
     twice gives two rows. Products go first, so their long descriptions are shuffled only once.
+
+    ``all_known`` promises that the rows have been merged into the dimensions. A hash that tells a
+    dimension's keys apart then stands exactly for a row's key, and is shuffled in its place.
     """
+    try_hashes = all_known and not fits_one_task(rows.count())
+    lookups = []
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        ids = warehouse.rows(dimension).select(dimension.id_column, *dimension.key)
-        rows = rows.drop(dimension.id_column).join(ids, list(dimension.key))
-    return rows
+        key, keyed = list(dimension.key), all_present(dimension.key)
+        ids = warehouse.rows(dimension).select(dimension.id_column, *key).where(keyed)
+        rows = rows.drop(dimension.id_column)
+        if try_hashes and hashes_tell_apart(ids.select(key)):
+            key_hash, key = F.xxhash64(*key).alias(KEY_HASHES[dimension]), [KEY_HASHES[dimension]]
+            ids = ids.select(dimension.id_column, key_hash)
+            rows = rows.where(keyed).select("*", key_hash)
+        lookups.append((ids, key))
+    for ids, key in lookups:
+        rows = rows.join(ids, key)
+    return rows.drop(*KEY_HASHES.values())
 
 
 def furthest_states(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,20 +56,20 @@ def furthest_states(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return merge.winners(rows, key, ranking).drop("status_rank")
 
 
-def incoming_orders(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def incoming_orders(rows: DataFrame, warehouse: Warehouse, all_known: bool = False) -> DataFrame:
     """One winning state per fact key, from unified rows that may repeat.
 
     Undated rows have no usable key and do not compete: ``source_row`` keeps them apart.
     """
     source_row = F.when(~is_dated(), fingerprint(UNIFIED_COLUMNS))
-    resolved = with_warehouse_ids(rows.withColumn("source_row", source_row), warehouse)
+    resolved = with_warehouse_ids(rows.withColumn("source_row", source_row), warehouse, all_known)
     return furthest_states(resolved, [*ORDER.key, "source_row"])
 
 
-def competing_orders(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def competing_orders(rows: DataFrame, warehouse: Warehouse, all_known: bool = False) -> DataFrame:
     """Every distinct unified row under its fact key, with no winner chosen."""
     marked = rows.withColumn("source_row", fingerprint(UNIFIED_COLUMNS))
-    resolved = with_warehouse_ids(marked, warehouse)
+    resolved = with_warehouse_ids(marked, warehouse, all_known)
     return resolved.select(*ORDER.details, "source_row").distinct()
 
 

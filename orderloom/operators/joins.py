@@ -54,6 +54,12 @@ def _bit(column: str) -> Column:
     return F.expr(f"shiftleft(1L, int({column} & 63))")
 
 
+def id_bitmaps(rows: DataFrame, column: str, count_name: str, **conditions: Column) -> DataFrame:
+    """Per ``word`` of 64 neighbouring ids, a count of rows and a bitmap for each condition."""
+    bits = (F.bit_or(F.when(holds, _bit(column))).alias(name) for name, holds in conditions.items())
+    return rows.groupBy(_word(column).alias("word")).agg(F.count("*").alias(count_name), *bits)
+
+
 @dataclass(frozen=True)
 class IdSet:
     """Ids to sift or mark rows by, exactly, and if possible without shuffling those rows.

@@ -10,12 +10,12 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import stamp
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import id_bitmaps, union_all
 from orderloom.operators.merge import MergeConflict, MergeOptions, with_actions
 from orderloom.plans.dimensions import write_dimension
 from orderloom.plans.orders import (
@@ -34,7 +34,7 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Entity,
 )
-from orderloom.session import in_parallel, small_frame
+from orderloom.session import checkpointed, in_parallel, small_frame
 from orderloom.sources.feeds import Extract, read_extract, unify
 from orderloom.sources.store import TableStore
 from orderloom.sources.warehouse import Warehouse, working_copy
@@ -79,28 +79,63 @@ def run_load(
 
 
 def load_balance(before: Warehouse, after: Warehouse, run_time: datetime) -> DataFrame:
-    """Per table, the rows before a load, those it inserted and updated, and those after it."""
+    """Per table, the rows before a load, those it inserted and updated, and those after it.
+
+    Ids are compared as bitmaps, and one by one only in a table where some repeat or are null.
+    """
     stamped = F.col("load_dttm") == stamp(run_time)
-    figures = {
-        "rows_before": F.count("existed"),
-        "rows_inserted": F.sum(F.when(F.isnull("existed"), F.col("stored"))),
-        "rows_updated": F.sum(F.when(F.col("existed"), F.col("stamped"))),
-        "rows_after": F.sum("stored"),
-        "distinct_ids": F.count("stored"),
-    }
-    totals = [F.zeroifnull(figure).alias(name) for name, figure in figures.items()]
 
     def balance(entity: Entity) -> DataFrame:
-        old_ids = before.rows(entity).select(entity.id_column, F.lit(True).alias("existed"))
-        return (
-            after.rows(entity)
-            .groupBy(entity.id_column)
-            .agg(F.count("*").alias("stored"), F.count_if(stamped).alias("stamped"))
-            .join(old_ids, entity.id_column, "full")
-            .agg(F.lit(entity.table.name).alias("table_name"), *totals)
-        )
-
-    return union_all(map(balance, (*DIMENSIONS, ORDER)))
+        states = (before.rows(entity), after.rows(entity), entity.id_column, stamped)
+        totals = checkpointed(_balance_of_bitmaps(*states))
+        if not totals.first().exact:
+            totals = _balance_of_ids(*states)
+        return totals.drop("exact").select(F.lit(entity.table.name).alias("table_name"), "*")
+
+    balances = (partial(balance, entity) for entity in (*DIMENSIONS, ORDER))
+    return union_all(in_parallel(after.orders.sparkSession, *balances))
+
+
+def _balance_of_bitmaps(
+    before: DataFrame, after: DataFrame, id_column: str, stamped: Column
+) -> DataFrame:
+    """One table's balance, and whether it is ``exact``: whether each row had a bit of its own."""
+    old = id_bitmaps(before, id_column, "old_rows", existed=F.lit(True))
+    new = id_bitmaps(after, id_column, "new_rows", stored=F.lit(True), stamped=stamped)
+
+    def ids(bits: str) -> Column:
+        return F.sum(F.bit_count(F.expr(bits)))
+
+    totals = _totals(
+        new.join(old, "word", "full").fillna(0),
+        rows_before=F.sum("old_rows"),
+        rows_inserted=ids("stored & ~existed"),
+        rows_updated=ids("stamped & existed"),
+        rows_after=F.sum("new_rows"),
+        distinct_ids=ids("stored"),
+        old_ids=ids("existed"),
+    )
+    exact = F.expr("rows_before = old_ids AND rows_after = distinct_ids")
+    return totals.withColumn("exact", exact).drop("old_ids")
+
+
+def _balance_of_ids(
+    before: DataFrame, after: DataFrame, id_column: str, stamped: Column
+) -> DataFrame:
+    old = before.select(id_column, F.lit(True).alias("existed"))
+    counts = (F.count("*").alias("stored"), F.count_if(stamped).alias("stamped"))
+    return _totals(
+        after.groupBy(id_column).agg(*counts).join(old, id_column, "full"),
+        rows_before=F.count("existed"),
+        rows_inserted=F.sum(F.when(F.isnull("existed"), F.col("stored"))),
+        rows_updated=F.sum(F.when(F.col("existed"), F.col("stamped"))),
+        rows_after=F.sum("stored"),
+        distinct_ids=F.count("stored"),
+    )
+
+
+def _totals(rows: DataFrame, **figures: Column) -> DataFrame:
+    return rows.agg(*(F.zeroifnull(figure).alias(name) for name, figure in figures.items()))
 
 
 def strict_load(store: TableStore, extract: Extract, run_time: datetime) -> DataFrame:

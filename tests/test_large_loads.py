@@ -14,7 +14,17 @@ from orderloom.plans.orders import with_warehouse_ids
 from orderloom.schema import ORDER, WAREHOUSE_TABLES
 from orderloom.sources.feeds import feed_rows, read_extract
 from orderloom.sources.warehouse import working_copy
-from tests.support import customer, order, plan_of, settings, values, wide
+from orderloom.specs import load_sql
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    database,
+    order,
+    plan_of,
+    settings,
+    values,
+    wide,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +86,28 @@ def test_keys_that_share_a_hash_get_their_own_ids(warehouse_of, extract_of, monk
     monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
     resolved = with_warehouse_ids(rows, warehouse, all_known=True)
     assert values(resolved, "order_id", "customer_id") == [(1, 1), (2, 2), (3, 3), (3, 5)]
+
+
+def test_a_restart_counts_its_rows_without_shuffling_each_id(spark, tables, inner_plans):
+    orders = [order(number, f"2024-01-1{day}") for day, number in enumerate((-65, -1, 0, 63, 64))]
+    arrivals = [wide(orders[1]), wide(orders[3]), wide(order(1, "2024-02-01"))]
+    folder = tables(f_order=orders, src1_orders_wide=arrivals)
+    balance = load.warehouse_load_restart(spark, folder)
+    assert_matches_sql(balance, database(folder), load_sql("warehouse_load_restart"))
+    plans = "\n".join([plan_of(balance), *inner_plans])
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, \d", plans)
+
+
+@pytest.mark.parametrize(
+    ("old_ids", "new_ids", "figures"),
+    [
+        ([], [], (0, 0, 0, 0, 0)),
+        ([-1, 63, 500], [-1, 63, 2**63 - 1], (3, 1, 2, 3, 3)),
+        ([1], [1, 1, 2, 2], (1, 2, 2, 4, 2)),
+        ([1, None], [1, None], (2, 1, 1, 2, 2)),
+    ],
+)
+def test_a_balance_shows_lost_doubled_and_null_ids(warehouse_of, old_ids, new_ids, figures):
+    before = warehouse_of(*map(order, old_ids))
+    after = warehouse_of(*(order(number, stamp=LOAD_TIME) for number in new_ids))
+    assert values(load.load_balance(before, after, LOAD_TIME))[-1] == ("f_order", *figures)
